@@ -56,8 +56,8 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
-    """The DataFrame has the columns, types and rows that the SQL gives."""
+def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> int:
+    """The DataFrame has the columns, types and rows that the SQL gives; return their number."""
     with duckdb_over(folder) as connection:
         result = connection.execute(sql)
         columns = [(name, str(kind)) for name, kind, *_ in result.description]
@@ -65,3 +65,4 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
     wanted_types = [(name, SPARK_TYPES.get(kind, kind.lower())) for name, kind in columns]
     assert actual.dtypes == wanted_types, f"{actual.dtypes} != {wanted_types}"
     assert_same_rows(actual, expected)
+    return len(expected)

@@ -1,4 +1,4 @@
-"""Strict conversions from text. Each gives null for text that Spark's casts would stretch to fit."""
+"""Strict conversions from text. They give null where Spark's own casts would be lenient."""
 
 from __future__ import annotations
 
@@ -12,7 +12,8 @@ EARLIEST_YEAR = "1970"
 
 def strict_time(text: Column) -> Column:
     """A real moment from 1970 on, written exactly as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.when(text.rlike(TIME_PATTERN) & (text >= EARLIEST_YEAR), text.try_cast("timestamp_ntz"))
+    well_formed = text.rlike(TIME_PATTERN) & (text >= EARLIEST_YEAR)
+    return F.when(well_formed, text.try_cast("timestamp_ntz"))
 
 
 def strict_integer(text: Column, kind: str) -> Column:

@@ -19,8 +19,8 @@ WEEK = dt.timedelta(weeks=1)
 SLOTS_PER_DAY = DAY // SLOT
 SLOTS_PER_WEEK = WEEK // SLOT
 
-# Slots are numbered from a Monday midnight, so remainders give the place in the day and week.
-SLOT_ZERO = dt.datetime(1970, 1, 5)
+# Slots are numbered from the calendar's first Monday, so a remainder is a place in the day or week.
+SLOT_ZERO = dt.datetime.min
 
 
 def midnight(day: dt.date) -> dt.datetime:
@@ -79,12 +79,12 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def slot_number(time: Column | str = "slot_start") -> Column:
     """A number that rises by one from each slot to the next."""
-    return F.floor(seconds_between(moment(SLOT_ZERO), time) / SLOT.seconds).cast("long")
+    return F.call_function("div", _column(time) - moment(SLOT_ZERO), F.lit(SLOT))
 
 
 def slot_of_week(time: Column | str = "slot_start") -> Column:
     """The place of a slot in its week, from 0 for Monday 00:00 to 671."""
-    return F.pmod(slot_number(time), F.lit(SLOTS_PER_WEEK))
+    return slot_number(time) % SLOTS_PER_WEEK
 
 
 def week_day(time: Column | str) -> Column:

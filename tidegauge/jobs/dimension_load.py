@@ -37,7 +37,7 @@ def _load_days(
 ) -> None:
     totals = daily_totals(on_days(feed, days), on_days(messages, days))
     written = totals_table(feed.sparkSession, target).replace(totals, covering=days)
-    log.info("loaded %d day(s) into %s, %d of them empty", len(days), target, len(days) - len(written))
+    log.info("loaded %d day(s) into %s, %d of them with rows", len(days), target, len(written))
 
 
 def load_yesterday(sources: Warehouse, target: str, as_of: dt.datetime) -> dt.date:

@@ -66,9 +66,10 @@ class ExportIngest:
         def per_file(stored: DataFrame, name: str) -> DataFrame:
             return stored.groupBy("file_name").agg(F.count("*").alias(name))
 
+        is_header = F.col("status") == HEADER
         receipts = materialize(
             parsed.groupBy("file_name")
-            .agg(F.count("*").alias("lines"), F.count_if(F.col("status") == HEADER).alias("headers"))
+            .agg(F.count("*").alias("lines"), F.count_if(is_header).alias("headers"))
             .join(per_file(stored_actions, "good"), "file_name", "left")
             .join(per_file(self.quarantine.read(), "bad"), "file_name", "left")
             .fillna(0)

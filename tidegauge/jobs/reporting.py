@@ -63,7 +63,7 @@ def alert_check(
     rule: AlertRule = DEFAULT_RULE,
     dashboard_url: str | None = None,
 ) -> DataFrame:
-    """Judge the slot of ``as_of``, post one message per alerting metric, and return the verdicts."""
+    """Judge the slot of ``as_of``, post a message per alerting metric, and return the verdicts."""
     series = reports.current_slot_series(sources.activity, as_of)
     verdicts = materialize(reports.alert_verdicts(series, rule, dashboard_url))
     alerts = alerting(verdicts).select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.operators.audience import first_seen
@@ -11,7 +11,12 @@ from tidegauge.sinks.partitioned import PartitionedTable
 from tidegauge.sinks.snapshots import SnapshotTable
 from tidegauge.sources.schemas import Schema
 
-FIRST_SEEN: Schema = {"user_id": "bigint", "source": "string", "reg_day": "date", "last_day": "date"}
+FIRST_SEEN: Schema = {
+    "user_id": "bigint",
+    "source": "string",
+    "reg_day": "date",
+    "last_day": "date",
+}
 USER_SKETCHES: Schema = {"sketch": "binary", "event_date": "date"}
 
 

@@ -45,7 +45,7 @@ def daily_audience(activity: DataFrame) -> DataFrame:
 
 
 def _seen_from(days: DataFrame, first: int, last: int) -> DataFrame:
-    """Each day, repeated for every ``anchor`` date from which it lies ``first`` to ``last`` days."""
+    """Each day, once for every ``anchor`` date from which it lies ``first`` to ``last`` days."""
     offsets = F.explode(F.sequence(F.lit(first), F.lit(last)))
     return days.withColumn("offset", offsets).withColumn("anchor", F.date_sub("date", "offset"))
 
@@ -85,10 +85,10 @@ def find_campaigns(days: DataFrame) -> DataFrame:
 def estimate_lift(activity: DataFrame, learn_days: int = 28, effect_days: int = 7) -> DataFrame:
     """Per campaign, the users added on an average day of the ``effect_days`` from its start.
 
-    Users who were not won by ads feel the same weekdays, outages and growth as everyone, but not the
-    campaign. So daily users are regressed on theirs over the ``learn_days`` before it, and the line
-    tells what to expect without it. ``lift_low`` and ``lift_high`` bound a 95% interval that treats
-    days as independent. A campaign within another's days is credited to both.
+    Users who were not won by ads feel the same weekdays, outages and growth as everyone, but not
+    the campaign. So daily users are regressed on theirs over the ``learn_days`` before it, and the
+    line tells what to expect without it. ``lift_low`` and ``lift_high`` bound a 95% interval that
+    treats days as independent. A campaign within another's days is credited to both.
     """
     days = materialize(daily_audience(activity))
     learning = F.col("offset") < 0

@@ -37,7 +37,8 @@ def behavior_segments(activity: DataFrame, segments: int = 5) -> DataFrame:
             F.count("*").alias("active_days"),
         )
     )
-    distances = F.array(*map(_squared_distance, _fit_centres(users, segments))).cast("array<double>")
+    centres = _fit_centres(users, segments)
+    distances = F.array(*map(_squared_distance, centres)).cast("array<double>")
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return users.withColumn("segment", nearest.cast("int"))
 
@@ -61,4 +62,5 @@ def _fit_centres(users: DataFrame, segments: int) -> list[list[float]]:
     model = KMeans(
         k=segments, weightCol="count", seed=SEED, maxIter=MOST_ITERATIONS, tol=CENTRE_TOLERANCE
     ).fit(vectors)
-    return sorted((centre.round(CENTRE_DIGITS).tolist() for centre in model.clusterCenters()), key=sum)
+    centres = [centre.round(CENTRE_DIGITS).tolist() for centre in model.clusterCenters()]
+    return sorted(centres, key=sum)

@@ -1,4 +1,4 @@
-"""The messenger as a graph: circles, influence and reach.
+"""The messenger as a graph: circles and reach.
 
 Each algorithm repeats joins and aggregations until its answer is provably final; none has a limit
 on steps. State is checkpointed to the shared folder, only summary figures are collected, and
@@ -18,9 +18,8 @@ from tidegauge.operators.messaging import PAIR, between_users, pair_links
 from tidegauge.operators.skew import Salting, frequent_keys
 from tidegauge.session import materialize, materialize_with_summary, shuffle_partitions
 
-DAMPING = 0.85
-INFLUENCE_TOLERANCE = 1e-3
-STEPS_PER_CHECKPOINT = 6
+# A search gathers the users reached so far into one checkpoint after this many steps.
+STEPS_PER_CHECKPOINT = 8
 
 
 def circles(messages: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def circles(messages: DataFrame) -> DataFrame:
     """
     pairs = materialize(pair_links(messages))
     links = pairs.where("mutual").select(*PAIR).toDF("low", "high")
-    followers = _contract_to_stars(links).select(F.col("high").alias("user_id"), "low")
+    followers = _rewire_to_stars(links).select(F.col("high").alias("user_id"), "low")
     alone = pairs.select(F.explode(F.array(*PAIR)).alias("user_id")).withColumn(
         "low", F.col("user_id")
     )
@@ -42,7 +41,7 @@ def circles(messages: DataFrame) -> DataFrame:
     return sized.select("user_id", "circle_id", "circle_size")
 
 
-def _contract_to_stars(links: DataFrame) -> DataFrame:
+def _rewire_to_stars(links: DataFrame) -> DataFrame:
     """Rewire links (``low`` < ``high``) until every node hangs off its component's smallest.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
@@ -78,13 +77,14 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
         )
 
 
-def _contacts(messages: DataFrame) -> DataFrame:
+def contacts(messages: DataFrame) -> DataFrame:
     """One row per sender (``user_id``) and ``contact`` they have written to."""
-    return between_users(messages).select("user_id", F.col("reciever_id").alias("contact")).distinct()
+    sent = between_users(messages)
+    return sent.select("user_id", F.col("reciever_id").alias("contact")).distinct()
 
 
 @contextmanager
-def _resident(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def resident_edges(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Keep edges partitioned by sender, and yield a function that joins per-user rows to them.
 
     The edges are then shuffled once for all steps. A lost part of the cache is rebuilt from their
@@ -101,55 +101,6 @@ def _resident(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
         placed.unpersist()
 
 
-def influence(messages: DataFrame, tolerance: float = INFLUENCE_TOLERANCE) -> DataFrame:
-    """PageRank over who wrote to whom, averaging 1, with each user's number of senders.
-
-    Users without contacts spread their score evenly, which only changes the base score that
-    everyone gets; any base gives the answer up to a factor. So steps hold the base fixed and need
-    no global sum. If the bases implied by each user's score and inflow all lie within ``tolerance``
-    of each other, then every score lies within ``tolerance`` of the exact one, and the loop ends.
-    """
-    contacts = materialize(_contacts(messages))
-    users = materialize(
-        contacts.unpivot([], ["user_id", "contact"], "end", "id")
-        .groupBy(F.col("id").alias("user_id"))
-        .agg(
-            F.count_if(F.col("end") == "user_id").alias("contacts"),
-            F.count_if(F.col("end") == "contact").alias("users_received"),
-        )
-    )
-    shares = users.where("contacts > 0").select("user_id", (DAMPING / F.col("contacts")).alias("share"))
-    # A loop with no share keeps every user, and their last score, in each step's aggregation.
-    loops = users.select("user_id", F.col("user_id").alias("contact"), F.lit(0.0).alias("share"))
-    edges = Salting.measure(contacts, "user_id").join(contacts, shares).unionByName(loops)
-
-    score, implied_base = F.col("score"), F.col("last") - F.col("inflow")
-    scores, base = users.select("user_id", F.lit(1.0).alias("score")), 1 - DAMPING
-    with _resident(edges) as along_edges:
-        while True:
-            for _ in range(STEPS_PER_CHECKPOINT):
-                scores = (
-                    along_edges(scores.select("user_id", score))
-                    .groupBy("contact")
-                    .agg(F.sum(score * F.col("share")), F.max(F.when(F.col("share") == 0, score)))
-                    .toDF("user_id", "inflow", "last")
-                    .withColumn("score", base + F.col("inflow"))
-                )
-            scores, summary = materialize_with_summary(
-                scores,
-                lowest=F.min(implied_base),
-                highest=F.max(implied_base),
-                base=F.avg(implied_base),
-                mean=F.avg(score),
-            )
-            base = summary["base"]
-            if base is None or summary["highest"] <= summary["lowest"] * (1 + tolerance):
-                break
-    return users.join(scores, "user_id").select(
-        "user_id", "users_received", (score / summary["mean"]).alias("influence")
-    )
-
-
 def ads_reach(activity: DataFrame) -> DataFrame:
     """Each user's distance, along sent messages, from the nearest user won by ads.
 
@@ -166,7 +117,7 @@ def ads_reach(activity: DataFrame) -> DataFrame:
         "user_id", F.lit(0).alias("hops"), F.col("user_id").alias("nearest_ads_user")
     )
     reached, hops = frontier, 0
-    with _resident(_contacts(activity)) as along_edges:
+    with resident_edges(contacts(activity)) as along_edges:
         while True:
             frontier, summary = materialize_with_summary(
                 along_edges(frontier)

@@ -66,11 +66,11 @@ def weekly_flow(activity: DataFrame) -> DataFrame:
             ).alias("counts")
         )
     )
+    day_number = F.unix_date("week_start")
     # Four numbers per week of history: small enough for a single map.
     calendar = weekly.agg(
         F.map_from_entries(F.collect_list(F.struct("week_start", "counts"))).alias("by_week"),
-        F.sequence(F.min(F.unix_date("week_start")), F.max(F.unix_date("week_start")), F.lit(7))
-        .alias("mondays"),
+        F.sequence(F.min(day_number), F.max(day_number), F.lit(7)).alias("mondays"),
     )
     week = F.date_from_unix_date("monday")
     last_week = F.try_element_at("by_week", F.date_sub(week, 7))
@@ -91,9 +91,8 @@ def weekly_flow(activity: DataFrame) -> DataFrame:
 def active_days_histogram(activity: DataFrame) -> DataFrame:
     """How many days a month users are active, for feed-only, messenger-only and mixed users."""
     day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("time"))
-    audience = (
-        F.when(F.bool_and(is_feed()), FEED).when(F.bool_and(is_message()), MESSAGE).otherwise("both")
-    )
+    only_feed, only_messages = F.bool_and(is_feed()), F.bool_and(is_message())
+    audience = F.when(only_feed, FEED).when(only_messages, MESSAGE).otherwise("both")
     peers = Window.partitionBy("month_start", "audience")
     at_least = F.sum("users").over(peers.orderBy(F.desc("active_days")))
     return (

@@ -1,8 +1,8 @@
 """The seasonal outlier rule: quartile fences, confirmed by the distance from a rolling median.
 
 A series is one metric at one weekday and time of day. It gains one value a week whatever the
-traffic, so it is safe to hold as an array, and the thousands of series spread evenly over tasks.
-Inputs have the columns ``name``, ``slot_start`` and ``metric``.
+traffic, so exact percentiles over it are cheap, and the thousands of series spread evenly over the
+tasks. Inputs have the columns ``name``, ``slot_start`` and ``metric``.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.quantiles import sorted_quantile
@@ -22,6 +22,8 @@ PROBABLE, POSSIBLE, NONE = "probable", "possible", "none"
 # A value this close to a limit has reached it, so floating-point noise decides no alert.
 TOLERANCE = 1e-9
 
+QUARTILES = {"q1": 0.25, "q3": 0.75}
+
 
 @dataclass(frozen=True)
 class AlertRule:
@@ -49,10 +51,6 @@ def is_outlier(factor: Column | float, min_diff: Column | float) -> Column:
     return beyond_fence & (F.abs("med_diff") >= min_diff - TOLERANCE)
 
 
-def _quartiles(values: Column) -> dict[str, Column]:
-    return {"q1": sorted_quantile(values, 0.25), "q3": sorted_quantile(values, 0.75)}
-
-
 def _fences(rule: AlertRule) -> dict[str, Column]:
     iqr = defined(F.col("q3") - F.col("q1"))
     columns = {"iqr": iqr}
@@ -67,31 +65,23 @@ def _with_baseline(
 ) -> DataFrame:
     """Add quartiles over the series up to ``last_row``, the rolling median and ``med_diff``."""
     series = Window.partitionBy(*by, "name", "season").orderBy("slot_start")
-
-    def sorted_values(value: Column, frame: WindowSpec) -> Column:
-        return F.sort_array(F.collect_list(value).over(frame))
-
-    metric, recent = F.col("metric"), F.col("recent")
+    history = series.rowsBetween(Window.unboundedPreceding, last_row)
+    recent = series.rowsBetween(1 - rule.median_slots, Window.currentRow)
+    metric = F.col("metric")
+    usable = finite(metric)
+    quartiles = F.percentile(metric, list(QUARTILES.values())).over(history)
+    median = F.when(
+        F.count(usable).over(recent) == rule.median_slots, F.percentile(usable, 0.5).over(recent)
+    )
     return (
         metrics.withColumn("season", slot_of_week())
-        .withColumns(
-            {
-                "history": sorted_values(
-                    metric, series.rowsBetween(Window.unboundedPreceding, last_row)
-                ),
-                "recent": sorted_values(
-                    finite(metric), series.rowsBetween(1 - rule.median_slots, Window.currentRow)
-                ),
-            }
-        )
-        .withColumns(
-            {
-                **_quartiles(F.col("history")),
-                "median": F.when(F.size(recent) == rule.median_slots, sorted_quantile(recent, 0.5)),
-            }
+        .withColumns({"quartiles": quartiles, "median": median})
+        .select(
+            *metrics.columns,
+            *(F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES)),
+            "median",
+            relative_change(metric, F.col("median")).alias("med_diff"),
         )
-        .withColumn("med_diff", relative_change(metric, F.col("median")))
-        .drop("season", "history", "recent")
     )
 
 
@@ -124,24 +114,16 @@ def outlier_evidence(metrics: DataFrame, rule: AlertRule = DEFAULT_RULE) -> Data
     )
 
 
-def _series(metrics: DataFrame, value: Column) -> DataFrame:
-    """One row per non-empty series, with its sorted non-null ``values``."""
-    return (
-        metrics.groupBy("name", *slot_parts())
-        .agg(F.count(value).alias("observations"), F.collect_list(value).alias("values"))
-        .where(F.col("observations") > 0)
-        .withColumn("values", F.sort_array("values"))
-    )
+def _per_series(metrics: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per series that has values, with their number as ``observations``."""
+    series = metrics.dropna(subset=["metric"]).groupBy("name", *slot_parts())
+    return series.agg(F.count("*").alias("observations"), *aggregates)
 
 
 def seasonal_fences(metrics: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """The normal range of each metric at each weekday and time of day."""
-    return (
-        _series(metrics, F.col("metric"))
-        .withColumns(_quartiles(F.col("values")))
-        .withColumns(_fences(rule))
-        .drop("values")
-    )
+    quartiles = [F.percentile("metric", level).alias(name) for name, level in QUARTILES.items()]
+    return _per_series(metrics, *quartiles).withColumns(_fences(rule))
 
 
 def trimmed_fences(metrics: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
@@ -153,7 +135,7 @@ def trimmed_fences(metrics: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFr
     """
 
     def state(kept: Column, passes: Column, settled: Column) -> Column:
-        quartiles = [value.alias(name) for name, value in _quartiles(kept).items()]
+        quartiles = [sorted_quantile(kept, level).alias(name) for name, level in QUARTILES.items()]
         return F.struct(
             kept.alias("kept"), passes.alias("passes"), settled.alias("settled"), *quartiles
         )
@@ -168,8 +150,9 @@ def trimmed_fences(metrics: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFr
 
     values = F.col("values")
     final = F.aggregate(values, state(values, F.lit(0), F.lit(False)), trim)
+    finite_metrics = metrics.withColumn("metric", finite(F.col("metric")))
     return (
-        _series(metrics, finite(F.col("metric")))
+        _per_series(finite_metrics, F.sort_array(F.collect_list("metric")).alias("values"))
         .withColumn("final", final)
         .select(
             "name",

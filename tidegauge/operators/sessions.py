@@ -28,10 +28,8 @@ def session_fragments(activity: DataFrame) -> DataFrame:
     A slot is shorter than the gap, so its rows always share a visit. Even the busiest account comes
     down to 96 fragments a day before anything is sorted.
     """
-    pieces = user_slots(signed_in(activity))
-    return pieces.select("user_id", "first_time", "last_time", "views", "likes", "message_rows").toDF(
-        *SESSIONS
-    )
+    names = {"first_time": "session_start", "last_time": "session_end", "message_rows": "messages"}
+    return user_slots(signed_in(activity)).withColumnsRenamed(names).select(*SESSIONS)
 
 
 def join_fragments(fragments: DataFrame) -> DataFrame:

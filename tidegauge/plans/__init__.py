@@ -6,3 +6,26 @@ fresh folder under ``spark.checkpoint.dir`` and return what they read back from
 Where SQL can state a plan's result, a constant ``<PLAN_NAME>_SQL`` beside it does so in DuckDB's
 dialect. That SQL is written for plainness, not speed, and the tests hold the plan to it.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def all_plans() -> dict[str, Plan]:
+    """Every plan in this package, by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__, f"{__name__}."):
+        module = importlib.import_module(entry.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            parameters = list(inspect.signature(function).parameters)
+            if parameters[:2] == ["spark", "data_dir"] and not name.startswith("_"):
+                found[name] = function
+    return dict(sorted(found.items()))

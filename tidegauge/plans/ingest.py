@@ -54,8 +54,8 @@ def feed_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FEED_EXPORT_INGEST_SQL = rf"""
 WITH lines AS (
-    SELECT line_id, [nullif(x, '\N') FOR x IN string_split(regexp_replace(line, '\r\z', ''), chr(9))]
-               AS f
+    SELECT line_id,
+           [nullif(x, '\N') FOR x IN string_split(regexp_replace(line, '\r\z', ''), chr(9))] AS f
     FROM feed_export_lines
 ), judged AS (
     SELECT *, CASE

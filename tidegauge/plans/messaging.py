@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.operators import graph, messaging
+from tidegauge.operators.influence import influence
 from tidegauge.plans.shared_sql import DATE, USER_ACTIVITY
 from tidegauge.sources.warehouse import Warehouse
 
@@ -64,7 +65,7 @@ FROM connected GROUP BY user_id
 
 def messaging_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users scored by the attention they draw in the messenger."""
-    return graph.influence(Warehouse.in_folder(spark, data_dir).messages)
+    return influence(Warehouse.in_folder(spark, data_dir).messages)
 
 
 def ads_reach_hops(spark: SparkSession, data_dir: str) -> DataFrame:

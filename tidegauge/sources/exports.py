@@ -28,7 +28,8 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     split = ["file_name", "split"]
     so_far = F.sum("count").over(Window.partitionBy("file_name").orderBy("split"))
-    offsets = lines.groupBy(*split).count().select(*split, (so_far - F.col("count")).alias("offset"))
+    sizes = lines.groupBy(*split).count()
+    offsets = sizes.select(*split, (so_far - F.col("count")).alias("offset"))
     return (
         lines.withColumn("order", F.monotonically_increasing_id())
         .withColumn("place", F.row_number().over(Window.partitionBy(*split).orderBy("order")))

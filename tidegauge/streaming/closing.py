@@ -17,7 +17,7 @@ from abc import abstractmethod
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.measures import is_feed, is_message, sums
@@ -27,7 +27,7 @@ from tidegauge.operators.quality import ALLOWED_DELAY, is_late
 from tidegauge.operators.sessions import SESSION_GAP, SESSIONS, join_fragments, session_fragments
 from tidegauge.operators.slots import USER_SLOT_COUNTS, named_metrics, slot_counts, user_slots
 from tidegauge.sinks.partitioned import StepTable
-from tidegauge.sinks.snapshots import SnapshotTable
+from tidegauge.sinks.snapshots import Snapshot, SnapshotTable
 from tidegauge.sources.filters import signed_in
 from tidegauge.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS, Schema
 from tidegauge.sources.warehouse import Warehouse
@@ -105,21 +105,24 @@ class ClosingJob(StreamingJob):
             return
         # The next batch may begin with more rows ingested at this one's very last moment.
         complete = F.col("ingested_at") - F.lit(dt.timedelta.resolution)
-        seen = batch.agg(
+        seen = Observation()
+        watched = batch.observe(
+            seen,
             F.max(F.when(is_feed(), complete)).alias("feed_arrival"),
             F.max(F.when(is_message(), complete)).alias("message_arrival"),
             F.max(F.when(~is_late(), F.col("time"))).alias("greatest_time"),
-        ).first()
+        )
+        draft = self._work.draft(self.absorb(open_work, watched.where(~is_late())))
         self.late_rows.put(batch.where(is_late()), batch_id)
-        work = self.absorb(open_work, batch.where(~is_late()))
-        self._step(work, progress.advanced(**seen.asDict()), batch_id)
+        self._close(draft, progress.advanced(**seen.get), batch_id)
 
     def caught_up(self) -> None:
         """Close what only waited for a quiet table, now that nothing more is on its way."""
         batch_id, progress, open_work = self._resume()
         now = progress.greatest_time
         if progress.clock < now:
-            self._step(open_work, progress.advanced(feed_arrival=now, message_arrival=now), batch_id)
+            complete = progress.advanced(feed_arrival=now, message_arrival=now)
+            self._close(self._work.draft(open_work), complete, batch_id)
 
     def _is_closed(self, progress: Progress) -> Column:
         return self.reach() + F.lit(ALLOWED_DELAY) <= moment(progress.clock)
@@ -130,8 +133,7 @@ class ClosingJob(StreamingJob):
         open_work = self._work.read(latest).where(~self._is_closed(progress))
         return latest.note.get("batch_id", -1), progress, open_work
 
-    def _step(self, work: DataFrame, progress: Progress, batch_id: int) -> None:
-        draft = self._work.draft(work)
+    def _close(self, draft: Snapshot, progress: Progress, batch_id: int) -> None:
         self.emit(self._work.read(draft).where(self._is_closed(progress)), draft.version)
         self._work.commit(draft, batch_id=batch_id, progress=progress.as_note())
 

@@ -54,20 +54,27 @@ class Replay:
         self._waiting = {name: Folder(sources.spark, f"{inbox}/waiting/{name}") for name in tables}
         cuts = _even_cuts(sources, tables, deliveries)
         for name, waiting in self._waiting.items():
-            passed = [(F.col(ARRIVAL_COLUMNS[name]) >= moment(cut)).cast("int") for cut in cuts]
-            rows = sources.table(name).select(*TABLES[name], sum(passed, F.lit(0)).alias("delivery"))
+            passed = ((F.col(ARRIVAL_COLUMNS[name]) >= moment(cut)).cast("int") for cut in cuts)
+            rows = sources.table(name).select(*TABLES[name])
+            rows = rows.withColumn("delivery", sum(passed, F.lit(0)))
             rows.write.partitionBy("delivery").parquet(waiting.path)
+        self._numbers = iter(range(deliveries))
 
-    def deliver(self, number: int) -> None:
-        """Let one delivery, counted from 0, arrive in every table."""
-        entry = f"delivery={number}"
-        for name, waiting in self._waiting.items():
-            if waiting.has(entry):
-                waiting.move(entry, f"{self._inbox}/{name}/delivery-{number:06d}")
+    def deliver_next(self) -> bool:
+        """Let the next delivery that has rows arrive; return whether there was one."""
+        for number in self._numbers:
+            entry = f"delivery={number}"
+            due = {name: folder for name, folder in self._waiting.items() if folder.has(entry)}
+            for name, folder in due.items():
+                folder.move(entry, f"{self._inbox}/{name}/delivery-{number:06d}")
+            if due:
+                return True
+        return False
 
 
 def _even_cuts(sources: Warehouse, tables: Sequence[str], parts: int) -> list[dt.datetime]:
-    arrivals = (sources.table(name).select(F.col(ARRIVAL_COLUMNS[name]).alias("at")) for name in tables)
+    """The moments that divide the tables' span of arrivals into equal parts."""
+    arrivals = (sources.table(name).select(ARRIVAL_COLUMNS[name]).toDF("at") for name in tables)
     first, last = reduce(DataFrame.union, arrivals).agg(F.min("at"), F.max("at")).first()
     if first is None:
         return []

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -14,6 +14,7 @@ from tidegauge.sources.warehouse import Warehouse
 from tidegauge.streaming.inbox import Replay, open_inbox
 
 REPLAY_DELIVERIES = 3
+BACK_TO_BACK = {"processingTime": "0 seconds"}
 
 # State grows with the users, so unless the session chooses otherwise it is kept off the heap.
 STATE_SETTINGS = {
@@ -56,26 +57,39 @@ class StreamingJob(ABC):
 
     def start(self, inbox: Warehouse, **trigger: Any) -> StreamingQuery:
         """Start or resume the job. By default it processes what has arrived and then ends."""
+        return self._start(inbox, self.write_batch, trigger or {"availableNow": True})
+
+    def replay(self, sources: Warehouse, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
+        """Stream stored tables through a new job, one batch per delivery, and return its result."""
+        inbox = f"{self.folder}/inbox"
+        history = Replay(sources, self.tables, inbox, deliveries)
+
+        def write_and_deliver(batch: DataFrame, batch_id: int) -> None:
+            self.write_batch(batch, batch_id)
+            history.deliver_next()
+
+        history.deliver_next()
+        query = self._start(open_inbox(self.spark, inbox), write_and_deliver, BACK_TO_BACK)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        self.caught_up()
+        return self.result()
+
+    def _start(
+        self, inbox: Warehouse, sink: Callable[[DataFrame, int], None], trigger: Mapping[str, Any]
+    ) -> StreamingQuery:
         writer = (
             self.transform(inbox)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.write_batch)
+            .foreachBatch(sink)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**(trigger or {"availableNow": True}))
+            .trigger(**trigger)
         )
         with _session_defaults(self.spark, STATE_SETTINGS):
             return writer.start()
 
-    def replay(self, sources: Warehouse, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
-        """Stream stored tables through a new job in order of arrival, and return its result."""
-        inbox = f"{self.folder}/inbox"
-        history = Replay(sources, self.tables, inbox, deliveries)
-        for number in range(deliveries):
-            history.deliver(number)
-            self.start(open_inbox(self.spark, inbox)).awaitTermination()
-        self.caught_up()
-        return self.result()
-
 
 @contextmanager
 def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

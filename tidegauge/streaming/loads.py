@@ -59,7 +59,8 @@ class DimensionTotals(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         subtotals = batch.groupBy(*SUBTOTAL_KEYS).agg(*activity_counts())
-        days = self._subtotals.replace(subtotals.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        subtotals = subtotals.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        days = self._subtotals.replace(subtotals)
 
         stored = self._subtotals.read(days)
         actions = (

@@ -56,7 +56,8 @@ class RunningTally(StreamingJob):
             # The table has this batch already, but Spark's state advances only if it is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.table.write(self.upsert(self.table.read(latest), batch, batch_id), batch_id=batch_id)
+            updated = self.upsert(self.table.read(latest), batch, batch_id)
+            self.table.write(updated, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -66,7 +67,13 @@ class FeedDailyMetrics(RunningTally):
     """The feed report's daily users, likes, views and click-through rate, kept current."""
 
     tables = ("feed_actions",)
-    schema = {"date": "date", "dau": "bigint", "likes": "bigint", "views": "bigint", "ctr": "double"}
+    schema = {
+        "date": "date",
+        "dau": "bigint",
+        "likes": "bigint",
+        "views": "bigint",
+        "ctr": "double",
+    }
 
     def transform(self, inbox: Warehouse) -> DataFrame:
         # Every row also counts under the null user, whose entry thus holds the day's totals.
