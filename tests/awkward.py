@@ -20,7 +20,8 @@ DAY = dt.timedelta(days=1)
 
 USERS = [None, 0, -5, 2**63 - 1, -(2**63), 7, 7, 7, 7, *range(100, 112)]
 ACTIONS = ["view"] * 5 + ["like"] * 4 + ["View", "view ", "", None]
-SYSTEMS = ["iOS"] * 4 + ["Android"] * 3 + ["ios", "", "0", "unknown", "\uff49OS", "\U0001f4f1", None]
+ODD_SYSTEMS = ["ios", "", "0", "unknown", "\uff49OS", "\U0001f4f1", None]
+SYSTEMS = ["iOS"] * 4 + ["Android"] * 3 + ODD_SYSTEMS
 SOURCES = ["organic"] * 8 + ["Ads", "organic ", "", None]
 OFFSETS = [0 * MICRO, MICRO, 5 * MINUTE, 10 * MINUTE - MICRO, 10 * MINUTE, 15 * MINUTE - MICRO]
 DELAYS = [0 * MICRO] * 8 + [MINUTE, HOUR, HOUR + MICRO, 9 * DAY, -MICRO, -3 * HOUR]

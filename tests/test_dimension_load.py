@@ -36,7 +36,7 @@ def stored(spark, tmp_path):
     return read
 
 
-def test_the_load_creates_the_target_and_loading_twice_equals_once(spark, sources, stored, tmp_path):
+def test_loading_twice_into_a_new_target_equals_loading_once(spark, sources, stored, tmp_path):
     for _ in range(2):
         assert load.load_yesterday(sources, tmp_path, AS_OF) == DAYS[1]
     assert stored() == [(2, 2)]

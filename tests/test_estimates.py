@@ -61,8 +61,8 @@ def test_rolling_stickiness(spark, folder):
 
 
 def test_audience_overlap(spark, folder):
-    weeks = sql_rows(folder, f"SELECT {WEEK}, list(DISTINCT user_id) FROM {USER_ACTIVITY} GROUP BY 1")
-    users = {week: set(ids) for week, ids in weeks}
+    sql = f"SELECT {WEEK}, list(DISTINCT user_id) FROM {USER_ACTIVITY} GROUP BY 1"
+    users = {week: set(ids) for week, ids in sql_rows(folder, sql)}
     rows = estimates.approx_audience_overlap(spark, folder).collect()
     assert_same_rows([row[:2] for row in rows], [(a, b) for a in users for b in users if a < b])
     for a, b, either, both in rows:

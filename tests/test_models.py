@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.tables import action, at, day
 from tidegauge import Warehouse
+from tidegauge.functions.measures import is_view
 from tidegauge.functions.timeparts import DAY, midnight, moment
 from tidegauge.models import campaign_lift, change_points, churn, click_rate, forecast
 from tidegauge.models.incident_scores import score_slots
@@ -86,19 +87,19 @@ def test_later_rows_change_no_prediction(spark, awkward):
     def predicted(feed):
         return rows_of(click_rate.backtest_click_rates(feed, cutoff).drop("views", "likes"))
 
-    no_later_likes = sources.feed.where((F.col("time") < moment(cutoff)) | F.expr("action = 'view'"))
+    no_later_likes = sources.feed.where((F.col("time") < moment(cutoff)) | is_view())
     assert predicted(no_later_likes) == predicted(sources.feed)
 
 
 def test_an_incident_score_uses_neither_later_rows_nor_later_tickets(spark, awkward):
     sources, now = Warehouse.in_folder(spark, awkward), at("2024-12-20 19:15")
-    tickets = sources.table("incident_labels")
+    tickets, cutoff = sources.table("incident_labels"), day("2024-12-09")
 
     def scores(activity, known):
-        slots = score_slots(activity, known, day("2024-10-07"), day("2024-12-09"), day("2025-01-06"))
+        slots = score_slots(activity, known, day("2024-10-07"), cutoff, day("2025-01-06"))
         return rows_of(slots.where(F.col("slot_start") < moment(now)).drop("is_incident"))
 
-    old_tickets = tickets.where(F.col("started_at") < moment(day("2024-12-09")))
+    old_tickets = tickets.where(F.col("started_at") < moment(cutoff))
     assert scores(before(sources.activity, now), old_tickets) == scores(sources.activity, tickets)
 
 
@@ -149,7 +150,8 @@ def test_lasting_shifts_are_change_points_but_surges_and_growth_are_not(warehous
 def test_lift_counts_a_campaign_but_not_a_rise_that_everyone_shares(warehouse):
     rng, rows = random.Random(9), []
     for n in range(56):
-        organic = int((130 if n >= 40 else 100) * rng.uniform(0.8, 1.2))
+        # Every regular shows up on the first day, so that none of them is a newcomer later.
+        organic = int((130 if n >= 40 else 100) * rng.uniform(0.8, 1.2)) if n else 200
         from_ads = [*range(1000, 1000 + organic // 2), *range(2000 + 5 * n, 2005 + 5 * n)]
         # The campaign wins 60 users on each of two days; 30 of the first stay for good.
         from_ads += {40: range(9000, 9060), 41: range(9100, 9160)}.get(n, [])

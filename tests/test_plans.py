@@ -1,6 +1,7 @@
 """Every plan that has SQL beside it returns exactly what that SQL does."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,22 +18,39 @@ SQL = {
 
 # Plans that loop, fit a model or write, and so could trip over having nothing to work on.
 STATEFUL_MODULES = ("loads", "ingest", "reports", "messaging", "models", "streams", "estimates")
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_plan_matches_its_sql_on_awkward_tables(spark, awkward, name):
-    result = PLANS[name](spark, awkward)
-    assert assert_matches_sql(result, awkward, SQL[name]) > 0
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_plan_matches_its_sql_on_the_sample(spark, sample, name):
-    assert_matches_sql(PLANS[name](spark, sample(0.001)), sample(0.001), SQL[name])
-
-
-@pytest.mark.parametrize(
-    "name", [name for name, plan in PLANS.items() if plan.__module__.endswith(STATEFUL_MODULES)]
-)
-def test_plan_runs_on_empty_tables(spark, tmp_path, name):
-    calendar_rows = {"slot_views_forecast": 672, "incident_slot_classifier": 4 * 672}
-    assert len(PLANS[name](spark, write_tables(tmp_path)).collect()) == calendar_rows.get(name, 0)
+STATEFUL = [name for name, plan in PLANS.items() if plan.__module__.endswith(STATEFUL_MODULES)]
+
+# The plans that return a row for every slot of a period, whether or not it has activity.
+CALENDAR_ROWS = {"slot_views_forecast": 672, "incident_slot_classifier": 4 * 672}
+
+CASES = [(name, tables) for tables in ("awkward", "sample") for name in SQL]
+CASES += [(name, "empty") for name in STATEFUL]
+
+
+def check(spark, name: str, tables: str, folder: str) -> None:
+    result = PLANS[name](spark, folder)
+    if tables == "empty":
+        assert len(result.collect()) == CALENDAR_ROWS.get(name, 0)
+    else:
+        rows = assert_matches_sql(result, folder, SQL[name])
+        assert rows > 0 or tables == "sample", "the awkward tables must exercise every plan"
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, awkward, sample, tmp_path_factory):
+    """Runs the selected cases side by side, since one small plan leaves most cores idle."""
+    empty = write_tables(tmp_path_factory.mktemp("empty"))
+    folders = {"awkward": awkward, "sample": sample(0.001), "empty": empty}
+    items = (item for item in request.session.items if item.module is request.module)
+    selected = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, tables): pool.submit(check, spark.newSession(), name, tables, folders[tables])
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name, tables", CASES)
+def test_plan(outcomes, name, tables):
+    outcomes[name, tables].result()

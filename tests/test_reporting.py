@@ -85,7 +85,9 @@ def test_one_alert_per_alerting_metric_however_often_retried(warehouse, posted,
     ]
 
 
-@pytest.mark.parametrize("job", [reporting.feed_report, reporting.app_report, reporting.alert_check])
+@pytest.mark.parametrize(
+    "job", [reporting.feed_report, reporting.app_report, reporting.alert_check]
+)
 def test_nothing_is_posted_without_rows(warehouse, posted, tmp_path, job):
     assert job(warehouse(), tmp_path, EVENING).count() == 0
     assert posted() == []

@@ -27,9 +27,10 @@ def test_tables_can_come_from_a_catalog_and_may_have_more_columns(spark, warehou
 
 
 def test_day_filters_keep_both_sides_when_only_one_is_stored_by_day(warehouse):
-    sources = warehouse(feed_actions=[action("2025-01-01")], message_actions=[message("2025-01-01")])
+    date = "2025-01-01"
+    sources = warehouse(feed_actions=[action(date)], message_actions=[message(date)])
     by_day = sources.feed.withColumn("event_date", F.to_date("time"))
-    assert on_days(activity_log(by_day, sources.messages), [day("2025-01-01")]).count() == 2
+    assert on_days(activity_log(by_day, sources.messages), [day(date)]).count() == 2
 
 
 def test_a_weekly_slot_reaches_back_through_all_history(warehouse):
@@ -66,7 +67,8 @@ def test_export_fields_are_neither_trimmed_nor_unescaped(warehouse):
     line = '\\N\t2025-01-01 10:00:00\t\t-0\t\\N\t "iOS"\t\\\\N\r\r'
     lines = warehouse(feed_export_lines=[(1, "a", line)]).table("feed_export_lines")
     fields = parse_export_lines(lines).drop(*lines.columns)
-    assert_same_rows(fields, [("ok", None, at("2025-01-01 10:00"), "", 0, None, ' "iOS"', "\\\\N\r")])
+    expected = ("ok", None, at("2025-01-01 10:00"), "", 0, None, ' "iOS"', "\\\\N\r")
+    assert_same_rows(fields, [expected])
 
 
 def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
@@ -87,7 +89,7 @@ def test_queue_records_get_the_first_status_that_applies(warehouse):
 
     cases = [
         (timed('"user_id": 7'), "ok", 7),
-        (f" \n{timed('"user_id": -9223372036854775808')}\t", "ok", -(2**63)),
+        (" \n" + timed('"user_id": -9223372036854775808') + "\t", "ok", -(2**63)),
         (timed('"user_id": null, "source": null'), "ok", None),
         (timed('"User_Id": "x", "more": {"user_id": 1, "user_id": 2}'), "ok", None),
         (timed('"user_id": 7, "user_id": 7'), "ok", 7),

@@ -71,7 +71,7 @@ def test_a_batch_that_is_handed_over_twice_counts_once(spark, awkward, tmp_path,
     assert_matches_sql(job.result(), awkward, JOBS[job_type])
 
 
-@pytest.mark.parametrize(("job_type", "commit"), [(SlotAlerts, 2), (UserSessions, 1), (NewUsers, 1)])
+@pytest.mark.parametrize("job_type, commit", [(SlotAlerts, 2), (UserSessions, 1), (NewUsers, 1)])
 def test_a_batch_that_stops_halfway_counts_once(spark, awkward, tmp_path, job_type, commit):
     stream = Deployment(spark, tmp_path, job_type)
     first, second, third = uneven_deliveries(job_type)

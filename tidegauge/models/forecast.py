@@ -19,7 +19,7 @@ from tidegauge.functions.timeparts import (
     slot_of_week,
 )
 from tidegauge.operators.slots import every_slot
-from tidegauge.session import materialize_with_summary
+from tidegauge.session import materialize, materialize_with_summary
 from tidegauge.sources.filters import during
 
 TRAINING_WEEKS = 16
@@ -27,6 +27,9 @@ TRAINING_WEEKS = 16
 # A slot's own history counts as much as the pattern of its time of day after this many weeks.
 SHRINKAGE_WEEKS = 10
 
+# The level is cut to fewer digits than summation order can change, so that reruns agree.
+LEVEL_DIGITS = 6
+
 
 def _views_per_slot(feed: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     rows = during(feed, start, end).where(is_view())
@@ -45,36 +48,32 @@ def forecast_views(feed: DataFrame, cutoff: dt.date) -> DataFrame:
         _views_per_slot(feed, end - TRAINING_WEEKS * WEEK, end), first=F.min("slot_start")
     )
     week = F.floor((slot_number() - slot_number(moment(end))) / SLOTS_PER_WEEK)
-    history = (
-        every_slot(feed.sparkSession, midnight(summary["first"] or end), end)
+    start = midnight(summary["first"] or end)
+    history = materialize(
+        every_slot(feed.sparkSession, start, end)
         .join(counts, "slot_start", "left")
         .fillna(0)
         .withColumns({"week": week, **_places()})
         .withColumn("level", F.avg("views").over(Window.partitionBy("week")))
-        .withColumn("factor", F.try_divide("views", "level"))
+        .withColumn("day_level", F.avg("views").over(Window.partitionBy("week", "weekday")))
     )
     # Weeks are numbered backwards from 0, the week to forecast, so its level is the intercept.
     trend = F.coalesce(F.regr_intercept("level", "week"), F.avg("level"))
-    level = history.select("week", "level").distinct().agg(F.round(trend, 6)).scalar()
+    level = history.agg(F.round(trend, LEVEL_DIGITS)).scalar()
 
-    def typical(rows: DataFrame, place: str, name: str) -> DataFrame:
-        return rows.groupBy(place).agg(F.median("factor").alias(name))
+    def typical(place: str, part: str, whole: str) -> DataFrame:
+        return history.groupBy(place).agg(F.median(F.try_divide(part, whole)).alias(f"by_{place}"))
 
-    days = history.groupBy("week", "weekday").agg(
-        F.try_divide(F.avg("views"), F.max("level")).alias("factor")
-    )
-    own = history.groupBy("season").agg(
-        F.median("factor").alias("own"), F.count("factor").alias("weeks")
-    )
-    trust = F.col("weeks") / (F.col("weeks") + SHRINKAGE_WEEKS)
-    factor = trust * F.col("own") + (1 - trust) * F.col("by_clock") * F.col("by_weekday")
+    weeks = (end - start) / WEEK
+    trust = weeks / (weeks + SHRINKAGE_WEEKS)
+    factor = trust * F.col("by_season") + (1 - trust) * F.col("by_clock") * F.col("by_weekday")
     return (
         every_slot(feed.sparkSession, end, end + WEEK)
         .withColumns(_places())
-        .join(own, "season", "left")
-        .join(typical(history, "clock", "by_clock"), "clock", "left")
-        .join(typical(days, "weekday", "by_weekday"), "weekday", "left")
-        .fillna({"own": 0.0, "weeks": 0, "by_clock": 0.0, "by_weekday": 1.0})
+        .join(typical("season", "views", "level"), "season", "left")
+        .join(typical("clock", "views", "day_level"), "clock", "left")
+        .join(typical("weekday", "day_level", "level"), "weekday", "left")
+        .fillna({"by_season": 0.0, "by_clock": 0.0, "by_weekday": 1.0})
         .select("slot_start", F.greatest(level * factor, F.lit(0.0)).alias("forecast_views"))
     )
 

@@ -14,13 +14,13 @@ from tidegauge.operators.user_days import user_day_counts
 from tidegauge.session import materialize, materialize_with_summary
 
 TRAITS = ("views", "likes", "messages", "active_days")
-SEED = 7
-MOST_ITERATIONS = 100
-CENTRE_TOLERANCE = 5e-3
-CENTRE_DIGITS = 6
+K_MEANS_SETTINGS = {"seed": 7, "maxIter": 100, "tol": 5e-3}
 POINTS_PER_TASK = 250_000
 FEWEST_TASKS = 4
 
+# Centres are cut to fewer digits than summation order can change, so that reruns agree.
+CENTRE_DIGITS = 6
+
 
 def behavior_segments(activity: DataFrame, segments: int = 5) -> DataFrame:
     """Each user's four counts and ``segment``, numbered from the least to the most active.
@@ -50,17 +50,14 @@ def _squared_distance(centre: list[float]) -> Column:
 def _fit_centres(users: DataFrame, segments: int) -> list[list[float]]:
     """Cluster the distinct points, weighted by their users; there are far fewer of those."""
     points, summary = materialize_with_summary(users.groupBy(*TRAITS).count(), points=F.count("*"))
-    if not summary["points"]:
-        return []
-    # The seeded start draws by position, so the layout must follow from the data alone.
-    tasks = max(FEWEST_TASKS, math.ceil(summary["points"] / POINTS_PER_TASK))
-    vectors = (
-        points.repartition(tasks, *TRAITS)
-        .sortWithinPartitions(*TRAITS)
-        .select(array_to_vector(F.array(*map(F.log1p, TRAITS))).alias("features"), "count")
-    )
-    model = KMeans(
-        k=segments, weightCol="count", seed=SEED, maxIter=MOST_ITERATIONS, tol=CENTRE_TOLERANCE
-    ).fit(vectors)
-    centres = [centre.round(CENTRE_DIGITS).tolist() for centre in model.clusterCenters()]
-    return sorted(centres, key=sum)
+    features = array_to_vector(F.array(*map(F.log1p, TRAITS))).alias("features")
+    if summary["points"] <= segments:
+        centres = [row.features.toArray() for row in points.select(features).take(segments)]
+    else:
+        # The seeded start draws by position, so the layout must follow from the data alone.
+        tasks = max(FEWEST_TASKS, math.ceil(summary["points"] / POINTS_PER_TASK))
+        laid_out = points.repartition(tasks, *TRAITS).sortWithinPartitions(*TRAITS)
+        k_means = KMeans(k=segments, initSteps=segments, weightCol="count", **K_MEANS_SETTINGS)
+        centres = k_means.fit(laid_out.select(features, "count")).clusterCenters()
+    settled = [centre.round(CENTRE_DIGITS).tolist() for centre in centres]
+    return sorted(settled, key=lambda centre: (sum(centre), centre))

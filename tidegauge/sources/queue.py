@@ -10,8 +10,11 @@ from tidegauge.sources.schemas import MESSAGE_FIELDS, ddl
 
 OK, MALFORMED, BAD_TIME, BAD_FIELD = "ok", "malformed", "bad_time", "bad_field"
 
+PLAIN_FIELDS = {name: kind for name, kind in MESSAGE_FIELDS.items() if name != "time"}
+
 # Members are read as variants, which keep their JSON type: 7, 7.0 and "7" stay different.
-MEMBERS = ddl({**dict.fromkeys(MESSAGE_FIELDS, "variant"), "_unparsed": "string"})
+AS_VARIANTS = ddl({**dict.fromkeys(MESSAGE_FIELDS, "variant"), "_unparsed": "string"})
+AS_TEXT = "time string, _unparsed string"
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -42,18 +45,22 @@ def parse_queue_records(records: DataFrame) -> DataFrame:
     def member(name: str, kind: str) -> Column:
         return F.when(json_type(name) == kind, members[name].cast(kind))
 
-    plain = {name: kind for name, kind in MESSAGE_FIELDS.items() if name != "time"}
-    typed = {name: member(name, kind) for name, kind in plain.items()}
-    mistyped = F.greatest(*(~json_type(name).isin(kind, "void") for name, kind in plain.items()))
+    # Valid JSON can still be unfit for a variant, as when a member is an object that repeats a key.
+    # Only payloads that fail are read a second time, as text, to tell the two cases apart.
+    unfit, as_text = members["_unparsed"].isNotNull(), F.col("as_text")
+    typed = {name: member(name, kind) for name, kind in PLAIN_FIELDS.items()}
+    typed["time"] = strict_time(F.coalesce(as_text["time"], member("time", "string")))
+    mistyped = (~json_type(name).isin(kind, "void") for name, kind in PLAIN_FIELDS.items())
     status = (
-        F.when(members["_unparsed"].isNotNull() | ~_is_one_value(F.col("payload")), MALFORMED)
+        F.when(as_text["_unparsed"].isNotNull() | ~_is_one_value(F.col("payload")), MALFORMED)
         .when(F.isnull("time"), BAD_TIME)
-        .when(mistyped, BAD_FIELD)
+        .when(F.greatest(unfit, *mistyped), BAD_FIELD)
         .otherwise(OK)
     )
     return (
-        records.withColumn("members", F.from_json("payload", MEMBERS, STRICT_JSON))
-        .withColumns({**typed, "time": strict_time(member("time", "string"))})
+        records.withColumn("members", F.from_json("payload", AS_VARIANTS, STRICT_JSON))
+        .withColumn("as_text", F.when(unfit, F.from_json("payload", AS_TEXT, STRICT_JSON)))
+        .withColumns(typed)
         .withColumn("status", status)
         .select(
             *records.columns,
