@@ -2,7 +2,6 @@
 
 import pytest
 
-from tests.compare import assert_same_rows
 from tests.faults import stopping_at
 from tests.tables import action, at, data_files, day, message
 from tidegauge.jobs import dimension_load as load

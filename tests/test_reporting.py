@@ -7,6 +7,7 @@ from tests.faults import stopping_at
 from tests.tables import action, at, day, message
 from tidegauge.functions.timeparts import DAY, WEEK
 from tidegauge.jobs import reporting
+from tidegauge.jobs.summaries import upsert_first_seen
 from tidegauge.sinks.outbox import Outbox
 
 MORNING = at("2025-01-03 11:00")
@@ -69,6 +70,22 @@ def test_the_app_report_across_the_turn_of_the_year(warehouse, posted, charts, t
     )
 
 
+def test_the_app_report_skips_empty_months_and_can_use_stored_first_days(warehouse, tmp_path):
+    visits = {"2024-06-01": [5], "2024-09-09": [1, 2, 3, 4], "2025-01-02": [1, 7]}
+    sources = warehouse(feed_actions=[action(t, user) for t in visits for user in visits[t]])
+    kpis = reporting.app_report(sources, tmp_path, MORNING)
+    assert_same_rows(
+        kpis.where("kpi IN ('mau', 'new_ads')").select("kpi", "current_value", "previous_value"),
+        [("mau", 2.0, 4.0), ("new_ads", 1.0, None)],
+    )
+
+    stored = f"{tmp_path}/first_seen"
+    with pytest.raises(FileNotFoundError):
+        reporting.app_report(sources, tmp_path, MORNING, stored)
+    upsert_first_seen(sources.activity, stored)
+    assert_same_rows(reporting.app_report(sources, tmp_path, MORNING, stored), kpis)
+
+
 def test_one_alert_per_alerting_metric_however_often_retried(warehouse, posted, tmp_path):
     slot = at("2025-01-03 19:00")
     usual = [action(slot - back * WEEK) for back in range(8) for _ in range(4)]

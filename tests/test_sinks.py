@@ -68,6 +68,14 @@ def test_insert_missing_adds_each_key_once(spark, frame, tmp_path):
     assert first_files < data_files(tmp_path)
 
 
+def test_insert_missing_ignores_what_a_killed_append_left(spark, frame, tmp_path):
+    finished_task = tmp_path / "_temporary" / "0" / "task_202501010000_0001_m_000000"
+    frame((1, FIRST)).write.partitionBy("event_date").parquet(str(finished_task))
+    table = PartitionedTable(spark, tmp_path, SCHEMA)
+    table.insert_missing(frame((1, FIRST)), ["id"])
+    assert_same_rows(table.read(), [(1, FIRST)])
+
+
 def test_a_repeated_step_replaces_itself(spark, frame, tmp_path):
     table = StepTable(spark, tmp_path, SCHEMA)
     for step, row in ((0, (1, FIRST)), (1, (2, FIRST)), (1, (3, FIRST))):

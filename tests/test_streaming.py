@@ -11,6 +11,7 @@ from tests.tables import action, at, day, message, write_table
 from tidegauge.plans import ingest, streams
 from tidegauge.sinks.snapshots import SnapshotTable
 from tidegauge.sources.schemas import SchemaError
+from tidegauge.streaming.arrivals import ArrivalVolume
 from tidegauge.streaming.closing import ClosingJob, SlotAlerts, SlotMetrics, UserSessions
 from tidegauge.streaming.inbox import open_inbox
 from tidegauge.streaming.loads import DimensionTotals, QueueIngest
@@ -24,6 +25,7 @@ JOBS = {
     HourlyAudience: streams.STREAM_HOURLY_AUDIENCE_SQL,
     NewUsers: streams.STREAM_NEW_USERS_SQL,
     DimensionTotals: streams.STREAM_DIMENSION_TOTALS_SQL,
+    ArrivalVolume: streams.STREAM_ARRIVAL_VOLUME_SQL,
     QueueIngest: ingest.MESSAGE_QUEUE_INGEST_SQL,
 }
 
@@ -51,7 +53,7 @@ def uneven_deliveries(job_type):
     rng, tables, deliveries = random.Random(4), awkward_tables(), [{}, {}, {}]
     for name, shares in zip(job_type.tables, [(0.5, 0.9), (0.2, 0.7)]):
         rows = rng.sample(tables[name], len(tables[name]))
-        if issubclass(job_type, ClosingJob):
+        if issubclass(job_type, (ClosingJob, ArrivalVolume)):
             rows.sort(key=lambda row: row[-1])
         cuts = [0, *(int(share * len(rows)) for share in shares), len(rows)]
         for delivery, start, end in zip(deliveries, cuts, cuts[1:]):
@@ -102,6 +104,17 @@ def test_a_slot_waits_for_both_tables_and_ignores_fast_clocks(spark, tmp_path):
     assert_same_rows(job.late_rows.read().select("origin", "user_id"), [("message", 4)])
 
 
+def test_a_file_that_comes_out_of_order_does_not_close_a_slot_again(spark, tmp_path):
+    stream = Deployment(spark, tmp_path, SlotMetrics)
+    job = stream.deliver(message_actions=[message("2025-01-01"), message("2025-01-02")]).run()
+    job.caught_up()
+    closed = job.result().collect()
+
+    job = stream.deliver(message_actions=[message("2025-01-01", 5)], feed_actions=[]).run()
+    assert_same_rows(job.result(), closed)
+    assert (len(closed), job.late_rows.read().count()) == (2, 1)
+
+
 def test_a_row_that_arrives_later_can_join_two_visits(spark, tmp_path):
     stream = Deployment(spark, tmp_path, UserSessions)
     stream.deliver(feed_actions=[action("2025-01-01 10:00"), action("2025-01-01 11:00")]).run()

@@ -20,6 +20,7 @@ from tidegauge.sources.exports import read_export_lines
 from tidegauge.sources.filters import arrived, on_days
 from tidegauge.sources.warehouse import Warehouse
 from tidegauge.streaming import closing, loads, tallies
+from tidegauge.streaming.arrivals import ArrivalVolume
 from tidegauge.streaming.inbox import open_inbox
 
 Arguments = argparse.Namespace
@@ -36,10 +37,12 @@ STREAMS = {
     "new-users": tallies.NewUsers,
     "dimension-totals": loads.DimensionTotals,
     "message-queue": loads.QueueIngest,
+    "arrival-volume": ArrivalVolume,
 }
 
 TIME = {"type": dt.datetime.fromisoformat, "metavar": "TIME"}
 DATE = {"type": dt.date.fromisoformat, "metavar": "DATE"}
+FLAG = {"action": "store_true"}
 OPTIONS: dict[str, dict[str, Any]] = {
     "source": {"help": f"folder of <table>.parquet, or {CATALOG_PREFIX}<database>"},
     "target": {"help": "folder of the table to write"},
@@ -53,12 +56,15 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "inner-factor": {"type": float, "default": DEFAULT_RULE.inner_factor, "help": "inner fence"},
     "outer-factor": {"type": float, "default": DEFAULT_RULE.outer_factor, "help": "outer fence"},
     "min-diff": {"type": float, "default": DEFAULT_RULE.min_diff, "help": "least move from median"},
+    "same-minutes": {**FLAG, "help": "cut earlier weeks off where the current slot is"},
+    "first-seen": {"help": "folder of the first-seen table, to spare a pass over all history"},
     "dashboard-url": {"help": "a link to put under each alert"},
     "files": {"help": "folder of tab-separated export files"},
     "delivery": {"help": "Parquet file or folder of feed rows; its path names the delivery"},
     "job": {"choices": sorted(STREAMS)},
     "inbox": {"help": "folder in which each table's files arrive under <table>/"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
+    "complete": {**FLAG, "help": "no more rows will come: do not wait for a quiet table"},
     "name": {"choices": list(all_plans()), "metavar": "NAME", "help": "one of %(choices)s"},
 }
 
@@ -96,13 +102,15 @@ def feed_report(spark: SparkSession, args: Arguments) -> None:
 
 def app_report(spark: SparkSession, args: Arguments) -> None:
     """Post the morning app report and write its chart table."""
-    reporting.app_report(_sources(spark, args), args.output, args.as_of)
+    reporting.app_report(_sources(spark, args), args.output, args.as_of, args.first_seen)
 
 
 def alert_check(spark: SparkSession, args: Arguments) -> None:
     """Judge the current 15-minute slot and post any alerts."""
     rule = AlertRule(args.inner_factor, args.outer_factor, args.min_diff)
-    reporting.alert_check(_sources(spark, args), args.output, args.as_of, rule, args.dashboard_url)
+    reporting.alert_check(
+        _sources(spark, args), args.output, args.as_of, rule, args.dashboard_url, args.same_minutes
+    )
 
 
 def copy_by_day(spark: SparkSession, args: Arguments) -> None:
@@ -137,6 +145,8 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     trigger = {"processingTime": args.every} if args.every else {}
     job = STREAMS[args.job](spark, args.output)
     job.start(open_inbox(spark, args.inbox), **trigger).awaitTermination()
+    if args.complete:
+        job.caught_up()
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -156,14 +166,17 @@ COMMANDS: dict[Command, tuple[str, str]] = {
     recover: ("source target first last", ""),
     load_arrivals: ("source target", "until"),
     feed_report: ("source output as-of", ""),
-    app_report: ("source output as-of", ""),
-    alert_check: ("source output as-of", "inner-factor outer-factor min-diff dashboard-url"),
+    app_report: ("source output as-of", "first-seen"),
+    alert_check: (
+        "source output as-of",
+        "inner-factor outer-factor min-diff same-minutes dashboard-url",
+    ),
     copy_by_day: ("source target", ""),
     ingest_exports: ("files target", ""),
     merge_feed: ("delivery target", ""),
     first_seen: ("source target", "since until"),
     sketch_users: ("source target", "day"),
-    stream: ("job inbox output", "every"),
+    stream: ("job inbox output", "every complete"),
     query: ("name source", "as-of output"),
 }
 

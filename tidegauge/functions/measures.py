@@ -48,14 +48,19 @@ def likes() -> Column:
     return F.count_if(is_like()).alias("likes")
 
 
+def activity_flags() -> dict[str, Column]:
+    """Which of the four basic counts a row of the activity log adds to; never null."""
+    return {
+        "feed_rows": is_feed(),
+        "message_rows": is_message(),
+        "views": F.col("action").eqNullSafe(VIEW),
+        "likes": F.col("action").eqNullSafe(LIKE),
+    }
+
+
 def activity_counts() -> list[Column]:
     """The aggregates ``feed_rows``, ``message_rows``, ``views`` and ``likes``."""
-    return [
-        F.count_if(is_feed()).alias("feed_rows"),
-        F.count_if(is_message()).alias("message_rows"),
-        views(),
-        likes(),
-    ]
+    return [F.count_if(flag).alias(name) for name, flag in activity_flags().items()]
 
 
 def sums(names: Iterable[str]) -> list[Column]:

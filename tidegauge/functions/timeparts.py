@@ -67,9 +67,14 @@ def month_of(time: Column | str = "time") -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def slot_window(time: Column | str = "time") -> Column:
+    """A timestamp's slot as a window. Spark allows one window per select or groupBy."""
+    return F.window(time, f"{SLOT_MINUTES} minutes")
+
+
 def slot_of(time: Column | str = "time") -> Column:
-    """The start of a timestamp's slot. Spark allows one such window per select or groupBy."""
-    return F.window(time, f"{SLOT_MINUTES} minutes")["start"]
+    """The start of a timestamp's :func:`slot_window`."""
+    return slot_window(time)["start"]
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.jobs.summaries import read_first_seen
 from tidegauge.operators import reports
 from tidegauge.operators.engagement import as_series
 from tidegauge.operators.outliers import DEFAULT_RULE, AlertRule, alerting
@@ -47,9 +48,15 @@ def feed_report(sources: Warehouse, output: str, as_of: dt.datetime) -> DataFram
     return report
 
 
-def app_report(sources: Warehouse, output: str, as_of: dt.datetime) -> DataFrame:
-    """Report the whole app's audience, and return one row per line of the report."""
-    series = materialize(reports.app_series(sources.feed, sources.messages, as_of))
+def app_report(
+    sources: Warehouse, output: str, as_of: dt.datetime, first_seen: str | None = None
+) -> DataFrame:
+    """Report the whole app's audience, and return one row per line of the report.
+
+    Given the folder of an up-to-date ``first_seen`` table, it reads two months of rows at most.
+    """
+    first_days = read_first_seen(sources.spark, first_seen) if first_seen else None
+    series = reports.app_series(sources.feed, sources.messages, as_of, first_days)
     kpis = reports.app_kpis(series)
     text = reports.app_report_text(kpis, as_of)
     _publish(output, APP_REPORT, as_of.date(), reports.app_charts(series), text)
@@ -62,9 +69,10 @@ def alert_check(
     as_of: dt.datetime,
     rule: AlertRule = DEFAULT_RULE,
     dashboard_url: str | None = None,
+    same_minutes: bool = False,
 ) -> DataFrame:
     """Judge the slot of ``as_of``, post a message per alerting metric, and return the verdicts."""
-    series = reports.current_slot_series(sources.activity, as_of)
+    series = reports.current_slot_series(sources.activity, as_of, same_minutes)
     verdicts = materialize(reports.alert_verdicts(series, rule, dashboard_url))
     alerts = alerting(verdicts).select(
         F.concat(F.lit(f"{as_of.time()}/"), "name").alias("subject"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.operators.audience import first_seen
@@ -36,6 +36,14 @@ def upsert_first_seen(delivery: DataFrame, target: str) -> DataFrame:
     return table.read()
 
 
+def read_first_seen(spark: SparkSession, target: str) -> DataFrame:
+    """The table that :func:`upsert_first_seen` keeps. It must have been written at least once."""
+    table = SnapshotTable(spark, target, FIRST_SEEN)
+    if not table.latest().version:
+        raise FileNotFoundError(f"{target} holds no first-seen table")
+    return table.read()
+
+
 def store_user_sketches(rows: DataFrame, target: str) -> DataFrame:
     """Store a sketch of the users of each whole day in ``rows``; return all stored sketches."""
     table = PartitionedTable(rows.sparkSession, target, USER_SKETCHES, file_per_partition=True)

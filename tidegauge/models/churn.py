@@ -61,7 +61,9 @@ def predict_churn(activity: DataFrame, cutoff: dt.date) -> DataFrame:
     earlier = [cutoff - HORIZON_DAYS * DAY - back * WEEK for back in range(TRAINING_CUTOFFS)]
     days_ago, features = F.col("days_ago"), _features()
     examples = materialize(
-        user_days.withColumn("cutoff", F.explode(F.lit([cutoff, *earlier])))
+        # A user's days are brought together first, so that their copies are never shuffled.
+        user_days.repartition("user_id")
+        .withColumn("cutoff", F.explode(F.lit([cutoff, *earlier])))
         .withColumn("days_ago", F.date_diff("cutoff", "date"))
         .groupBy("user_id", "cutoff")
         .agg(

@@ -104,13 +104,18 @@ def replay_runs(
 
 def _increments_by_run(activity: DataFrame, runs: DataFrame) -> DataFrame:
     """What each slot's counts gained at each run start (``seen_from``) of its weekly series."""
-    # The schedule starts one run per slot, so each list grows by about one entry a week.
-    starts = runs.groupBy("season").agg(F.collect_set("started_at").alias("starts"))
+    previous_start = F.lag("started_at").over(Window.partitionBy("season").orderBy("started_at"))
+    # The spans between a series' runs do not overlap, so the join finds a row at most one of them.
+    spans = runs.select(
+        "season",
+        F.coalesce(previous_start, moment(dt.datetime.min)).alias("unseen_at"),
+        F.col("started_at").alias("seen_from"),
+    )
     visible_at = F.greatest("time", "ingested_at")
     credited = (
         activity.withColumn("season", slot_of_week("time"))
-        .join(starts, "season")
-        .withColumn("seen_from", F.array_min(F.filter("starts", lambda start: start > visible_at)))
+        .join(spans, "season")
+        .where((F.col("unseen_at") <= visible_at) & (visible_at < F.col("seen_from")))
     )
     first_sight = F.min("seen_from").over(Window.partitionBy("slot_start", "user_id"))
     known = F.col("user_id").isNotNull()

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.measures import ctr, gender_label, likes, sums, views
 from tidegauge.functions.timeparts import day_of, month_of
-from tidegauge.operators.user_days import UNRECORDED, user_day_activity
+from tidegauge.operators.user_days import UNRECORDED, attribute_history, user_day_activity
 from tidegauge.sources.filters import signed_in
 
 # The dimensions and measures of the stored daily totals.
@@ -99,6 +99,38 @@ def single_count_totals(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def messages_by_profile(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Daily senders and messages by the os, gender and age that the sender had at the time.
+
+    Messages carry no attributes, so each takes its sender's latest state on or before its day, or
+    ``'unknown'`` before the first feed row. States and daily message counts are sorted into one
+    sequence per user, which does that as-of join without matching every day to every state.
+    """
+    states = attribute_history(feed).fillna(UNRECORDED).withColumn("gender", gender_label())
+    as_text = (F.col(name).cast("string").alias(name) for name in LOAD_DIMENSIONS)
+    changes = states.select(
+        "user_id", F.col("valid_from").alias("event_date"), F.struct(*as_text).alias("state")
+    )
+    sent = (
+        signed_in(messages)
+        .groupBy("user_id", day_of().alias("event_date"))
+        .agg(F.count("*").alias("messages"))
+    )
+    states_first = Window.partitionBy("user_id").orderBy("event_date", F.isnull("state"))
+    profiled = (
+        changes.unionByName(sent, allowMissingColumns=True)
+        .withColumn("state", F.last("state", ignorenulls=True).over(states_first))
+        .dropna(subset=["messages"])
+        .select("event_date", "messages", "state.*")
+        .fillna(UNKNOWN)
+    )
+    return (
+        by_dimension(profiled, LOAD_DIMENSIONS)
+        .groupBy("event_date", *SEGMENT)
+        .agg(F.count("*").alias("senders"), *sums(["messages"]))
+    )
+
+
 def segment_cube(feed: DataFrame) -> DataFrame:
     """Monthly users, views, likes and click-through rate for every subset of the dimensions.
 

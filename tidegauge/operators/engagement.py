@@ -99,6 +99,7 @@ def heavy_users(activity: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFram
         )
     )
     rows = F.col("row_count")
+    # The limits are two rows a day. Spark broadcasts them once it has measured that.
     return (
         per_user.join(limits, day)
         .where((rows >= F.col("upper_fence")) & (rows >= (1 + rule.min_diff) * F.col("median")))

@@ -25,6 +25,14 @@ QUANTILE_ACCURACY = 2000
 # Counters in a frequent-items sketch; a count is off by less than 0.03% of all rows.
 TRACKED_ACCOUNTS = 10_000
 
+# Where groups are few and sketches large, they are merged in this many lanes before the last merge.
+MERGE_LANES = 256
+
+
+def _lane() -> Column:
+    """A further grouping key that keeps one task from merging the sketches of every map task."""
+    return F.spark_partition_id() % MERGE_LANES
+
 
 def _user_sketch() -> Column:
     return F.hll_sketch_agg("user_id", SKETCH_SIZE_LOG2).alias("sketch")
@@ -77,8 +85,11 @@ def weekly_overlap(activity: DataFrame) -> DataFrame:
     """
     weeks = materialize(
         signed_in(activity)
-        .groupBy(week_of().alias("week"))
+        .withColumn("lane", _lane())
+        .groupBy(week_of().alias("week"), "lane")
         .agg(F.theta_sketch_agg("user_id", SKETCH_SIZE_LOG2).alias("sketch"))
+        .groupBy("week")
+        .agg(F.theta_union_agg("sketch", SKETCH_SIZE_LOG2).alias("sketch"))
     )
     later = (
         weeks.toDF("week_b", "sketch_b")
@@ -137,11 +148,17 @@ def dominant_accounts(feed: DataFrame, messages: DataFrame, share: float = 0.001
     )
     # No more than 1 / share accounts can hold that share; twice as many allows for overestimates.
     most = F.lit(math.ceil(2 / share))
-    top = F.call_function("approx_top_k", F.col("user_id"), most, F.lit(TRACKED_ACCOUNTS))
+    tracked = F.lit(TRACKED_ACCOUNTS)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("user_id"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
         signed_in(roles)
+        .withColumn("lane", _lane())
+        .groupBy("role", "lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("role_rows"))
         .groupBy("role")
-        .agg(top.alias("top"), F.count("*").alias("role_rows"))
+        .agg(merged.alias("sketch"), F.sum("role_rows").alias("role_rows"))
+        .withColumn("top", F.call_function("approx_top_k_estimate", F.col("sketch"), most))
         .select("role", F.inline("top").alias("user_id", "rows_estimate"), "role_rows")
         .where(F.col("rows_estimate") >= share * F.col("role_rows"))
     )

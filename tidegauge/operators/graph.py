@@ -17,6 +17,7 @@ from tidegauge.functions.measures import ADS
 from tidegauge.operators.messaging import PAIR, between_users, pair_links
 from tidegauge.operators.skew import Salting, frequent_keys
 from tidegauge.session import materialize, materialize_with_summary, shuffle_partitions
+from tidegauge.sources.filters import signed_in
 
 # A search gathers the users reached so far into one checkpoint after this many steps.
 STEPS_PER_CHECKPOINT = 8
@@ -111,7 +112,7 @@ def ads_reach(activity: DataFrame) -> DataFrame:
         "user_id", F.col("source").eqNullSafe(ADS).alias("is_starter")
     ).union(activity.select("reciever_id", F.lit(False)))
     users = materialize(
-        appearances.dropna().groupBy("user_id").agg(F.bool_or("is_starter").alias("is_starter"))
+        signed_in(appearances).groupBy("user_id").agg(F.bool_or("is_starter").alias("is_starter"))
     )
     frontier = users.where("is_starter").select(
         "user_id", F.lit(0).alias("hops"), F.col("user_id").alias("nearest_ads_user")

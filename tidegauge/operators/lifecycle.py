@@ -116,29 +116,37 @@ def activation_funnel(activity: DataFrame) -> DataFrame:
     starts = rows.groupBy("user_id").agg(
         F.min("time").alias("start"), F.min(F.when(is_view(), F.col("time"))).alias("first_view")
     )
-    first_week = (
-        starts.withColumn("deadline", F.col("start") + F.lit(ACTIVATION_PERIOD))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(ACTIVATION_PERIOD.days))))
-        .withColumn("date", F.date_add(day_of("start"), "offset"))
+    deadline = F.col("start") + F.lit(ACTIVATION_PERIOD)
+    offsets = F.explode(F.sequence(F.lit(0), F.lit(ACTIVATION_PERIOD.days)))
+    first_week = starts.withColumn("offset", offsets).withColumn(
+        "date", F.date_add(day_of("start"), "offset")
     )
     steps = rows.where(is_like() | is_message()).select(
         "user_id", day_of().alias("date"), "time", is_message().alias("is_message")
     )
-    time, in_time = F.col("time"), F.col("time") < F.col("deadline")
-    is_first_like = in_time & ~F.col("is_message") & (time >= F.col("first_view"))
+    time, is_sent = F.col("time"), F.col("is_message")
+    # An inner join and a union stand in for a left join, whose right side Spark cannot split.
+    later_steps = (
+        steps.join(first_week, ["user_id", "date"])
+        .where(time < deadline)
+        .select(
+            "user_id",
+            F.when(~is_sent & (time >= F.col("first_view")), time).alias("like_at"),
+            F.when(is_sent, time).alias("message_at"),
+        )
+    )
     return (
-        first_week.join(steps, ["user_id", "date"], "left")
-        .groupBy("user_id", day_of("start").alias("reg_day"))
+        starts.unionByName(later_steps, allowMissingColumns=True)
+        .groupBy("user_id")
         .agg(
-            F.bool_or(F.col("first_view") < F.col("deadline")).alias("viewed"),
-            F.min(F.when(is_first_like, time)).alias("first_like"),
-            F.max(F.when(in_time & F.col("is_message"), time)).alias("last_message"),
+            day_of(F.min("start")).alias("reg_day"),
+            F.bool_or(F.col("first_view") < deadline).alias("viewed"),
+            F.min("like_at").isNotNull().alias("liked"),
+            (F.max("message_at") >= F.min("like_at")).alias("messaged"),
         )
         .groupBy("reg_day")
         .agg(
             F.count("*").alias("new_users"),
-            F.count_if("viewed").alias("viewed"),
-            F.count("first_like").alias("liked"),
-            F.count_if(F.col("last_message") >= F.col("first_like")).alias("messaged"),
+            *(F.count_if(step).alias(step) for step in ("viewed", "liked", "messaged")),
         )
     )

@@ -11,11 +11,19 @@ from pyspark.sql import functions as F
 from tidegauge.functions.measures import ADS, ORGANIC
 from tidegauge.functions.ratios import relative_change
 from tidegauge.functions.text import count_text, decimal_text, percent_text
-from tidegauge.functions.timeparts import DAY, midnight, monday, week_parts
+from tidegauge.functions.timeparts import (
+    DAY,
+    SLOT_MINUTES,
+    midnight,
+    monday,
+    slot_holding,
+    week_parts,
+)
 from tidegauge.operators import audience
 from tidegauge.operators.engagement import daily_feed_metrics
 from tidegauge.operators.outliers import DEFAULT_RULE, NONE, AlertRule, judge
 from tidegauge.operators.slots import slot_metrics
+from tidegauge.session import materialize, materialize_with_summary
 from tidegauge.sources.filters import before, during, in_weekly_slot, signed_in, since
 from tidegauge.sources.warehouse import activity_log
 
@@ -66,30 +74,49 @@ def app_report_start(as_of: dt.datetime) -> dt.datetime:
     return monday(as_of - REPORT_DAYS * DAY)
 
 
-def app_series(feed: DataFrame, messages: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """All eight series of the app report as ``kpi``, ``date`` and ``value``.
+def app_series(
+    feed: DataFrame, messages: DataFrame, as_of: dt.datetime, first_days: DataFrame | None = None
+) -> DataFrame:
+    """All eight series of the app report as ``kpi``, ``date`` and ``value``, computed once.
 
     Monthly users, weekly users and stickiness cover the feed alone, the others the whole app. The
-    current day, week and month are included although they are unfinished.
+    current day, week and month are included although they are unfinished. Months before the last
+    are read only if this month or the last has no users to compare.
     """
     known = signed_in(before(feed, as_of))
-    series = [
-        _as_series(audience.monthly_users(known), "mau"),
+    last_month = midnight(as_of.replace(day=1) - DAY).replace(day=1)
+    parts = [
+        _as_series(audience.monthly_users(since(known, last_month)), "mau"),
         _as_series(audience.weekly_users(since(known, app_report_start(as_of))), "wau"),
         _as_series(audience.sticky_factor(feed, as_of), "sticky_factor"),
-        charted_series(feed, messages, as_of),
+        charted_series(feed, messages, as_of, first_days),
     ]
-    return reduce(DataFrame.unionByName, series)
+    series, summary = materialize_with_summary(
+        reduce(DataFrame.unionByName, parts), months=F.count_if(F.col("kpi") == "mau")
+    )
+    if summary["months"] == 2:
+        return series
+    older_months = _as_series(audience.monthly_users(before(known, last_month)), "mau")
+    return series.unionByName(materialize(older_months))
 
 
-def charted_series(feed: DataFrame, messages: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """The five daily series of :func:`app_series` that the report also draws."""
+def charted_series(
+    feed: DataFrame, messages: DataFrame, as_of: dt.datetime, first_days: DataFrame | None = None
+) -> DataFrame:
+    """The five daily series of :func:`app_series` that the report also draws.
+
+    Telling new users from old takes a pass over all history, unless ``first_days`` is given: a
+    stored first-seen table that is up to date as of the run.
+    """
     start = app_report_start(as_of)
     activity = before(activity_log(feed, messages), as_of)
     daily = audience.app_shares(since(activity, start))
     daily = daily.withColumnsRenamed({"dt": "date", "users": "dau"})
-    first_days = audience.first_seen(activity.where(F.col("source").isin(ADS, ORGANIC)))
-    newcomers = audience.new_users(first_days.where(F.col("reg_day") >= start.date())).select(
+    if first_days is None:
+        first_days = audience.first_seen(activity)
+    is_recent = F.col("reg_day").between(start.date(), as_of.date())
+    reported = first_days.where(F.col("source").isin(ADS, ORGANIC) & is_recent)
+    newcomers = audience.new_users(reported).select(
         F.col("reg_day").alias("date"),
         F.concat(F.lit("new_"), "source").alias("kpi"),
         F.col("cnt").cast("double").alias("value"),
@@ -168,9 +195,19 @@ def app_charts(series: DataFrame) -> DataFrame:
     )
 
 
-def current_slot_series(activity: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """The five metrics in the unfinished slot of ``as_of`` and in that slot of earlier weeks."""
-    return slot_metrics(in_weekly_slot(activity, as_of))
+def current_slot_series(
+    activity: DataFrame, as_of: dt.datetime, same_minutes: bool = False
+) -> DataFrame:
+    """The five metrics in the unfinished slot of ``as_of`` and in that slot of earlier weeks.
+
+    A run ten minutes into a slot sets ten minutes against fifteen, which hides surges and
+    exaggerates drops. With ``same_minutes``, earlier weeks are cut off at the same point.
+    """
+    rows = in_weekly_slot(activity, as_of)
+    if same_minutes:
+        into_slot = F.minute("time") % SLOT_MINUTES * 60 + F.extract(F.lit("second"), "time")
+        rows = rows.where(into_slot < (as_of - slot_holding(as_of)).total_seconds())
+    return slot_metrics(rows)
 
 
 def alert_verdicts(

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.measures import sums
+from tidegauge.functions.timeparts import day_of, seconds_between
+from tidegauge.operators.histograms import quantile, with_ranks
 from tidegauge.operators.slots import user_slots
 from tidegauge.sources.filters import signed_in
 from tidegauge.sources.schemas import Schema
@@ -47,3 +49,23 @@ def join_fragments(fragments: DataFrame) -> DataFrame:
         )
         .drop("visit")
     )
+
+
+def daily_visits(activity: DataFrame) -> DataFrame:
+    """Per day on which they start: the visits, their median whole seconds and their content."""
+    length = seconds_between("session_start", "session_end")
+    histogram = (
+        join_fragments(session_fragments(activity))
+        .groupBy(day_of("session_start").alias("date"), F.floor(length).alias("value"))
+        .agg(F.count("*").alias("weight"), *sums(SESSION_COUNTS))
+    )
+    visits = F.sum("weight")
+    return (
+        with_ranks(histogram, ["date"])
+        .groupBy("date")
+        .agg(
+            visits.alias("visits"),
+            quantile(0.5).alias("median_seconds"),
+            *((F.sum(name) / visits).alias(f"{name}_per_visit") for name in SESSION_COUNTS),
+        )
+    )

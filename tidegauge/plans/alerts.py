@@ -116,6 +116,25 @@ QUALIFY slot_start = max(slot_start) OVER (PARTITION BY name)
 """
 
 
+def slot_pace_check(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = ALERT_TIME
+) -> DataFrame:
+    """The alert verdicts when every week is cut off as far into the slot as the current one."""
+    activity = Warehouse.in_folder(spark, data_dir).activity
+    series = reports.current_slot_series(activity, as_of, same_minutes=True)
+    return reports.alert_verdicts(series).drop("alert_text")
+
+
+SAME_MINUTES_ACTIVITY = f"""(
+    SELECT * FROM {ALERT_SLOT_ACTIVITY}
+    WHERE time - {SLOT} < TIMESTAMP '{ALERT_TIME}' - {ALERT_SLOT})"""
+SLOT_PACE_CHECK_SQL = f"""
+SELECT name, slot_start, metric, q1, q3, median, med_diff, severity
+FROM {judged_sql(SAME_MINUTES_ACTIVITY)}
+QUALIFY slot_start = max(slot_start) OVER (PARTITION BY name)
+"""
+
+
 def slot_outlier_stats(
     spark: SparkSession, data_dir: str, as_of: dt.datetime = ALERT_TIME
 ) -> DataFrame:

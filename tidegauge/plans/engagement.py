@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.operators import dimensions, engagement
+from tidegauge.operators import dimensions, engagement, sessions
 from tidegauge.plans.shared_sql import CTR, DATE, GENDER, LIKES, MONTH, USER_ACTIVITY, VIEWS, ratio
 from tidegauge.sources.warehouse import Warehouse
 
@@ -85,3 +85,32 @@ WITH fenced AS (
 SELECT origin, date, user_id, row_count, median, q3 + 3 * (q3 - q1) AS upper_fence, row_share
 FROM fenced WHERE row_count >= upper_fence AND row_count >= 1.5 * median
 """
+
+
+def daily_visit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visits start each day, how long they last and what users do in them."""
+    return sessions.daily_visits(Warehouse.in_folder(spark, data_dir).activity)
+
+
+def visits_sql(activity: str) -> str:
+    """One row per visit in ``activity``, which must have no null users."""
+    return f"""(
+    WITH steps AS (
+        SELECT *, time - lag(time) OVER (PARTITION BY user_id ORDER BY time) AS pause
+        FROM {activity}
+    )
+    SELECT user_id, session_start, max(time) AS session_end, {VIEWS} AS views, {LIKES} AS likes,
+           count(*) FILTER (origin = 'message') AS messages
+    FROM (SELECT *, max(time) FILTER (pause IS NULL OR pause > INTERVAL 30 MINUTE)
+                        OVER (PARTITION BY user_id ORDER BY time) AS session_start
+          FROM steps)
+    GROUP BY 1, 2)"""
+
+
+DAILY_VISIT_METRICS_SQL = f"""
+SELECT CAST(session_start AS DATE) AS date, count(*) AS visits,
+       median(date_diff('us', session_start, session_end) // 1000000) AS median_seconds,
+       avg(views) AS views_per_visit, avg(likes) AS likes_per_visit,
+       avg(messages) AS messages_per_visit
+FROM {visits_sql(USER_ACTIVITY)} GROUP BY ALL
+"""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.operators import graph, messaging
+from tidegauge.operators import dimensions, graph, messaging
 from tidegauge.operators.influence import influence
-from tidegauge.plans.shared_sql import DATE, USER_ACTIVITY
+from tidegauge.plans.activity import USER_ATTRIBUTE_HISTORY_SQL
+from tidegauge.plans.shared_sql import DATE, GENDER, USER_ACTIVITY
 from tidegauge.sources.warehouse import Warehouse
 
 LETTERS = "(SELECT * FROM message_actions WHERE user_id <> reciever_id)"
@@ -45,6 +46,26 @@ GROUP BY ALL
 """
 
 
+def messages_by_sender_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily senders and messages by the sender's os, gender and age at the time."""
+    sources = Warehouse.in_folder(spark, data_dir)
+    return dimensions.messages_by_profile(sources.feed, sources.messages)
+
+
+MESSAGES_BY_SENDER_PROFILE_SQL = f"""
+SELECT event_date, dimension,
+       CASE WHEN valid_from IS NULL THEN 'unknown' ELSE known END AS dimension_value,
+       count(DISTINCT user_id) AS senders, count(*) AS messages
+FROM (SELECT {DATE} AS event_date, m.user_id, valid_from,
+             unnest(['os', 'gender', 'age']) AS dimension,
+             unnest([coalesce(os, '0'), {GENDER}, CAST(coalesce(age, 0) AS VARCHAR)]) AS known
+      FROM message_actions m ASOF LEFT JOIN ({USER_ATTRIBUTE_HISTORY_SQL}) h
+        ON m.user_id = h.user_id AND {DATE} >= valid_from
+      WHERE m.user_id IS NOT NULL)
+GROUP BY ALL
+"""
+
+
 def messaging_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messenger users grouped into circles of two-way correspondence."""
     return graph.circles(Warehouse.in_folder(spark, data_dir).messages)

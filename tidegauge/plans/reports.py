@@ -37,6 +37,16 @@ APP_SERIES = f"""(
     WHERE kpi IN ('mau', 'sticky_factor') OR date >= date_trunc('week', {TODAY} - 8))"""
 
 
+def feed_daily_metrics(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = REPORT_TIME
+) -> DataFrame:
+    """The feed report's figures for the last eight full days, without posting anything."""
+    return reports.recent_feed_metrics(Warehouse.in_folder(spark, data_dir).feed, as_of)
+
+
+FEED_DAILY_METRICS_SQL = f"SELECT * FROM {DAILY_FEED_METRICS} WHERE {LAST_EIGHT_DAYS}"
+
+
 def feed_daily_report(
     spark: SparkSession, data_dir: str, as_of: dt.datetime = REPORT_TIME
 ) -> DataFrame:
@@ -52,7 +62,7 @@ SELECT *, CASE WHEN date = max(date) OVER () THEN concat_ws(chr(10),
     'CTR: ' || CASE WHEN ctr IS NULL THEN 'n/a' WHEN isinf(ctr) THEN 'inf'
                     ELSE printf('%.0f%%', round_even(1000 * likes / views, 0) / 1000 * 100) END)
     END AS report_text
-FROM {DAILY_FEED_METRICS} WHERE {LAST_EIGHT_DAYS}
+FROM ({FEED_DAILY_METRICS_SQL})
 """
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.plans.alerts import judged_sql, metrics_sql
 from tidegauge.plans.audience import AUDIENCE_SHARES, NEW_USERS_BY_SOURCE_SQL
-from tidegauge.plans.engagement import DAILY_FEED_METRICS
+from tidegauge.plans.engagement import DAILY_FEED_METRICS, visits_sql
 from tidegauge.plans.loads import DAILY_TOTALS
-from tidegauge.plans.shared_sql import ACTIVITY, LIKES, SLOT, USER_ACTIVITY, VIEWS
+from tidegauge.plans.shared_sql import ACTIVITY, SLOT, USER_ACTIVITY
 from tidegauge.session import new_work_folder
 from tidegauge.sources.warehouse import Warehouse
+from tidegauge.streaming.arrivals import ArrivalVolume
 from tidegauge.streaming.closing import SlotAlerts, SlotMetrics, UserSessions
 from tidegauge.streaming.job import StreamingJob
 from tidegauge.streaming.loads import DimensionTotals
@@ -49,16 +50,9 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_USER_SESSIONS_SQL = f"""
-WITH steps AS (
-    SELECT *, time - lag(time) OVER (PARTITION BY user_id ORDER BY time) AS pause
-    FROM {ON_TIME} WHERE user_id IS NOT NULL
-)
-SELECT user_id, session_start, max(time) AS session_end, {VIEWS} AS views, {LIKES} AS likes,
-       count(*) FILTER (origin = 'message') AS messages
-FROM (SELECT *, max(time) FILTER (pause IS NULL OR pause > INTERVAL 30 MINUTE)
-                    OVER (PARTITION BY user_id ORDER BY time) AS session_start
-      FROM steps)
-GROUP BY 1, 2 HAVING max(time) + INTERVAL 90 MINUTE <= (SELECT max(time) FROM steps)
+WITH counted AS (SELECT * FROM {ON_TIME} WHERE user_id IS NOT NULL)
+SELECT * FROM {visits_sql("counted")}
+WHERE session_end + INTERVAL 90 MINUTE <= (SELECT max(time) FROM counted)
 """
 
 
@@ -97,3 +91,18 @@ def stream_dimension_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_DIMENSION_TOTALS_SQL = f"SELECT * FROM {DAILY_TOTALS}"
+
+
+def stream_arrival_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows reached the store in each finished quarter-hour, and how many were late."""
+    return _replay(ArrivalVolume, spark, data_dir)
+
+
+STREAM_ARRIVAL_VOLUME_SQL = f"""
+SELECT origin, time_bucket(INTERVAL 15 MINUTE, ingested_at) AS slot_start, count(*) AS row_count,
+       count(*) FILTER (ingested_at > time + INTERVAL 1 HOUR) AS late_rows, min(time) AS oldest_time
+FROM {ACTIVITY}
+WHERE slot_start + INTERVAL 20 MINUTE <= (SELECT max(ingested_at) FROM feed_actions)
+  AND slot_start + INTERVAL 20 MINUTE <= (SELECT max(ingested_at) FROM message_actions)
+GROUP BY ALL
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -14,6 +15,10 @@ from tidegauge.sources.schemas import DAY_PARTITION, Schema, SchemaError, check_
 
 SCHEMA_FILE = "_schema.json"
 
+# Hadoop's committer publishes all task output under its attempt number, even a killed job's. A
+# number of its own keeps an append from publishing such leftovers on top of the same rows.
+COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
+
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty DataFrame, in a form that the optimizer removes from unions and joins."""
@@ -109,7 +114,8 @@ class PartitionedTable:
         if self.folder.names():
             stored = self.read(partition_values(rows, self._partition))
             rows = rows.join(stored.select(*key), list(key), "left_anti")
-        self._writer(self._spread(rows)).mode("append").save(self.folder.path)
+        writer = self._writer(self._spread(rows)).option(COMMIT_ATTEMPT, secrets.randbits(31))
+        writer.mode("append").save(self.folder.path)
 
     def _folder_name(self, value: object) -> str:
         return f"{self._partition}={value}"

@@ -20,12 +20,12 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.measures import is_feed, is_message, sums
-from tidegauge.functions.timeparts import SLOT, moment, slot_of_week
+from tidegauge.functions.measures import activity_flags, is_feed, is_message, sums
+from tidegauge.functions.timeparts import SLOT, moment, slot_of, slot_of_week
 from tidegauge.operators.outliers import DEFAULT_RULE, AlertRule, alerting, judge
 from tidegauge.operators.quality import ALLOWED_DELAY, is_late
 from tidegauge.operators.sessions import SESSION_GAP, SESSIONS, join_fragments, session_fragments
-from tidegauge.operators.slots import USER_SLOT_COUNTS, named_metrics, slot_counts, user_slots
+from tidegauge.operators.slots import USER_SLOT_COUNTS, named_metrics, slot_counts
 from tidegauge.sinks.partitioned import StepTable
 from tidegauge.sinks.snapshots import Snapshot, SnapshotTable
 from tidegauge.sources.filters import signed_in
@@ -103,6 +103,8 @@ class ClosingJob(StreamingJob):
         last_batch_id, progress, open_work = self._resume()
         if batch_id <= last_batch_id:
             return
+        # Rows that come out of order, behind the clock, are set aside too: nothing closes twice.
+        late = is_late() | (F.col("time") + F.lit(ALLOWED_DELAY) <= moment(progress.clock))
         # The next batch may begin with more rows ingested at this one's very last moment.
         complete = F.col("ingested_at") - F.lit(dt.timedelta.resolution)
         seen = Observation()
@@ -110,10 +112,10 @@ class ClosingJob(StreamingJob):
             seen,
             F.max(F.when(is_feed(), complete)).alias("feed_arrival"),
             F.max(F.when(is_message(), complete)).alias("message_arrival"),
-            F.max(F.when(~is_late(), F.col("time"))).alias("greatest_time"),
+            F.max(F.when(~late, F.col("time"))).alias("greatest_time"),
         )
-        draft = self._work.draft(self.absorb(open_work, watched.where(~is_late())))
-        self.late_rows.put(batch.where(is_late()), batch_id)
+        self.late_rows.put(watched.where(late), batch_id)
+        draft = self._work.draft(self.absorb(open_work, batch.where(~late)))
         self._close(draft, progress.advanced(**seen.get), batch_id)
 
     def caught_up(self) -> None:
@@ -138,8 +140,8 @@ class ClosingJob(StreamingJob):
         self._work.commit(draft, batch_id=batch_id, progress=progress.as_note())
 
 
-class SlotMetrics(ClosingJob):
-    """The five monitored metrics, appended for each slot an hour after it ends."""
+class SlotJob(ClosingJob):
+    """A job whose open work is each user's counts in the slots that have not closed yet."""
 
     open_schema = {
         "slot_start": "timestamp_ntz",
@@ -147,17 +149,24 @@ class SlotMetrics(ClosingJob):
         **dict.fromkeys(USER_SLOT_COUNTS, "bigint"),
     }
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.slots = self.step_table("slots", SLOT_METRICS)
-
     def absorb(self, open_work: DataFrame, activity: DataFrame) -> DataFrame:
-        rows = user_slots(activity).select(*self.open_schema).unionByName(open_work)
-        return rows.groupBy("slot_start", "user_id").agg(*sums(USER_SLOT_COUNTS))
+        # Rows enter as counts of one, so that a single shuffle both counts and merges them.
+        ones = [flag.cast("long").alias(name) for name, flag in activity_flags().items()]
+        rows = activity.select(slot_of().alias("slot_start"), "user_id", *ones)
+        merged = rows.unionByName(open_work).groupBy("slot_start", "user_id")
+        return merged.agg(*sums(USER_SLOT_COUNTS))
 
     def reach(self) -> Column:
         return F.col("slot_start") + F.lit(SLOT)
 
+
+class SlotMetrics(SlotJob):
+    """The five monitored metrics, appended for each slot an hour after it ends."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.slots = self.step_table("slots", SLOT_METRICS)
+
     def emit(self, closed: DataFrame, step: int) -> None:
         self.slots.put(named_metrics(slot_counts(closed)), step)
 
@@ -165,7 +174,7 @@ class SlotMetrics(ClosingJob):
         return self.slots.read()
 
 
-class SlotAlerts(SlotMetrics):
+class SlotAlerts(SlotJob):
     """Judges each slot as it closes against the stored history, and appends the alerts.
 
     The history gains 480 rows a day whatever the traffic, so it is kept as one compact table.

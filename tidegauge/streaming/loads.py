@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.measures import activity_counts, gender_label, sums
-from tidegauge.functions.timeparts import day_of
+from tidegauge.functions.timeparts import day_of, week_of
 from tidegauge.jobs.dimension_load import totals_table
 from tidegauge.operators.dimensions import roll_up
 from tidegauge.operators.user_days import attach_message_figures, message_figures
-from tidegauge.sinks.partitioned import PartitionedTable
+from tidegauge.sinks.partitioned import PartitionedTable, partition_values
 from tidegauge.sources.queue import OK, parse_queue_records
 from tidegauge.sources.schemas import DAY_PARTITION, MESSAGE_FIELDS, MESSAGE_QUEUE, Schema
 from tidegauge.sources.warehouse import Warehouse
@@ -27,6 +27,7 @@ SUBTOTAL_KEYS: Schema = {
 SUBTOTALS: Schema = {
     **SUBTOTAL_KEYS,
     **dict.fromkeys(("feed_rows", "message_rows", "views", "likes", "batch_id"), "bigint"),
+    "week": "date",
 }
 
 QUEUED_MESSAGES: Schema = {
@@ -50,7 +51,11 @@ class DimensionTotals(StreamingJob):
         super().__init__(spark, folder)
         self.totals = totals_table(spark, target or f"{folder}/totals")
         self._subtotals = PartitionedTable(
-            spark, f"{folder}/subtotals", SUBTOTALS, partition_by=[DAY_PARTITION, "batch_id"]
+            spark,
+            f"{folder}/subtotals",
+            SUBTOTALS,
+            partition_by=["week", "batch_id"],
+            sort_by=[DAY_PARTITION],
         )
 
     def transform(self, inbox: Warehouse) -> DataFrame:
@@ -58,11 +63,12 @@ class DimensionTotals(StreamingJob):
         return rows.select(*SUBTOTAL_KEYS, "origin", "action")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        subtotals = batch.groupBy(*SUBTOTAL_KEYS).agg(*activity_counts())
-        subtotals = subtotals.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        days = self._subtotals.replace(subtotals)
+        days = partition_values(batch)
+        place = {"week": week_of(DAY_PARTITION), "batch_id": F.lit(batch_id).cast("long")}
+        subtotals = batch.groupBy(*SUBTOTAL_KEYS).agg(*activity_counts()).withColumns(place)
+        weeks = self._subtotals.replace(subtotals)
 
-        stored = self._subtotals.read(days)
+        stored = self._subtotals.read(weeks).where(F.col(DAY_PARTITION).isin(days))
         actions = (
             stored.where(F.col("feed_rows") > 0)
             .groupBy("event_date", F.col("user_id").alias("uid"), "gender", "age", "os")
