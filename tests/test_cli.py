@@ -43,7 +43,8 @@ def test_command(spark, awkward, tmp_path, line):
     assert data_files(tmp_path / "out" / RUNS[line])
 
 
-def test_a_job_needs_its_as_of_time(capsys):
+@pytest.mark.parametrize("as_of", [[], ["--as-of", "tomorrow"], ["--as-of", "2025-01-03T11:00Z"]])
+def test_a_job_needs_a_plain_as_of_time(capsys, as_of):
     with pytest.raises(SystemExit):
-        cli.main(["feed-report", "--source", "in", "--output", "out"])
-    assert "--as-of" in capsys.readouterr().err
+        cli.main(["feed-report", "--source", "in", "--output", "out", *as_of])
+    assert "--as-of" in capsys.readouterr().err.splitlines()[-1]

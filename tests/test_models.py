@@ -140,11 +140,17 @@ def test_lasting_shifts_are_change_points_but_surges_and_growth_are_not(warehous
         for user in range(int(level(n) * (1.3 if n % 7 > 4 else 1) * rng.uniform(0.95, 1.05)))
     ]
     found = change_points.find_change_points(warehouse(feed_actions=rows).activity)
-    shifts = found.where("dimension = 'os' AND name = 'dau'").orderBy("change_date").collect()
+    shifts = sorted(found.where("is_shift AND dimension = 'os' AND name = 'dau'").collect())
     assert [(row.dimension_value, row.change_date, row.rel_change) for row in shifts] == [
         ("halves", (START + 40 * DAY).date(), pytest.approx(-0.5, abs=0.05)),
         ("vanishes", (START + 45 * DAY).date(), -1),
     ]
+    assert found.where("dimension = 'os' AND name = 'dau'").count() == len(users_on_day)
+
+
+def test_the_comings_and_goings_in_tiny_segments_are_not_shifts(spark, sample):
+    found = table(models.metric_change_points(spark, sample(0.01)))
+    assert len(found) > 30 and not found.is_shift.any()
 
 
 def test_lift_counts_a_campaign_but_not_a_rise_that_everyone_shares(warehouse):

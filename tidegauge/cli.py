@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -40,7 +41,16 @@ STREAMS = {
     "arrival-volume": ArrivalVolume,
 }
 
-TIME = {"type": dt.datetime.fromisoformat, "metavar": "TIME"}
+
+def time_without_zone(text: str) -> dt.datetime:
+    """A moment as the tables store it."""
+    time = dt.datetime.fromisoformat(text)
+    if time.tzinfo:
+        raise argparse.ArgumentTypeError("the tables' times have no zone, so leave it out")
+    return time
+
+
+TIME = {"type": time_without_zone, "metavar": "TIME"}
 DATE = {"type": dt.date.fromisoformat, "metavar": "DATE"}
 FLAG = {"action": "store_true"}
 OPTIONS: dict[str, dict[str, Any]] = {
@@ -151,8 +161,10 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder; print its first rows or write it as Parquet."""
-    options = {"as_of": args.as_of} if args.as_of else {}
-    result = all_plans()[args.name](spark, args.source, **options)
+    plan = all_plans()[args.name]
+    if args.as_of and "as_of" not in inspect.signature(plan).parameters:
+        raise SystemExit(f"{args.name} takes no --as-of")
+    result = plan(spark, args.source, **({"as_of": args.as_of} if args.as_of else {}))
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidegauge.functions.measures import activity_counts, is_feed, sum_if, sums
@@ -20,9 +20,6 @@ SERIES = (*SEGMENT, "name")
 # Turns the median absolute difference of two independent normal values into one's deviation.
 DIFFERENCE_TO_DEVIATION = 1.4826 / math.sqrt(2)
 
-# No series is taken to be steadier than this from day to day, in log terms.
-LEAST_NOISE = 0.02
-
 
 def daily_segment_metrics(activity: DataFrame, least_days: int) -> DataFrame:
     """The five metrics per day, for each os and source seen on at least ``least_days`` days.
@@ -63,70 +60,77 @@ def daily_segment_metrics(activity: DataFrame, least_days: int) -> DataFrame:
         .groupBy(*SEGMENT, "date")
         .agg(*sums(["tracked", "users", "messages", "views", "likes"]))
         .where(F.col("tracked") > 0)
-        .unpivot([*SEGMENT, "date"], values, "name", "metric")
+        .unpivot([*SEGMENT, "date", "users"], values, "name", "metric")
         .dropna(subset=["metric"])
     )
 
 
-def find_change_points(
-    activity: DataFrame, weeks: int = 2, min_score: float = 4.0, min_change: float = 0.15
-) -> DataFrame:
-    """The dates from which a metric of an os or a source stayed at a new level.
+def _median(name: str, frame: WindowSpec) -> Column:
+    return F.percentile(name, 0.5).over(frame)
+
 
-    Each date is scored by the gap between the mean log metric of the ``weeks`` from it and of those
-    before it. Whole weeks cancel the weekly season, and the series' usual growth is taken off. The
-    score is that gap in standard errors, with the noise judged from week-on-week differences.
+def score_dates(metrics: DataFrame, weeks: int) -> DataFrame:
+    """Set the ``weeks`` from each date against the ``weeks`` before it, where both are complete.
 
-    A change point is the best-scoring date of its surroundings, if it reaches ``min_score`` and if
-    every week after it lies at least ``min_change`` beyond every week before it. The weeks are
-    compared by their medians, so a short surge or outage does not pass.
+    ``score`` is the gap between their mean log metrics, in standard errors. Whole weeks cancel the
+    weekly season, and the series' usual growth is taken off. ``margin`` is the log distance by
+    which the median of every later week clears that of every earlier one, in the gap's direction.
     """
     days = 7 * weeks
     series = Window.partitionBy(*SERIES)
     in_order = series.orderBy("date")
     earlier, later = in_order.rowsBetween(-days, -1), in_order.rowsBetween(0, days - 1)
+    around = in_order.rowsBetween(-days, days - 1)
 
-    def median(name: str, frame) -> Column:
-        return F.percentile(name, 0.5).over(frame)
-
-    def weekly_medians(first_week: int) -> Column:
-        starts = range(7 * first_week, 7 * (first_week + weeks), 7)
-        return F.array(*(median("level", in_order.rowsBetween(at, at + 6)) for at in starts))
+    def weekly_medians(first_day: int) -> Column:
+        starts = range(first_day, first_day + days, 7)
+        return F.array(*(_median("level", in_order.rowsBetween(at, at + 6)) for at in starts))
 
     # The offsets keep the logarithm finite at zero: one event for counts, one percent for a rate.
     level = F.log(F.col("metric") + F.when(F.col("name") == CTR, 0.01).otherwise(1.0))
-    noise = F.greatest(median("wobble", series) * DIFFERENCE_TO_DEVIATION, F.lit(LEAST_NOISE))
     gap = F.avg("level").over(later) - F.avg("level").over(earlier) - weeks * F.col("growth")
-    complete = F.count("*").over(earlier) + F.count("*").over(later) == 2 * days
-    before, after = weekly_medians(-weeks), weekly_medians(0)
-    scored = (
-        daily_segment_metrics(activity, least_days=days)
-        .withColumn("level", level)
+    daily_noise = _median("wobble", series) * DIFFERENCE_TO_DEVIATION
+    # A segment of n users also drifts by about 1/sqrt(n) for weeks, as individuals come and go.
+    error = F.sqrt(daily_noise**2 * 2 / days + 1 / (F.avg("users").over(around) + 1))
+    before, after = weekly_medians(-days), weekly_medians(0)
+    rise, fall = F.array_min(after) - F.array_max(before), F.array_min(before) - F.array_max(after)
+    return (
+        metrics.withColumn("level", level)
         .withColumn("step", F.col("level") - F.lag("level", 7).over(in_order))
-        .withColumn("growth", median("step", series))
+        .withColumn("growth", _median("step", series))
         .withColumn("wobble", F.abs(F.col("step") - F.col("growth")))
-        .withColumns(
-            {
-                "score": F.when(complete, gap / (noise * math.sqrt(2 / days))),
-                "rise": F.array_min(after) - F.array_max(before),
-                "fall": F.array_min(before) - F.array_max(after),
-                "level_before": median("metric", earlier),
-                "level_after": median("metric", later),
-            }
-        )
-    )
-    margin = F.when(F.col("score") > 0, F.col("rise")).otherwise(F.col("fall"))
-    nearby = series.orderBy(F.unix_date("date")).rangeBetween(1 - days, days - 1)
-    return (
-        scored.where((F.abs("score") >= min_score) & (margin >= math.log1p(min_change)))
-        .withColumn("best", F.max(F.struct(F.abs("score"), "date")).over(nearby)["date"])
-        .where(F.col("date") == F.col("best"))
         .select(
             *SERIES,
             F.col("date").alias("change_date"),
-            "level_before",
-            "level_after",
-            relative_change(F.col("level_after"), F.col("level_before")).alias("rel_change"),
-            "score",
+            _median("metric", earlier).alias("level_before"),
+            _median("metric", later).alias("level_after"),
+            F.when(F.count("*").over(around) == 2 * days, gap / error).alias("score"),
+            F.when(gap > 0, rise).otherwise(fall).alias("margin"),
         )
+        .dropna(subset=["score"])
+    )
+
+
+def find_change_points(
+    activity: DataFrame, weeks: int = 2, min_score: float = 4.0, min_change: float = 0.15
+) -> DataFrame:
+    """The dates from which a metric of an os or a source stayed at a new level.
+
+    A date ``is_shift`` if it reaches ``min_score``, if every week after it lies ``min_change``
+    beyond every week before it, so that a short surge or outage does not pass, and if no such date
+    nearby scores higher. A series without a shift is listed with its strongest date, flagged false,
+    to show that it was examined and how close it came.
+    """
+    series = Window.partitionBy(*SERIES)
+    nearby = series.orderBy(F.unix_date("change_date")).rangeBetween(1 - 7 * weeks, 7 * weeks - 1)
+    is_shift = (F.abs("score") >= min_score) & (F.col("margin") >= math.log1p(min_change))
+    strongest = F.max(F.struct("is_shift", F.abs("score"), "change_date"))
+    rival = F.when(F.col("is_shift"), strongest.over(nearby)).otherwise(strongest.over(series))
+    return (
+        score_dates(daily_segment_metrics(activity, least_days=7 * weeks), weeks)
+        .withColumn("rel_change", relative_change(F.col("level_after"), F.col("level_before")))
+        .withColumn("is_shift", is_shift)
+        .withColumn("best_date", rival["change_date"])
+        .where(F.col("change_date") == F.col("best_date"))
+        .drop("margin", "best_date")
     )

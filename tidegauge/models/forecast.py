@@ -42,6 +42,9 @@ def forecast_views(feed: DataFrame, cutoff: dt.date) -> DataFrame:
     Views are modelled as a weekly level, which follows a straight line, times a factor for the
     slot's place in the week. The factor blends the slot's own past, which keeps a weekly peak, with
     the steadier pattern of its time of day and weekday. Medians keep past incidents out of both.
+
+    The forecast is thus a slot's typical views, which is what an alert needs. Bursts are left out,
+    so the week's forecasts add up to less than its expected total.
     """
     end = midnight(cutoff)
     counts, summary = materialize_with_summary(

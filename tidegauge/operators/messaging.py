@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidegauge.functions.measures import sums
@@ -20,7 +22,7 @@ def between_users(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("user_id") != F.col("reciever_id"))
 
 
-def _sent_per_pair(messages: DataFrame, *keys) -> DataFrame:
+def _sent_per_pair(messages: DataFrame, *keys: Column | str) -> DataFrame:
     """Messages each way, and their first and last time, per unordered pair and ``keys``."""
     sender, receiver = F.col("user_id"), F.col("reciever_id")
     low, high = F.least(sender, receiver), F.greatest(sender, receiver)
@@ -71,7 +73,7 @@ def reply_waits(messages: DataFrame) -> DataFrame:
     )
     wrote_at = {side: F.when(F.col(f"sent_by_{side}") > 0, F.col("time")) for side in SIDES}
 
-    def later(keys, order: str):
+    def later(keys: Sequence[str], order: str) -> WindowSpec:
         # Sorting backwards makes "all later rows" a growing frame, which takes linear time.
         backwards = Window.partitionBy(*keys).orderBy(F.desc(order))
         return backwards.rowsBetween(Window.unboundedPreceding, -1)

@@ -39,6 +39,12 @@ class AlertRule:
     min_diff: float = 0.5
     median_slots: int = 7
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.inner_factor <= self.outer_factor:
+            raise ValueError("the inner fence must lie between the quartiles and the outer fence")
+        if self.min_diff < 0 or self.median_slots < 1:
+            raise ValueError("min_diff must not be negative, and median_slots must be positive")
+
 
 DEFAULT_RULE = AlertRule()
 
