@@ -97,9 +97,9 @@ def _job_runs() -> list[tuple]:
     return [(n, job, time, 1, time, None, outcome) for n, (job, time, outcome) in enumerate(runs)]
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
+def awkward_tables(seed: int = 11) -> dict[str, list[tuple]]:
     """The rows of every table."""
-    rng = random.Random(11)
+    rng = random.Random(seed)
     pick = rng.choice
     feed, messages = _newcomers(rng)
     for time in _times(rng):
@@ -112,6 +112,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     feed += rng.sample(feed, 30)
     feed.append(action("2025-01-14 00:00", 7, ingested="2024-12-31 00:00"))
     feed.append(action("2025-01-14 03:00", None, "like", ingested="2025-01-01 00:00"))
+    feed.append(action("1969-12-31 23:59:59", 7, ingested="2025-01-04 00:00"))
     messages += rng.sample(messages, 30)
 
     lines = [

@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
         # Tests run thousands of tiny jobs, for which setting up costs more than the work.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",

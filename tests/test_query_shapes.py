@@ -65,7 +65,7 @@ def test_each_table_is_scanned_once_with_few_shuffles(spark, awkward, name, tabl
 )
 def test_time_ranges_reach_the_reader_and_unused_columns_do_not(verbose, awkward, name):
     for scan in scans(executed_plan(PLANS[name](verbose, awkward))):
-        assert "GreaterThanOrEqual(time," in scan and "LessThan(time," in scan
+        assert "GreaterThanOrEqual(time," in scan and re.search(r"LessThan(OrEqual)?\(time,", scan)
         assert not re.search("source|ingested_at", scan.split("ReadSchema")[1])
 
 

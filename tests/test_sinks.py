@@ -63,7 +63,7 @@ def test_insert_missing_adds_each_key_once(spark, frame, tmp_path):
     table = PartitionedTable(spark, tmp_path, SCHEMA)
     table.insert_missing(frame((1, FIRST)), ["id"])
     first_files = data_files(tmp_path)
-    table.insert_missing(frame((1, FIRST), (2, FIRST), (3, SECOND)), ["id"])
+    table.insert_missing(frame((1, FIRST), (2, FIRST), (3, SECOND)), ["id"], [FIRST, SECOND])
     assert_same_rows(table.read(), [(1, FIRST), (2, FIRST), (3, SECOND)])
     assert first_files < data_files(tmp_path)
 

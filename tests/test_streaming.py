@@ -8,6 +8,7 @@ from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import stopping_at
 from tests.tables import action, at, day, message, write_table
+from tidegauge import Warehouse
 from tidegauge.plans import ingest, streams
 from tidegauge.sinks.snapshots import SnapshotTable
 from tidegauge.sources.schemas import SchemaError
@@ -85,6 +86,16 @@ def test_a_batch_that_stops_halfway_counts_once(spark, awkward, tmp_path, job_ty
     assert_matches_sql(job.result(), awkward, JOBS[job_type])
 
 
+def test_a_stopped_replay_goes_on_where_it_was(spark, awkward, tmp_path):
+    def replay():
+        return FeedDailyMetrics(spark, tmp_path).replay(Warehouse.in_folder(spark, awkward))
+
+    with stopping_at(SnapshotTable, "commit", call=2):
+        replay()
+    assert_matches_sql(replay(), awkward, JOBS[FeedDailyMetrics])
+    assert any((tmp_path / "checkpoint" / "state").rglob("*.changelog")), "state is not in RocksDB"
+
+
 def test_a_slot_waits_for_both_tables_and_ignores_fast_clocks(spark, tmp_path):
     def users(job):
         return job.result().where("name = 'dau'").drop("name")

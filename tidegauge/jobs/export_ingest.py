@@ -56,7 +56,7 @@ class ExportIngest:
             days=F.collect_set(DAY_PARTITION),
         )
         status = F.col("status")
-        self.actions.insert_missing(parsed.where(status == OK), LINE_KEY)
+        self.actions.insert_missing(parsed.where(status == OK), LINE_KEY, look_in=summary["days"])
         bad = parsed.where(~status.isin(OK, HEADER)).withColumn("reason", status)
         self.quarantine.insert_missing(bad, LINE_KEY)
         self._issue_receipts(parsed, self.actions.read(summary["days"]))

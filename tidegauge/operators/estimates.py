@@ -93,10 +93,9 @@ def weekly_overlap(activity: DataFrame) -> DataFrame:
     )
     later = (
         weeks.toDF("week_b", "sketch_b")
-        .withColumn("days_back", F.date_diff("week_b", weeks.agg(F.min("week")).scalar()))
-        .where(F.col("days_back") > 0)
-        .withColumn("days_back", F.explode(F.sequence(F.lit(7), "days_back", F.lit(7))))
-        .withColumn("week_a", F.date_sub("week_b", "days_back"))
+        .withColumn("all_weeks", weeks.agg(F.collect_list("week")).scalar())
+        .select(F.explode("all_weeks").alias("week_a"), "week_b", "sketch_b")
+        .where(F.col("week_a") < F.col("week_b"))
     )
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_SIZE_LOG2))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))

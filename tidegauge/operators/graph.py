@@ -22,6 +22,8 @@ from tidegauge.sources.filters import signed_in
 # A search gathers the users reached so far into one checkpoint after this many steps.
 STEPS_PER_CHECKPOINT = 8
 
+EDGES_PER_TASK = 250_000
+
 
 def circles(messages: DataFrame) -> DataFrame:
     """Each messenger user's circle: everyone connected to them by two-way correspondence.
@@ -91,10 +93,15 @@ def resident_edges(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame
     The edges are then shuffled once for all steps. A lost part of the cache is rebuilt from their
     checkpoint.
     """
-    edges, summary = materialize_with_summary(edges, senders=frequent_keys("user_id"))
+    spark = edges.sparkSession
+    edges, summary = materialize_with_summary(
+        edges, size=F.count("*"), senders=frequent_keys("user_id")
+    )
     salting = Salting.from_counts(edges, "user_id", summary["senders"])
     keys = salting.join_keys
-    placed = salting.scatter(edges).repartition(shuffle_partitions(edges.sparkSession), *keys)
+    # Every step runs one task per partition, so a small graph gets no more than there are cores.
+    wanted = max(spark.sparkContext.defaultParallelism, summary["size"] // EDGES_PER_TASK)
+    placed = salting.scatter(edges).repartition(min(wanted, shuffle_partitions(spark)), *keys)
     placed = placed.sortWithinPartitions(*keys).persist()
     try:
         yield lambda users: placed.join(salting.replicate(users).hint("merge"), keys)

@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets Spark drop the checkpoints of an iterative job once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and streams run the same stages again and again; this keeps their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

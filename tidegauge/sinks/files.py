@@ -7,6 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def draft_name() -> str:
+    """An unused name that Spark's readers ignore, for an entry that is still being written."""
+    return f"_draft-{uuid.uuid4().hex}"
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store, for listings and short notes."""
 
@@ -46,7 +51,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a short text file. It appears whole or not at all."""
-        draft = f"_draft-{uuid.uuid4().hex}"
+        draft = draft_name()
         stream = self._system.create(self._as_path(self.child(draft)), False)
         try:
             stream.write(text.encode())

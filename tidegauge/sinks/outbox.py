@@ -33,7 +33,7 @@ class Outbox:
             "text",
             F.lit(run_date).alias("run_date"),
         )
-        self._table.insert_missing(rows, ["message_id"])
+        self._table.insert_missing(rows, ["message_id"], look_in=[run_date])
 
     def read(self) -> DataFrame:
         """Every message posted so far."""

@@ -104,16 +104,16 @@ class PartitionedTable:
             self._clear(value)
         return written
 
-    def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def insert_missing(
+        self, rows: DataFrame, key: Collection[str], look_in: Collection | None = None
+    ) -> None:
         """Append the rows whose ``key`` is not stored yet, leaving stored files untouched.
 
-        Keys must be unique in ``rows``, never null, and always fall in the same partition, so that
-        only the partitions of ``rows`` need a look. ``rows`` may be computed twice.
+        Keys must be unique in ``rows`` and never null. ``look_in`` names the only partitions in
+        which they can have been stored before; by default all are searched.
         """
         self.create()
-        if self.folder.names():
-            stored = self.read(partition_values(rows, self._partition))
-            rows = rows.join(stored.select(*key), list(key), "left_anti")
+        rows = rows.join(self.read(look_in).select(*key), list(key), "left_anti")
         writer = self._writer(self._spread(rows)).option(COMMIT_ATTEMPT, secrets.randbits(31))
         writer.mode("append").save(self.folder.path)
 

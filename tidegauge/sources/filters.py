@@ -13,13 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.timeparts import (
-    DAY,
     SLOT,
     SLOT_MINUTES,
     WEEK,
     day_of,
     days_through,
-    midnight,
     moment,
     slot_holding,
 )
@@ -59,8 +57,9 @@ def on_days(rows: DataFrame, days: Collection[dt.date]) -> DataFrame:
     """Rows whose ``time`` falls on one of the days."""
     if not days:
         return rows.where(F.lit(False))
-    span = during(rows, midnight(min(days)), midnight(max(days)) + DAY)
-    return span.where(_day(rows).isin(*days))
+    last_moment = dt.datetime.combine(max(days), dt.time.max)
+    span = F.col("time").between(moment(min(days)), moment(last_moment))
+    return rows.where(span & _day(rows).isin(*days))
 
 
 def arrived(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.timeparts import moment
-from tidegauge.sinks.files import Folder
+from tidegauge.sinks.files import Folder, draft_name
 from tidegauge.sources.schemas import TABLES, check_columns, ddl
 from tidegauge.sources.warehouse import Warehouse
 
@@ -46,18 +46,23 @@ class Replay:
     """Stored tables, cut by arrival time and dropped into an inbox one delivery after another.
 
     It lets a new streaming job catch up on history in the order in which that history arrived. Rows
-    are copied unchanged and without a shuffle.
+    are copied unchanged and without a shuffle. A replay that was stopped goes on with the
+    deliveries that are still waiting.
     """
 
     def __init__(self, sources: Warehouse, tables: Sequence[str], inbox: str, deliveries: int):
         self._inbox = inbox
         self._waiting = {name: Folder(sources.spark, f"{inbox}/waiting/{name}") for name in tables}
-        cuts = _even_cuts(sources, tables, deliveries)
-        for name, waiting in self._waiting.items():
+        staging = Folder(sources.spark, f"{inbox}/waiting")
+        uncut = [name for name in tables if not staging.has(name)]
+        cuts = _even_cuts(sources, tables, deliveries) if uncut else []
+        for name in uncut:
             passed = ((F.col(ARRIVAL_COLUMNS[name]) >= moment(cut)).cast("int") for cut in cuts)
             rows = sources.table(name).select(*TABLES[name])
             rows = rows.withColumn("delivery", sum(passed, F.lit(0)))
-            rows.write.partitionBy("delivery").parquet(waiting.path)
+            draft = draft_name()
+            rows.write.partitionBy("delivery").parquet(staging.child(draft))
+            staging.move(draft, staging.child(name))
         self._numbers = iter(range(deliveries))
 
     def deliver_next(self) -> bool:

@@ -60,7 +60,7 @@ class StreamingJob(ABC):
         return self._start(inbox, self.write_batch, trigger or {"availableNow": True})
 
     def replay(self, sources: Warehouse, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
-        """Stream stored tables through a new job, one batch per delivery, and return its result."""
+        """Stream stored tables through the job, one batch per delivery, and return its result."""
         inbox = f"{self.folder}/inbox"
         history = Replay(sources, self.tables, inbox, deliveries)
 

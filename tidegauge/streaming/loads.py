@@ -89,8 +89,8 @@ class QueueIngest(StreamingJob):
     """Loads message events from an at-least-once queue, each record once.
 
     The tables themselves remember what was loaded. A record that comes again has the same payload,
-    so it belongs to the same day or the same reason, and only that folder is searched for it. There
-    is no state to grow or expire, and a repeated batch adds nothing.
+    so only its own day, or the quarantine, is searched for it. There is no state to grow or expire,
+    and a repeated batch adds nothing.
     """
 
     tables = ("message_queue",)
@@ -112,7 +112,7 @@ class QueueIngest(StreamingJob):
         try:
             status = F.col("status")
             good = parsed.where(status == OK).withColumn(DAY_PARTITION, day_of())
-            self.messages.insert_missing(good, ["record_id"])
+            self.messages.insert_missing(good, ["record_id"], look_in=partition_values(good))
             bad = parsed.where(status != OK).withColumn("reason", status)
             self.quarantine.insert_missing(bad, ["record_id"])
         finally:

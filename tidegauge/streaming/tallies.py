@@ -24,6 +24,13 @@ from tidegauge.sources.schemas import Schema
 from tidegauge.sources.warehouse import Warehouse
 from tidegauge.streaming.job import StreamingJob
 
+REGISTRATIONS: Schema = {
+    "user_id": "bigint",
+    "source": "string",
+    "reg_day": "date",
+    "known_since": "bigint",
+}
+
 
 def _stamped(rows: DataFrame) -> DataFrame:
     """Mark rows with their batch's time, which Spark logs and reuses when it repeats the batch."""
@@ -134,15 +141,15 @@ class NewUsers(RunningTally):
     """New users per day and source. A late row can move a user to an earlier day.
 
     The state passes on only the users whose first day a batch may have set. Those are counted on
-    that day and logged, and taken off the day under which the log had them before.
+    that day and logged, and taken off the day under which the log had them before. Such users
+    are mostly recent ones, and the log is read back no further than the oldest of them.
     """
 
     schema = {"reg_day": "date", "source": "string", "cnt": "bigint"}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        columns = {"user_id": "bigint", "source": "string", "reg_day": "date"}
-        self.registrations = StepTable(spark, f"{folder}/registrations", columns)
+        self.registrations = StepTable(spark, f"{folder}/registrations", REGISTRATIONS)
 
     def transform(self, inbox: Warehouse) -> DataFrame:
         return (
@@ -151,6 +158,7 @@ class NewUsers(RunningTally):
             .agg(
                 day_of(F.min("time")).alias("reg_day"),
                 F.min_by("batch_time", "time").alias("set_at"),
+                F.unix_millis(F.min("batch_time")).alias("known_since"),
             )
             .where(F.col("set_at") == F.current_timestamp())
         )
@@ -158,9 +166,11 @@ class NewUsers(RunningTally):
     def upsert(self, stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
         self.registrations.put(changes, batch_id)
         account = F.struct("user_id", "source").alias("account")
-        current = self.registrations.read([batch_id]).select(account, "reg_day")
+        logged = self.registrations.read([batch_id])
+        current = logged.select(account, "reg_day")
         superseded = (
             self.registrations.read(range(batch_id))
+            .where(F.col("known_since") >= logged.agg(F.min("known_since")).scalar())
             .select(account, "reg_day")
             .join(current, "account", "left_semi")
             .groupBy("account")
