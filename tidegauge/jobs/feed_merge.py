@@ -58,6 +58,7 @@ class CleanFeed:
         stored = self.table.read(partition_values(delivered))
         self._staged.write(merge_copies(stored, delivered), delivery=name)
         self._apply_staged()
+        self._staged.discard_own()
 
     def read(self) -> DataFrame:
         """Every action, with ``ingested_at`` and ``copies``."""

@@ -64,7 +64,7 @@ def _features() -> dict[str, Column]:
             for signal in SIGNALS:
                 own = F.when(F.col("signal") == signal, size)
                 features[f"{signal}_{direction}_{span}"] = F.max(own)
-        features[f"largest_{span}"] = F.max(F.abs(f"over_{span}"))
+        features[f"largest_{span}"] = F.max(F.log1p(F.col(f"over_{span}") ** 2))
     angle = slot_of_week() * (2 * math.pi / SLOTS_PER_DAY)
     return {**features, "clock_sine": F.sin(angle), "clock_cosine": F.cos(angle)}
 

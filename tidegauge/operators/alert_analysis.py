@@ -27,6 +27,7 @@ from tidegauge.operators.outliers import (
     is_outlier,
     judge,
 )
+from tidegauge.operators.skew import join_by_period
 from tidegauge.operators.slots import SLOT_COUNTS, USER_SLOT_COUNTS, named_metrics, user_slots
 from tidegauge.sources.filters import in_ranges
 from tidegauge.sources.run_log import SLOT_ALERT, successful_runs
@@ -105,17 +106,16 @@ def replay_runs(
 def _increments_by_run(activity: DataFrame, runs: DataFrame) -> DataFrame:
     """What each slot's counts gained at each run start (``seen_from``) of its weekly series."""
     previous_start = F.lag("started_at").over(Window.partitionBy("season").orderBy("started_at"))
-    # The spans between a series' runs do not overlap, so the join finds a row at most one of them.
+    # The spans between a series' runs do not overlap, so a row falls into at most one of them.
     spans = runs.select(
         "season",
         F.coalesce(previous_start, moment(dt.datetime.min)).alias("unseen_at"),
         F.col("started_at").alias("seen_from"),
     )
     visible_at = F.greatest("time", "ingested_at")
-    credited = (
-        activity.withColumn("season", slot_of_week("time"))
-        .join(spans, "season")
-        .where((F.col("unseen_at") <= visible_at) & (visible_at < F.col("seen_from")))
+    rows = activity.withColumn("season", slot_of_week("time"))
+    credited = join_by_period(rows, spans, ["season"], by="time").where(
+        (F.col("unseen_at") <= visible_at) & (visible_at < F.col("seen_from"))
     )
     first_sight = F.min("seen_from").over(Window.partitionBy("slot_start", "user_id"))
     known = F.col("user_id").isNotNull()

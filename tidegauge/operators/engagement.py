@@ -10,6 +10,7 @@ from tidegauge.functions.ratios import finite, relative_change
 from tidegauge.functions.timeparts import day_of
 from tidegauge.operators.histograms import quantile, with_ranks
 from tidegauge.operators.outliers import DEFAULT_RULE, AlertRule
+from tidegauge.operators.skew import join_by_period
 from tidegauge.sources.filters import signed_in
 
 FEED_METRICS = ("dau", "likes", "views", "ctr")
@@ -99,9 +100,8 @@ def heavy_users(activity: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFram
         )
     )
     rows = F.col("row_count")
-    # The limits are two rows a day. Spark broadcasts them once it has measured that.
     return (
-        per_user.join(limits, day)
+        join_by_period(per_user, limits, day, by="user_id")
         .where((rows >= F.col("upper_fence")) & (rows >= (1 + rule.min_diff) * F.col("median")))
         .withColumn("row_share", rows / F.col("day_rows"))
         .drop("day_rows")

@@ -1,8 +1,7 @@
 """Joins in which a few keys hold a large share of the rows.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which is
-not so when one side is cached or was just aggregated. These helpers salt the hot keys instead, and
-leave every other key at a single salt so that the lookup side barely grows.
+not so when one side is cached or was just aggregated. These helpers salt the join instead.
 """
 
 from __future__ import annotations
@@ -21,6 +20,20 @@ HOT_KEY_ROWS = 200_000
 # The most keys that are salted. Any key beyond them holds under a thousandth of the rows.
 MOST_HOT_KEYS = 1000
 
+CALENDAR_SALTS = 32
+
+
+def join_by_period(rows: DataFrame, periods: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """Join rows to a table with a few rows per day or slot, any one of which may be hot.
+
+    Spark broadcasts such a table if it finds it small enough. If not, the salt spreads the rows of
+    every period over many tasks, according to the column ``by``.
+    """
+    salt = F.pmod(F.hash(by), F.lit(CALENDAR_SALTS))
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(CALENDAR_SALTS - 1)))
+    salted = rows.withColumn("salt", salt)
+    return salted.join(periods.withColumn("salt", every_salt), [*keys, "salt"]).drop("salt")
+
 
 def frequent_keys(key: str) -> Column:
     """An aggregate that lists the most frequent values of ``key``, from a bounded sketch."""
@@ -29,7 +42,10 @@ def frequent_keys(key: str) -> Column:
 
 @dataclass(frozen=True)
 class Salting:
-    """How to join rows to a table with one row per ``key``, given the key's hot values."""
+    """How to join rows to a table with one row per ``key``, given the key's hot values.
+
+    Every other value keeps a single salt, so a large lookup table barely grows.
+    """
 
     key: str
     hot: Sequence[int]

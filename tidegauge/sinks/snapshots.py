@@ -73,3 +73,7 @@ class SnapshotTable:
     def write(self, rows: DataFrame, **note: Any) -> None:
         """Make ``rows`` the table's content."""
         self.commit(self.draft(rows), **note)
+
+    def discard_own(self) -> None:
+        """Drop every version that this object wrote, for a table that only staged rows."""
+        self._folder.discard_own(keep=0)
