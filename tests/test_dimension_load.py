@@ -2,11 +2,13 @@
 
 import pytest
 
+from tests.compare import assert_same_rows
 from tests.faults import stopping_at
 from tests.tables import action, at, data_files, day, message
 from tidegauge.jobs import dimension_load as load
+from tidegauge.sinks.catalog import OVERWRITE_MODE
 from tidegauge.sinks.ledger import Ledger
-from tidegauge.sources.schemas import DIMENSION_TOTALS
+from tidegauge.sources.schemas import DIMENSION_TOTALS, SchemaError, ddl
 
 DAYS = [day(f"2025-01-0{n}") for n in range(1, 5)]
 AS_OF = at("2025-01-03 13:00")
@@ -62,6 +64,24 @@ def test_backfill_keeps_to_its_range(sources, warehouse, stored, tmp_path):
     assert stored() == [(4, 4)]
 
 
+def test_the_target_can_be_a_catalog_table(spark, sources, warehouse):
+    target = "catalog:default.daily_totals"
+    assert load.load_arrivals(sources, target) == DAYS
+    assert load.load_arrivals(sources, target) == []
+    load.backfill(warehouse(feed_actions=[action("2025-01-03")]), target, DAYS[1], DAYS[2])
+    assert_same_rows(
+        spark.sql("SELECT day(event_date), views FROM daily_totals WHERE dimension = 'os'"),
+        [(1, 1), (3, 1), (4, 4)],
+    )
+    assert spark.conf.get(OVERWRITE_MODE, None) is None
+
+
+def test_a_catalog_table_that_would_be_replaced_whole_is_refused(spark, sources):
+    spark.sql(f"CREATE TABLE flat_totals ({ddl(DIMENSION_TOTALS)}) USING parquet")
+    with pytest.raises(SchemaError, match="not partitioned by event_date"):
+        load.load_yesterday(sources, "catalog:flat_totals", AS_OF)
+
+
 def test_recovery_goes_on_with_the_days_still_owed(sources, stored, tmp_path):
     def recover():
         return load.recover(sources, tmp_path, DAYS[0], DAYS[-1], days_per_pass=1)

@@ -19,7 +19,7 @@ from tidegauge.plans import all_plans
 from tidegauge.session import build_session
 from tidegauge.sources.exports import read_export_lines
 from tidegauge.sources.filters import arrived, on_days
-from tidegauge.sources.warehouse import Warehouse
+from tidegauge.sources.warehouse import CATALOG_PREFIX, Warehouse, catalog_name
 from tidegauge.streaming import closing, loads, tallies
 from tidegauge.streaming.arrivals import ArrivalVolume
 from tidegauge.streaming.inbox import open_inbox
@@ -27,8 +27,6 @@ from tidegauge.streaming.inbox import open_inbox
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
 
-CATALOG_PREFIX = "catalog:"
-
 STREAMS = {
     "slot-metrics": closing.SlotMetrics,
     "slot-alerts": closing.SlotAlerts,
@@ -80,8 +78,8 @@ OPTIONS: dict[str, dict[str, Any]] = {
 
 
 def _sources(spark: SparkSession, args: Arguments) -> Warehouse:
-    if args.source.startswith(CATALOG_PREFIX):
-        return Warehouse.in_catalog(spark, args.source.removeprefix(CATALOG_PREFIX))
+    if database := catalog_name(args.source):
+        return Warehouse.in_catalog(spark, database)
     return Warehouse.in_folder(spark, args.source)
 
 

@@ -15,23 +15,34 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.timeparts import DAY, day_of, days_through, midnight
 from tidegauge.operators.dimensions import SEGMENT, daily_totals
+from tidegauge.session import shared_folder
+from tidegauge.sinks.catalog import CatalogTable
 from tidegauge.sinks.ledger import Ledger
 from tidegauge.sinks.partitioned import PartitionedTable, partition_values
 from tidegauge.sources.filters import arrived, before, on_days, since
 from tidegauge.sources.run_log import DIMENSION_LOAD, successful_runs
 from tidegauge.sources.schemas import DIMENSION_TOTALS
-from tidegauge.sources.warehouse import Warehouse
+from tidegauge.sources.warehouse import Warehouse, catalog_name
 
 log = logging.getLogger(__name__)
 
 
-def totals_table(spark: SparkSession, target: str) -> PartitionedTable:
-    """The load's target: nine columns, one folder per ``event_date``."""
+def totals_table(spark: SparkSession, target: str) -> PartitionedTable | CatalogTable:
+    """The load's target, a folder or ``catalog:<table>``: nine columns, partitioned by day."""
+    if name := catalog_name(target):
+        return CatalogTable(spark, name, DIMENSION_TOTALS)
     return PartitionedTable(
         spark, target, DIMENSION_TOTALS, sort_by=SEGMENT, file_per_partition=True
     )
 
 
+def _ledger(spark: SparkSession, target: str, purpose: str) -> Ledger:
+    """A job's record of progress: inside a folder target, or else in the shared folder."""
+    name = catalog_name(target)
+    home = f"{shared_folder(spark)}/ledgers/{name}" if name else target
+    return Ledger(spark, f"{home}/_{purpose}")
+
+
 def _load_days(
     feed: DataFrame, messages: DataFrame, target: str, days: Collection[dt.date]
 ) -> None:
@@ -81,10 +92,10 @@ def recover(
 ) -> list[dt.date]:
     """Load the days that the run log still owes, and return those that this call loaded.
 
-    Days are recorded beside the target as soon as their rows are complete, so that a restart goes
-    on with the rest and loses at most one pass of work.
+    Days are recorded as soon as their rows are complete, so that a restart goes on with the rest
+    and loses at most one pass of work.
     """
-    recovered = Ledger(sources.spark, f"{target}/_recovered")
+    recovered = _ledger(sources.spark, target, "recovered")
     done = recovered.entries()
     owed = owed_days(sources.table("job_runs"), first, last)
     pending = [day for day in owed if day.isoformat() not in done]
@@ -105,7 +116,7 @@ def load_arrivals(
     stored after the days are written, and the next call starts from it. This relies on the store
     adding rows in order of ``ingested_at``; if it may not, pass an ``until`` safely in the past.
     """
-    marks = Ledger(sources.spark, f"{target}/_loaded_until")
+    marks = _ledger(sources.spark, target, "loaded_until")
     loaded_until = max(map(dt.datetime.fromisoformat, marks.entries()), default=None)
     days, newest = (
         arrived(sources.activity, loaded_until, until)

@@ -11,6 +11,15 @@ from tidegauge.functions.measures import FEED, MESSAGE
 from tidegauge.functions.timeparts import day_of
 from tidegauge.sources.schemas import DAY_PARTITION, TABLES, check_columns, schema_of
 
+# A source or target that starts with this is a name in a catalog; anything else is a folder.
+CATALOG_PREFIX = "catalog:"
+
+
+def catalog_name(location: str) -> str | None:
+    """The name in a ``catalog:<name>`` location, or None for a folder."""
+    text = str(location)
+    return text.removeprefix(CATALOG_PREFIX) if text.startswith(CATALOG_PREFIX) else None
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a warehouse folder keeps a table, be it one Parquet file or a folder of them."""
@@ -50,7 +59,7 @@ class Warehouse:
 
     @classmethod
     def in_catalog(cls, spark: SparkSession, database: str) -> Warehouse:
-        """Tables of a database in any catalog of the session, a JDBC catalog included."""
+        """Tables of a database in any catalog of the session."""
         return cls(spark, lambda name: spark.table(f"{database}.{name}"))
 
     def table(self, name: str) -> DataFrame:

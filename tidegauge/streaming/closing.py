@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.measures import activity_flags, is_feed, is_message, sums
-from tidegauge.functions.timeparts import SLOT, moment, slot_of, slot_of_week
+from tidegauge.functions.timeparts import DAY, SLOT, moment, slot_of, slot_of_week
 from tidegauge.operators.outliers import DEFAULT_RULE, AlertRule, alerting, judge
 from tidegauge.operators.quality import ALLOWED_DELAY, is_late
 from tidegauge.operators.sessions import SESSION_GAP, SESSIONS, join_fragments, session_fragments
@@ -37,14 +37,16 @@ LATE_ROWS: Schema = {"origin": "string", **FEED_ACTIONS, **MESSAGE_ACTIONS}
 SLOT_METRICS: Schema = {"name": "string", "slot_start": "timestamp_ntz", "metric": "double"}
 ALERTS: Schema = {**SLOT_METRICS, "median": "double", "severity": "string"}
 
+LONG_AGO = dt.datetime.min + DAY
+
 
 @dataclass(frozen=True)
 class Progress:
     """Up to when each table has fully arrived, and the greatest time of any row that counts."""
 
-    feed_arrival: dt.datetime = dt.datetime.min
-    message_arrival: dt.datetime = dt.datetime.min
-    greatest_time: dt.datetime = dt.datetime.min
+    feed_arrival: dt.datetime = LONG_AGO
+    message_arrival: dt.datetime = LONG_AGO
+    greatest_time: dt.datetime = LONG_AGO
 
     @classmethod
     def from_note(cls, note: Mapping[str, str]) -> Progress:
@@ -56,9 +58,9 @@ class Progress:
         return {name: value.isoformat() for name, value in asdict(self).items()}
 
     @property
-    def clock(self) -> dt.datetime:
-        """How far time has certainly come."""
-        return min(self.feed_arrival, self.message_arrival, self.greatest_time)
+    def horizon(self) -> dt.datetime:
+        """The time up to which no further row can count."""
+        return min(self.feed_arrival, self.message_arrival, self.greatest_time) - ALLOWED_DELAY
 
     def advanced(self, **seen: dt.datetime | None) -> Progress:
         """This progress with any later moments among ``seen``; it never goes back."""
@@ -66,6 +68,11 @@ class Progress:
         return replace(self, **later)
 
 
+def _fully_arrived(in_table: Column) -> Column:
+    """Just short of a table's newest arrival, since the next batch may hold more of that moment."""
+    return F.max(F.when(in_table, F.col("ingested_at"))) - F.lit(dt.timedelta.resolution)
+
+
 class ClosingJob(StreamingJob):
     """Carries open work from step to step, and emits the part that each step closes.
 
@@ -103,31 +110,29 @@ class ClosingJob(StreamingJob):
         last_batch_id, progress, open_work = self._resume()
         if batch_id <= last_batch_id:
             return
-        # Rows that come out of order, behind the clock, are set aside too: nothing closes twice.
-        late = is_late() | (F.col("time") + F.lit(ALLOWED_DELAY) <= moment(progress.clock))
-        # The next batch may begin with more rows ingested at this one's very last moment.
-        complete = F.col("ingested_at") - F.lit(dt.timedelta.resolution)
-        seen = Observation()
-        watched = batch.observe(
+        # Rows that come out of order, behind the horizon, are set aside too: nothing closes twice.
+        rows = batch.withColumn("late", is_late() | (F.col("time") <= moment(progress.horizon)))
+        late, seen = F.col("late"), Observation()
+        watched = rows.observe(
             seen,
-            F.max(F.when(is_feed(), complete)).alias("feed_arrival"),
-            F.max(F.when(is_message(), complete)).alias("message_arrival"),
+            _fully_arrived(is_feed()).alias("feed_arrival"),
+            _fully_arrived(is_message()).alias("message_arrival"),
             F.max(F.when(~late, F.col("time"))).alias("greatest_time"),
         )
         self.late_rows.put(watched.where(late), batch_id)
-        draft = self._work.draft(self.absorb(open_work, batch.where(~late)))
+        draft = self._work.draft(self.absorb(open_work, rows.where(~late)))
         self._close(draft, progress.advanced(**seen.get), batch_id)
 
     def caught_up(self) -> None:
         """Close what only waited for a quiet table, now that nothing more is on its way."""
         batch_id, progress, open_work = self._resume()
         now = progress.greatest_time
-        if progress.clock < now:
-            complete = progress.advanced(feed_arrival=now, message_arrival=now)
+        complete = progress.advanced(feed_arrival=now, message_arrival=now)
+        if complete.horizon > progress.horizon:
             self._close(self._work.draft(open_work), complete, batch_id)
 
     def _is_closed(self, progress: Progress) -> Column:
-        return self.reach() + F.lit(ALLOWED_DELAY) <= moment(progress.clock)
+        return self.reach() <= moment(progress.horizon)
 
     def _resume(self) -> tuple[int, Progress, DataFrame]:
         latest = self._work.latest()

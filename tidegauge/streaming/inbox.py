@@ -52,29 +52,33 @@ class Replay:
 
     def __init__(self, sources: Warehouse, tables: Sequence[str], inbox: str, deliveries: int):
         self._inbox = inbox
-        self._waiting = {name: Folder(sources.spark, f"{inbox}/waiting/{name}") for name in tables}
-        staging = Folder(sources.spark, f"{inbox}/waiting")
-        uncut = [name for name in tables if not staging.has(name)]
+        self._numbers = iter(range(deliveries))
+        waiting = Folder(sources.spark, f"{inbox}/waiting")
+        uncut = [name for name in tables if not waiting.has(name)]
         cuts = _even_cuts(sources, tables, deliveries) if uncut else []
         for name in uncut:
-            passed = ((F.col(ARRIVAL_COLUMNS[name]) >= moment(cut)).cast("int") for cut in cuts)
-            rows = sources.table(name).select(*TABLES[name])
-            rows = rows.withColumn("delivery", sum(passed, F.lit(0)))
-            draft = draft_name()
-            rows.write.partitionBy("delivery").parquet(staging.child(draft))
-            staging.move(draft, staging.child(name))
-        self._numbers = iter(range(deliveries))
+            _write_deliveries(sources, name, cuts, waiting)
+        self._waiting = {name: Folder(sources.spark, waiting.child(name)) for name in tables}
 
-    def deliver_next(self) -> bool:
-        """Let the next delivery that has rows arrive; return whether there was one."""
+    def deliver_next(self) -> None:
+        """Let the next delivery that has rows arrive, if there is one."""
         for number in self._numbers:
             entry = f"delivery={number}"
             due = {name: folder for name, folder in self._waiting.items() if folder.has(entry)}
             for name, folder in due.items():
                 folder.move(entry, f"{self._inbox}/{name}/delivery-{number:06d}")
             if due:
-                return True
-        return False
+                return
+
+
+def _write_deliveries(
+    sources: Warehouse, name: str, cuts: Sequence[dt.datetime], waiting: Folder
+) -> None:
+    passed = ((F.col(ARRIVAL_COLUMNS[name]) >= moment(cut)).cast("int") for cut in cuts)
+    rows = sources.table(name).select(*TABLES[name], sum(passed, F.lit(0)).alias("delivery"))
+    draft = draft_name()
+    rows.write.partitionBy("delivery").parquet(waiting.child(draft))
+    waiting.move(draft, waiting.child(name))
 
 
 def _even_cuts(sources: Warehouse, tables: Sequence[str], parts: int) -> list[dt.datetime]:

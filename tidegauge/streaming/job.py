@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidegauge.session import session_settings
 from tidegauge.sources.warehouse import Warehouse
 from tidegauge.streaming.inbox import Replay, open_inbox
 
@@ -59,8 +59,14 @@ class StreamingJob(ABC):
         """Start or resume the job. By default it processes what has arrived and then ends."""
         return self._start(inbox, self.write_batch, trigger or {"availableNow": True})
 
-    def replay(self, sources: Warehouse, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
-        """Stream stored tables through the job, one batch per delivery, and return its result."""
+    def replay(
+        self, sources: Warehouse, deliveries: int = REPLAY_DELIVERIES, complete: bool = True
+    ) -> DataFrame:
+        """Stream stored tables through the job, one batch per delivery, and return its result.
+
+        Unless the tables are ``complete``, their last hour stays open, and the job can go on with
+        live rows from ``<folder>/inbox``.
+        """
         inbox = f"{self.folder}/inbox"
         history = Replay(sources, self.tables, inbox, deliveries)
 
@@ -74,7 +80,8 @@ class StreamingJob(ABC):
             query.processAllAvailable()
         finally:
             query.stop()
-        self.caught_up()
+        if complete:
+            self.caught_up()
         return self.result()
 
     def _start(
@@ -87,18 +94,7 @@ class StreamingJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        with _session_defaults(self.spark, STATE_SETTINGS):
+        # A query keeps the settings that it was started under.
+        chosen = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        with session_settings(self.spark, chosen):
             return writer.start()
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a while. A query keeps those that it was started under."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
