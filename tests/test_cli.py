@@ -13,7 +13,7 @@ RUNS = {
     "backfill {source} --target {out} --first 2025-01-01": "event_date=2025-01-03",
     "recover {source} --target {out} --first 2024-12-27 --last 2024-12-28": "event_date=2024-12-28",
     "load-arrivals {source} --target {out} --until 2024-10-01": "event_date=2024-09-27",
-    "feed-report {source} --output {out} --as-of 2024-12-28T11:00": "outbox/run_date=2024-12-28",
+    "feed-report {source} --output {out} --as-of 2024-12-28T11:00": "outbox/topic=feed_report",
     "app-report {source} --output {out} --as-of 2024-12-28T11:00": "charts/app_report",
     "alert-check {source} --output {out} --as-of 2025-01-03T19:25 --min-diff 1": "outbox",
     "copy-by-day {source} --target {out}": "message_actions.parquet",

@@ -1,10 +1,13 @@
 """What the reports and the alert run say, and that they say it once."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.faults import stopping_at
 from tests.tables import action, at, day, message
+from tidegauge import Warehouse
 from tidegauge.functions.timeparts import DAY, WEEK
 from tidegauge.jobs import reporting
 from tidegauge.jobs.summaries import upsert_first_seen
@@ -12,11 +15,17 @@ from tidegauge.sinks.outbox import Outbox
 
 MORNING = at("2025-01-03 11:00")
 EVENING = at("2025-01-03 19:10")
+JOBS = {
+    "feed_report": reporting.feed_report,
+    "app_report": reporting.app_report,
+    "slot_alert": reporting.alert_check,
+}
 
 
 @pytest.fixture
 def posted(spark, tmp_path):
-    return lambda: sorted(row.text for row in Outbox(spark, tmp_path).read().collect())
+    outboxes = [Outbox(spark, tmp_path, topic) for topic in JOBS]
+    return lambda: sorted(row.text for outbox in outboxes for row in outbox.read().collect())
 
 
 @pytest.fixture
@@ -102,9 +111,16 @@ def test_one_alert_per_alerting_metric_however_often_retried(warehouse, posted,
     ]
 
 
-@pytest.mark.parametrize(
-    "job", [reporting.feed_report, reporting.app_report, reporting.alert_check]
-)
+def test_jobs_that_run_at_once_can_share_an_output_folder(spark, awkward, tmp_path):
+    def run(job):
+        job(Warehouse.in_folder(spark, awkward), tmp_path, EVENING)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(run, JOBS.values()))
+    assert {row.topic for row in spark.read.json(f"{tmp_path}/outbox").collect()} == set(JOBS)
+
+
+@pytest.mark.parametrize("job", JOBS.values())
 def test_nothing_is_posted_without_rows(warehouse, posted, tmp_path, job):
     assert job(warehouse(), tmp_path, EVENING).count() == 0
     assert posted() == []

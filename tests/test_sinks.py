@@ -117,10 +117,9 @@ def test_a_ledger_keeps_any_text(spark, tmp_path):
 def test_the_outbox_never_rewrites_a_message(spark, tmp_path):
     for text in ("first\nwording", "second wording"):
         messages = spark.createDataFrame([("report", text)], "subject string, text string")
-        Outbox(spark, tmp_path).post("news", FIRST, messages)
+        Outbox(spark, tmp_path, "news").post(FIRST, messages)
     (file,) = data_files(tmp_path)
     assert json.loads(file.read_text()) == {
         "message_id": "news/2025-01-01/report",
-        "topic": "news",
         "text": "first\nwording",
     }

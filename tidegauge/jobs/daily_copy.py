@@ -6,6 +6,8 @@ need and, since files are sorted by time, most of the days they do.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tidegauge.sinks.partitioned import PartitionedTable
 from tidegauge.sources.schemas import DAY_PARTITION, TABLES
 from tidegauge.sources.warehouse import Warehouse, activity_log, table_path
 
+log = logging.getLogger(__name__)
+
 SHOWN_MISMATCHES = 5
 
 
@@ -27,7 +31,8 @@ def copy_by_day(sources: Warehouse, target: str) -> DataFrame:
     for name, rows in originals.items():
         schema = {**TABLES[name], DAY_PARTITION: "date"}
         table = PartitionedTable(sources.spark, table_path(target, name), schema, sort_by=["time"])
-        table.replace(rows.withColumn(DAY_PARTITION, day_of()))
+        days = table.replace(rows.withColumn(DAY_PARTITION, day_of()))
+        log.info("copied %d day(s) of %s to %s", len(days), name, target)
         copies.append(table.read())
     manifest = materialize(daily_manifest(activity_log(*copies)))
     _check_row_counts(sources.activity, manifest)

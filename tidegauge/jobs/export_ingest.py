@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tidegauge.sources.schemas import (
     check_columns,
 )
 
+log = logging.getLogger(__name__)
+
 LINE_KEY: Schema = {"file_name": "string", "line_id": "bigint"}
 ACTIONS: Schema = {**LINE_KEY, **FEED_FIELDS, DAY_PARTITION: "date"}
 QUARANTINE: Schema = {**LINE_KEY, "line": "string", "reason": "string"}
@@ -51,15 +55,18 @@ class ExportIngest:
         """Load the files not loaded before, and return the fate of each of their lines."""
         check_columns(lines, FEED_EXPORT_LINES, "export lines")
         fresh = lines.join(self.receipts.read().select("file_name"), "file_name", "left_anti")
+        status = F.col("status")
+        is_good, is_bad = status == OK, ~status.isin(OK, HEADER)
         parsed, summary = materialize_with_summary(
             parse_export_lines(fresh).withColumn(DAY_PARTITION, day_of()),
             days=F.collect_set(DAY_PARTITION),
+            good=F.count_if(is_good),
+            bad=F.count_if(is_bad),
         )
-        status = F.col("status")
-        self.actions.insert_missing(parsed.where(status == OK), LINE_KEY, look_in=summary["days"])
-        bad = parsed.where(~status.isin(OK, HEADER)).withColumn("reason", status)
-        self.quarantine.insert_missing(bad, LINE_KEY)
+        self.actions.insert_missing(parsed.where(is_good), LINE_KEY, look_in=summary["days"])
+        self.quarantine.insert_missing(parsed.where(is_bad).withColumn("reason", status), LINE_KEY)
         self._issue_receipts(parsed, self.actions.read(summary["days"]))
+        log.info("loaded %d line(s) and quarantined %d", summary["good"], summary["bad"])
         return parsed.select(*LINE_KEY, "status", *FEED_FIELDS)
 
     def _issue_receipts(self, parsed: DataFrame, stored_actions: DataFrame) -> None:

@@ -37,7 +37,7 @@ def _publish(output: str, topic: str, day: dt.date, charts: DataFrame, texts: Da
     )
     table.replace(dated, covering=[day])
     report = texts.select(F.lit("report").alias("subject"), F.col("report_text").alias("text"))
-    Outbox(spark, output).post(topic, day, report.dropna())
+    Outbox(spark, output, topic).post(day, report.dropna())
 
 
 def feed_report(sources: Warehouse, output: str, as_of: dt.datetime) -> DataFrame:
@@ -78,5 +78,5 @@ def alert_check(
         F.concat(F.lit(f"{as_of.time()}/"), "name").alias("subject"),
         F.col("alert_text").alias("text"),
     )
-    Outbox(sources.spark, output).post(SLOT_ALERT, as_of.date(), alerts)
+    Outbox(sources.spark, output, SLOT_ALERT).post(as_of.date(), alerts)
     return verdicts

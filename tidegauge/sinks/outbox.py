@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,30 +11,35 @@ from pyspark.sql import functions as F
 from tidegauge.sinks.partitioned import PartitionedTable
 from tidegauge.sources.schemas import Schema
 
-MESSAGES: Schema = {"message_id": "string", "topic": "string", "text": "string", "run_date": "date"}
+log = logging.getLogger(__name__)
+
+MESSAGES: Schema = {"message_id": "string", "text": "string", "run_date": "date"}
 
 
 class Outbox:
-    """Messages as JSON lines under ``<output>/outbox``, in one folder per run date.
+    """One topic's messages, as JSON lines in ``<output>/outbox/topic=<topic>/run_date=<date>``.
 
     A message is written once and never rewritten, so a sender that follows new files delivers it
-    once however often the job that posted it is retried.
+    once however often the job that posted it is retried. Each topic is a table of its own, so jobs
+    that run at the same time can share an output folder.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, topic: str):
+        self._topic = topic
+        path = f"{output}/outbox/topic={topic}"
         self._table = PartitionedTable(
-            spark, f"{output}/outbox", MESSAGES, partition_by=["run_date"], file_format="json"
+            spark, path, MESSAGES, partition_by=["run_date"], file_format="json"
         )
 
-    def post(self, topic: str, run_date: dt.date, messages: DataFrame) -> None:
-        """Post rows of ``subject`` and ``text``. A topic's subject is posted once per date."""
+    def post(self, run_date: dt.date, messages: DataFrame) -> None:
+        """Post rows of ``subject`` and ``text``. A subject is posted once per date."""
         rows = messages.select(
-            F.concat(F.lit(f"{topic}/{run_date}/"), "subject").alias("message_id"),
-            F.lit(topic).alias("topic"),
+            F.concat(F.lit(f"{self._topic}/{run_date}/"), "subject").alias("message_id"),
             "text",
             F.lit(run_date).alias("run_date"),
         )
         self._table.insert_missing(rows, ["message_id"], look_in=[run_date])
+        log.info("the %s outbox is up to date for %s", self._topic, run_date)
 
     def read(self) -> DataFrame:
         """Every message posted so far."""
