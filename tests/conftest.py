@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
@@ -28,7 +29,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("tidegauge tests", "local[*]", settings)
+    return SparkSession.getActiveSession() or build_session("tidegauge tests", "local[*]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -78,6 +78,7 @@ def test_bounds_from_an_as_of_time():
 
 
 def test_only_exactly_written_real_times_parse(values):
+    # Faulty times, made up for this test.
     rejected = [
         "2025-02-29 00:00:00",
         "2025-01-01 24:00:00",

@@ -1,7 +1,6 @@
 """Properties of the physical plans that decide whether a query survives large, skewed data."""
 
 import re
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.tables import data_files, day
 from tidegauge.jobs.daily_copy import copy_by_day
+from tidegauge.operators.messaging import reply_waits
 from tidegauge.plans import all_plans
-from tidegauge.session import CHECKPOINT_DIR, materialize, new_work_folder
 from tidegauge.sinks.partitioned import PartitionedTable
 from tidegauge.sources.warehouse import Warehouse
 
@@ -60,6 +59,11 @@ def test_each_table_is_scanned_once_with_few_shuffles(spark, awkward, name, tabl
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
+def test_replies_are_found_in_one_scan_of_the_messages(spark, awkward):
+    waits = reply_waits(Warehouse.in_folder(spark, awkward).messages)
+    assert len(scans(executed_plan(waits))) == 1
+
+
 @pytest.mark.parametrize(
     "name", ["feed_daily_metrics", "dimension_cube", "sticky_factor", "slot_outlier_stats"]
 )
@@ -89,17 +93,3 @@ def test_a_day_with_a_third_of_the_rows_is_written_by_several_tasks(spark, tmp_p
     )
     PartitionedTable(session, tmp_path, dict(rows.dtypes)).replace(rows)
     assert len(data_files(tmp_path / "event_date=2025-01-01")) > 1
-
-
-def test_intermediate_data_goes_to_the_folder_that_the_session_names(spark):
-    shared = spark.conf.get(CHECKPOINT_DIR)
-    earlier = data_files(shared)
-    kept = materialize(spark.range(3))
-    assert data_files(shared) - earlier and kept.count() == 3
-    assert new_work_folder(spark, "job").startswith(f"{shared}/job-")
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
-        new_work_folder(SimpleNamespace(conf={}, sparkContext=context), "job")

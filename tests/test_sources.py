@@ -64,6 +64,7 @@ def test_export_lines_get_the_first_status_that_applies(warehouse):
 
 
 def test_export_fields_are_neither_trimmed_nor_unescaped(warehouse):
+    # An untidy line, made up for this test.
     line = '\\N\t2025-01-01 10:00:00\t\t-0\t\\N\t "iOS"\t\\\\N\r\r'
     lines = warehouse(feed_export_lines=[(1, "a", line)]).table("feed_export_lines")
     fields = parse_export_lines(lines).drop(*lines.columns)

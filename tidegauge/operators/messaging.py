@@ -68,8 +68,12 @@ def reply_waits(messages: DataFrame) -> DataFrame:
     slot, and failing that among each side's first messages of the pair's later slots.
     """
     pair_slot = [*PAIR, "slot"]
-    moments = _sent_per_pair(messages, "time").select(
-        *PAIR, "time", "sent_by_low", "sent_by_high", slot_of().alias("slot")
+    moments = (
+        _sent_per_pair(messages, "time")
+        .select(*PAIR, "time", "sent_by_low", "sent_by_high", slot_of().alias("slot"))
+        # The join below implies this filter on one branch only; on both, they share one shuffle.
+        .where(F.col("slot").isNotNull())
+        .repartition(*pair_slot)
     )
     wrote_at = {side: F.when(F.col(f"sent_by_{side}") > 0, F.col("time")) for side in SIDES}
 

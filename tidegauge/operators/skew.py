@@ -20,6 +20,7 @@ HOT_KEY_ROWS = 200_000
 # The most keys that are salted. Any key beyond them holds under a thousandth of the rows.
 MOST_HOT_KEYS = 1000
 
+# How many ways the rows of one day or slot are spread; a power of two.
 CALENDAR_SALTS = 32
 
 
@@ -29,7 +30,9 @@ def join_by_period(rows: DataFrame, periods: DataFrame, keys: Sequence[str], by:
     Spark broadcasts such a table if it finds it small enough. If not, the salt spreads the rows of
     every period over many tasks, according to the column ``by``.
     """
-    salt = F.pmod(F.hash(by), F.lit(CALENDAR_SALTS))
+    # A remainder counts as nullable, and the filter that Spark would infer from it keeps ``rows``
+    # from sharing a shuffle with ``periods`` when both come from one aggregation. A mask does not.
+    salt = F.hash(by).bitwiseAND(CALENDAR_SALTS - 1)
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(CALENDAR_SALTS - 1)))
     salted = rows.withColumn("salt", salt)
     return salted.join(periods.withColumn("salt", every_salt), [*keys, "salt"]).drop("salt")

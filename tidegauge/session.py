@@ -72,14 +72,13 @@ def shared_folder(spark: SparkSession) -> str:
     A local session may leave it unset and gets a temporary folder. A cluster may not, because a
     folder on one machine is invisible to the others and is lost with it.
     """
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
+    context = spark.sparkContext
+    if folder := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="tidegauge-")
-    spark.conf.set(CHECKPOINT_DIR, folder)
-    return folder
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tidegauge-"))
+    return context.getCheckpointDir()
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
