@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
         # Tests run thousands of tiny jobs, for which setting up costs more than the work.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.buffer.pageSize": "1m",

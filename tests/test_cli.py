@@ -5,7 +5,7 @@ import shlex
 import pytest
 
 from tests.tables import action, data_files, write_table
-from tidegauge import cli
+from tidegauge import Warehouse, cli
 
 # Each command line, and a folder below ``out`` in which it must leave data.
 RUNS = {
@@ -20,8 +20,9 @@ RUNS = {
     "ingest-exports --files {tmp}/files --target {out}": "actions/event_date=2025-01-01",
     "merge-feed --delivery {tmp}/inbox/feed_actions --target {out}": "event_date=2025-01-01",
     "first-seen {source} --target {out} --since 2025-01-01": "",
-    "sketch-users {source} --target {out} --day 2025-01-03": "event_date=2025-01-03",
-    "stream --job feed-daily-metrics --inbox {tmp}/inbox --output {out}": "result",
+    "sketch-users --source catalog:global_temp --target {out} --day 2025-01-03": "",
+    "stream --job new-users --inbox {tmp}/inbox --output {out} --batch-bytes 9 --complete": "",
+    "replay --job new-users {source} --output {out} --deliveries 1": "result",
     "query --name sticky_factor {source} --as-of 2024-12-01 --output {out}": "",
 }
 
@@ -33,6 +34,7 @@ def test_every_command_is_tried_below():
 @pytest.mark.parametrize("line", RUNS, ids=lambda line: line.split()[0])
 def test_command(spark, awkward, tmp_path, line):
     write_table(tmp_path / "inbox/feed_actions/1.parquet", "feed_actions", [action("2025-01-01")])
+    Warehouse.in_folder(spark, awkward).feed.createOrReplaceGlobalTempView("feed_actions")
     (tmp_path / "files").mkdir()
     (tmp_path / "files/a.tsv").write_text("5\t2025-01-01 10:00:00\tview\t1\t30\tiOS\tads")
 

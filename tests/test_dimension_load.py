@@ -73,6 +73,7 @@ def test_the_target_can_be_a_catalog_table(spark, sources, warehouse):
         spark.sql("SELECT day(event_date), views FROM daily_totals WHERE dimension = 'os'"),
         [(1, 1), (3, 1), (4, 4)],
     )
+    assert load.totals_table(spark, target).read().columns == list(DIMENSION_TOTALS)
     assert spark.conf.get(OVERWRITE_MODE, None) is None
 
 

@@ -82,6 +82,12 @@ def test_thresholds_can_be_changed(series):
     assert latest_severities(outliers.judge(series(x=[4] * 4 + [5]), rule)) == {"x": "probable"}
 
 
+@pytest.mark.parametrize("setting", [{"inner_factor": 4}, {"min_diff": -1}, {"median_slots": 0}])
+def test_senseless_thresholds_are_refused(setting):
+    with pytest.raises(ValueError):
+        outliers.AlertRule(**setting)
+
+
 def test_later_weeks_never_change_a_verdict(series):
     past = [4, 5, 4, 6, 4, 5, 4, 20]
     longer = outliers.judge(series(x=past + [20] * 5)).orderBy("slot_start").limit(len(past))

@@ -80,7 +80,8 @@ def test_jobs_open_only_the_days_they_need_in_a_daily_copy(spark, awkward, tmp_p
     assert len(spoiled) == 2
     for file in spoiled:
         file.write_bytes(b"junk, made up for this test")
-    for name in ("feed_daily_metrics", "dimension_cube", "slot_pace_check"):
+    names = ("feed_daily_metrics", "dimension_cube", "slot_pace_check", "alert_segment_drilldown")
+    for name in names:
         assert_same_rows(PLANS[name](spark, tmp_path), PLANS[name](spark, awkward))
 
 

@@ -96,6 +96,18 @@ def test_a_stopped_replay_goes_on_where_it_was(spark, awkward, tmp_path):
     assert any((tmp_path / "checkpoint" / "state").rglob("*.changelog")), "state is not in RocksDB"
 
 
+def test_a_job_goes_on_with_live_rows_after_replaying_history(spark, warehouse, tmp_path):
+    history = warehouse(feed_actions=[action("2025-01-01 10:00", 1)])
+    SlotMetrics(spark, tmp_path).replay(history, complete=False)
+
+    times = ("2025-01-01 10:05", "2025-01-01 12:00")
+    for name, row in (("feed_actions", action), ("message_actions", message)):
+        write_table(tmp_path / "inbox" / name / "live.parquet", name, [row(t, 2) for t in times])
+    job = SlotMetrics(spark, tmp_path)
+    job.start(open_inbox(spark, tmp_path / "inbox")).awaitTermination()
+    assert_same_rows(job.result().where("name = 'dau'"), [("dau", at("2025-01-01 10:00"), 2.0)])
+
+
 def test_a_slot_waits_for_both_tables_and_ignores_fast_clocks(spark, tmp_path):
     def users(job):
         return job.result().where("name = 'dau'").drop("name")

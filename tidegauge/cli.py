@@ -23,6 +23,7 @@ from tidegauge.sources.warehouse import CATALOG_PREFIX, Warehouse, catalog_name
 from tidegauge.streaming import closing, loads, tallies
 from tidegauge.streaming.arrivals import ArrivalVolume
 from tidegauge.streaming.inbox import open_inbox
+from tidegauge.streaming.job import REPLAY_DELIVERIES
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
@@ -72,6 +73,8 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "job": {"choices": sorted(STREAMS)},
     "inbox": {"help": "folder in which each table's files arrive under <table>/"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
+    "batch-bytes": {"type": int, "help": "about how much of a table one batch reads at most"},
+    "deliveries": {"type": int, "default": REPLAY_DELIVERIES, "help": "number of batches"},
     "complete": {**FLAG, "help": "no more rows will come: do not wait for a quiet table"},
     "name": {"choices": list(all_plans()), "metavar": "NAME", "help": "one of %(choices)s"},
 }
@@ -151,12 +154,19 @@ def sketch_users(spark: SparkSession, args: Arguments) -> None:
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Start or resume a streaming job. Without --every, it ends once it has caught up."""
     trigger = {"processingTime": args.every} if args.every else {}
+    limits = {"maxBytesPerTrigger": str(args.batch_bytes)} if args.batch_bytes else {}
     job = STREAMS[args.job](spark, args.output)
-    job.start(open_inbox(spark, args.inbox), **trigger).awaitTermination()
+    job.start(open_inbox(spark, args.inbox, limits), **trigger).awaitTermination()
     if args.complete:
         job.caught_up()
 
 
+def replay(spark: SparkSession, args: Arguments) -> None:
+    """Run a streaming job over stored history; it can then go on from <output>/inbox."""
+    job = STREAMS[args.job](spark, args.output)
+    job.replay(_sources(spark, args), args.deliveries, args.complete)
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder; print its first rows or write it as Parquet."""
     plan = all_plans()[args.name]
@@ -186,7 +196,8 @@ COMMANDS: dict[Command, tuple[str, str]] = {
     merge_feed: ("delivery target", ""),
     first_seen: ("source target", "since until"),
     sketch_users: ("source target", "day"),
-    stream: ("job inbox output", "every complete"),
+    stream: ("job inbox output", "every batch-bytes complete"),
+    replay: ("job source output", "deliveries complete"),
     query: ("name source", "as-of output"),
 }
 

@@ -53,7 +53,7 @@ def app_report(
 ) -> DataFrame:
     """Report the whole app's audience, and return one row per line of the report.
 
-    Given the folder of an up-to-date ``first_seen`` table, it reads two months of rows at most.
+    Given the folder of an up-to-date ``first_seen`` table, it needs no pass over all history.
     """
     first_days = read_first_seen(sources.spark, first_seen) if first_seen else None
     series = reports.app_series(sources.feed, sources.messages, as_of, first_days)

@@ -51,6 +51,8 @@ class Replay:
     """
 
     def __init__(self, sources: Warehouse, tables: Sequence[str], inbox: str, deliveries: int):
+        if deliveries < 1:
+            raise ValueError("a replay needs at least one delivery")
         self._inbox = inbox
         self._numbers = iter(range(deliveries))
         waiting = Folder(sources.spark, f"{inbox}/waiting")
