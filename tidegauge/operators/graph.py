@@ -32,7 +32,7 @@ def circles(messages: DataFrame) -> DataFrame:
     """
     pairs = materialize(pair_links(messages))
     links = pairs.where("mutual").select(*PAIR).toDF("low", "high")
-    followers = _rewire_to_stars(links).select(F.col("high").alias("user_id"), "low")
+    followers = rewire_to_stars(links).select(F.col("high").alias("user_id"), "low")
     alone = pairs.select(F.explode(F.array(*PAIR)).alias("user_id")).withColumn(
         "low", F.col("user_id")
     )
@@ -44,7 +44,7 @@ def circles(messages: DataFrame) -> DataFrame:
     return sized.select("user_id", "circle_id", "circle_size")
 
 
-def _rewire_to_stars(links: DataFrame) -> DataFrame:
+def rewire_to_stars(links: DataFrame) -> DataFrame:
     """Rewire links (``low`` < ``high``) until every node hangs off its component's smallest.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
@@ -55,11 +55,18 @@ def _rewire_to_stars(links: DataFrame) -> DataFrame:
     links = links.withColumn("moved", F.lit(True))
     while True:
         links, summary = materialize_with_summary(
-            links, moved=F.count_if(moved), low=frequent_keys("low"), high=frequent_keys("high")
+            links,
+            size=F.count("*"),
+            moved=F.count_if(moved),
+            low=frequent_keys("low"),
+            high=frequent_keys("high"),
         )
         if not summary["moved"]:
-            return links
-        by_low, by_high = (Salting.from_counts(links, end, summary[end]) for end in ("low", "high"))
+            return links.select(low, high)
+        by_low, by_high = (
+            Salting.from_counts(links, end, summary[end], summary["size"])
+            for end in ("low", "high")
+        )
 
         # Large star: a link's low end moves down to that node's own smallest neighbour.
         smallest = links.groupBy(high.alias("node")).agg(F.min(low)).toDF("low", "least")

@@ -17,6 +17,9 @@ from tidegauge.session import shuffle_partitions
 # A key is hot if it has more rows than one task should take on for it.
 HOT_KEY_ROWS = 200_000
 
+# Where the size of the table is known, so is a key with over this many rows and a task's fair share.
+WARM_KEY_ROWS = 100
+
 # The most keys that are salted. Any key beyond them holds under a thousandth of the rows.
 MOST_HOT_KEYS = 1000
 
@@ -55,10 +58,15 @@ class Salting:
     salts: int
 
     @classmethod
-    def from_counts(cls, rows: DataFrame, key: str, counts: Sequence[Row]) -> Salting:
-        """The salting for ``rows``, from their :func:`frequent_keys`."""
-        hot = [value for value, count in counts if count > HOT_KEY_ROWS and value is not None]
-        return cls(key, hot, shuffle_partitions(rows.sparkSession))
+    def from_counts(
+        cls, rows: DataFrame, key: str, counts: Sequence[Row], size: int | None = None
+    ) -> Salting:
+        """The salting for ``rows``, from their :func:`frequent_keys` and, if known, their number."""
+        tasks, limit = shuffle_partitions(rows.sparkSession), HOT_KEY_ROWS
+        if size is not None:
+            limit = min(limit, max(WARM_KEY_ROWS, size // tasks))
+        hot = [value for value, count in counts if count > limit and value is not None]
+        return cls(key, hot, tasks)
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> Salting:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import os
 import re
-import tempfile
 import threading
 import uuid
 from collections.abc import Iterator, Mapping
@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The environment variable in which a caller may name the work folder of a local session.
+LOCAL_WORK_DIR = "TIDEGAUGE_WORK_DIR"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -69,16 +72,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    A local session may leave it unset and gets a temporary folder. A cluster may not, because a
-    folder on one machine is invisible to the others and is lost with it.
+    A local session may leave it unset, and then works in ``$TIDEGAUGE_WORK_DIR`` or else in its
+    warehouse. A cluster may not, because a folder on one machine is invisible to the others.
     """
     context = spark.sparkContext
     if folder := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tidegauge-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_WORK_DIR) or f"{spark.conf.get('spark.sql.warehouse.dir')}/work.d"
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:

@@ -21,6 +21,11 @@ class Folder:
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with the file system spelled out, for readers other than Spark."""
+        return self._system.makeQualified(self._as_path(self.path)).toString()
+
     def create(self) -> None:
         """Make the folder if it does not exist."""
         self._system.mkdirs(self._as_path(self.path))
