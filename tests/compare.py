@@ -9,19 +9,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tidegauge.sources.schemas import TABLES
-
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
