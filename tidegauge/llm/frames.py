@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidegauge.llm.staging import Scratch
 from tidegauge.session import shuffle_partitions
 
 
@@ -54,6 +55,23 @@ def number_rows(
     return numbered.select(*map(quoted, dict.fromkeys([*rows.columns, name])))
 
 
+def tile(
+    scratch: Scratch, hosts: DataFrame, guests: DataFrame, key: str, share: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a ``part``, so that each guest meets its key's hosts in a group of bounded size.
+
+    A key must have a bounded number of hosts, but may have any number of guests, each of which fills
+    ``share`` of a group. Guests are dealt out by their ``id``, and hosts are repeated per part.
+    """
+    parts = scratch.table(guests.groupBy(key).agg(F.ceil(F.sum(share)).alias("parts")), "parts")
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    own_part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    return (
+        hosts.join(parts, key).withColumn("part", every_part).drop("parts"),
+        guests.join(parts, key).withColumn("part", own_part).drop("parts"),
+    )
+
+
 def quoted(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
     return F.col(f"`{name.replace('`', '``')}`")

@@ -1,0 +1,220 @@
+"""Grouping and joining for entries that are too many and too small to be a row each.
+
+A corpus has several n-grams per word, and as rows they would outweigh its text many times over. So
+they travel as compressed columns, a *part* of about a million entries to a row. Spark shuffles and
+groups those rows, and NumPy sums and matches the entries within a group. A part sends each of its
+keys once, so a key that fills the corpus costs no more than one that occurs once per part.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidegauge.llm.arrays import bounds_of, distinct_rows, sorted_order
+from tidegauge.llm.staging import Scratch
+
+PART_SCHEMA = "part long, payload binary"
+
+# Entries on their way from the part ``source`` to another.
+_PARCEL_SCHEMA = "part long, source long, payload binary"
+
+# The odd constant of Fibonacci hashing.
+_SPREADER = np.uint64(0x9E3779B97F4A7C15)
+
+_PLAIN, _ASCENDING, _FLOAT = range(3)
+
+Columns = list[np.ndarray]
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Entries of ``keys`` integer columns and ``values`` others, hashed into ``size`` parts."""
+
+    parts: DataFrame
+    size: int
+    keys: int
+    values: int
+
+
+def pack(columns: Columns) -> bytes:
+    """Compress columns of integers or doubles, each byte of significance on its own."""
+    header, planes = [len(columns)], []
+    for column in columns:
+        kind = _FLOAT if column.dtype.kind == "f" else _PLAIN
+        column = np.ascontiguousarray(column, "<f8" if kind == _FLOAT else "<i8")
+        if kind == _PLAIN and (column[1:] >= column[:-1]).all():
+            kind, column = _ASCENDING, np.concatenate([column[:1], column[1:] - column[:-1]])
+        width = (int(column.view("<u8").max(initial=0)).bit_length() + 7) // 8
+        header += [kind, len(column), width]
+        planes += [column.view(np.uint8)[place::8].tobytes() for place in range(width)]
+    planes.insert(0, np.array(header, "<u4").tobytes())
+    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, planes)))
+    end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    return b"".join(stream.compress(one) + stream.flush(end_block) for one in planes) + stream.flush()
+
+
+def unpack(payload: bytes) -> Columns:
+    """The inverse of :func:`pack`."""
+    data = np.frombuffer(zstandard.decompress(payload), np.uint8)
+    at = 4 + 12 * int(data[:4].view("<u4")[0])
+    columns = []
+    for kind, length, width in data[4:at].view("<u4").reshape(-1, 3).tolist():
+        column = np.zeros(length, "<f8" if kind == _FLOAT else "<i8")
+        for place in range(width):
+            column.view(np.uint8)[place::8] = data[at : at + length]
+            at += length
+        columns.append(column.cumsum() if kind == _ASCENDING else column)
+    return columns
+
+
+def as_part(part: int, columns: Columns) -> pa.Table:
+    """A row of ``PART_SCHEMA``."""
+    return pa.table({"part": [part], "payload": [pack(columns)]})
+
+
+def sum_by_key(
+    sources: Sequence[tuple[DataFrame, Callable[[Columns], Columns]]],
+    keys: int,
+    size: int,
+    finish: Callable[[int, Columns], pa.Table],
+    schema: str = PART_SCHEMA,
+) -> DataFrame:
+    """Add up entries by their first ``keys`` columns, in ``size`` parts.
+
+    Each source is a table of parts and a function that gives a part's entries. ``finish`` turns a
+    new part's number and totals into rows of ``schema``.
+    """
+
+    def subtotals(entries_of: Callable[[Columns], Columns], columns: Columns) -> Iterator[tuple]:
+        entries = totals(entries_of(columns), keys)
+        return _deal(entries, _homes(entries[:keys], size))
+
+    def add_up(group: pa.Table) -> pa.Table:
+        received = _joined(map(unpack, group.sort_by("source")["payload"].to_pylist()))
+        return finish(group["part"][0].as_py(), totals(received, keys))
+
+    sent = (_send(parts, partial(subtotals, entries_of)) for parts, entries_of in sources)
+    return reduce(DataFrame.union, sent).groupBy("part").applyInArrow(add_up, schema)
+
+
+def totals(entries: Columns, keys: int) -> Columns:
+    """One entry per distinct key, in order, with the sums of the other columns."""
+    first, index = distinct_rows(entries[:keys])
+    sums = [np.bincount(index, values, len(first)).astype(values.dtype) for values in entries[keys:]]
+    return [column[first] for column in entries[:keys]] + sums
+
+
+def with_lookups(
+    scratch: Scratch,
+    parts: DataFrame,
+    lookups: Sequence[tuple[KeyedTable, Callable[[Columns], Columns]]],
+    finish: Callable[[int, Columns, list[Columns]], pa.Table],
+    schema: str = PART_SCHEMA,
+) -> DataFrame:
+    """Join the entries of stored ``parts`` to keyed tables.
+
+    Each lookup is a table and a function that gives the keys that a part asks for. ``finish`` gets
+    a part's number and columns and, per lookup, the values of those keys, which are 0 if missing.
+    """
+    shapes = [(table.size, table.values, keys_of) for table, keys_of in lookups]
+
+    def collect(group: pa.Table) -> pa.Table:
+        rows = group.sort_by([("lookup", "ascending"), ("source", "ascending")]).to_pylist()
+        own, found = unpack(rows[0]["payload"]), []
+        for number, (size, width, keys_of) in enumerate(shapes):
+            keys = keys_of(own)
+            first, index = distinct_rows(keys)
+            sent = sorted_order([_homes([column[first] for column in keys], size)])
+            place = np.empty_like(sent)
+            place[sent] = np.arange(len(sent))
+            answers = _joined(unpack(row["payload"]) for row in rows if row["lookup"] == number)
+            found.append([values[place][index] for values in answers or _empty(width)])
+        return finish(rows[0]["part"], own, found)
+
+    tagged = [_kept_home(parts).withColumn("lookup", F.lit(-1))]
+    for number, (table, keys_of) in enumerate(lookups):
+        answers = scratch.table(_answers(parts, table, keys_of), "answers")
+        tagged.append(answers.withColumn("lookup", F.lit(number)))
+    return reduce(DataFrame.union, tagged).groupBy("part").applyInArrow(collect, schema)
+
+
+def _answers(parts: DataFrame, table: KeyedTable, keys_of: Callable[[Columns], Columns]) -> DataFrame:
+    """Send each part's distinct keys to their homes, and address the values back in that order."""
+    size, width, missing = table.size, table.keys, _empty(table.keys + table.values)
+
+    def ask(columns: Columns) -> Iterator[tuple]:
+        keys = totals(keys_of(columns), width)
+        return _deal(keys, _homes(keys, size))
+
+    def answer(group: pa.Table) -> pa.Table:
+        received = {row["source"]: unpack(row["payload"]) for row in group.to_pylist()}
+        entries = received.pop(None, missing)
+        bounds = bounds_of([len(columns[0]) for columns in (entries, *received.values())])
+        first, index = distinct_rows(_joined([entries[:width], *received.values()]))
+        match = np.minimum(first, bounds[1])[index]
+        values = [np.append(column, 0) for column in entries[width:]]
+        replies = (
+            (source, [column[match[start:stop]] for column in values])
+            for source, start, stop in zip(received, bounds[1:], bounds[2:])
+        )
+        return _parcels(group["part"][0].as_py(), replies)
+
+    asked = _kept_home(table.parts).union(_send(parts, ask))
+    return asked.groupBy("part").applyInArrow(answer, _PARCEL_SCHEMA)
+
+
+def _homes(keys: Columns, size: int) -> np.ndarray:
+    """The part in which each key lives."""
+    mixed = np.zeros(len(keys[0]), np.uint64)
+    for column in keys:
+        mixed = (mixed ^ mixed >> 32 ^ column.astype(np.uint64)) * _SPREADER
+    return ((mixed >> 32) * np.uint64(size) >> 32).view(np.int64)
+
+
+def _deal(entries: Columns, homes: np.ndarray) -> Iterator[tuple[int, Columns]]:
+    order, bounds = sorted_order([homes]), bounds_of(np.bincount(homes))
+    for home in np.flatnonzero(np.diff(bounds)):
+        yield home, [column[order[bounds[home] : bounds[home + 1]]] for column in entries]
+
+
+def _send(parts: DataFrame, address: Callable[[Columns], Iterable[tuple]]) -> DataFrame:
+    """The parcels that a function makes of each part."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, payload in zip(batch["part"], batch["payload"]):
+                yield from _parcels(part.as_py(), address(unpack(payload.as_py()))).to_batches()
+
+    return parts.select("part", "payload").mapInArrow(send, _PARCEL_SCHEMA)
+
+
+def _parcels(source: int, addressed: Iterable[tuple[int, Columns]]) -> pa.Table:
+    packed = {int(part): pack(columns) for part, columns in addressed}
+    return pa.table(
+        {
+            "part": pa.array(list(packed), pa.int64()),
+            "source": pa.array([source] * len(packed), pa.int64()),
+            "payload": pa.array(packed.values(), pa.binary()),
+        }
+    )
+
+
+def _kept_home(parts: DataFrame) -> DataFrame:
+    """Parts as parcels to themselves, which have no source."""
+    return parts.select("part", F.lit(None).cast("long").alias("source"), "payload")
+
+
+def _joined(tables: Iterable[Columns]) -> Columns:
+    return [np.concatenate(columns) for columns in zip(*tables)]
+
+
+def _empty(width: int) -> Columns:
+    return [np.zeros(0, np.int64)] * width

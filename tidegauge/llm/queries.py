@@ -9,9 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.llm import exact_dedup, packing, sharding, token_files
+from tidegauge.llm import (
+    exact_dedup,
+    katz,
+    language_id,
+    licenses,
+    near_dedup,
+    packing,
+    sharding,
+    token_files,
+    vector_search,
+)
 from tidegauge.llm.byte_bpe import ByteBpe
 from tidegauge.llm.frames import text_or_empty
+from tidegauge.llm.minhash import MinHash
 from tidegauge.llm.tokenizing import token_count, vocabulary_file
 from tidegauge.session import new_work_folder
 
@@ -20,6 +31,7 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 END_ID = 2
 SEQUENCE_LENGTH = 1024
 SHARDS = 8
+HELD_OUT_FOLD = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +39,43 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _is_held_out(folds: int) -> Column:
+    """Whether a document is in the one of so many folds that training never sees."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(HELD_OUT_FOLD)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles and a similarity of 0.8."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_dedup.near_duplicates(docs, MinHash(shingle_words=4, threshold=0.8))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter of them are held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = _is_held_out(folds=4)
+    identifier = language_id.train_identifier(docs.where(~held_out))
+    predicted = docs.select("doc_id", identifier.predict("text").alias("prediction"))
+    return predicted.select("doc_id", held_out.alias("held_out"), "prediction.*")
+
+
+def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model. A seventh are held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = _is_held_out(folds=7)
+    model = katz.train_katz(docs.where(~held_out), new_work_folder(spark, "katz-model"))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.summary.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard out of eight, its slot there, and its shard once a ninth is added."""
     content = text_or_empty("text").cast("binary")
@@ -52,6 +101,19 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_pieces(read_table(spark, data_dir, "documents"))
 
 
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row per license wording found in a document, or one with nulls if it has none."""
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", F.inline_outer("matches")).select(
+        "doc_id",
+        "license",
+        "coverage",
+        F.col("start").alias("span_start"),
+        F.col("end").alias("span_end"),
+        F.to_json("spans").alias("exact_spans"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the copy of its text that stays, which is the one with the largest id."""
     found = exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
@@ -87,3 +149,29 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_documents(spark, folder).select(
         "doc_id", "start", token_count("ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every 50th embedding with all others, in steps of 1/256."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", vector_search.quantize("embedding", 256).alias("vector")
+    )
+    return vector_search.build_index(vectors).top_k(vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * CAST(x AS DOUBLE)) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len(embedding) = len([x FOR x IN embedding IF isfinite(x)])
+), scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id,
+           CAST(list_inner_product(q.vector, v.vector) AS BIGINT) AS score
+    FROM vectors q JOIN vectors v ON q.vec_id % 50 = 0 AND v.vec_id <> q.vec_id
+)
+SELECT query_id,
+       CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank,
+       vec_id, score
+FROM scores
+QUALIFY rank <= 5
+"""
