@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows
 from tests.llm.texts import ODD_ROWS, as_frame, id_bytes, plain_token_ids
 from tidegauge.llm import queries
 from tidegauge.llm.packing import assemble_sequences, cut_pieces, pack_pieces
-from tidegauge.llm.packing_plan import best_fit, dearest_configuration, plan_sequences
+from tidegauge.llm.packing_plan import best_fit, dearest_configurations, plan_sequences
 from tidegauge.llm.tokenizing import vocabulary_file
 
 
@@ -38,8 +38,8 @@ def sequences_of(pieces, capacity: int) -> list[list]:
 def placed(plan) -> Counter:
     lengths = Counter()
     for configuration, count in plan.items():
-        for length in configuration:
-            lengths[length] += count
+        for length, copies in configuration:
+            lengths[length] += copies * count
     return lengths
 
 
@@ -75,7 +75,7 @@ def test_the_program_finds_the_optimum_where_best_fit_decreasing_needs_eleven_ni
     histogram = {51: 6 * 10**9, 27: 6 * 10**9, 26: 6 * 10**9, 23: 12 * 10**9}
     plan = plan_sequences(histogram, 100)
     assert placed(plan) == histogram
-    assert plan.total() <= 9.05 * 10**9 and best_fit({}, histogram, 100).total() == 11 * 10**9
+    assert plan.total() <= 9 * 10**9 + 2 and best_fit({}, histogram, 100).total() == 11 * 10**9
 
 
 @pytest.mark.parametrize("seed", range(4))
@@ -86,8 +86,9 @@ def test_sequences_that_were_cut_in_three_are_put_together_again(seed):
         second = draw.randint(51, (200 - first) // 2)
         histogram.update([first, second, 200 - first - second])
     plan = plan_sequences(histogram, 200)
-    assert placed(plan) == histogram and max(map(sum, plan)) <= 200
-    assert plan.total() <= 50_500 and best_fit({}, histogram, 200).total() > 55_000
+    assert placed(plan) == histogram
+    assert all(sum(length * copies for length, copies in held) <= 200 for held in plan)
+    assert plan.total() <= 50_100 and best_fit({}, histogram, 200).total() > 55_000
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -97,5 +98,7 @@ def test_pricing_solves_the_knapsack(seed):
     best = [0.0]
     for room in range(1, 41):
         best.append(max(best[room - length] + prices[length] for length in range(1, room + 1)))
-    chosen = list(dearest_configuration(prices))
-    assert sum(chosen) <= 40 and prices[chosen].sum() == pytest.approx(best[40])
+    for length, (worth, configuration) in dearest_configurations(prices).items():
+        lengths, copies = np.array(configuration).T
+        assert length in lengths and lengths @ copies <= 40
+        assert worth == pytest.approx(prices[lengths] @ copies) == prices[length] + best[40 - length]

@@ -87,7 +87,7 @@ def pack_pieces(
     section = hash_range(spark, F.col("place"))
     numbered = number_rows(wrapped, "number", "length", section, ["place"])
     place = F.col("number") - F.col("first")
-    # The planner takes a few steps per length, so the runs are bounded by the capacity alone.
+    # Each pricing adds at most one configuration per length, so the capacity alone bounds the runs.
     return (
         numbered.join(F.broadcast(spark.createDataFrame(runs)), "length")
         .where((place >= 0) & (F.col("number") < F.col("stop")))
@@ -120,7 +120,7 @@ def _runs(plan: Mapping[Configuration, int]) -> Iterator[tuple[int, ...]]:
     sequence = 0
     for configuration, count in sorted(plan.items()):
         offset = 0
-        for length, copies in Counter(configuration).items():
+        for length, copies in configuration:
             first = placed[length]
             placed[length] += copies * count
             yield length, first, placed[length], copies, sequence, offset

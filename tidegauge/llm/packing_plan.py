@@ -9,110 +9,138 @@ from __future__ import annotations
 
 import bisect
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 
-Configuration = tuple[int, ...]
+# The lengths in one sequence, longest first, each with its number of copies.
+Configuration = tuple[tuple[int, int], ...]
 
-# Per pass over the demand, how strongly covering a length lowers its price. Each pass starts from
-# the prices that the last one found, so the early ones are coarse and the later ones fine.
-RATES = (0.5, 0.3, 0.2, 0.1, 0.05, 0.02)
+# The solver prices new configurations so often, with so many updates of the weights in between.
+PRICINGS = 50
+UPDATES = 30
 
-# One step covers at most this share of the demand for any length.
-STEP_SHARE = 0.5
+# The exponent with which a length's price follows its shortfall, at the start and at the end.
+FIRST_RATE, LAST_RATE = 0.05, 0.002
+
+# How fast configurations that are worth more than a sequence displace those worth less.
+SELECTION = 0.03
+
+# A new configuration starts on this share of its scarcest length, and is dropped below the second.
+FIRST_SHARE, LEAST_SHARE = 1e-2, 1e-5
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Counter[Configuration]:
     """How often to use each configuration, so that every piece has exactly one place.
 
-    The fractional solution is rounded down, and the few pieces left over are placed by best fit.
+    The fractional solution is rounded down, a length that has run out is left out of its
+    configurations, and the pieces that remain are placed by best fit.
     """
-    fractions = solve_relaxation(histogram, capacity)
     plan: Counter[Configuration] = Counter()
     left = Counter(histogram)
-    for configuration, amount in fractions.items():
-        needs = Counter(configuration)
-        whole = min(int(amount + 1e-6), *(left[length] // n for length, n in needs.items()))
-        plan[configuration] += whole
-        left.subtract({length: n * whole for length, n in needs.items()})
-    return best_fit(+plan, +left, capacity)
+    for configuration, amount in Counter(solve_relaxation(histogram, capacity)).most_common():
+        wanted = int(amount)
+        while wanted and left[configuration[0][0]]:
+            possible = _merged((length, min(n, left[length])) for length, n in configuration)
+            count = min(wanted, *(left[length] // n for length, n in possible))
+            left.subtract({length: n * count for length, n in possible})
+            plan[possible] += count
+            wanted -= count
+    return best_fit(plan, +left, capacity)
 
 
 def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> dict[Configuration, float]:
-    """A fractional cover of the histogram, by multiplicative weights."""
-    demand = np.zeros(capacity + 1)
-    demand[list(histogram)] = list(histogram.values())
-    prices = np.arange(capacity + 1) / capacity
-    covers = []
-    for rate in RATES:
-        cover, prices = _cover_demand(demand, prices, rate)
-        covers.append(cover)
-    return min(covers, key=lambda cover: sum(cover.values()))
-
-
-def _cover_demand(
-    demand: np.ndarray, prices: np.ndarray, rate: float
-) -> tuple[dict[Configuration, float], np.ndarray]:
-    """One pass: keep adding the dearest configuration, and cheapen the lengths that it covers.
-
-    Also returns the share of a sequence that each length was charged on average, which is the
-    pass's estimate of the dual solution.
+    """Fractions of configurations that about cover the histogram, by multiplicative weights.
+
+    Each length has a price, at first its share of a sequence. In turn, a knapsack finds the
+    configurations that are worth more than one sequence at these prices, and prices and amounts are
+    updated over the configurations found so far.
     """
-    cover: dict[Configuration, float] = {}
-    left, weights, charged = demand.copy(), np.where(demand > 0, prices, 0), np.zeros_like(prices)
-    while weights.any():
-        configuration = dearest_configuration(weights)
-        lengths, copies = np.unique(configuration, return_counts=True)
-        allowed = np.minimum(left[lengths], np.ceil(STEP_SHARE * demand[lengths]))
-        amount = float((allowed / copies).min())
-        cover[configuration] = cover.get(configuration, 0.0) + amount
-        covered = amount * copies
-        charged[lengths] += covered * weights[lengths] / (copies @ weights[lengths])
-        left[lengths] -= covered
-        weights[lengths] *= np.exp(-rate * covered / demand[lengths])
-        weights[lengths[left[lengths] <= 1e-12 * demand[lengths]]] = 0
-    return cover, charged / np.maximum(demand, 1)
-
-
-def dearest_configuration(prices: np.ndarray) -> Configuration:
-    """The unbounded knapsack: the lengths, longest first, with the highest total price that fit.
-
-    ``prices`` is indexed by length, up to the capacity.
+    if not histogram:
+        return {}
+    demand = np.bincount(list(histogram), list(histogram.values()), capacity + 1)
+    prices = np.arange(capacity + 1) / capacity * (demand > 0)
+    amounts: dict[Configuration, float] = {}
+    for rate in np.geomspace(FIRST_RATE, LAST_RATE, PRICINGS):
+        covered = {length for configuration in amounts for length, _ in configuration}
+        for length, (worth, configuration) in dearest_configurations(prices).items():
+            if worth > 1 or length not in covered:
+                amounts.setdefault(configuration, FIRST_SHARE * _most_uses(configuration, histogram))
+        prices, amounts = _update_weights(demand, prices, amounts, rate)
+    return amounts
+
+
+def _update_weights(
+    demand: np.ndarray, prices: np.ndarray, amounts: Mapping[Configuration, float], rate: float
+) -> tuple[np.ndarray, dict[Configuration, float]]:
+    """Multiply each price by a power of its length's shortfall, and each amount by what it gains."""
+    sizes = [len(configuration) for configuration in amounts]
+    owners = np.repeat(np.arange(len(amounts)), sizes)
+    lengths, copies = np.array([entry for configuration in amounts for entry in configuration]).T
+    most = np.minimum.reduceat(demand[lengths] / copies, np.cumsum([0, *sizes[:-1]]))
+    used = np.array(list(amounts.values()))
+    worth = np.bincount(owners, copies * prices[lengths])
+    for _ in range(UPDATES):
+        supply = np.bincount(lengths, copies * used[owners], len(demand))
+        prices = prices * np.clip(demand / np.maximum(supply, 1e-30), 0.5, 2) ** rate
+        before, worth = worth, np.bincount(owners, copies * prices[lengths])
+        used *= np.exp(np.clip((worth - before + SELECTION * (worth - 1)) / rate, -1, 1))
+    kept = zip(amounts, used.tolist(), used > LEAST_SHARE * most)
+    return prices, {configuration: amount for configuration, amount, stays in kept if stays}
+
+
+def dearest_configurations(prices: np.ndarray) -> dict[int, tuple[float, Configuration]]:
+    """For each priced length, the configuration of the highest worth that holds it, and that worth.
+
+    ``prices`` is indexed by length, up to the capacity. One table of the unbounded knapsack, the
+    best filling of every room, answers for all lengths. Ties go to long pieces.
     """
     capacity = len(prices) - 1
-    best, last = np.zeros(capacity + 1), np.zeros(capacity + 1, int)
-    # A length matters only if it is worth more than the shorter ones that would fill its room.
-    while length := int(np.argmax(prices > best * (1 + 1e-12))):
-        room, price = length, prices[length]
-        while room <= capacity:
-            offer = best[:-room] + price
-            last[room:][offer > best[room:]] = length
-            np.maximum(best[room:], offer, out=best[room:])
-            room, price = 2 * room, 2 * price
-    chosen, room = [], capacity
-    while last[room]:
-        chosen.append(int(last[room]))
-        room -= chosen[-1]
-    return tuple(sorted(chosen, reverse=True))
+    favoured = prices * (1 + 1e-9 * np.arange(capacity + 1) / capacity)
+    best, fillings = np.zeros(capacity + 1), [()]
+    for room in range(1, capacity + 1):
+        offers = best[:room] + favoured[room:0:-1]
+        rest = int(offers.argmax())
+        best[room] = offers[rest]
+        fillings.append(_merged([*fillings[rest], (room - rest, int(prices[room - rest] > 0))]))
+    worths = (prices + best[::-1]).tolist()
+    return {
+        length: (worths[length], _merged([*fillings[capacity - length], (length, 1)]))
+        for length in np.flatnonzero(prices).tolist()
+    }
 
 
 def best_fit(
     plan: Mapping[Configuration, int], pieces: Mapping[int, int], capacity: int
 ) -> Counter[Configuration]:
     """Add pieces to a plan, longest first, each to the fullest sequence that has room for it."""
-    by_room = sorted((capacity - sum(lengths), lengths, count) for lengths, count in plan.items())
+    by_room = sorted(
+        (capacity - sum(length * n for length, n in held), held, count) for held, count in plan.items()
+    )
     for length, waiting in sorted(pieces.items(), reverse=True):
         while waiting:
             at = bisect.bisect_left(by_room, (length,))
-            room, lengths, count = by_room.pop(at) if at < len(by_room) else (capacity, (), waiting)
+            room, held, count = by_room.pop(at) if at < len(by_room) else (capacity, (), waiting)
             copies = min(room // length, waiting)
             filled = min(count, waiting // copies)
             waiting -= filled * copies
-            bisect.insort(by_room, (room - copies * length, lengths + (length,) * copies, filled))
-            if lengths and count > filled:
-                bisect.insort(by_room, (room, lengths, count - filled))
-    merged: Counter[Configuration] = Counter()
-    for _, lengths, count in by_room:
-        merged[tuple(sorted(lengths, reverse=True))] += count
-    return merged
+            grown = _merged([*held, (length, copies)])
+            bisect.insort(by_room, (room - copies * length, grown, filled))
+            if held and count > filled:
+                bisect.insort(by_room, (room, held, count - filled))
+    result: Counter[Configuration] = Counter()
+    for _, held, count in by_room:
+        result[held] += count
+    return result
+
+
+def _most_uses(configuration: Configuration, histogram: Mapping[int, int]) -> float:
+    return min(histogram[length] / copies for length, copies in configuration)
+
+
+def _merged(entries: Iterable[tuple[int, int]]) -> Configuration:
+    copies: dict[int, int] = {}
+    for length, count in entries:
+        if count:
+            copies[length] = copies.get(length, 0) + count
+    return tuple(sorted(copies.items(), reverse=True))
