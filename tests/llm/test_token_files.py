@@ -35,7 +35,7 @@ def test_odd_rows_come_back_in_order_from_many_files(spark, corpus, tmp_path, to
     draw = random.Random(1)
     rows = ODD_ROWS + [(n, "".join(draw.choices(SCRAPS, k=n % 40))) for n in range(10, 900)]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
-        layout = Layout(END_ID, sequence_length=7, tokens_per_file=3000)
+        layout = Layout(END_ID, sequence_length=7, tokens_per_file=1000)
         assert len(export(corpus(rows), tmp_path / "a folder", layout, tokenizer)) > 3
     found = sorted(read_documents(spark, f"{tmp_path}/a folder").collect(), key=lambda r: r.start)
     doc_ids, texts = zip(*rows)

@@ -148,9 +148,11 @@ class _Index:
             words, required = self.words[number], self.required[number]
             if len(shared) < LEAST_FINGERPRINTS * self.sizes[number] or required not in whole:
                 continue
-            ordered = np.array(sorted(diagonals[number]))
-            for near in np.split(ordered, np.flatnonzero(np.diff(ordered) > len(words) // 2) + 1):
-                score, pairs = align(words, text.words, range(near[0] - BAND, near[-1] + BAND + 1))
+            # Half a template further on, a diagonal may already belong to its next occurrence.
+            ordered, half = np.array(sorted(diagonals[number])), len(words) // 2
+            for near in np.split(ordered, np.flatnonzero(np.diff(ordered) > half) + 1):
+                band = range(near[0] - min(BAND, half), near[-1] + min(BAND, half) + 1)
+                score, pairs = align(words, text.words, band)
                 coverage = len(pairs) / len(words)
                 if pairs and coverage >= self.least_coverage:
                     if required in _phrase(text.words[pairs[0][1] : pairs[-1][1] + 1]):
