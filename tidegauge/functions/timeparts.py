@@ -92,6 +92,16 @@ def slot_of_week(time: Column | str = "slot_start") -> Column:
     return slot_number(time) % SLOTS_PER_WEEK
 
 
+def slot_of_day(time: Column | str = "time") -> Column:
+    """The place of a timestamp's slot in its day, from 0 to 95."""
+    return (slot_number(time) % SLOTS_PER_DAY).cast("int")
+
+
+def second_number(time: Column | str) -> Column:
+    """A number that rises by one from each second to the next."""
+    return (_column(time) - moment(SLOT_ZERO)).cast("long")
+
+
 def week_day(time: Column | str) -> Column:
     """The ISO weekday: Monday is 1 and Sunday is 7."""
     return F.weekday(time) + 1

@@ -1,7 +1,8 @@
 """Copying the activity tables into one folder per day.
 
-The copy is itself a warehouse. Pointing the other jobs at it lets them skip every day they do not
-need and, since files are sorted by time, most of the days they do.
+The copy is itself a warehouse, with the columns by which scans skip. Pointing the other jobs at it
+lets them pass over the days, slots and old arrivals that they do not need. Within a file the rows
+that arrived on the day come first, in order of time, and the late ones after them.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from tidegauge.jobs.errors import ReconciliationError
 from tidegauge.operators.quality import daily_manifest
 from tidegauge.session import materialize
 from tidegauge.sinks.partitioned import PartitionedTable
-from tidegauge.sources.schemas import DAY_PARTITION, TABLES
+from tidegauge.sources.filters import skip_hints
+from tidegauge.sources.schemas import DAY_PARTITION, SKIP_HINTS, TABLES
 from tidegauge.sources.warehouse import Warehouse, activity_log, table_path
 
 log = logging.getLogger(__name__)
@@ -27,11 +29,11 @@ SHOWN_MISMATCHES = 5
 def copy_by_day(sources: Warehouse, target: str) -> DataFrame:
     """Copy both tables, check every day's row count, and return the manifest of the copy."""
     originals = {name: sources.table(name) for name in ("feed_actions", "message_actions")}
-    copies = []
+    copies, order = [], [day_of("ingested_at"), "time"]
     for name, rows in originals.items():
-        schema = {**TABLES[name], DAY_PARTITION: "date"}
-        table = PartitionedTable(sources.spark, table_path(target, name), schema, sort_by=["time"])
-        days = table.replace(rows.withColumn(DAY_PARTITION, day_of()))
+        schema = {**TABLES[name], **SKIP_HINTS}
+        table = PartitionedTable(sources.spark, table_path(target, name), schema, sort_by=order)
+        days = table.replace(rows.withColumns(skip_hints()))
         log.info("copied %d day(s) of %s to %s", len(days), name, target)
         copies.append(table.read())
     manifest = materialize(daily_manifest(activity_log(*copies)))

@@ -17,7 +17,7 @@ from tidegauge.session import shuffle_partitions
 # A key is hot if it has more rows than one task should take on for it.
 HOT_KEY_ROWS = 200_000
 
-# Where the size of the table is known, so is a key with over this many rows and a task's fair share.
+# Where a table's size is known, so is a key with over this many rows and a task's fair share.
 WARM_KEY_ROWS = 100
 
 # The most keys that are salted. Any key beyond them holds under a thousandth of the rows.
@@ -26,6 +26,19 @@ MOST_HOT_KEYS = 1000
 # How many ways the rows of one day or slot are spread; a power of two.
 CALENDAR_SALTS = 32
 
+# The most keys, of a few short columns each, that are sent to every executor.
+MOST_BROADCAST_KEYS = 1_000_000
+
+
+def broadcast_if_few(keys: DataFrame, key_count: int) -> DataFrame:
+    """Mark a side of known size for broadcast if it is small; a larger one is shuffled as usual."""
+    return F.broadcast(keys) if key_count <= MOST_BROADCAST_KEYS else keys
+
+
+def among(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The rows that match one of at most ``key_count`` keys."""
+    return rows.join(broadcast_if_few(keys, key_count), keys.columns, "left_semi")
+
 
 def join_by_period(rows: DataFrame, periods: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """Join rows to a table with a few rows per day or slot, any one of which may be hot.
@@ -61,7 +74,7 @@ class Salting:
     def from_counts(
         cls, rows: DataFrame, key: str, counts: Sequence[Row], size: int | None = None
     ) -> Salting:
-        """The salting for ``rows``, from their :func:`frequent_keys` and, if known, their number."""
+        """The salting for ``rows``, from their :func:`frequent_keys` and perhaps their number."""
         tasks, limit = shuffle_partitions(rows.sparkSession), HOT_KEY_ROWS
         if size is not None:
             limit = min(limit, max(WARM_KEY_ROWS, size // tasks))

@@ -6,7 +6,7 @@ import json
 import secrets
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.session import shuffle_partitions
@@ -46,7 +46,7 @@ class PartitionedTable:
         schema: Schema,
         *,
         partition_by: Sequence[str] = (DAY_PARTITION,),
-        sort_by: Sequence[str] = (),
+        sort_by: Sequence[Column | str] = (),
         file_per_partition: bool = False,
         file_format: str = "parquet",
     ):
@@ -75,28 +75,29 @@ class PartitionedTable:
         self.folder.write_text(SCHEMA_FILE, json.dumps(dict(self.schema)))
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The whole table, or the given partitions without listing any other's files."""
-        stored = self.folder.names()
+        """The whole table, or the given partitions without listing any other."""
         if partitions is None:
-            paths = [self.folder.path] if stored else []
+            paths = [self.folder.path] if self.folder.names() else []
         else:
-            wanted = {self._folder_name(value) for value in partitions}
-            paths = [self.folder.child(name) for name in stored if name in wanted]
+            wanted = sorted({self._folder_name(value) for value in partitions})
+            paths = [self.folder.child(name) for name in wanted if self.folder.has(name)]
         if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.format(self._format).schema(ddl(self.schema))
         return reader.option("basePath", self.folder.path).load(paths).select(*self.schema)
 
-    def replace(self, rows: DataFrame, covering: Collection = ()) -> list:
+    def replace(self, rows: DataFrame, covering: Collection = (), spread: bool = True) -> list:
         """Replace the partitions that ``rows`` fall in, and return their values.
 
         Partitions in ``covering`` that get no row are emptied; all others stay as they are. Spark
         swaps folders only after every task has finished, so a failed job changes nothing, and
-        repeating the call mends a stop in the middle of the swap.
+        repeating the call mends a stop in the middle of the swap. Rows that their tasks already
+        hold by partition need not be ``spread``, which saves a shuffle.
         """
         self.create()
         seen = Observation()
-        arranged = self._spread(rows).observe(seen, F.collect_set(self._partition).alias("values"))
+        arranged = self._spread(rows) if spread else self._checked(rows)
+        arranged = arranged.observe(seen, F.collect_set(self._partition).alias("values"))
         writer = self._writer(arranged).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").save(self.folder.path)
         written = sorted(seen.get["values"])
@@ -120,9 +121,12 @@ class PartitionedTable:
     def _folder_name(self, value: object) -> str:
         return f"{self._partition}={value}"
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
+    def _checked(self, rows: DataFrame) -> DataFrame:
         check_columns(rows, self.schema, f"rows for {self.folder.path}")
-        rows = rows.select(*self.schema)
+        return rows.select(*self.schema)
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        rows = self._checked(rows)
         if self._file_per_partition:
             return rows.repartition(shuffle_partitions(self.spark), *self._partition_by)
         return rows.hint("rebalance", *self._partition_by)

@@ -1,7 +1,8 @@
 """Row filters written so that the scan can skip what they reject.
 
-Time filters are plain ranges on ``time``, which Parquet statistics can answer. On a table stored by
-day they also constrain ``event_date``, so that the other days' files are never opened.
+Spark's Parquet reader cannot skip by a timestamp without a zone. So where a table has the columns
+of :func:`skip_hints`, as the copy by day does, each filter constrains those too: ``event_date``
+skips folders, and the other two skip row groups and pages. A table without them is read in full.
 """
 
 from __future__ import annotations
@@ -14,19 +15,26 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.timeparts import (
     SLOT,
-    SLOT_MINUTES,
-    WEEK,
+    SLOTS_PER_DAY,
     day_of,
     days_through,
+    midnight,
     moment,
-    slot_holding,
+    second_number,
+    slot_of_day,
 )
-from tidegauge.sources.schemas import DAY_PARTITION
+from tidegauge.sources.schemas import ARRIVAL_HINT, DAY_PARTITION, SLOT_HINT
 
 TimeRange = tuple[dt.datetime, dt.datetime]
 
-# How many weeks of a recurring slot are spelled out as ranges for the Parquet reader.
-RANGED_WEEKS = 26
+
+def skip_hints() -> dict[str, Column]:
+    """How the columns by which a scan can skip follow from a row's two timestamps."""
+    return {
+        SLOT_HINT: slot_of_day(),
+        ARRIVAL_HINT: second_number("ingested_at"),
+        DAY_PARTITION: day_of(),
+    }
 
 
 def signed_in(rows: DataFrame) -> DataFrame:
@@ -59,13 +67,16 @@ def on_days(rows: DataFrame, days: Collection[dt.date]) -> DataFrame:
         return rows.where(F.lit(False))
     last_moment = dt.datetime.combine(max(days), dt.time.max)
     span = F.col("time").between(moment(min(days)), moment(last_moment))
-    return rows.where(span & _day(rows).isin(*days))
+    return rows.where(span & _hint(rows, DAY_PARTITION).isin(*days))
 
 
 def arrived(
     rows: DataFrame, start: dt.datetime | None = None, end: dt.datetime | None = None
 ) -> DataFrame:
     """Rows with ``ingested_at`` in ``[start, end)``; a missing bound is open."""
+    if ARRIVAL_HINT in rows.columns:
+        bounds = (start or dt.datetime.min, end or dt.datetime.max)
+        rows = rows.where(F.col(ARRIVAL_HINT).between(*map(second_number, map(moment, bounds))))
     if start is not None:
         rows = rows.where(F.col("ingested_at") >= moment(start))
     if end is not None:
@@ -78,29 +89,26 @@ def in_ranges(rows: DataFrame, ranges: Sequence[TimeRange]) -> DataFrame:
     if DAY_PARTITION in rows.columns:
         days = {day for start, end in ranges for day in days_through(start.date(), end.date())}
         rows = rows.where(F.col(DAY_PARTITION).isin(*days))
+    if SLOT_HINT in rows.columns:
+        slots = {slot for start, end in ranges for slot in _slots_of_day(start, end)}
+        rows = rows.where(F.col(SLOT_HINT).isin(*slots))
     return rows.where(_within_any(ranges))
 
 
 def in_weekly_slot(rows: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Rows before ``as_of`` that share its weekday and slot, in any week of history.
-
-    Statistics cannot answer "every Friday at 19:00", so the recent weeks are also given as ranges.
-    That second filter rejects nothing more, but lets the reader skip the rest of those weeks.
-    """
-    slot = slot_holding(as_of)
-    same_place = (
-        (F.weekday(_day(rows)) == slot.weekday())
-        & (F.hour("time") == slot.hour)
-        & F.minute("time").between(slot.minute, slot.minute + SLOT_MINUTES - 1)
-    )
-    starts = [slot - back * WEEK for back in range(RANGED_WEEKS)]
-    recent = _within_any([(start, start + SLOT) for start in starts])
-    older = F.col("time") < moment(min(starts))
-    return before(rows, as_of).where(same_place & (recent | older))
+    """Rows before ``as_of`` that share its weekday and slot, in any week of history."""
+    same_weekday = F.weekday(_hint(rows, DAY_PARTITION)) == as_of.weekday()
+    same_slot = _hint(rows, SLOT_HINT) == (as_of - midnight(as_of)) // SLOT
+    return before(rows, as_of).where(same_weekday & same_slot)
+
+
+def _hint(rows: DataFrame, name: str) -> Column:
+    return F.col(name) if name in rows.columns else skip_hints()[name]
 
 
-def _day(rows: DataFrame) -> Column:
-    return F.col(DAY_PARTITION) if DAY_PARTITION in rows.columns else day_of()
+def _slots_of_day(start: dt.datetime, end: dt.datetime) -> set[int]:
+    first, last = ((at - midnight(start)) // SLOT for at in (start, end - dt.timedelta.resolution))
+    return {slot % SLOTS_PER_DAY for slot in range(first, last + 1)}
 
 
 def _within_any(ranges: Sequence[TimeRange]) -> Column:

@@ -11,6 +11,11 @@ Schema = Mapping[str, str]
 # The partition column of tables that are stored as one folder per day.
 DAY_PARTITION = "event_date"
 
+# Parquet's statistics cannot skip by a timestamp without a zone, but they can by these columns,
+# which an activity table may hold besides its own.
+SLOT_HINT, ARRIVAL_HINT = "slot_of_day", "arrival_second"
+SKIP_HINTS: Schema = {SLOT_HINT: "int", ARRIVAL_HINT: "bigint", DAY_PARTITION: "date"}
+
 FEED_FIELDS: Schema = {
     "user_id": "bigint",
     "time": "timestamp_ntz",
@@ -68,6 +73,7 @@ INCIDENT_LABELS: Schema = {
 TABLES: Mapping[str, Schema] = {
     "feed_actions": FEED_ACTIONS,
     "message_actions": MESSAGE_ACTIONS,
+    "companion_actions": FEED_ACTIONS,
     "feed_export_lines": FEED_EXPORT_LINES,
     "message_queue": MESSAGE_QUEUE,
     "dimension_totals": DIMENSION_TOTALS,

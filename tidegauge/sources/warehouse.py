@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.measures import FEED, MESSAGE
-from tidegauge.functions.timeparts import day_of
-from tidegauge.sources.schemas import DAY_PARTITION, TABLES, check_columns, schema_of
+from tidegauge.sources.filters import skip_hints
+from tidegauge.sources.schemas import SKIP_HINTS, TABLES, check_columns, schema_of
 
 # A source or target that starts with this is a name in a catalog; anything else is a folder.
 CATALOG_PREFIX = "catalog:"
@@ -29,17 +29,15 @@ def table_path(folder: str, name: str) -> str:
 def activity_log(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Every feed and message row in one table, told apart by ``origin``.
 
-    A column that only one side has is null on the other. If either side is stored by day, the log
-    has ``event_date`` too, so that filters on it still skip that side's folders.
+    A column that only one side has is null on the other, except for the columns by which scans
+    skip. Those are computed where they are missing, so that filters on them hold for both sides.
     """
     sides = {FEED: feed, MESSAGE: messages}
-    by_day = any(DAY_PARTITION in rows.columns for rows in sides.values())
+    stored = SKIP_HINTS.keys() & {*feed.columns, *messages.columns}
 
     def tagged(origin: str) -> DataFrame:
-        rows = sides[origin].withColumn("origin", F.lit(origin))
-        if by_day and DAY_PARTITION not in rows.columns:
-            return rows.withColumn(DAY_PARTITION, day_of())
-        return rows
+        missing = {name: skip_hints()[name] for name in stored.difference(sides[origin].columns)}
+        return sides[origin].withColumns({"origin": F.lit(origin), **missing})
 
     return tagged(FEED).unionByName(tagged(MESSAGE), allowMissingColumns=True)
 
@@ -63,13 +61,12 @@ class Warehouse:
         return cls(spark, lambda name: spark.table(f"{database}.{name}"))
 
     def table(self, name: str) -> DataFrame:
-        """A table's declared columns, plus ``event_date`` if it is stored by day."""
+        """A table's declared columns, plus those by which scans skip if it has them."""
         if name not in self._checked:
             rows, columns = self._load(name), dict(TABLES[name])
             check_columns(rows, columns, name)
-            if schema_of(rows).get(DAY_PARTITION) == "date":
-                columns[DAY_PARTITION] = "date"
-            self._checked[name] = rows.select(*columns)
+            hints = [hint for hint, kind in schema_of(rows).items() if SKIP_HINTS.get(hint) == kind]
+            self._checked[name] = rows.select(*columns | dict.fromkeys(hints))
         return self._checked[name]
 
     @property
