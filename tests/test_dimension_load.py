@@ -6,6 +6,7 @@ from tests.compare import assert_same_rows
 from tests.faults import stopping_at
 from tests.tables import action, at, data_files, day, message
 from tidegauge.jobs import dimension_load as load
+from tidegauge.session import CHECKPOINT_DIR, session_settings
 from tidegauge.sinks.catalog import OVERWRITE_MODE
 from tidegauge.sinks.ledger import Ledger
 from tidegauge.sources.schemas import DIMENSION_TOTALS, SchemaError, ddl
@@ -64,10 +65,12 @@ def test_backfill_keeps_to_its_range(sources, warehouse, stored, tmp_path):
     assert stored() == [(4, 4)]
 
 
-def test_the_target_can_be_a_catalog_table(spark, sources, warehouse):
+def test_the_target_can_be_a_catalog_table(spark, sources, warehouse, tmp_path):
     target = "catalog:default.daily_totals"
     assert load.load_arrivals(sources, target) == DAYS
-    assert load.load_arrivals(sources, target) == []
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {CHECKPOINT_DIR: str(tmp_path)}):
+            assert load.load_arrivals(sources, target) == []
     load.backfill(warehouse(feed_actions=[action("2025-01-03")]), target, DAYS[1], DAYS[2])
     assert_same_rows(
         spark.sql("SELECT day(event_date), views FROM daily_totals WHERE dimension = 'os'"),
@@ -112,3 +115,12 @@ def test_arrivals_reload_only_the_days_they_touch(warehouse, stored, tmp_path):
     assert load.load_arrivals(sources, tmp_path) == []
     assert load.load_arrivals(sources, tmp_path, until=at("2025-01-02")) == []
     assert untouched < files == data_files(tmp_path)
+
+
+def test_a_row_that_ties_with_the_newest_arrival_is_loaded(warehouse, stored, tmp_path):
+    first, tie = (action(date, ingested=AS_OF) for date in ("2025-01-01", "2025-01-02"))
+    assert load.load_arrivals(warehouse(feed_actions=[first]), tmp_path) == DAYS[:1]
+    both = warehouse(feed_actions=[first, tie])
+    assert load.load_arrivals(both, tmp_path) == DAYS[:2]
+    assert load.load_arrivals(both, tmp_path) == []
+    assert stored() == [(1, 1), (2, 1)]

@@ -16,6 +16,7 @@ from tidegauge.sinks.ledger import Ledger
 from tidegauge.sinks.partitioned import PartitionedTable
 from tidegauge.sinks.snapshots import SnapshotTable
 from tidegauge.sources.exports import read_export_lines
+from tidegauge.sources.schemas import SKIP_HINTS
 
 HEADER = "user_id\ttime\taction\tgender\tage\tos\tsource"
 LINE = "5\t2025-01-01 10:00:00\tview\t1\t30\tiOS\tads"
@@ -32,8 +33,8 @@ def test_the_daily_copy_is_exact_after_a_stop_and_a_rerun(spark, warehouse, tmp_
     copy_by_day(sources, tmp_path)
 
     copy = Warehouse.in_folder(spark, tmp_path)
-    assert_same_rows(copy.feed.drop("event_date"), feed)
-    assert_same_rows(copy.messages.drop("event_date"), messages)
+    assert_same_rows(copy.feed.drop(*SKIP_HINTS), feed)
+    assert_same_rows(copy.messages.drop(*SKIP_HINTS), messages)
     assert data_files(tmp_path / "feed_actions.parquet" / "event_date=2025-01-02")
 
 
@@ -58,11 +59,26 @@ def test_export_files_are_loaded_once_each(spark, tmp_path):
     (files / "b.tsv").write_text(LINE)
     assert load().count() == 1
 
+    a, b = (f"file:{files}/{name}" for name in ("a.tsv", "b.tsv"))
     stored = job.actions.read().select("file_name", "line_id", "user_id")
-    assert_same_rows(stored, [("a.tsv", 2, 5), ("a.tsv", 3, 5), ("b.tsv", 1, 5)])
-    assert_same_rows(job.quarantine.read(), [("a.tsv", 4, "5\t2025-", "bad_shape")])
-    receipts = job.receipts.read().drop("loaded_on")
-    assert_same_rows(receipts, [("a.tsv", 4, 2, 1, 1), ("b.tsv", 1, 1, 0, 0)])
+    assert_same_rows(stored, [(a, 2, 5), (a, 3, 5), (b, 1, 5)])
+    assert_same_rows(job.quarantine.read(), [(a, 4, "5\t2025-", "bad_shape")])
+    receipts = job.receipts.read().drop("loaded_on", "checksum")
+    assert_same_rows(receipts, [(a, 4, 2, 1, 1), (b, 1, 1, 0, 0)])
+
+
+def test_a_name_used_twice_loads_twice_but_a_moved_or_changed_file_does_not(spark, tmp_path):
+    job = ExportIngest(spark, tmp_path / "target")
+
+    def load(folder, *lines):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / "feed.tsv").write_text("\n".join(lines))
+        return job.load(read_export_lines(spark, f"{tmp_path}/{folder}")).count()
+
+    assert [load("one", LINE), load("two", HEADER, LINE), load("moved", LINE)] == [1, 2, 0]
+    with pytest.raises(ReconciliationError, match="one/feed.tsv has changed"):
+        load("one", LINE, LINE)
+    assert job.actions.read().count() == 2
 
 
 def test_a_file_whose_lines_do_not_add_up_gets_no_receipt(spark, warehouse, tmp_path, monkeypatch):

@@ -13,9 +13,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.functions.timeparts import DAY, day_of, days_through, midnight
+from tidegauge.functions.timeparts import DAY, day_of, days_through, midnight, moment
 from tidegauge.operators.dimensions import SEGMENT, daily_totals
-from tidegauge.session import shared_folder
 from tidegauge.sinks.catalog import CatalogTable
 from tidegauge.sinks.ledger import Ledger
 from tidegauge.sinks.partitioned import PartitionedTable, partition_values
@@ -37,9 +36,9 @@ def totals_table(spark: SparkSession, target: str) -> PartitionedTable | Catalog
 
 
 def _ledger(spark: SparkSession, target: str, purpose: str) -> Ledger:
-    """A job's record of progress: inside a folder target, or else in the shared folder."""
+    """A job's record of progress: it lies in the table's own folder, and lasts as long."""
     name = catalog_name(target)
-    home = f"{shared_folder(spark)}/ledgers/{name}" if name else target
+    home = CatalogTable(spark, name, DIMENSION_TOTALS).location() if name else target
     return Ledger(spark, f"{home}/_{purpose}")
 
 
@@ -112,24 +111,33 @@ def load_arrivals(
 ) -> list[dt.date]:
     """Reload the days on which rows have arrived since the last call, and return those days.
 
-    Rows count if they were ingested before ``until``; by default, all present now do. That bound is
-    stored after the days are written, and the next call starts from it. This relies on the store
-    adding rows in order of ``ingested_at``; if it may not, pass an ``until`` safely in the past.
+    Rows count if they were ingested before ``until``; by default, all present now do. After the
+    days are written, the newest arrival is stored with the number of rows that have it, so that the
+    next call notices even a row that ties with it. This relies on the store adding rows in order of
+    ``ingested_at``; if it may not, pass an ``until`` safely in the past.
     """
     marks = _ledger(sources.spark, target, "loaded_until")
-    loaded_until = max(map(dt.datetime.fromisoformat, marks.entries()), default=None)
-    days, newest = (
-        arrived(sources.activity, loaded_until, until)
-        .groupBy(day_of().alias("day"))
-        .agg(F.max("ingested_at").alias("newest"))
-        .agg(F.sort_array(F.collect_list("day")), F.max("newest"))
-        .first()
+    mark, rows_at_mark = max(map(_parse_mark, marks.entries()), default=(dt.datetime.min, 0))
+    by_day = (
+        arrived(sources.activity, mark, until)
+        .groupBy(day_of())
+        .agg(F.max("ingested_at"), F.count_if(F.col("ingested_at") == moment(mark)))
+        .collect()
     )
+    has_new_ties = sum(ties for _, _, ties in by_day) > rows_at_mark
+    days = sorted(day for day, newest, _ in by_day if newest > mark or has_new_ties)
     if not days:
-        log.info("no arrivals since %s", loaded_until)
+        log.info("no arrivals since %s", mark)
         return []
     # The mark stops at the newest row seen: ``until`` itself may still lie in the future.
-    mark = newest + dt.timedelta.resolution
-    _load_days(arrived(sources.feed, end=mark), arrived(sources.messages, end=mark), target, days)
-    marks.record(mark.isoformat())
+    mark = max(newest for _, newest, _ in by_day)
+    end = mark + dt.timedelta.resolution
+    rows_at_mark = arrived(sources.activity, mark, end).count()
+    _load_days(arrived(sources.feed, end=end), arrived(sources.messages, end=end), target, days)
+    marks.record(f"{mark.isoformat()} {rows_at_mark}")
     return days
+
+
+def _parse_mark(entry: str) -> tuple[dt.datetime, int]:
+    arrival, _, rows = entry.partition(" ")
+    return dt.datetime.fromisoformat(arrival), int(rows or 0)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.timeparts import day_of
 from tidegauge.jobs.errors import ReconciliationError
+from tidegauge.operators.skew import among
 from tidegauge.session import materialize, materialize_with_summary
 from tidegauge.sinks.partitioned import PartitionedTable
 from tidegauge.sources.exports import HEADER, OK, parse_export_lines
@@ -31,15 +32,24 @@ RECEIPTS: Schema = {
     "good": "bigint",
     "headers": "bigint",
     "bad": "bigint",
+    "checksum": "bigint",
     "loaded_on": "date",
 }
 
 
+def _checksum() -> Column:
+    """An aggregate over a file's lines that depends on them and on its name, but not its folder."""
+    base_name = F.substring_index("file_name", "/", -1)
+    return F.bit_xor(F.xxhash64(base_name, "line_id", "line")).alias("checksum")
+
+
 class ExportIngest:
     """Three tables under ``target``: ``actions`` by day, ``quarantine`` and ``receipts``.
 
-    A file gets its receipt once its stored lines add up, and is skipped from then on. Lines are
-    also inserted only if missing, so a load that stopped halfway can simply be run again.
+    A file gets its receipt once its stored lines add up, and is skipped from then on, even if it is
+    moved to another folder. Another file of the same name is loaded like any new one, but a file
+    that changes in place is an error. Lines are also inserted only if missing, so a load that
+    stopped halfway can simply be run again.
     """
 
     def __init__(self, spark: SparkSession, target: str):
@@ -54,7 +64,7 @@ class ExportIngest:
     def load(self, lines: DataFrame) -> DataFrame:
         """Load the files not loaded before, and return the fate of each of their lines."""
         check_columns(lines, FEED_EXPORT_LINES, "export lines")
-        fresh = lines.join(self.receipts.read().select("file_name"), "file_name", "left_anti")
+        fresh = self._not_yet_loaded(lines)
         status = F.col("status")
         is_good, is_bad = status == OK, ~status.isin(OK, HEADER)
         parsed, summary = materialize_with_summary(
@@ -69,6 +79,20 @@ class ExportIngest:
         log.info("loaded %d line(s) and quarantined %d", summary["good"], summary["bad"])
         return parsed.select(*LINE_KEY, "status", *FEED_FIELDS)
 
+    def _not_yet_loaded(self, lines: DataFrame) -> DataFrame:
+        receipts = self.receipts.read()
+        unknown, summary = materialize_with_summary(
+            lines.groupBy("file_name")
+            .agg(_checksum())
+            .join(receipts, "checksum", "left_anti")
+            .join(receipts.select("file_name", "loaded_on"), "file_name", "left"),
+            files=F.count("*"),
+            changed=F.min(F.when(F.col("loaded_on").isNotNull(), F.col("file_name"))),
+        )
+        if summary["changed"]:
+            raise ReconciliationError(f"{summary['changed']} has changed since it was loaded")
+        return among(lines, unknown.select("file_name"), summary["files"])
+
     def _issue_receipts(self, parsed: DataFrame, stored_actions: DataFrame) -> None:
         def per_file(stored: DataFrame, name: str) -> DataFrame:
             return stored.groupBy("file_name").agg(F.count("*").alias(name))
@@ -76,7 +100,7 @@ class ExportIngest:
         is_header = F.col("status") == HEADER
         receipts = materialize(
             parsed.groupBy("file_name")
-            .agg(F.count("*").alias("lines"), F.count_if(is_header).alias("headers"))
+            .agg(F.count("*").alias("lines"), F.count_if(is_header).alias("headers"), _checksum())
             .join(per_file(stored_actions, "good"), "file_name", "left")
             .join(per_file(self.quarantine.read(), "bad"), "file_name", "left")
             .fillna(0)

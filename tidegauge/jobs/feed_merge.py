@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.timeparts import day_of
+from tidegauge.session import shuffle_partitions
 from tidegauge.sinks.ledger import Ledger
-from tidegauge.sinks.partitioned import PartitionedTable, partition_values
+from tidegauge.sinks.partitioned import PartitionedTable
 from tidegauge.sinks.snapshots import SnapshotTable
 from tidegauge.sources.schemas import (
     DAY_PARTITION,
@@ -24,12 +28,24 @@ log = logging.getLogger(__name__)
 CLEAN_FEED: Schema = {**FEED_ACTIONS, "copies": "bigint", DAY_PARTITION: "date"}
 
 
-def merge_copies(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """One row per action of either input, with its earliest arrival and its number of copies."""
+def merge_copies(
+    stored: DataFrame, delivered: DataFrame, sizes: Mapping[dt.date, int]
+) -> DataFrame:
+    """One row per action of either input, with its earliest arrival and its number of copies.
+
+    The one shuffle that brings copies together also leaves the rows ready to be written by day.
+    Each day takes an equal share of the tasks, or more if it has more of the delivery's ``sizes``.
+    """
+    tasks, total = shuffle_partitions(stored.sparkSession), sum(sizes.values())
+    shares = [math.ceil(tasks * max(size / total, 1 / len(sizes))) for size in sizes.values()]
+    pieces = F.map_from_arrays(F.lit(list(sizes)), F.lit(shares))[F.col(DAY_PARTITION)]
     return (
         stored.unionByName(delivered.withColumn("copies", F.lit(1)).select(*CLEAN_FEED))
-        .groupBy(DAY_PARTITION, *FEED_FIELDS)
+        .withColumn("piece", F.pmod(F.hash(*FEED_FIELDS), pieces))
+        .repartition(DAY_PARTITION, "piece")
+        .groupBy(DAY_PARTITION, "piece", *FEED_FIELDS)
         .agg(F.min("ingested_at").alias("ingested_at"), F.sum("copies").alias("copies"))
+        .sortWithinPartitions(DAY_PARTITION)
     )
 
 
@@ -55,10 +71,11 @@ class CleanFeed:
             log.info("delivery %s is merged already", name)
             return
         delivered = delivery.withColumn(DAY_PARTITION, day_of())
-        stored = self.table.read(partition_values(delivered))
-        self._staged.write(merge_copies(stored, delivered), delivery=name)
-        self._apply_staged()
-        self._staged.discard_own()
+        if sizes := dict(delivered.groupBy(DAY_PARTITION).count().collect()):
+            merged = merge_copies(self.table.read(sizes), delivered, sizes)
+            self._staged.write(merged, delivery=name)
+            self._apply_staged()
+            self._staged.discard_own()
 
     def read(self) -> DataFrame:
         """Every action, with ``ingested_at`` and ``copies``."""
@@ -68,6 +85,6 @@ class CleanFeed:
         staged = self._staged.latest()
         name = staged.note.get("delivery")
         if name is not None and name not in self._applied:
-            days = self.table.replace(self._staged.read(staged))
+            days = self.table.replace(self._staged.read(staged), spread=False)
             self._applied.record(name)
             log.info("delivery %s rewrote %d day(s)", name, len(days))

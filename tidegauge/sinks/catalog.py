@@ -33,6 +33,12 @@ class CatalogTable:
         if [column.name for column in columns if column.isPartition] != [DAY_PARTITION]:
             raise SchemaError(f"{self.name} is not partitioned by {DAY_PARTITION} alone")
 
+    def location(self) -> str:
+        """The folder in which the catalog keeps the table, which is created if it is absent."""
+        self.create()
+        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", args={"name": self.name})
+        return {row.col_name: row.data_type for row in described.collect()}["Location"]
+
     def read(self) -> DataFrame:
         """The whole table."""
         return self.spark.table(self.name).select(*self.schema)

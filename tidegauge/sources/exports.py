@@ -18,11 +18,12 @@ NUMBER_FIELDS = ("user_id", "gender", "age")
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder of text files, with ``line_id`` counting from 1 in each file.
 
-    Large files are read in parallel splits. A line's number is its place in its split plus the
-    lines of the file's earlier splits, so it is the same however the file is cut.
+    ``file_name`` is the file's whole path. Large files are read in parallel splits. A line's number
+    is its place in its split plus the lines of the file's earlier splits, so it is the same however
+    the file is cut.
     """
     lines = spark.read.text(folder, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),
     )
