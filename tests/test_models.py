@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.tables import action, at, day
 from tidegauge import Warehouse
 from tidegauge.functions.measures import is_view
@@ -49,6 +49,16 @@ def test_the_forecast_continues_a_trend_and_keeps_a_weekly_peak(warehouse):
     assert week.forecast_views.to_numpy() == pytest.approx(week.actual_views, abs=0.01)
 
 
+def test_the_first_week_of_a_year_moves_the_forecast_and_a_wrong_clock_hardly_does(warehouse):
+    def total(*more):
+        rows = [*(action(START + n * DAY) for n in range(364) for _ in range(5)), *more]
+        week = forecast.forecast_views(warehouse(feed_actions=rows).feed, day("2025-09-01"))
+        return table(week).forecast_views.sum()
+
+    assert total(action("1969-12-31 12:00")) == pytest.approx(35, abs=0.01)
+    assert total(*(action(START + n % 7 * DAY) for n in range(700))) < 34
+
+
 def test_incident_scores_rank_ticketed_slots_first(spark, sample):
     slots = table(models.incident_slot_classifier(spark, sample(0.1)))
     assert slots.slot_start.nunique() == 2688 and slots.score.between(0, 1).all()
@@ -148,6 +158,33 @@ def test_lasting_shifts_are_change_points_but_surges_and_growth_are_not(warehous
     assert found.where("dimension = 'os' AND name = 'dau'").count() == len(users_on_day)
 
 
+@pytest.mark.parametrize("silent, shifts", [(range(35, 56), [(35, -1), (56, np.inf)]), ([40], [])])
+def test_a_lasting_outage_is_a_fall_and_a_rise_but_an_empty_day_is_not(warehouse, silent, shifts):
+    days = [n for n in range(91) if n not in silent]
+    sizes = {n: 130 if n % 7 > 4 else 100 for n in days}
+    rows = [action(START + n * DAY, user) for n in days for user in range(sizes[n])]
+    activity = warehouse(feed_actions=[*rows, action("1969-12-31", os="rare")]).activity
+    found = change_points.find_change_points(activity).where("dimension = 'os'").collect()
+    users = [row for row in found if row.name == "dau"]
+    assert_same_rows(
+        [((row.change_date - START.date()).days, row.rel_change) for row in users if row.is_shift],
+        shifts,
+    )
+    rare = {row.name: row.reason for row in found if row.dimension_value == "rare"}
+    assert len(rare) == 4 and rare["ctr"] == change_points.TOO_SHORT
+
+
+def test_launches_and_withdrawals_of_companion_clients_are_found(spark, sample):
+    found = table(models.companion_change_points(spark, sample(0.1)))
+    assert {"TV", "Watch"} <= set(found[found.is_shift].dimension_value)
+
+
+def test_the_bound_on_labelled_churn_rows_is_a_parameter(spark, awkward):
+    activity, cutoff = Warehouse.in_folder(spark, awkward).activity, day("2024-12-23")
+    few, many = (dict(churn.predict_churn(activity, cutoff, n).collect()) for n in (1, 8))
+    assert few.keys() == many.keys() and few != many
+
+
 def test_the_comings_and_goings_in_tiny_segments_are_not_shifts(spark, sample):
     found = table(models.metric_change_points(spark, sample(0.01)))
     assert len(found) > 30 and not found.is_shift.any()

@@ -17,15 +17,20 @@ from tidegauge.session import materialize
 DIMENSIONS = ("os", "source")
 SERIES = (*SEGMENT, "name")
 
+# A longer silence of the whole app is no outage, but the gap to rows with a wrong clock.
+LONGEST_OUTAGE_DAYS = 365
+
+TOO_SHORT = "too few days with a value"
+
 # Turns the median absolute difference of two independent normal values into one's deviation.
 DIFFERENCE_TO_DEVIATION = 1.4826 / math.sqrt(2)
 
 
-def daily_segment_metrics(activity: DataFrame, least_days: int) -> DataFrame:
-    """The five metrics per day, for each os and source seen on at least ``least_days`` days.
+def daily_segment_metrics(activity: DataFrame) -> DataFrame:
+    """The five metrics for each os and source, on every day of the calendar.
 
-    Days on which a segment is absent count as zeros, so that its disappearance is a shift too.
-    Messages carry no os and count by source only.
+    Days on which a segment, or the whole app, is absent count as zeros, so that a disappearance or
+    an outage is a shift too. Messages carry no os and count by source only.
     """
     daily = materialize(
         by_dimension(activity, DIMENSIONS)
@@ -39,52 +44,63 @@ def daily_segment_metrics(activity: DataFrame, least_days: int) -> DataFrame:
             *sums(["views", "likes"]),
         )
     )
+    dates = daily.agg(F.sort_array(F.collect_set("date")).alias("dates"))
     absences = (
-        daily.groupBy(*SEGMENT)
-        .count()
-        .where(F.col("count") >= least_days)
-        .withColumn("dates", daily.agg(F.collect_set("date")).scalar())
-        .select(*SEGMENT, F.explode("dates").alias("date"), F.lit(1).alias("tracked"))
+        daily.select(*SEGMENT)
+        .distinct()
+        .withColumn("calendar", dates.select(_filled_in(F.col("dates"))).scalar())
+        .select(*SEGMENT, F.explode("calendar").alias("date"))
     )
     metrics = {
         USERS: F.col("users"),
         VIEWS: F.col("views"),
         LIKES: F.col("likes"),
         CTR: F.try_divide("likes", "views"),
-        MESSAGES: F.when(F.col("dimension") != "os", F.col("messages")),
+        MESSAGES: F.col("messages"),
     }
     values = [value.cast("double").alias(name) for name, value in metrics.items()]
     return (
         daily.unionByName(absences, allowMissingColumns=True)
         .fillna(0)
         .groupBy(*SEGMENT, "date")
-        .agg(*sums(["tracked", "users", "messages", "views", "likes"]))
-        .where(F.col("tracked") > 0)
+        .agg(*sums(["users", "messages", "views", "likes"]))
         .unpivot([*SEGMENT, "date", "users"], values, "name", "metric")
-        .dropna(subset=["metric"])
+        .where((F.col("dimension") != "os") | (F.col("name") != MESSAGES))
     )
 
 
+def _filled_in(dates: Column) -> Column:
+    """Sorted dates, with the days between any two that are at most an outage apart."""
+
+    def up_to_next(date: Column, place: Column) -> Column:
+        gap = F.date_diff(F.get(dates, place + 1), date)
+        silent_days = F.when(gap <= LONGEST_OUTAGE_DAYS, gap - 1).otherwise(0)
+        return F.sequence(date, F.date_add(date, silent_days))
+
+    return F.flatten(F.transform(dates, up_to_next))
+
+
 def _median(name: str, frame: WindowSpec) -> Column:
     return F.percentile(name, 0.5).over(frame)
 
 
 def score_dates(metrics: DataFrame, weeks: int) -> DataFrame:
-    """Set the ``weeks`` from each date against the ``weeks`` before it, where both are complete.
+    """Set the ``weeks`` from each date against the ``weeks`` before it.
 
     ``score`` is the gap between their mean log metrics, in standard errors. Whole weeks cancel the
     weekly season, and the series' usual growth is taken off. ``margin`` is the log distance by
-    which the median of every later week clears that of every earlier one, in the gap's direction.
+    which the median of every later week clears that of every earlier one, in the gap's direction. A
+    date has no score unless the calendar covers both spans and half the days of each have a value.
     """
     days = 7 * weeks
     series = Window.partitionBy(*SERIES)
-    in_order = series.orderBy("date")
-    earlier, later = in_order.rowsBetween(-days, -1), in_order.rowsBetween(0, days - 1)
-    around = in_order.rowsBetween(-days, days - 1)
+    in_order = series.orderBy(F.unix_date("date"))
+    earlier, later = in_order.rangeBetween(-days, -1), in_order.rangeBetween(0, days - 1)
+    around = in_order.rangeBetween(-days, days - 1)
 
     def weekly_medians(first_day: int) -> Column:
         starts = range(first_day, first_day + days, 7)
-        return F.array(*(_median("level", in_order.rowsBetween(at, at + 6)) for at in starts))
+        return F.array(*(_median("level", in_order.rangeBetween(at, at + 6)) for at in starts))
 
     # The offsets keep the logarithm finite at zero: one event for counts, one percent for a rate.
     level = F.log(F.col("metric") + F.when(F.col("name") == CTR, 0.01).otherwise(1.0))
@@ -94,20 +110,21 @@ def score_dates(metrics: DataFrame, weeks: int) -> DataFrame:
     error = F.sqrt(daily_noise**2 * 2 / days + 1 / (F.avg("users").over(around) + 1))
     before, after = weekly_medians(-days), weekly_medians(0)
     rise, fall = F.array_min(after) - F.array_max(before), F.array_min(before) - F.array_max(after)
+    values = F.least(F.count("level").over(earlier), F.count("level").over(later))
+    is_covered = (F.count("*").over(around) == 2 * days) & (2 * values >= days)
+    figures = {
+        "change_date": F.col("date"),
+        "level_before": _median("metric", earlier),
+        "level_after": _median("metric", later),
+        "score": gap / error,
+        "margin": F.when(gap > 0, rise).otherwise(fall),
+    }
     return (
         metrics.withColumn("level", level)
-        .withColumn("step", F.col("level") - F.lag("level", 7).over(in_order))
+        .withColumn("step", F.col("level") - F.max("level").over(in_order.rangeBetween(-7, -7)))
         .withColumn("growth", _median("step", series))
         .withColumn("wobble", F.abs(F.col("step") - F.col("growth")))
-        .select(
-            *SERIES,
-            F.col("date").alias("change_date"),
-            _median("metric", earlier).alias("level_before"),
-            _median("metric", later).alias("level_after"),
-            F.when(F.count("*").over(around) == 2 * days, gap / error).alias("score"),
-            F.when(gap > 0, rise).otherwise(fall).alias("margin"),
-        )
-        .dropna(subset=["score"])
+        .select(*SERIES, *(F.when(is_covered, figures[name]).alias(name) for name in figures))
     )
 
 
@@ -119,7 +136,8 @@ def find_change_points(
     A date ``is_shift`` if it reaches ``min_score``, if every week after it lies ``min_change``
     beyond every week before it, so that a short surge or outage does not pass, and if no such date
     nearby scores higher. A series without a shift is listed with its strongest date, flagged false,
-    to show that it was examined and how close it came.
+    to show that it was examined and how close it came. One that is too short to judge is listed
+    with nulls and that ``reason``.
     """
     series = Window.partitionBy(*SERIES)
     nearby = series.orderBy(F.unix_date("change_date")).rangeBetween(1 - 7 * weeks, 7 * weeks - 1)
@@ -127,10 +145,12 @@ def find_change_points(
     strongest = F.max(F.struct("is_shift", F.abs("score"), "change_date"))
     rival = F.when(F.col("is_shift"), strongest.over(nearby)).otherwise(strongest.over(series))
     return (
-        score_dates(daily_segment_metrics(activity, least_days=7 * weeks), weeks)
+        score_dates(daily_segment_metrics(activity), weeks)
         .withColumn("rel_change", relative_change(F.col("level_after"), F.col("level_before")))
-        .withColumn("is_shift", is_shift)
+        .withColumn("is_shift", is_shift.eqNullSafe(True))
         .withColumn("best_date", rival["change_date"])
-        .where(F.col("change_date") == F.col("best_date"))
+        .where(F.col("change_date").eqNullSafe(F.col("best_date")))
         .drop("margin", "best_date")
+        .distinct()
+        .withColumn("reason", F.when(F.isnull("score"), TOO_SHORT))
     )

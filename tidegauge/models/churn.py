@@ -15,9 +15,11 @@ from tidegauge.sources.filters import before, during, signed_in
 
 RECENT_DAYS = 28
 HORIZON_DAYS = 14
-TRAINING_CUTOFFS = 3
 PENALTY = 1e-3
 
+# The bound on labelled rows: each user gives one example at each of so many weekly cutoffs.
+TRAINING_CUTOFFS = 3
+
 
 def _features() -> dict[str, Column]:
     """Aggregates over a user's days, each of which lies ``days_ago`` before a cutoff."""
@@ -43,11 +45,14 @@ def _features() -> dict[str, Column]:
     }
 
 
-def predict_churn(activity: DataFrame, cutoff: dt.date) -> DataFrame:
+def predict_churn(
+    activity: DataFrame, cutoff: dt.date, training_cutoffs: int = TRAINING_CUTOFFS
+) -> DataFrame:
     """``churn_probability`` for each user active in the four weeks before ``cutoff``.
 
     To churn is to have no activity for two weeks. The model learns from the same question asked at
-    earlier cutoffs, whose answers were known by ``cutoff``; later rows are never read.
+    the latest ``training_cutoffs`` weekly cutoffs whose answers were known by ``cutoff``. That
+    bounds only the labelled rows: features cover all earlier history. Later rows are never read.
     """
     user_days = (
         signed_in(before(activity, midnight(cutoff)))
@@ -58,7 +63,7 @@ def predict_churn(activity: DataFrame, cutoff: dt.date) -> DataFrame:
             F.bool_or(F.col("source").eqNullSafe(ADS)).alias("from_ads"),
         )
     )
-    earlier = [cutoff - HORIZON_DAYS * DAY - back * WEEK for back in range(TRAINING_CUTOFFS)]
+    earlier = [cutoff - HORIZON_DAYS * DAY - back * WEEK for back in range(training_cutoffs)]
     days_ago, features = F.col("days_ago"), _features()
     examples = materialize(
         # A user's days are brought together first, so that their copies are never shuffled.
@@ -78,13 +83,15 @@ def predict_churn(activity: DataFrame, cutoff: dt.date) -> DataFrame:
     return examples.where(is_current).select("user_id", probability.alias("churn_probability"))
 
 
-def backtest_churn(activity: DataFrame, cutoff: dt.date) -> DataFrame:
+def backtest_churn(
+    activity: DataFrame, cutoff: dt.date, training_cutoffs: int = TRAINING_CUTOFFS
+) -> DataFrame:
     """:func:`predict_churn` beside what happened, as ``churned``."""
     start = midnight(cutoff)
     returned = signed_in(during(activity, start, start + HORIZON_DAYS * DAY))
     outcomes = returned.select("user_id").distinct().withColumn("churned", F.lit(False))
     return (
-        predict_churn(activity, cutoff)
+        predict_churn(activity, cutoff, training_cutoffs)
         .join(outcomes, "user_id", "left")
         .fillna({"churned": True})
         .select("user_id", "churned", "churn_probability")

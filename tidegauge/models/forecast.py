@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.measures import is_view, sum_if
 from tidegauge.functions.timeparts import (
+    SLOT,
     SLOTS_PER_DAY,
     SLOTS_PER_WEEK,
     WEEK,
@@ -19,10 +20,11 @@ from tidegauge.functions.timeparts import (
     slot_of_week,
 )
 from tidegauge.operators.slots import every_slot
-from tidegauge.session import materialize, materialize_with_summary
-from tidegauge.sources.filters import during
+from tidegauge.session import materialize
+from tidegauge.sources.filters import before, during
 
-TRAINING_WEEKS = 16
+# Every week of history shapes the trend, with a weight that halves over this many weeks.
+HALF_LIFE_WEEKS = 13
 
 # A slot's own history counts as much as the pattern of its time of day after this many weeks.
 SHRINKAGE_WEEKS = 10
@@ -31,11 +33,49 @@ SHRINKAGE_WEEKS = 10
 LEVEL_DIGITS = 6
 
 
-def _views_per_slot(feed: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    rows = during(feed, start, end).where(is_view())
+def _views_per_slot(feed: DataFrame) -> DataFrame:
+    rows = feed.where(is_view())
     return rows.groupBy(slot_of().alias("slot_start")).agg(F.count("*").alias("views"))
 
 
+def _history(feed: DataFrame, end: dt.datetime) -> DataFrame:
+    """The views in every slot of every ``week`` that has any, numbered backwards from 0 at ``end``.
+
+    A week that follows a silent one starts on its first day with views. So neither the days before
+    a launch nor the decades after a row with a wrong clock count as zeros.
+    """
+    offset = slot_number() - slot_number(moment(end))
+    counts = materialize(_views_per_slot(before(feed, end)))
+    weeks = counts.groupBy(F.floor(offset / SLOTS_PER_WEEK).alias("week")).agg(
+        (F.floor(F.min(offset) / SLOTS_PER_DAY) * SLOTS_PER_DAY).alias("first_day")
+    )
+    week_end = (F.col("week") + 1) * SLOTS_PER_WEEK
+    following = weeks.select((F.col("week") + 1).alias("week"), week_end.alias("week_start"))
+    offsets = F.sequence(F.coalesce("week_start", "first_day"), week_end - 1)
+    return (
+        weeks.join(following, "week", "left")
+        .select("week", F.explode(offsets).alias("offset"))
+        .select("week", (moment(end) + F.col("offset") * F.lit(SLOT)).alias("slot_start"))
+        .join(counts, "slot_start", "left")
+        .fillna(0)
+    )
+
+
+def _next_level() -> Column:
+    """An aggregate: the weighted least-squares line through the weekly levels, at week 0."""
+    week, level = F.col("week"), F.col("level")
+    weight = F.pow(2, week / HALF_LIFE_WEEKS)
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value), F.sum(weight))
+
+    variance = mean(week * week) - mean(week) ** 2
+    covariance = mean(week * level) - mean(week) * mean(level)
+    # With a single week of any weight, the variance is only a rounding error.
+    slope = F.when(variance > 1e-6, covariance / variance).otherwise(0.0)
+    return F.round(mean(level) - slope * mean(week), LEVEL_DIGITS)
+
+
 def forecast_views(feed: DataFrame, cutoff: dt.date) -> DataFrame:
     """``forecast_views`` for each ``slot_start`` of the week from ``cutoff``, from earlier rows.
 
@@ -47,28 +87,19 @@ def forecast_views(feed: DataFrame, cutoff: dt.date) -> DataFrame:
     so the week's forecasts add up to less than its expected total.
     """
     end = midnight(cutoff)
-    counts, summary = materialize_with_summary(
-        _views_per_slot(feed, end - TRAINING_WEEKS * WEEK, end), first=F.min("slot_start")
-    )
-    week = F.floor((slot_number() - slot_number(moment(end))) / SLOTS_PER_WEEK)
-    start = midnight(summary["first"] or end)
     history = materialize(
-        every_slot(feed.sparkSession, start, end)
-        .join(counts, "slot_start", "left")
-        .fillna(0)
-        .withColumns({"week": week, **_places()})
+        _history(feed, end)
+        .withColumns(_places())
         .withColumn("level", F.avg("views").over(Window.partitionBy("week")))
         .withColumn("day_level", F.avg("views").over(Window.partitionBy("week", "weekday")))
     )
-    # Weeks are numbered backwards from 0, the week to forecast, so its level is the intercept.
-    trend = F.coalesce(F.regr_intercept("level", "week"), F.avg("level"))
-    level = history.agg(F.round(trend, LEVEL_DIGITS)).scalar()
+    level = history.agg(_next_level()).scalar()
 
     def typical(place: str, part: str, whole: str) -> DataFrame:
         return history.groupBy(place).agg(F.median(F.try_divide(part, whole)).alias(f"by_{place}"))
 
-    weeks = (end - start) / WEEK
-    trust = weeks / (weeks + SHRINKAGE_WEEKS)
+    weeks = F.count("*") / SLOTS_PER_WEEK
+    trust = history.agg(weeks / (weeks + SHRINKAGE_WEEKS)).scalar()
     factor = trust * F.col("by_season") + (1 - trust) * F.col("by_clock") * F.col("by_weekday")
     return (
         every_slot(feed.sparkSession, end, end + WEEK)
@@ -92,7 +123,7 @@ def backtest_forecast(feed: DataFrame, cutoff: dt.date) -> DataFrame:
     is_actual = F.col("slot_start") >= moment(start)
     in_week = F.when(is_actual, F.col("slot_start")).otherwise(F.col("slot_start") + F.lit(WEEK))
     observed = (
-        _views_per_slot(feed, start - WEEK, start + WEEK)
+        _views_per_slot(during(feed, start - WEEK, start + WEEK))
         .groupBy(in_week)
         .agg(sum_if(is_actual, "views"), sum_if(~is_actual, "views"))
         .toDF("slot_start", "actual_views", "last_week_views")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidegauge.functions.measures import FEED
 from tidegauge.models.campaign_lift import estimate_lift
 from tidegauge.models.change_points import find_change_points
 from tidegauge.models.churn import backtest_churn
@@ -13,6 +15,7 @@ from tidegauge.models.click_rate import backtest_click_rates
 from tidegauge.models.forecast import backtest_forecast
 from tidegauge.models.incident_scores import score_slots
 from tidegauge.models.segments import behavior_segments
+from tidegauge.operators.slots import MESSAGES
 from tidegauge.sources.warehouse import Warehouse
 
 HISTORY_START = dt.date(2024, 9, 23)
@@ -65,6 +68,13 @@ def metric_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_change_points(Warehouse.in_folder(spark, data_dir).activity)
 
 
+def companion_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasting shifts in the clients outside the main app, such as a launch or a withdrawal."""
+    actions = Warehouse.in_folder(spark, data_dir).table("companion_actions")
+    found = find_change_points(actions.withColumn("origin", F.lit(FEED)))
+    return found.where(F.col("name") != MESSAGES)
+
+
 def campaign_lift_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily users that each burst of newcomers from ads added."""
     return estimate_lift(Warehouse.in_folder(spark, data_dir).activity)
