@@ -2,14 +2,16 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.faults import stopping_at
-from tests.tables import action, at, day, message
+from tests.tables import action, at, data_files, day, message
 from tidegauge import Warehouse
 from tidegauge.functions.timeparts import DAY, WEEK
-from tidegauge.jobs import reporting
+from tidegauge.jobs import dashboard, reporting
+from tidegauge.jobs.errors import ReconciliationError
 from tidegauge.jobs.summaries import upsert_first_seen
 from tidegauge.sinks.outbox import Outbox
 
@@ -95,6 +97,41 @@ def test_the_app_report_skips_empty_months_and_can_use_stored_first_days(warehou
     assert_same_rows(reporting.app_report(sources, tmp_path, MORNING, stored), kpis)
 
 
+def test_stored_first_days_may_be_ahead_of_the_report_but_not_behind_it(warehouse, tmp_path):
+    old, stored = [action("2024-06-01", 1)], f"{tmp_path}/first_seen"
+    later = [action("2024-10-01", 2), *(action("2025-01-03 10:59", user) for user in (1, 2, 3))]
+    sources = warehouse(feed_actions=[*old, *later, action("2025-01-03 11:01", 4)])
+    upsert_first_seen(warehouse(feed_actions=old).activity, stored)
+    with pytest.raises(ReconciliationError, match="is behind"):
+        reporting.app_report(sources, tmp_path, MORNING, stored)
+
+    upsert_first_seen(sources.activity, stored)
+    kpis = reporting.app_report(sources, tmp_path, MORNING, stored)
+    assert_same_rows(kpis.where("kpi = 'new_ads'").select("current_value"), [(1.0,)])
+
+
+def test_chart_tables_are_stored_in_date_order(spark, awkward, tmp_path):
+    reporting.feed_report(Warehouse.in_folder(spark, awkward), tmp_path, MORNING)
+    (file,) = data_files(tmp_path / "charts")
+    dates = pq.ParquetFile(file).read()["date"].to_pylist()
+    assert dates == sorted(dates) and dates[0].year < dates[-1].year
+
+
+def test_a_new_export_replaces_every_series_of_the_old(warehouse, tmp_path):
+    dashboard.export_series(warehouse(feed_actions=[action("2024-06-01")]), tmp_path)
+    messages = [message("2025-01-01", 1), message("2025-01-01", 2), message("2024-12-31", 1)]
+    exported = dashboard.export_series(warehouse(message_actions=messages), tmp_path)
+    assert_same_rows(
+        exported.where("series NOT LIKE '%share'"),
+        [
+            ("dau", day("2024-12-31"), 1, 1.0),
+            ("dau", day("2025-01-01"), 2, 2.0),
+            ("new_organic", day("2024-12-31"), 1, 1.0),
+            ("new_organic", day("2025-01-01"), 2, 1.0),
+        ],
+    )
+
+
 def test_one_alert_per_alerting_metric_however_often_retried(warehouse, posted, tmp_path):
     slot = at("2025-01-03 19:00")
     usual = [action(slot - back * WEEK) for back in range(8) for _ in range(4)]

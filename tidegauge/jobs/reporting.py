@@ -1,7 +1,7 @@
 """The two morning reports and the 15-minute alert run.
 
-Texts go to the outbox under the output folder and chart data to tables beside it, one folder per
-run date. Charts are written first, so whoever picks up a report finds its charts complete.
+Texts go to the outbox under the output folder and chart data to tables beside it, one file in date
+order per run. Charts are written first, so whoever picks up a report finds its charts complete.
 """
 
 from __future__ import annotations
@@ -33,11 +33,16 @@ def _publish(output: str, topic: str, day: dt.date, charts: DataFrame, texts: Da
     spark = charts.sparkSession
     dated = charts.withColumn("run_date", F.lit(day))
     table = PartitionedTable(
-        spark, chart_path(output, topic), schema_of(dated), partition_by=["run_date"]
+        spark,
+        chart_path(output, topic),
+        schema_of(dated),
+        partition_by=["run_date"],
+        sort_by=["date", *charts.columns],
+        file_per_partition=True,
     )
     table.replace(dated, covering=[day])
     report = texts.select(F.lit("report").alias("subject"), F.col("report_text").alias("text"))
-    Outbox(spark, output, topic).post(day, report.dropna())
+    Outbox(spark, output, topic).post(report.dropna(), day)
 
 
 def feed_report(sources: Warehouse, output: str, as_of: dt.datetime) -> DataFrame:
@@ -53,9 +58,11 @@ def app_report(
 ) -> DataFrame:
     """Report the whole app's audience, and return one row per line of the report.
 
-    Given the folder of an up-to-date ``first_seen`` table, it needs no pass over all history.
+    Given the folder of a ``first_seen`` table, it needs no pass over all history. That table may be
+    ahead of ``as_of``, as on a retry, but is refused if it is behind the report's first day.
     """
-    first_days = read_first_seen(sources.spark, first_seen) if first_seen else None
+    start = reports.app_report_start(as_of)
+    first_days = read_first_seen(sources.activity, first_seen, start) if first_seen else None
     series = reports.app_series(sources.feed, sources.messages, as_of, first_days)
     kpis = reports.app_kpis(series)
     text = reports.app_report_text(kpis, as_of)
@@ -78,5 +85,5 @@ def alert_check(
         F.concat(F.lit(f"{as_of.time()}/"), "name").alias("subject"),
         F.col("alert_text").alias("text"),
     )
-    Outbox(sources.spark, output, SLOT_ALERT).post(as_of.date(), alerts)
+    Outbox(sources.spark, output, SLOT_ALERT).post(alerts, as_of.date())
     return verdicts

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.operators.audience import first_seen
+from tidegauge.jobs.errors import ReconciliationError
+from tidegauge.operators.audience import first_seen, merge_first_seen
 from tidegauge.operators.estimates import daily_user_sketches
 from tidegauge.sinks.partitioned import PartitionedTable
-from tidegauge.sinks.snapshots import SnapshotTable
+from tidegauge.sinks.snapshots import Snapshot, SnapshotTable
+from tidegauge.sources.filters import arrived, before, signed_in
 from tidegauge.sources.schemas import Schema
 
 FIRST_SEEN: Schema = {
@@ -27,21 +31,33 @@ def upsert_first_seen(delivery: DataFrame, target: str) -> DataFrame:
     independent of how deliveries are cut, ordered or repeated.
     """
     table = SnapshotTable(delivery.sparkSession, target, FIRST_SEEN)
+    latest = table.latest()
+    newest = delivery.agg(F.max("ingested_at")).first()[0] or dt.datetime.min
     table.write(
-        table.read()
-        .unionByName(first_seen(delivery))
-        .groupBy("user_id", "source")
-        .agg(F.min("reg_day").alias("reg_day"), F.max("last_day").alias("last_day"))
+        merge_first_seen(table.read(latest), first_seen(delivery)),
+        newest_arrival=max(newest, _newest_arrival(latest)).isoformat(),
     )
     return table.read()
 
 
-def read_first_seen(spark: SparkSession, target: str) -> DataFrame:
-    """The table that :func:`upsert_first_seen` keeps. It must have been written at least once."""
-    table = SnapshotTable(spark, target, FIRST_SEEN)
-    if not table.latest().version:
+def read_first_seen(activity: DataFrame, target: str, complete_before: dt.datetime) -> DataFrame:
+    """The table that :func:`upsert_first_seen` keeps, if it knows all users from before a moment.
+
+    It is refused if rows of that time have reached ``activity`` since its newest delivery.
+    """
+    table = SnapshotTable(activity.sparkSession, target, FIRST_SEEN)
+    latest = table.latest()
+    if not latest.version:
         raise FileNotFoundError(f"{target} holds no first-seen table")
-    return table.read()
+    newest = _newest_arrival(latest)
+    missed = arrived(before(activity, complete_before), newest + dt.timedelta.resolution)
+    if not signed_in(missed).isEmpty():
+        raise ReconciliationError(f"{target} is behind: add the rows ingested after {newest}")
+    return table.read(latest)
+
+
+def _newest_arrival(snapshot: Snapshot) -> dt.datetime:
+    return dt.datetime.fromisoformat(snapshot.note.get("newest_arrival", str(dt.datetime.min)))
 
 
 def store_user_sketches(rows: DataFrame, target: str) -> DataFrame:

@@ -63,6 +63,12 @@ def first_seen(activity: DataFrame) -> DataFrame:
     )
 
 
+def merge_first_seen(one: DataFrame, other: DataFrame) -> DataFrame:
+    """:func:`first_seen` of two stretches of activity together, from that of each."""
+    both = one.unionByName(other).groupBy("user_id", "source")
+    return both.agg(F.min("reg_day").alias("reg_day"), F.max("last_day").alias("last_day"))
+
+
 def new_users(first_days: DataFrame) -> DataFrame:
     """New users per day and source, from :func:`first_seen` or its stored copy.
 

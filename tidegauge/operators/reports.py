@@ -8,12 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.measures import ADS, ORGANIC
+from tidegauge.functions.measures import ADS, ORGANIC, ctr, is_feed, likes, sums, views
 from tidegauge.functions.ratios import relative_change
 from tidegauge.functions.text import count_text, decimal_text, percent_text
 from tidegauge.functions.timeparts import (
     DAY,
     SLOT_MINUTES,
+    day_of,
     midnight,
     monday,
     slot_holding,
@@ -47,6 +48,8 @@ KPI_LABELS = {**COUNT_LABELS, **SHARE_LABELS}
 
 COUNT_CHARTS = ("dau", "new_ads", "new_organic")
 SHARE_CHARTS = ("feed_share", "message_share")
+FEED_CHARTS = ("feed_dau", "views", "likes", "ctr")
+HISTORY_SERIES = ("mau", "wau", *FEED_CHARTS, *COUNT_CHARTS, *SHARE_CHARTS)
 
 
 def recent_feed_metrics(feed: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -80,43 +83,69 @@ def app_series(
     """All eight series of the app report as ``kpi``, ``date`` and ``value``, computed once.
 
     Monthly users, weekly users and stickiness cover the feed alone, the others the whole app. The
-    current day, week and month are included although they are unfinished. Months before the last
-    are read only if this month or the last has no users to compare.
+    current day, week and month are included although they are unfinished.
+
+    Each table is scanned once. That scan covers all history, to tell new users from old, unless
+    ``first_days`` holds every user who came before the report's start. Months before the last are
+    counted only if this month or the last has no users to compare.
     """
-    known = signed_in(before(feed, as_of))
+    start = app_report_start(as_of)
     last_month = midnight(as_of.replace(day=1) - DAY).replace(day=1)
+    earliest = min(last_month, midnight(as_of - audience.STICKINESS_DAYS * DAY))
+    activity = signed_in(before(activity_log(feed, messages), as_of))
+    if first_days is None:
+        presence = _presence(activity, F.greatest(day_of(), F.lit(earliest.date() - DAY)))
+        first_days = audience.first_seen(presence)
+    else:
+        presence = _presence(since(activity, earliest), day_of())
+        known = first_days.where(F.col("reg_day") < start.date())
+        first_days = audience.merge_first_seen(known, audience.first_seen(presence))
+    in_feed = presence.where(is_feed())
     parts = [
-        _as_series(audience.monthly_users(since(known, last_month)), "mau"),
-        _as_series(audience.weekly_users(since(known, app_report_start(as_of))), "wau"),
-        _as_series(audience.sticky_factor(feed, as_of), "sticky_factor"),
-        charted_series(feed, messages, as_of, first_days),
+        _as_series(audience.monthly_users(since(in_feed, last_month)), "mau"),
+        _as_series(audience.weekly_users(since(in_feed, start)), "wau"),
+        _as_series(audience.sticky_factor(in_feed, as_of), "sticky_factor"),
+        _daily_series(since(presence, start), first_days.where(F.col("reg_day") >= start.date())),
     ]
     series, summary = materialize_with_summary(
         reduce(DataFrame.unionByName, parts), months=F.count_if(F.col("kpi") == "mau")
     )
     if summary["months"] == 2:
         return series
-    older_months = _as_series(audience.monthly_users(before(known, last_month)), "mau")
-    return series.unionByName(materialize(older_months))
+    older_months = audience.monthly_users(signed_in(before(feed, last_month)))
+    return series.unionByName(materialize(_as_series(older_months, "mau")))
+
+
+def series_history(activity: DataFrame) -> DataFrame:
+    """The series of both reports over all history, as ``kpi``, ``date`` and ``value``."""
+    presence = _presence(activity, day_of())
+    in_feed = presence.where(is_feed())
+    feed_days = (
+        in_feed.groupBy(day_of().alias("date"))
+        .agg(F.count_distinct("user_id").alias("feed_dau"), *sums(["views", "likes"]))
+        .withColumn("ctr", ctr())
+    )
+    parts = [
+        _as_series(audience.monthly_users(in_feed), "mau"),
+        _as_series(audience.weekly_users(in_feed), "wau"),
+        _as_series(feed_days, *FEED_CHARTS),
+        _daily_series(presence, audience.first_seen(presence)),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
-def charted_series(
-    feed: DataFrame, messages: DataFrame, as_of: dt.datetime, first_days: DataFrame | None = None
-) -> DataFrame:
-    """The five daily series of :func:`app_series` that the report also draws.
+def _presence(activity: DataFrame, day: Column) -> DataFrame:
+    """The activity log cut down to each user's last ``time`` per day, table and source.
 
-    Telling new users from old takes a pass over all history, unless ``first_days`` is given: a
-    stored first-seen table that is up to date as of the run.
+    Any count of users by whole days, or from some moment on, is the same on it as on the log.
     """
-    start = app_report_start(as_of)
-    activity = before(activity_log(feed, messages), as_of)
-    daily = audience.app_shares(since(activity, start))
-    daily = daily.withColumnsRenamed({"dt": "date", "users": "dau"})
-    if first_days is None:
-        first_days = audience.first_seen(activity)
-    is_recent = F.col("reg_day").between(start.date(), as_of.date())
-    reported = first_days.where(F.col("source").isin(ADS, ORGANIC) & is_recent)
-    newcomers = audience.new_users(reported).select(
+    groups = activity.groupBy("user_id", "origin", "source", day.alias("day"))
+    return materialize(groups.agg(F.max("time").alias("time"), views(), likes()).drop("day"))
+
+
+def _daily_series(activity: DataFrame, first_days: DataFrame) -> DataFrame:
+    daily = audience.app_shares(activity).withColumnsRenamed({"dt": "date", "users": "dau"})
+    newcomers = audience.new_users(first_days.where(F.col("source").isin(ADS, ORGANIC))).select(
         F.col("reg_day").alias("date"),
         F.concat(F.lit("new_"), "source").alias("kpi"),
         F.col("cnt").cast("double").alias("value"),
@@ -210,14 +239,8 @@ def current_slot_series(
     return slot_metrics(rows)
 
 
-def alert_verdicts(
-    series: DataFrame, rule: AlertRule = DEFAULT_RULE, dashboard_url: str | None = None
-) -> DataFrame:
-    """The verdict on each metric's latest slot, with ``alert_text`` where it has a severity.
-
-    If a metric's table is silent in the current slot, its latest slot is that of an earlier week.
-    The text names the slot, so that a reader can tell.
-    """
+def alert_text(dashboard_url: str | None = None) -> Column:
+    """The message about a judged slot: its figures, its severity and, if given, a link."""
     text = F.format_string(
         "Metric %s: current value %s, median %s, deviation %s.\nA %s outlier in the slot from %s.",
         "name",
@@ -227,12 +250,21 @@ def alert_verdicts(
         "severity",
         F.col("slot_start").cast("string"),
     )
-    if dashboard_url:
-        text = F.concat(text, F.lit(f"\nDashboard: {dashboard_url}"))
+    return F.concat(text, F.lit(f"\nDashboard: {dashboard_url}")) if dashboard_url else text
+
+
+def alert_verdicts(
+    series: DataFrame, rule: AlertRule = DEFAULT_RULE, dashboard_url: str | None = None
+) -> DataFrame:
+    """The verdict on each metric's latest slot, with ``alert_text`` where it has a severity.
+
+    If a metric's table is silent in the current slot, its latest slot is that of an earlier week.
+    The text names the slot, so that a reader can tell.
+    """
     return (
         judge(series, rule)
         .withColumn("latest", F.max("slot_start").over(Window.partitionBy("name")))
         .where(F.col("slot_start") == F.col("latest"))
         .drop("latest")
-        .withColumn("alert_text", F.when(F.col("severity") != NONE, text))
+        .withColumn("alert_text", F.when(F.col("severity") != NONE, alert_text(dashboard_url)))
     )

@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.measures import activity_counts, gender_label, likes, sum_if, views
+from tidegauge.functions.measures import (
+    activity_counts,
+    gender_label,
+    is_feed,
+    is_message,
+    likes,
+    sum_if,
+    views,
+)
 from tidegauge.functions.timeparts import day_of
 from tidegauge.sources.filters import signed_in
 
@@ -26,11 +34,9 @@ def user_day_counts(activity: DataFrame) -> DataFrame:
 
 def active_user_days(activity: DataFrame) -> DataFrame:
     """The days on which each user was active, and in which part of the app."""
-    return user_day_counts(activity).select(
-        "user_id",
-        F.col("date").alias("dt"),
-        (F.col("feed_rows") > 0).alias("used_feed"),
-        (F.col("message_rows") > 0).alias("used_messages"),
+    user_days = signed_in(activity).groupBy("user_id", day_of().alias("dt"))
+    return user_days.agg(
+        F.bool_or(is_feed()).alias("used_feed"), F.bool_or(is_message()).alias("used_messages")
     )
 
 

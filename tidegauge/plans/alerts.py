@@ -104,13 +104,13 @@ def slot_alert_check(
     return reporting.alert_check(Warehouse.in_folder(spark, data_dir), output, as_of)
 
 
+ALERT_TEXT = """
+    printf('Metric %s: current value %.2f, median %.2f, deviation %s.', name, metric, median,
+           CASE WHEN isinf(med_diff) THEN 'inf' ELSE printf('%.2f%%', med_diff * 100) END)
+    || chr(10) || 'A ' || severity || ' outlier in the slot from ' || slot_start || '.'"""
 SLOT_ALERT_CHECK_SQL = f"""
 SELECT name, slot_start, metric, q1, q3, median, med_diff, severity,
-       CASE WHEN severity <> 'none' THEN
-           printf('Metric %s: current value %.2f, median %.2f, deviation %s.', name, metric, median,
-                  CASE WHEN isinf(med_diff) THEN 'inf' ELSE printf('%.2f%%', med_diff * 100) END)
-           || chr(10) || 'A ' || severity || ' outlier in the slot from ' || slot_start || '.'
-       END AS alert_text
+       CASE WHEN severity <> 'none' THEN {ALERT_TEXT} END AS alert_text
 FROM {judged_sql(ALERT_SLOT_ACTIVITY)}
 QUALIFY slot_start = max(slot_start) OVER (PARTITION BY name)
 """

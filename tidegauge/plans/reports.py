@@ -6,9 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.jobs import reporting
+from tidegauge.jobs import dashboard, reporting
 from tidegauge.operators import engagement, reports
-from tidegauge.plans.audience import AUDIENCE_SHARES, STICKY_FACTOR_SQL
+from tidegauge.plans.audience import AUDIENCE_SHARES, NEW_USERS_BY_SOURCE_SQL, STICKY_FACTOR_SQL
 from tidegauge.plans.defaults import REPORT_TIME
 from tidegauge.plans.engagement import DAILY_FEED_METRICS, FEED_SERIES
 from tidegauge.plans.shared_sql import DATE, MONTH, USER_ACTIVITY, WEEK
@@ -126,7 +126,7 @@ def app_report_charts(
 ) -> DataFrame:
     """The data behind the app report's charts."""
     sources = Warehouse.in_folder(spark, data_dir)
-    return reports.app_charts(reports.charted_series(sources.feed, sources.messages, as_of))
+    return reports.app_charts(reports.app_series(sources.feed, sources.messages, as_of))
 
 
 APP_REPORT_CHARTS_SQL = f"""
@@ -135,3 +135,30 @@ SELECT kpi AS chart, date, CAST(isodow(date) AS INT) AS day_of_week,
 FROM {APP_SERIES} WHERE kpi NOT IN ('mau', 'wau', 'sticky_factor')
 QUALIFY kpi NOT LIKE '%share' OR row_number() OVER (PARTITION BY kpi ORDER BY date DESC) <= 8
 """
+
+
+def dashboard_series_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the whole history of both reports' series in date order, and read it back."""
+    output = new_work_folder(spark, "dashboard")
+    return dashboard.export_series(Warehouse.in_folder(spark, data_dir), output)
+
+
+DASHBOARD_SERIES_EXPORT_SQL = f"""
+WITH days AS (SELECT {DATE} AS date, {AUDIENCE_SHARES} FROM {USER_ACTIVITY} GROUP BY ALL),
+feed_days AS (SELECT * FROM {DAILY_FEED_METRICS}),
+points(series, period_start, metric) AS (
+    SELECT 'ctr', date, ctr FROM feed_days
+    UNION ALL SELECT 'feed_dau', date, dau FROM feed_days
+    UNION ALL SELECT 'views', date, views FROM feed_days
+    UNION ALL SELECT 'likes', date, likes FROM feed_days
+    UNION ALL SELECT 'mau', {MONTH}, count(DISTINCT user_id) FROM feed_actions GROUP BY 2
+    UNION ALL SELECT 'wau', {WEEK}, count(DISTINCT user_id) FROM feed_actions GROUP BY 2
+    UNION ALL SELECT 'dau', date, users FROM days
+    UNION ALL SELECT 'feed_share', date, feed_share FROM days
+    UNION ALL SELECT 'message_share', date, message_share FROM days
+    UNION ALL SELECT 'new_' || source, reg_day, cnt FROM ({NEW_USERS_BY_SOURCE_SQL})
+              WHERE source IN ('ads', 'organic'))
+SELECT series, period_start,
+       row_number() OVER (PARTITION BY series ORDER BY period_start) AS position, metric
+FROM points
+"""

@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.sinks.partitioned import PartitionedTable
+from tidegauge.sinks.partitioned import PartitionedTable, partition_values
 from tidegauge.sources.schemas import Schema
 
 log = logging.getLogger(__name__)
@@ -21,25 +21,29 @@ class Outbox:
 
     A message is written once and never rewritten, so a sender that follows new files delivers it
     once however often the job that posted it is retried. Each topic is a table of its own, so jobs
-    that run at the same time can share an output folder.
+    that run at the same time can share an output folder. ``details`` are further columns that the
+    topic's messages carry beside their text.
     """
 
-    def __init__(self, spark: SparkSession, output: str, topic: str):
+    def __init__(self, spark: SparkSession, output: str, topic: str, details: Schema | None = None):
         self._topic = topic
-        path = f"{output}/outbox/topic={topic}"
+        path, schema = f"{output}/outbox/topic={topic}", {**(details or {}), **MESSAGES}
         self._table = PartitionedTable(
-            spark, path, MESSAGES, partition_by=["run_date"], file_format="json"
+            spark, path, schema, partition_by=["run_date"], file_format="json"
         )
 
-    def post(self, run_date: dt.date, messages: DataFrame) -> None:
-        """Post rows of ``subject`` and ``text``. A subject is posted once per date."""
-        rows = messages.select(
-            F.concat(F.lit(f"{self._topic}/{run_date}/"), "subject").alias("message_id"),
-            "text",
-            F.lit(run_date).alias("run_date"),
-        )
-        self._table.insert_missing(rows, ["message_id"], look_in=[run_date])
-        log.info("the %s outbox is up to date for %s", self._topic, run_date)
+    def post(self, messages: DataFrame, run_date: dt.date | None = None) -> None:
+        """Post rows of ``subject`` and ``text``. A subject is posted once per date.
+
+        Without a ``run_date`` for all, each row must have its own in a column of that name.
+        """
+        rows = messages.withColumn("run_date", F.lit(run_date)) if run_date else messages
+        dates = [run_date] if run_date else partition_values(rows, "run_date")
+        if dates:
+            message_id = F.concat_ws("/", F.lit(self._topic), "run_date", "subject")
+            rows = rows.withColumn("message_id", message_id)
+            self._table.insert_missing(rows, ["message_id"], look_in=dates)
+            log.info("the %s outbox is up to date for %s", self._topic, dates[-1])
 
     def read(self) -> DataFrame:
         """Every message posted so far."""
