@@ -1,5 +1,6 @@
 """Every command runs its job with the arguments given."""
 
+import re
 import shlex
 
 import pytest
@@ -16,6 +17,7 @@ RUNS = {
     "feed-report {source} --output {out} --as-of 2024-12-28T11:00": "outbox/topic=feed_report",
     "app-report {source} --output {out} --as-of 2024-12-28T11:00": "charts/app_report",
     "alert-check {source} --output {out} --as-of 2025-01-03T19:25 --min-diff 1": "outbox",
+    "export-series {source} --output {out}": "series=feed_share",
     "copy-by-day {source} --target {out}": "message_actions.parquet",
     "ingest-exports --files {tmp}/files --target {out}": "actions/event_date=2025-01-01",
     "merge-feed --delivery {tmp}/inbox/feed_actions --target {out}": "event_date=2025-01-01",
@@ -23,6 +25,8 @@ RUNS = {
     "sketch-users --source catalog:global_temp --target {out} --day 2025-01-03": "",
     "stream --job new-users --inbox {tmp}/inbox --output {out} --batch-bytes 9 --complete": "",
     "replay --job new-users {source} --output {out} --deliveries 1": "result",
+    "replay --job alert-outbox {source} --output {tmp}/job --outbox {out} --deliveries 1 "
+    "--min-diff 1 --inner-factor 2 --dashboard-url https://example.com": "outbox/topic=live_alert",
     "query --name sticky_factor {source} --as-of 2024-12-01 --output {out}": "",
 }
 
@@ -50,3 +54,26 @@ def test_a_job_needs_a_plain_as_of_time(capsys, as_of):
     with pytest.raises(SystemExit):
         cli.main(["feed-report", "--source", "in", "--output", "out", *as_of])
     assert "--as-of" in capsys.readouterr().err.splitlines()[-1]
+
+
+@pytest.mark.parametrize(
+    "line, complaint",
+    [
+        ("stream --job slot-metrics --inbox in --output {out} --batch-bytes 9", "no --batch-bytes"),
+        ("stream --job slot-alerts --inbox in --output {out} --batch-bytes 9", "no --batch-bytes"),
+        ("stream --job new-users --inbox in --output {out} --min-diff 1", "takes no rule"),
+        ("query --name sticky_factor --source in", "needs --as-of"),
+    ],
+)
+def test_options_that_would_mislead_are_refused(spark, tmp_path, line, complaint):
+    args = cli.build_parser().parse_args(line.format(out=tmp_path).split())
+    with pytest.raises(SystemExit, match=complaint):
+        args.run(spark, args)
+
+
+def test_a_query_prints_its_earliest_rows_in_order(spark, awkward, capsys):
+    line = ["query", "--name", "daily_app_share", "--source", awkward]
+    args = cli.build_parser().parse_args(line)
+    args.run(spark, args)
+    dates = re.findall(r"\d{4}-\d\d-\d\d", capsys.readouterr().out)
+    assert len(dates) == 20 and dates == sorted(dates)

@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.tables import data_files
-from tidegauge.session import CHECKPOINT_DIR, materialize, new_work_folder
+from tidegauge.session import CHECKPOINT_DIR, LOCAL_WORK_DIR, materialize, new_work_folder
 
 
 def test_intermediate_data_goes_to_the_folder_that_the_session_names(spark):
@@ -26,15 +26,24 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         new_work_folder(SimpleNamespace(conf={}, sparkContext=context), "job")
 
 
-def test_a_local_run_without_any_configuration_makes_its_own_folder(awkward, tmp_path):
+def test_a_local_session_that_names_no_folder_works_in_its_warehouse(monkeypatch):
+    monkeypatch.delenv(LOCAL_WORK_DIR, raising=False)
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": "file:/tables"}
+    session = SimpleNamespace(conf=settings, sparkContext=context)
+    assert new_work_folder(session, "job").startswith("file:/tables/work.d/job-")
+
+
+def test_a_local_run_without_spark_settings_works_where_the_caller_says(awkward, tmp_path):
     command = ["query", "--name", "feed_daily_report", "--source", awkward]
+    command += ["--as-of", "2025-01-03 11:00"]
     finished = subprocess.run(
         [sys.executable, "-m", "tidegauge", *command],
         cwd=Path(__file__).parents[1],
-        env={**os.environ, "SPARK_CONF_DIR": str(tmp_path), "TMPDIR": str(tmp_path)},
+        env={**os.environ, "SPARK_CONF_DIR": str(tmp_path), LOCAL_WORK_DIR: str(tmp_path)},
         capture_output=True,
         text=True,
         timeout=300,
     )
     assert "Feed report for 2025-01-02" in finished.stdout, finished.stderr
-    assert any(tmp_path.glob("tidegauge-*"))
+    assert any(tmp_path.glob("feed-report-*"))

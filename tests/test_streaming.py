@@ -1,19 +1,32 @@
 """Streaming results do not depend on batch cuts, on one table running ahead, or on restarts."""
 
 import random
+from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import stopping_at
 from tests.tables import action, at, day, message, write_table
 from tidegauge import Warehouse
+from tidegauge.functions.timeparts import WEEK
+from tidegauge.operators.outliers import AlertRule
 from tidegauge.plans import ingest, streams
+from tidegauge.sinks import batch_log
+from tidegauge.sinks.outbox import Outbox
 from tidegauge.sinks.snapshots import SnapshotTable
 from tidegauge.sources.schemas import SchemaError
 from tidegauge.streaming.arrivals import ArrivalVolume
-from tidegauge.streaming.closing import ClosingJob, SlotAlerts, SlotMetrics, UserSessions
+from tidegauge.streaming.closing import (
+    AlertOutbox,
+    ClosingJob,
+    SlotAlerts,
+    SlotMetrics,
+    UserSessions,
+)
 from tidegauge.streaming.inbox import open_inbox
 from tidegauge.streaming.loads import DimensionTotals, QueueIngest
 from tidegauge.streaming.tallies import FeedDailyMetrics, HourlyAudience, NewUsers
@@ -43,9 +56,9 @@ class Deployment:
             write_table(self.folder / "inbox" / name / f"{self.files:03d}.parquet", name, rows)
         return self
 
-    def run(self):
+    def run(self, **options):
         job = self.job_type(self.spark, f"{self.folder}/job")
-        job.start(open_inbox(self.spark, f"{self.folder}/inbox")).awaitTermination()
+        job.start(open_inbox(self.spark, f"{self.folder}/inbox", options)).awaitTermination()
         return job
 
 
@@ -54,7 +67,7 @@ def uneven_deliveries(job_type):
     rng, tables, deliveries = random.Random(4), awkward_tables(), [{}, {}, {}]
     for name, shares in zip(job_type.tables, [(0.5, 0.9), (0.2, 0.7)]):
         rows = rng.sample(tables[name], len(tables[name]))
-        if issubclass(job_type, (ClosingJob, ArrivalVolume)):
+        if issubclass(job_type, ClosingJob):
             rows.sort(key=lambda row: row[-1])
         cuts = [0, *(int(share * len(rows)) for share in shares), len(rows)]
         for delivery, start, end in zip(deliveries, cuts, cuts[1:]):
@@ -127,17 +140,83 @@ def test_a_slot_waits_for_both_tables_and_ignores_fast_clocks(spark, tmp_path):
     assert_same_rows(job.late_rows.read().select("origin", "user_id"), [("message", 4)])
 
 
-def test_a_file_that_comes_out_of_order_does_not_close_a_slot_again(spark, tmp_path):
+def test_a_file_that_comes_out_of_order_fails_its_batch_until_it_is_set_aside(spark, tmp_path):
     stream = Deployment(spark, tmp_path, SlotMetrics)
     job = stream.deliver(message_actions=[message("2025-01-01"), message("2025-01-02")]).run()
     job.caught_up()
     closed = job.result().collect()
 
-    job = stream.deliver(message_actions=[message("2025-01-01", 5)], feed_actions=[]).run()
+    with pytest.raises(StreamingQueryException, match="1 row.* came out of order"):
+        stream.deliver(message_actions=[message("2025-01-01", 5)], feed_actions=[]).run()
+    stream.job_type = partial(SlotMetrics, set_aside=True)
+    job = stream.run()
     assert_same_rows(job.result(), closed)
     assert (len(closed), job.late_rows.read().count()) == (2, 1)
 
 
+@pytest.mark.parametrize(
+    "job_type, options", [(SlotMetrics, {}), (ArrivalVolume, {"maxFilesPerTrigger": "1"})]
+)
+def test_a_delivery_of_interleaved_files_loses_no_row(spark, awkward, tmp_path, job_type, options):
+    stream, tables = Deployment(spark, tmp_path, job_type), awkward_tables()
+    for writer in range(3):
+        stream.deliver(**{name: tables[name][writer::3] for name in job_type.tables})
+    job = stream.run(**options)
+    job.caught_up()
+    assert_matches_sql(job.result(), awkward, JOBS[job_type])
+
+
+def test_a_fast_clock_closes_no_slot_even_at_the_end(spark, warehouse, tmp_path):
+    rows = [action("2025-01-01 10:00"), action("2025-01-01 18:00", ingested="2025-01-01 11:14")]
+    assert SlotMetrics(spark, tmp_path).replay(warehouse(feed_actions=rows), 1).collect() == []
+
+
+def test_a_stalled_table_shows_zeros_while_the_other_goes_on(spark, tmp_path):
+    stream = Deployment(spark, tmp_path, ArrivalVolume)
+    stream.deliver(message_actions=[message("2025-01-01 10:05")] * 2).run()
+    late = action("2025-01-01 08:00", ingested="2025-01-01 10:31")
+    job = stream.deliver(feed_actions=[action("2025-01-01 10:20"), late]).run()
+    assert_same_rows(
+        job.result(),
+        [
+            ("message", at("2025-01-01 10:00"), 2, 0, at("2025-01-01 10:05")),
+            ("message", at("2025-01-01 10:15"), 0, 0, None),
+            ("message", at("2025-01-01 10:30"), 0, 0, None),
+            ("feed", at("2025-01-01 10:00"), 0, 0, None),
+            ("feed", at("2025-01-01 10:15"), 1, 0, at("2025-01-01 10:20")),
+            ("feed", at("2025-01-01 10:30"), 1, 1, at("2025-01-01 08:00")),
+        ],
+    )
+
+
+def test_a_live_alert_is_posted_once_across_a_restart(spark, tmp_path):
+    slot, rule = at("2025-01-03 19:00"), AlertRule(min_diff=0.25)
+    job_type = partial(AlertOutbox, rule=rule, dashboard_url="https://example.com/board")
+    usual = [action(slot - back * WEEK) for back in range(8) for _ in range(4)]
+    stream = Deployment(spark, tmp_path, job_type).deliver(
+        feed_actions=[*usual, action(slot), action("2025-01-03 20:16")],
+        message_actions=[message("2025-01-03 20:16")],
+    )
+    with stopping_at(Outbox, "post", after=True):
+        stream.run()
+    text = (
+        "Metric views count: current value 5.00, median 4.00, deviation 25.00%.\n"
+        "A probable outlier in the slot from 2025-01-03 19:00:00.\n"
+        "Dashboard: https://example.com/board"
+    )
+    assert_same_rows(stream.run().result(), [("views count", slot, 5.0, 4.0, "probable", text)])
+
+
+def test_a_log_of_many_batches_is_read_from_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "FAN_IN", 2)
+    log = batch_log.BatchLog(spark, tmp_path, {"id": "bigint", "n": "bigint"}, {"n": F.sum})
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        log.add(spark.range(1).withColumn("n", F.lit(10**batch_id)), batch_id)
+    assert_same_rows(log.before(5), [(0, 1111), (0, 10_000)])
+    assert_same_rows(log.before(3), [(0, 11), (0, 100)])
+    assert len(log.before(4).inputFiles()) == 1
+
+
 def test_a_row_that_arrives_later_can_join_two_visits(spark, tmp_path):
     stream = Deployment(spark, tmp_path, UserSessions)
     stream.deliver(feed_actions=[action("2025-01-01 10:00"), action("2025-01-01 11:00")]).run()

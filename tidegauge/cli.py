@@ -9,9 +9,9 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.jobs import daily_copy, dimension_load, reporting, summaries
+from tidegauge.jobs import daily_copy, dashboard, dimension_load, reporting, summaries
 from tidegauge.jobs.export_ingest import ExportIngest
 from tidegauge.jobs.feed_merge import CleanFeed
 from tidegauge.operators.outliers import DEFAULT_RULE, AlertRule
@@ -23,7 +23,7 @@ from tidegauge.sources.warehouse import CATALOG_PREFIX, Warehouse, catalog_name
 from tidegauge.streaming import closing, loads, tallies
 from tidegauge.streaming.arrivals import ArrivalVolume
 from tidegauge.streaming.inbox import open_inbox
-from tidegauge.streaming.job import REPLAY_DELIVERIES
+from tidegauge.streaming.job import REPLAY_DELIVERIES, StreamingJob
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
@@ -31,6 +31,7 @@ Command = Callable[[SparkSession, Arguments], None]
 STREAMS = {
     "slot-metrics": closing.SlotMetrics,
     "slot-alerts": closing.SlotAlerts,
+    "alert-outbox": closing.AlertOutbox,
     "user-sessions": closing.UserSessions,
     "feed-daily-metrics": tallies.FeedDailyMetrics,
     "hourly-audience": tallies.HourlyAudience,
@@ -68,6 +69,8 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "same-minutes": {**FLAG, "help": "cut earlier weeks off where the current slot is"},
     "first-seen": {"help": "folder of the first-seen table, to spare a pass over all history"},
     "dashboard-url": {"help": "a link to put under each alert"},
+    "outbox": {"help": "folder whose outbox takes the live alerts, if not --output"},
+    "set-aside": {**FLAG, "help": "file rows that come out of order as late, and do not fail"},
     "files": {"help": "folder of tab-separated export files"},
     "delivery": {"help": "Parquet file or folder of feed rows; its path names the delivery"},
     "job": {"choices": sorted(STREAMS)},
@@ -86,6 +89,27 @@ def _sources(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse.in_folder(spark, args.source)
 
 
+def _rule(args: Arguments) -> AlertRule:
+    return AlertRule(args.inner_factor, args.outer_factor, args.min_diff)
+
+
+def _streaming_job(spark: SparkSession, args: Arguments) -> StreamingJob:
+    """The chosen job with the options given. One that it has no use for is an error."""
+    job = STREAMS[args.job]
+    options = {name: getattr(args, name) for name in ("outbox", "dashboard_url", "set_aside")}
+    options["rule"] = _rule(args) if _rule(args) != DEFAULT_RULE else None
+    given = {name: value for name, value in options.items() if value}
+    if unused := sorted(given.keys() - inspect.signature(job).parameters.keys()):
+        raise SystemExit(f"{args.job} takes no {', '.join(unused)}")
+    return job(spark, args.output, **given)
+
+
+def _in_reading_order(rows: DataFrame) -> DataFrame:
+    """Rows by their dates and times, and then by their other columns from left to right."""
+    moments = [name for name, kind in rows.dtypes if kind in ("date", "timestamp_ntz")]
+    return rows.orderBy(*dict.fromkeys([*moments, *rows.columns]))
+
+
 def daily_load(spark: SparkSession, args: Arguments) -> None:
     """Replace yesterday's totals by os, gender and age."""
     dimension_load.load_yesterday(_sources(spark, args), args.target, args.as_of)
@@ -118,12 +142,17 @@ def app_report(spark: SparkSession, args: Arguments) -> None:
 
 def alert_check(spark: SparkSession, args: Arguments) -> None:
     """Judge the current 15-minute slot and post any alerts."""
-    rule = AlertRule(args.inner_factor, args.outer_factor, args.min_diff)
+    sources, rule = _sources(spark, args), _rule(args)
     reporting.alert_check(
-        _sources(spark, args), args.output, args.as_of, rule, args.dashboard_url, args.same_minutes
+        sources, args.output, args.as_of, rule, args.dashboard_url, args.same_minutes
     )
 
 
+def export_series(spark: SparkSession, args: Arguments) -> None:
+    """Store the whole history of the reports' series in date order, for a dashboard."""
+    dashboard.export_series(_sources(spark, args), args.output)
+
+
 def copy_by_day(spark: SparkSession, args: Arguments) -> None:
     """Copy both activity tables into folders by day, and check the copy."""
     daily_copy.copy_by_day(_sources(spark, args), args.target)
@@ -155,7 +184,9 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     """Start or resume a streaming job. Without --every, it ends once it has caught up."""
     trigger = {"processingTime": args.every} if args.every else {}
     limits = {"maxBytesPerTrigger": str(args.batch_bytes)} if args.batch_bytes else {}
-    job = STREAMS[args.job](spark, args.output)
+    job = _streaming_job(spark, args)
+    if limits and job.needs_whole_deliveries:
+        raise SystemExit(f"{args.job} takes no --batch-bytes, which could cut a delivery in two")
     job.start(open_inbox(spark, args.inbox, limits), **trigger).awaitTermination()
     if args.complete:
         job.caught_up()
@@ -163,21 +194,23 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 def replay(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job over stored history; it can then go on from <output>/inbox."""
-    job = STREAMS[args.job](spark, args.output)
-    job.replay(_sources(spark, args), args.deliveries, args.complete)
+    _streaming_job(spark, args).replay(_sources(spark, args), args.deliveries, args.complete)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
-    """Run a ready-made query on a folder; print its first rows or write it as Parquet."""
+    """Run a ready-made query on a folder; print its earliest rows or write it as Parquet."""
     plan = all_plans()[args.name]
-    if args.as_of and "as_of" not in inspect.signature(plan).parameters:
-        raise SystemExit(f"{args.name} takes no --as-of")
+    if bool(args.as_of) != ("as_of" in inspect.signature(plan).parameters):
+        raise SystemExit(f"{args.name} {'takes no' if args.as_of else 'needs'} --as-of")
     result = plan(spark, args.source, **({"as_of": args.as_of} if args.as_of else {}))
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(truncate=False)
+        _in_reading_order(result).show(truncate=False)
+
 
+ALERT_OPTIONS = "inner-factor outer-factor min-diff dashboard-url"
+STREAM_OPTIONS = f"complete set-aside outbox {ALERT_OPTIONS}"
 
 # Each command with its required options and its optional ones.
 COMMANDS: dict[Command, tuple[str, str]] = {
@@ -187,17 +220,15 @@ COMMANDS: dict[Command, tuple[str, str]] = {
     load_arrivals: ("source target", "until"),
     feed_report: ("source output as-of", ""),
     app_report: ("source output as-of", "first-seen"),
-    alert_check: (
-        "source output as-of",
-        "inner-factor outer-factor min-diff same-minutes dashboard-url",
-    ),
+    alert_check: ("source output as-of", f"same-minutes {ALERT_OPTIONS}"),
+    export_series: ("source output", ""),
     copy_by_day: ("source target", ""),
     ingest_exports: ("files target", ""),
     merge_feed: ("delivery target", ""),
     first_seen: ("source target", "since until"),
     sketch_users: ("source target", "day"),
-    stream: ("job inbox output", "every batch-bytes complete"),
-    replay: ("job source output", "deliveries complete"),
+    stream: ("job inbox output", f"every batch-bytes {STREAM_OPTIONS}"),
+    replay: ("job source output", f"deliveries {STREAM_OPTIONS}"),
     query: ("name source", "as-of output"),
 }
 

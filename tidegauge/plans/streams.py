@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.plans.alerts import judged_sql, metrics_sql
+from tidegauge.plans.alerts import ALERT_TEXT, judged_sql, metrics_sql
 from tidegauge.plans.audience import AUDIENCE_SHARES, NEW_USERS_BY_SOURCE_SQL
 from tidegauge.plans.engagement import DAILY_FEED_METRICS, visits_sql
 from tidegauge.plans.loads import DAILY_TOTALS
@@ -12,13 +12,17 @@ from tidegauge.plans.shared_sql import ACTIVITY, SLOT, USER_ACTIVITY
 from tidegauge.session import new_work_folder
 from tidegauge.sources.warehouse import Warehouse
 from tidegauge.streaming.arrivals import ArrivalVolume
-from tidegauge.streaming.closing import SlotAlerts, SlotMetrics, UserSessions
+from tidegauge.streaming.closing import AlertOutbox, SlotAlerts, SlotMetrics, UserSessions
 from tidegauge.streaming.job import StreamingJob
 from tidegauge.streaming.loads import DimensionTotals
 from tidegauge.streaming.tallies import FeedDailyMetrics, HourlyAudience, NewUsers
 
 ON_TIME = f"(SELECT * FROM {ACTIVITY} WHERE ingested_at <= time + INTERVAL 1 HOUR)"
 SLOT_IS_CLOSED = f"slot_start + INTERVAL 75 MINUTE <= (SELECT max(time) FROM {ON_TIME})"
+SLOT_IS_CLOSED_BY_BOTH_CLOCKS = SLOT_IS_CLOSED.replace("max(time)", "max(least(time, ingested_at))")
+
+# A stand-in for the link that a deployment would give.
+DASHBOARD_URL = "https://example.com/dashboard"
 
 
 def _replay(job: type[StreamingJob], spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +34,9 @@ def stream_slot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(SlotMetrics, spark, data_dir)
 
 
-STREAM_SLOT_METRICS_SQL = f"SELECT * FROM {metrics_sql(ON_TIME)} WHERE {SLOT_IS_CLOSED}"
+STREAM_SLOT_METRICS_SQL = f"""
+SELECT * FROM {metrics_sql(ON_TIME)} WHERE {SLOT_IS_CLOSED_BY_BOTH_CLOCKS}
+"""
 
 
 def stream_slot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +50,22 @@ WHERE severity <> 'none' AND {SLOT_IS_CLOSED}
 """
 
 
+def stream_alert_outbox(
+    spark: SparkSession, data_dir: str, dashboard_url: str = DASHBOARD_URL
+) -> DataFrame:
+    """The messages that the outbox holds after each alert was posted as its slot closed."""
+    job = AlertOutbox(spark, new_work_folder(spark, "stream"), dashboard_url=dashboard_url)
+    return job.replay(Warehouse.in_folder(spark, data_dir))
+
+
+STREAM_ALERT_OUTBOX_SQL = f"""
+SELECT name, slot_start, metric, median, severity,
+       {ALERT_TEXT} || chr(10) || 'Dashboard: {DASHBOARD_URL}' AS alert_text
+FROM {judged_sql(ON_TIME)}
+WHERE severity <> 'none' AND {SLOT_IS_CLOSED_BY_BOTH_CLOCKS}
+"""
+
+
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit that has ended."""
     return _replay(UserSessions, spark, data_dir)
@@ -94,15 +116,20 @@ STREAM_DIMENSION_TOTALS_SQL = f"SELECT * FROM {DAILY_TOTALS}"
 
 
 def stream_arrival_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows reached the store in each finished quarter-hour, and how many were late."""
+    """The rows, and the late rows, that reached the store in each quarter-hour, zeros included."""
     return _replay(ArrivalVolume, spark, data_dir)
 
 
 STREAM_ARRIVAL_VOLUME_SQL = f"""
-SELECT origin, time_bucket(INTERVAL 15 MINUTE, ingested_at) AS slot_start, count(*) AS row_count,
+WITH arrivals AS (
+    SELECT *, time_bucket(INTERVAL 15 MINUTE, ingested_at) AS slot_start FROM {ACTIVITY}
+), slots AS (
+    SELECT unnest(generate_series(min(slot_start), max(slot_start), INTERVAL 15 MINUTE)) slot_start
+    FROM arrivals
+)
+SELECT origin, slot_start, count(time) AS row_count,
        count(*) FILTER (ingested_at > time + INTERVAL 1 HOUR) AS late_rows, min(time) AS oldest_time
-FROM {ACTIVITY}
-WHERE slot_start + INTERVAL 20 MINUTE <= (SELECT max(ingested_at) FROM feed_actions)
-  AND slot_start + INTERVAL 20 MINUTE <= (SELECT max(ingested_at) FROM message_actions)
+FROM (SELECT unnest(['feed', 'message']) AS origin, slot_start FROM slots)
+LEFT JOIN arrivals USING (origin, slot_start)
 GROUP BY ALL
 """

@@ -2,63 +2,57 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.functions.timeparts import moment, seconds_between, slot_window
+from tidegauge.functions.measures import FEED, MESSAGE, sums
+from tidegauge.functions.timeparts import SLOT, slot_of
 from tidegauge.operators.quality import is_late
-from tidegauge.sinks.partitioned import StepTable
-from tidegauge.sources.schemas import Schema
-from tidegauge.sources.warehouse import Warehouse, activity_log
-from tidegauge.streaming.job import StreamingJob
-
-# How far out of order a table's files may be picked up.
-REORDERING = "5 minutes"
-EPOCH = dt.datetime(1970, 1, 1)
+from tidegauge.operators.slots import every_slot
+from tidegauge.sources.warehouse import Warehouse
+from tidegauge.streaming.tallies import RunningTally
 
-ARRIVALS: Schema = {
-    "origin": "string",
-    "slot_start": "timestamp_ntz",
-    "row_count": "bigint",
-    "late_rows": "bigint",
-    "oldest_time": "timestamp_ntz",
-}
 
-
-class ArrivalVolume(StreamingJob):
+class ArrivalVolume(RunningTally):
     """Rows per table and quarter-hour of arrival, which tells a stalled pipeline from a quiet app.
 
-    The store's clock, unlike a device's, can be trusted with a watermark. Each table has its own,
-    and Spark closes a window by the slower of the two.
+    Neither table waits for the other, and files may come in any order. Both tables have every slot
+    up to the newest arrival of either, so one that has stalled shows zeros. The newest slot is
+    still filling.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.arrivals = StepTable(spark, f"{folder}/arrivals", ARRIVALS)
+    schema = {
+        "origin": "string",
+        "slot_start": "timestamp_ntz",
+        "row_count": "bigint",
+        "late_rows": "bigint",
+        "oldest_time": "timestamp_ntz",
+    }
 
     def transform(self, inbox: Warehouse) -> DataFrame:
-        # A watermark needs an instant. Counting seconds keeps the session's zone out of it.
-        instant = F.timestamp_seconds(seconds_between(moment(EPOCH), "ingested_at"))
-        feed, messages = (
-            rows.withColumn("arrival", instant).withWatermark("arrival", REORDERING)
-            for rows in (inbox.feed, inbox.messages)
+        return inbox.activity.select(
+            "origin",
+            slot_of("ingested_at").alias("slot_start"),
+            F.lit(1).alias("row_count"),
+            is_late().cast("int").alias("late_rows"),
+            F.col("time").alias("oldest_time"),
         )
-        since_epoch = F.lit(dt.timedelta(seconds=1)) * F.unix_seconds("window.start")
+
+    def upsert(self, stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
         return (
-            activity_log(feed, messages)
-            .groupBy("origin", slot_window("arrival"))
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if(is_late()).alias("late_rows"),
-                F.min("time").alias("oldest_time"),
-            )
-            .withColumn("slot_start", moment(EPOCH) + since_epoch)
+            changes.unionByName(stored)
+            .groupBy("origin", "slot_start")
+            .agg(*sums(["row_count", "late_rows"]), F.min("oldest_time").alias("oldest_time"))
         )
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.arrivals.put(batch, batch_id)
-
     def result(self) -> DataFrame:
-        return self.arrivals.read()
+        counted = self.table.read()
+        first, last = counted.agg(F.min("slot_start"), F.max("slot_start")).first()
+        if first is None:
+            return counted
+        return (
+            every_slot(self.spark, first, last + SLOT)
+            .withColumn("origin", F.explode(F.lit([FEED, MESSAGE])))
+            .join(counted, ["origin", "slot_start"], "left")
+            .fillna(0)
+        )

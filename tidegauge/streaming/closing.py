@@ -8,6 +8,9 @@ depending on where batches happen to be cut.
 So closing follows the store's own clock. Each table arrives in order of ``ingested_at``; once both
 have passed a moment, nothing more than an hour older can still count. Until then rows wait in a
 table of open work, already aggregated, which holds little more than the last hour's users.
+
+The files of one delivery may overlap in arrival time, so a batch must hold whole deliveries. If a
+row that counts comes after its time was closed all the same, the batch fails and loses nothing.
 """
 
 from __future__ import annotations
@@ -21,11 +24,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.measures import activity_flags, is_feed, is_message, sums
-from tidegauge.functions.timeparts import DAY, SLOT, moment, slot_of, slot_of_week
+from tidegauge.functions.timeparts import DAY, SLOT, day_of, moment, slot_of, slot_of_week
+from tidegauge.jobs.errors import ReconciliationError
 from tidegauge.operators.outliers import DEFAULT_RULE, AlertRule, alerting, judge
 from tidegauge.operators.quality import ALLOWED_DELAY, is_late
+from tidegauge.operators.reports import alert_text
 from tidegauge.operators.sessions import SESSION_GAP, SESSIONS, join_fragments, session_fragments
 from tidegauge.operators.slots import USER_SLOT_COUNTS, named_metrics, slot_counts
+from tidegauge.sinks.outbox import Outbox
 from tidegauge.sinks.partitioned import StepTable
 from tidegauge.sinks.snapshots import Snapshot, SnapshotTable
 from tidegauge.sources.filters import signed_in
@@ -37,12 +43,14 @@ LATE_ROWS: Schema = {"origin": "string", **FEED_ACTIONS, **MESSAGE_ACTIONS}
 SLOT_METRICS: Schema = {"name": "string", "slot_start": "timestamp_ntz", "metric": "double"}
 ALERTS: Schema = {**SLOT_METRICS, "median": "double", "severity": "string"}
 
+LIVE_ALERT = "live_alert"
+
 LONG_AGO = dt.datetime.min + DAY
 
 
 @dataclass(frozen=True)
 class Progress:
-    """Up to when each table has fully arrived, and the greatest time of any row that counts."""
+    """Up to when each table has fully arrived, and the furthest that any counted row reaches."""
 
     feed_arrival: dt.datetime = LONG_AGO
     message_arrival: dt.datetime = LONG_AGO
@@ -73,20 +81,32 @@ def _fully_arrived(in_table: Column) -> Column:
     return F.max(F.when(in_table, F.col("ingested_at"))) - F.lit(dt.timedelta.resolution)
 
 
+def _confirmed_time() -> Column:
+    """The time that both the device's clock and the store's have reached."""
+    return F.least("time", "ingested_at")
+
+
 class ClosingJob(StreamingJob):
     """Carries open work from step to step, and emits the part that each step closes.
 
     A step writes its outputs to folders named by its number and commits the open work last, so a
-    step that is repeated after a stop replaces its own outputs and nothing else.
+    step that is repeated after a stop replaces its own outputs and nothing else. To get past a
+    batch that failed for rows out of order, ``set_aside`` files those with the late rows.
     """
 
     open_schema: Schema
+    needs_whole_deliveries = True
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, set_aside: bool = False):
         super().__init__(spark, folder)
+        self._set_aside = set_aside
         self._work = SnapshotTable(spark, f"{folder}/open", self.open_schema)
         self.late_rows = self.step_table("late_rows", LATE_ROWS)
 
+    def clock(self) -> Column:
+        """How far a counted row shows time to have come. Work closes an hour behind that."""
+        return F.col("time")
+
     @abstractmethod
     def absorb(self, open_work: DataFrame, activity: DataFrame) -> DataFrame:
         """The open work with newly arrived rows added."""
@@ -110,18 +130,27 @@ class ClosingJob(StreamingJob):
         last_batch_id, progress, open_work = self._resume()
         if batch_id <= last_batch_id:
             return
-        # Rows that come out of order, behind the horizon, are set aside too: nothing closes twice.
-        rows = batch.withColumn("late", is_late() | (F.col("time") <= moment(progress.horizon)))
-        late, seen = F.col("late"), Observation()
-        watched = rows.observe(
+        is_behind = ~is_late() & (F.col("time") <= moment(progress.horizon))
+        late, seen = is_late() | is_behind, Observation()
+        watched = batch.persist().observe(
             seen,
+            F.count_if(is_behind).alias("behind"),
             _fully_arrived(is_feed()).alias("feed_arrival"),
             _fully_arrived(is_message()).alias("message_arrival"),
-            F.max(F.when(~late, F.col("time"))).alias("greatest_time"),
+            F.max(F.when(~late, self.clock())).alias("greatest_time"),
         )
-        self.late_rows.put(watched.where(late), batch_id)
-        draft = self._work.draft(self.absorb(open_work, rows.where(~late)))
-        self._close(draft, progress.advanced(**seen.get), batch_id)
+        try:
+            self.late_rows.put(watched.where(late), batch_id)
+            moments = dict(seen.get)
+            if (behind := moments.pop("behind")) and not self._set_aside:
+                raise ReconciliationError(
+                    f"{behind} row(s) came out of order: they are on time, "
+                    f"but everything up to {progress.horizon} is closed"
+                )
+            draft = self._work.draft(self.absorb(open_work, batch.where(~late)))
+        finally:
+            batch.unpersist()
+        self._close(draft, progress.advanced(**moments), batch_id)
 
     def caught_up(self) -> None:
         """Close what only waited for a quiet table, now that nothing more is on its way."""
@@ -168,10 +197,13 @@ class SlotJob(ClosingJob):
 class SlotMetrics(SlotJob):
     """The five monitored metrics, appended for each slot an hour after it ends."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, set_aside: bool = False):
+        super().__init__(spark, folder, set_aside)
         self.slots = self.step_table("slots", SLOT_METRICS)
 
+    def clock(self) -> Column:
+        return _confirmed_time()
+
     def emit(self, closed: DataFrame, step: int) -> None:
         self.slots.put(named_metrics(slot_counts(closed)), step)
 
@@ -185,11 +217,17 @@ class SlotAlerts(SlotJob):
     The history gains 480 rows a day whatever the traffic, so it is kept as one compact table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rule: AlertRule = DEFAULT_RULE):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rule: AlertRule = DEFAULT_RULE,
+        set_aside: bool = False,
+    ):
+        super().__init__(spark, folder, set_aside)
         self.rule = rule
         self.history = SnapshotTable(spark, f"{folder}/history", {**SLOT_METRICS, "step": "bigint"})
-        self.alerts = self.step_table("alerts", ALERTS)
+        self.alerts = self.step_table("alerts", {**ALERTS, "med_diff": "double"})
 
     def emit(self, closed: DataFrame, step: int) -> None:
         fresh = named_metrics(slot_counts(closed)).withColumn("step", F.lit(step).cast("long"))
@@ -202,7 +240,42 @@ class SlotAlerts(SlotJob):
         self.alerts.put(alerting(judge(series, self.rule)).where(is_fresh), step)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().select(*ALERTS)
+
+
+class AlertOutbox(SlotAlerts):
+    """Also posts each alert once, with its figures, to the outbox under ``outbox``.
+
+    By default that is the job's own folder. A message is filed under the date of its slot.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rule: AlertRule = DEFAULT_RULE,
+        outbox: str | None = None,
+        dashboard_url: str | None = None,
+        set_aside: bool = False,
+    ):
+        super().__init__(spark, folder, rule, set_aside)
+        self.outbox = Outbox(spark, outbox or folder, LIVE_ALERT, ALERTS)
+        self._dashboard_url = dashboard_url
+
+    def clock(self) -> Column:
+        return _confirmed_time()
+
+    def emit(self, closed: DataFrame, step: int) -> None:
+        super().emit(closed, step)
+        message = {
+            "run_date": day_of("slot_start"),
+            "subject": F.concat_ws("/", F.substring_index("slot_start", " ", -1), "name"),
+            "text": alert_text(self._dashboard_url),
+        }
+        self.outbox.post(self.alerts.read([step]).withColumns(message))
+
+    def result(self) -> DataFrame:
+        return self.outbox.read().select(*ALERTS, F.col("text").alias("alert_text"))
 
 
 class UserSessions(ClosingJob):
@@ -210,8 +283,8 @@ class UserSessions(ClosingJob):
 
     open_schema = SESSIONS
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, set_aside: bool = False):
+        super().__init__(spark, folder, set_aside)
         self.sessions = self.step_table("sessions", SESSIONS)
 
     def transform(self, inbox: Warehouse) -> DataFrame:

@@ -36,6 +36,9 @@ class StreamingJob(ABC):
     tables: tuple[str, ...] = ("feed_actions", "message_actions")
     output_mode = "append"
 
+    # Whether the result depends on the order of arrival, so that no limit may cut a batch short.
+    needs_whole_deliveries = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

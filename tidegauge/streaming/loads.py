@@ -5,16 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.functions.measures import activity_counts, gender_label, sums
-from tidegauge.functions.timeparts import day_of, week_of
+from tidegauge.functions.measures import activity_flags, gender_label, sums
+from tidegauge.functions.timeparts import day_of
 from tidegauge.jobs.dimension_load import totals_table
-from tidegauge.operators.dimensions import roll_up
+from tidegauge.operators.dimensions import LOAD_MEASURES, SEGMENT, roll_up
+from tidegauge.operators.skew import among
 from tidegauge.operators.user_days import attach_message_figures, message_figures
+from tidegauge.sinks.batch_log import BatchLog
 from tidegauge.sinks.partitioned import PartitionedTable, partition_values
 from tidegauge.sources.queue import OK, parse_queue_records
-from tidegauge.sources.schemas import DAY_PARTITION, MESSAGE_FIELDS, MESSAGE_QUEUE, Schema
+from tidegauge.sources.schemas import (
+    DAY_PARTITION,
+    DIMENSION_TOTALS,
+    MESSAGE_FIELDS,
+    MESSAGE_QUEUE,
+    Schema,
+)
 from tidegauge.sources.warehouse import Warehouse
 from tidegauge.streaming.job import StreamingJob
+from tidegauge.streaming.tallies import RunningTally
 
 SUBTOTAL_KEYS: Schema = {
     "event_date": "date",
@@ -24,11 +33,8 @@ SUBTOTAL_KEYS: Schema = {
     "age": "int",
     "os": "string",
 }
-SUBTOTALS: Schema = {
-    **SUBTOTAL_KEYS,
-    **dict.fromkeys(("feed_rows", "message_rows", "views", "likes", "batch_id"), "bigint"),
-    "week": "date",
-}
+SUBTOTAL_COUNTS = ("feed_rows", "message_rows", "views", "likes")
+SUBTOTALS: Schema = {**SUBTOTAL_KEYS, **dict.fromkeys(SUBTOTAL_COUNTS, "bigint")}
 
 QUEUED_MESSAGES: Schema = {
     "record_id": "bigint",
@@ -39,52 +45,75 @@ QUEUED_MESSAGES: Schema = {
 BAD_RECORDS: Schema = {**MESSAGE_QUEUE, "reason": "string"}
 
 
-class DimensionTotals(StreamingJob):
+class DimensionTotals(RunningTally):
     """The daily load, run continuously.
 
-    A day's totals are not a running sum: one feed row can bring in all of its user's earlier
-    messages. Each batch is therefore stored as subtotals per user and day, and the days that it
-    touches are totalled again from those, without going back to the raw rows.
+    A day's totals are not a plain sum over rows: one feed row can bring in all of its user's
+    earlier messages. But they are a sum over users. So each batch is logged as subtotals per user
+    and day, the users whom it touches are totalled with and without it, and the difference is
+    added.
     """
 
+    schema = DIMENSION_TOTALS
+
     def __init__(self, spark: SparkSession, folder: str, target: str | None = None):
         super().__init__(spark, folder)
         self.totals = totals_table(spark, target or f"{folder}/totals")
-        self._subtotals = PartitionedTable(
-            spark,
-            f"{folder}/subtotals",
-            SUBTOTALS,
-            partition_by=["week", "batch_id"],
-            sort_by=[DAY_PARTITION],
+        self.subtotals = BatchLog(
+            spark, f"{folder}/subtotals", SUBTOTALS, dict.fromkeys(SUBTOTAL_COUNTS, F.sum)
         )
 
     def transform(self, inbox: Warehouse) -> DataFrame:
-        rows = inbox.activity.withColumns({DAY_PARTITION: day_of(), "gender": gender_label()})
-        return rows.select(*SUBTOTAL_KEYS, "origin", "action")
+        ones = {name: flag.cast("long") for name, flag in activity_flags().items()}
+        derived = {DAY_PARTITION: day_of(), "gender": gender_label(), **ones}
+        return inbox.activity.withColumns(derived).select(*SUBTOTALS)
+
+    def upsert(self, stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+        fresh = self.subtotals.add(changes, batch_id)
+        entries, days = fresh.agg(F.count("*"), F.collect_set(DAY_PARTITION)).first()
+        earlier = _per_user(self.subtotals.before(batch_id).where(F.col(DAY_PARTITION).isin(days)))
+        earlier = among(earlier, _per_user(fresh).select(DAY_PARTITION, "owner"), 2 * entries)
+
+        # Both versions go through one aggregation, each user's as if it were a day of its own.
+        signed = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
+            _per_user(fresh).withColumn("sign", F.lit(1))
+        )
+        facts = _facts(signed.withColumn(DAY_PARTITION, F.struct(DAY_PARTITION, "owner", "sign")))
+        version = F.col(DAY_PARTITION)
+        differences = {name: F.col(name) * version["sign"] for name in LOAD_MEASURES}
+        added = roll_up(facts.withColumns({**differences, DAY_PARTITION: version[DAY_PARTITION]}))
+        return added.unionByName(stored).groupBy(DAY_PARTITION, *SEGMENT).agg(*sums(LOAD_MEASURES))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        days = partition_values(batch)
-        place = {"week": week_of(DAY_PARTITION), "batch_id": F.lit(batch_id).cast("long")}
-        subtotals = batch.groupBy(*SUBTOTAL_KEYS).agg(*activity_counts()).withColumns(place)
-        weeks = self._subtotals.replace(subtotals)
-
-        stored = self._subtotals.read(weeks).where(F.col(DAY_PARTITION).isin(days))
-        actions = (
-            stored.where(F.col("feed_rows") > 0)
-            .groupBy("event_date", F.col("user_id").alias("uid"), "gender", "age", "os")
-            .agg(*sums(["likes", "views"]))
-        )
-        pairs = (
-            stored.where(F.col("message_rows") > 0)
-            .groupBy("event_date", "user_id", "reciever_id")
-            .agg(*sums(["message_rows"]))
-        )
-        self.totals.replace(roll_up(attach_message_figures(actions, message_figures(pairs))), days)
+        super().write_batch(batch, batch_id)
+        days = partition_values(self.subtotals.of(batch_id))
+        self.totals.replace(self.table.read().where(F.col(DAY_PARTITION).isin(days)), days)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
 
+def _per_user(subtotals: DataFrame) -> DataFrame:
+    """Each subtotal once for each ``owner`` whose figures it enters: its user and its receiver."""
+    owners = F.array_distinct(F.array("user_id", F.coalesce("reciever_id", "user_id")))
+    return subtotals.withColumn("owner", F.explode(owners))
+
+
+def _facts(subtotals: DataFrame) -> DataFrame:
+    """The per-user daily facts that subtotals add up to."""
+    actions = (
+        subtotals.where(F.col("feed_rows") > 0)
+        .groupBy("event_date", F.col("user_id").alias("uid"), "gender", "age", "os")
+        .agg(*sums(["likes", "views"]))
+    )
+    pairs = (
+        subtotals.where(F.col("message_rows") > 0)
+        .groupBy("event_date", "user_id", "reciever_id")
+        .agg(*sums(["message_rows"]))
+    )
+    return attach_message_figures(actions, message_figures(pairs))
+
+
 class QueueIngest(StreamingJob):
     """Loads message events from an at-least-once queue, each record once.
 

@@ -1,23 +1,25 @@
 """Exact running counts of users, corrected for every row however late it arrives.
 
-Spark cannot count distinct values in a stream. These jobs keep one entry of state per user and
-period instead, emit the entries that a batch created, and add those to a small result table. The
-work per batch follows the batch, not the history. An aggregation is used in place of
-``dropDuplicates`` because it combines a busy account's rows before the shuffle.
+Spark cannot count distinct values in a stream. These jobs keep one entry per user and period
+instead, in Spark's state or in a log, find what a batch changed there, and add that to a small
+result table. The work per batch follows the batch, not the history. An aggregation is used in place
+of ``dropDuplicates`` because it combines a busy account's rows before the shuffle.
 
-Since no row is ever too late, no state is ever dropped.
+Since no row is ever too late, no entry is ever dropped.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.measures import ctr, is_feed, is_message, likes, sums, views
-from tidegauge.functions.timeparts import SLOT_MINUTES, day_of
-from tidegauge.sinks.partitioned import StepTable
+from tidegauge.functions.timeparts import HOUR, SLOT, SLOTS_PER_DAY, day_of, slot_of_day
+from tidegauge.operators.skew import among
+from tidegauge.sinks.batch_log import BatchLog
 from tidegauge.sinks.snapshots import SnapshotTable
 from tidegauge.sources.filters import signed_in
 from tidegauge.sources.schemas import Schema
@@ -25,13 +27,18 @@ from tidegauge.sources.warehouse import Warehouse
 from tidegauge.streaming.job import StreamingJob
 
 REGISTRATIONS: Schema = {
+    "known_since": "bigint",
     "user_id": "bigint",
     "source": "string",
     "reg_day": "date",
-    "known_since": "bigint",
+    "was_known": "boolean",
 }
 
 
+def _named(columns: Iterable[Column], names: Iterable[str]) -> list[Column]:
+    return [column.alias(name) for column, name in zip(columns, names)]
+
+
 def _stamped(rows: DataFrame) -> DataFrame:
     """Mark rows with their batch's time, which Spark logs and reuses when it repeats the batch."""
     return rows.withColumn("batch_time", F.current_timestamp())
@@ -106,27 +113,71 @@ class FeedDailyMetrics(RunningTally):
 
 
 class HourlyAudience(RunningTally):
-    """Users of the last hour and their feed and messenger shares, moving every 15 minutes."""
+    """Users of the last hour and their feed and messenger shares, moving every 15 minutes.
+
+    A user has one entry per day, with a bit per table for each window that starts on it. A long
+    holds half a day of those. A batch adds to a window the users whose bit it sets first.
+    """
 
     counts = ("users", "feed_users", "message_users")
     schema = {"window_start": "timestamp_ntz", **dict.fromkeys(counts, "bigint")}
+    masks = ("feed_0", "feed_1", "message_0", "message_1")
+    bits = SLOTS_PER_DAY // 2
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        entry = {"date": "date", "user_id": "bigint", **dict.fromkeys(self.masks, "bigint")}
+        self.seen = BatchLog(spark, f"{folder}/seen", entry, dict.fromkeys(self.masks, F.bit_or))
 
     def transform(self, inbox: Warehouse) -> DataFrame:
-        hour = F.window("time", "1 hour", f"{SLOT_MINUTES} minutes")
+        # Only a row soon after midnight also lies in windows of the day before.
+        dates = F.array_distinct(F.array(day_of(), day_of(F.col("time") - F.lit(HOUR - SLOT))))
+        slot = slot_of_day() + SLOTS_PER_DAY * F.date_diff(day_of(), "date")
+
+        def windows(in_table: Column, half: int) -> Column:
+            stop = slot + 1 - half * self.bits
+            mask = self._bits_below(stop) - self._bits_below(stop - HOUR // SLOT)
+            return F.when(in_table, mask).otherwise(0)
+
+        masks = (windows(rows, half) for rows in (is_feed(), is_message()) for half in (0, 1))
+        dated = signed_in(inbox.activity).withColumn("date", F.explode(dates))
+        return dated.select("date", "user_id", *_named(masks, self.masks))
+
+    def upsert(self, stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+        fresh = self.seen.add(changes, batch_id)
+        entries, days = fresh.agg(F.count("*"), F.collect_set("date")).first()
+        earlier = self.seen.before(batch_id).where(F.col("date").isin(days))
+        earlier = among(earlier, fresh.select("date", "user_id"), entries)
+
+        def gained(mask: Column) -> Column:
+            return F.bit_or(mask) - F.bit_or(F.when(F.col("is_old"), mask).otherwise(0))
+
+        def gains(half: int) -> Column:
+            feed, messages = F.col(f"feed_{half}"), F.col(f"message_{half}")
+            masks = map(gained, (feed.bitwiseOR(messages), feed, messages))
+            return F.struct(F.lit(half).alias("half"), *_named(masks, self.counts))
+
+        window = F.col("half") * self.bits + F.col("bit")
         return (
-            _stamped(signed_in(inbox.activity))
-            .groupBy(hour["start"].alias("window_start"), "user_id")
-            .agg(
-                _new_in_batch().alias("users"),
-                _new_in_batch(is_feed()).alias("feed_users"),
-                _new_in_batch(is_message()).alias("message_users"),
+            fresh.unionByName(earlier.withColumn("is_old", F.lit(True)), allowMissingColumns=True)
+            .groupBy("date", "user_id")
+            .agg(F.array(gains(0), gains(1)).alias("halves"))
+            .select("date", F.inline("halves"))
+            .where(F.greatest(*self.counts) > 0)
+            .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(self.bits - 1))))
+            .select(
+                (F.col("date").cast("timestamp_ntz") + window * F.lit(SLOT)).alias("window_start"),
+                *(F.bit_get(name, "bit").alias(name) for name in self.counts),
             )
+            .where(F.greatest(*self.counts) > 0)
+            .unionByName(stored)
+            .groupBy("window_start")
+            .agg(*sums(self.counts))
         )
 
-    def upsert(self, stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
-        added = [F.when(F.col(name), 1).otherwise(0).alias(name) for name in self.counts]
-        rows = changes.select("window_start", *added).unionByName(stored)
-        return rows.groupBy("window_start").agg(*sums(self.counts))
+    def _bits_below(self, place: Column) -> Column:
+        within = F.least(F.greatest(place, F.lit(0)), F.lit(self.bits))
+        return F.call_function("shiftleft", F.lit(1).cast("long"), within) - 1
 
     def result(self) -> DataFrame:
         return self.table.read().select(
@@ -141,15 +192,17 @@ class NewUsers(RunningTally):
     """New users per day and source. A late row can move a user to an earlier day.
 
     The state passes on only the users whose first day a batch may have set. Those are counted on
-    that day and logged, and taken off the day under which the log had them before. Such users
-    are mostly recent ones, and the log is read back no further than the oldest of them.
+    that day and logged, and taken off the day under which the log had them before. The log is read
+    only for users who were known before the batch, and no further back than the oldest of them.
     """
 
     schema = {"reg_day": "date", "source": "string", "cnt": "bigint"}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.registrations = StepTable(spark, f"{folder}/registrations", REGISTRATIONS)
+        self.registrations = BatchLog(
+            spark, f"{folder}/registrations", REGISTRATIONS, {"reg_day": F.min, "was_known": F.max}
+        )
 
     def transform(self, inbox: Warehouse) -> DataFrame:
         return (
@@ -159,29 +212,23 @@ class NewUsers(RunningTally):
                 day_of(F.min("time")).alias("reg_day"),
                 F.min_by("batch_time", "time").alias("set_at"),
                 F.unix_millis(F.min("batch_time")).alias("known_since"),
+                (~_new_in_batch()).alias("was_known"),
             )
             .where(F.col("set_at") == F.current_timestamp())
         )
 
     def upsert(self, stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
-        self.registrations.put(changes, batch_id)
+        logged = self.registrations.add(changes, batch_id)
         account = F.struct("user_id", "source").alias("account")
-        logged = self.registrations.read([batch_id])
-        current = logged.select(account, "reg_day")
-        superseded = (
-            self.registrations.read(range(batch_id))
-            .where(F.col("known_since") >= logged.agg(F.min("known_since")).scalar())
-            .select(account, "reg_day")
-            .join(current, "account", "left_semi")
-            .groupBy("account")
-            .agg(F.min("reg_day").alias("reg_day"))
-        )
-        return (
-            current.withColumn("cnt", F.lit(1))
-            .unionByName(superseded.withColumn("cnt", F.lit(-1)))
-            .select("reg_day", "account.source", "cnt")
-            .unionByName(stored)
-            .groupBy("reg_day", "source")
-            .agg(*sums(["cnt"]))
-            .where(F.col("cnt") != 0)
-        )
+        counted = logged.select("reg_day", "source", F.lit(1).alias("cnt")).unionByName(stored)
+        moved = logged.where("was_known")
+        accounts, oldest = moved.agg(F.count("*"), F.min("known_since")).first()
+        if accounts:
+            earlier = self.registrations.before(batch_id).where(F.col("known_since") >= oldest)
+            superseded = (
+                among(earlier.select(account, "reg_day"), moved.select(account), accounts)
+                .groupBy("account")
+                .agg(F.min("reg_day").alias("reg_day"))
+            )
+            counted = counted.union(superseded.select("reg_day", "account.source", F.lit(-1)))
+        return counted.groupBy("reg_day", "source").agg(*sums(["cnt"])).where(F.col("cnt") != 0)
