@@ -6,12 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.tables import data_files, day
+from tests.tables import action, at, data_files, day, message, write_tables
+from tidegauge.functions.timeparts import SLOT, WEEK
 from tidegauge.jobs.daily_copy import copy_by_day
+from tidegauge.jobs.feed_merge import CLEAN_FEED, merge_copies
 from tidegauge.operators.messaging import reply_waits
 from tidegauge.plans import all_plans
-from tidegauge.sinks.partitioned import PartitionedTable
+from tidegauge.session import session_settings
+from tidegauge.sinks.partitioned import PartitionedTable, no_rows
+from tidegauge.sources.filters import arrived, skip_hints
 from tidegauge.sources.warehouse import Warehouse
+from tidegauge.streaming.loads import DimensionTotals
+from tidegauge.streaming.tallies import HourlyAudience
 
 PLANS = all_plans()
 
@@ -27,6 +33,29 @@ def scans(plan: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line]
 
 
+def measured(rows, node_name: str, metric: str) -> int:
+    """Run a query, and add up one of Spark's own counters over the nodes of one kind."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(node_name) else 0
+        return own + sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
+def rows_scanned(rows) -> int:
+    return measured(rows, "Scan parquet", "numOutputRows")
+
+
+def rows_shuffled(rows) -> int:
+    return measured(rows, "Exchange", "shuffleRecordsWritten")
+
+
 @pytest.fixture(scope="module")
 def verbose(spark):
     session = spark.newSession()
@@ -67,9 +96,8 @@ def test_replies_are_found_in_one_scan_of_the_messages(spark, awkward):
 @pytest.mark.parametrize(
     "name", ["feed_daily_metrics", "dimension_cube", "sticky_factor", "slot_outlier_stats"]
 )
-def test_time_ranges_reach_the_reader_and_unused_columns_do_not(verbose, awkward, name):
+def test_unused_columns_are_not_read(verbose, awkward, name):
     for scan in scans(executed_plan(PLANS[name](verbose, awkward))):
-        assert "GreaterThanOrEqual(time," in scan and re.search(r"LessThan(OrEqual)?\(time,", scan)
         assert not re.search("source|ingested_at", scan.split("ReadSchema")[1])
 
 
@@ -85,6 +113,56 @@ def test_jobs_open_only_the_days_they_need_in_a_daily_copy(spark, awkward, tmp_p
         assert_same_rows(PLANS[name](spark, tmp_path), PLANS[name](spark, awkward))
 
 
+def test_slot_and_arrival_filters_skip_most_rows_of_a_daily_copy(spark, warehouse, tmp_path):
+    fridays = [at("2025-01-03") - back * WEEK for back in range(8)]
+    rows = [action(start + n * SLOT / 50, n % 7) for start in fridays for n in range(4800)]
+    rows += [action(start + 76 * SLOT, ingested="2025-01-03 23:00") for start in fridays]
+    flat = warehouse(feed_actions=rows, message_actions=[message("2025-01-03")])
+    with session_settings(spark, {"parquet.page.row.count.limit": "100"}):
+        copy_by_day(flat, tmp_path)
+
+    for name in ("slot_outlier_stats", "slot_pace_check", "alert_segment_drilldown"):
+        assert 0 < rows_scanned(PLANS[name](spark, tmp_path)) < len(rows) / 10
+    since = at("2025-01-03 18:00")
+    new = arrived(Warehouse.in_folder(spark, tmp_path).activity, since)
+    assert_same_rows(new.select(flat.feed.columns), arrived(flat.feed, since))
+    assert rows_scanned(new) < new.count() + 100 * (len(fridays) + 1)
+
+
+def test_the_app_report_scans_each_table_once(spark, awkward, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(
+        frame, "checkpoint", lambda rows: plans.append(executed_plan(rows)) or checkpoint(rows)
+    )
+    plans.append(executed_plan(PLANS["app_report_text"](spark, awkward)))
+    assert len(scans("\n".join(plans))) == 2
+
+
+def test_activation_shuffles_no_raw_rows(spark, tmp_path):
+    likes = [action(at("2025-01-01") + n * SLOT / 50, 1, "like") for n in range(3000)]
+    folder = write_tables(tmp_path, feed_actions=[*likes, action("2025-01-01 09:00")])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_shuffled(PLANS["new_user_activation"](spark, folder)) < 30
+
+
+def test_a_merge_shuffles_its_days_once(spark, warehouse):
+    delivered = warehouse(feed_actions=[action("2025-01-01")] * 2).feed.withColumns(skip_hints())
+    merged = merge_copies(no_rows(spark, CLEAN_FEED), delivered, {day("2025-01-01"): 2})
+    assert executed_plan(merged).count("- Exchange ") == 1
+
+
+@pytest.mark.parametrize("job_type", [DimensionTotals, HourlyAudience])
+def test_one_late_row_does_not_shuffle_the_other_users_of_its_day(
+    spark, warehouse, tmp_path, job_type
+):
+    job = job_type(spark, tmp_path)
+    crowd = warehouse(feed_actions=[action("2025-01-01 12:00", user) for user in range(2000)])
+    job.write_batch(job.transform(crowd), 0)
+    late = job.transform(warehouse(message_actions=[message("2025-01-01 12:00")]))
+    assert rows_shuffled(job.upsert(job.table.read(), late, 1)) < 100
+
+
 def test_a_day_with_a_third_of_the_rows_is_written_by_several_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")

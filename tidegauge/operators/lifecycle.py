@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.measures import FEED, MESSAGE, is_feed, is_like, is_message, is_view
+from tidegauge.functions.measures import FEED, LIKE, MESSAGE, VIEW, is_feed, is_message
 from tidegauge.functions.timeparts import WEEK, day_of, month_of, week_of
+from tidegauge.operators.skew import broadcast_if_few
+from tidegauge.session import materialize_with_summary
 from tidegauge.sources.filters import signed_in
 
 ACTIVATION_PERIOD = WEEK
@@ -108,45 +110,40 @@ def active_days_histogram(activity: DataFrame) -> DataFrame:
 def activation_funnel(activity: DataFrame) -> DataFrame:
     """How many of each day's new users view, then like, then write within their first week.
 
-    A message follows the first qualifying like exactly if the week's last message does, so one join
-    settles both later steps. It is keyed by user and day: rows after the first week find no match,
-    and a very busy account is spread over its days, which adaptive execution can split further.
+    Only the first like after the first view and the week's last message matter. So rows are reduced
+    to the first and last of each user, day and kind. Raw rows are consulted only for the few days
+    on which likes lie on both sides of the first view, or messages on both sides of the deadline.
     """
-    rows = signed_in(activity)
-    starts = rows.groupBy("user_id").agg(
-        F.min("time").alias("start"), F.min(F.when(is_view(), F.col("time"))).alias("first_view")
-    )
-    deadline = F.col("start") + F.lit(ACTIVATION_PERIOD)
-    offsets = F.explode(F.sequence(F.lit(0), F.lit(ACTIVATION_PERIOD.days)))
-    first_week = starts.withColumn("offset", offsets).withColumn(
-        "date", F.date_add(day_of("start"), "offset")
-    )
-    steps = rows.where(is_like() | is_message()).select(
-        "user_id", day_of().alias("date"), "time", is_message().alias("is_message")
-    )
-    time, is_sent = F.col("time"), F.col("is_message")
-    # An inner join and a union stand in for a left join, whose right side Spark cannot split.
-    later_steps = (
-        steps.join(first_week, ["user_id", "date"])
-        .where(time < deadline)
-        .select(
-            "user_id",
-            F.when(~is_sent & (time >= F.col("first_view")), time).alias("like_at"),
-            F.when(is_sent, time).alias("message_at"),
-        )
+    kind, first, last, time = map(F.col, ("kind", "first", "last", "time"))
+    first_view, deadline = F.col("first_view"), F.col("start") + F.lit(ACTIVATION_PERIOD)
+    step = F.when(is_message(), MESSAGE).when(F.col("action").isin(VIEW, LIKE), F.col("action"))
+    rows = signed_in(activity).select("user_id", day_of().alias("date"), step.alias("kind"), "time")
+    keys, user = ["user_id", "date", "kind"], Window.partitionBy("user_id")
+    boundary = F.when(kind == LIKE, first_view).when(kind == MESSAGE, deadline)
+    straddles = (first < boundary) & (boundary <= last)
+    spans, summary = materialize_with_summary(
+        rows.groupBy(*keys)
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        .withColumn("start", F.min(first).over(user))
+        .withColumn("first_view", F.min(F.when(kind == VIEW, first)).over(user))
+        .where(first < deadline),
+        straddling=F.count_if(straddles),
     )
+    between = rows.join(broadcast_if_few(spans.where(straddles), summary["straddling"]), keys)
+    like_at = F.min(F.when((kind == LIKE) & (time >= first_view), time))
     return (
-        starts.unionByName(later_steps, allowMissingColumns=True)
-        .groupBy("user_id")
+        spans.withColumn("time", F.explode(F.array(first, last)))
+        .unionByName(between)
+        .where(time < deadline)
+        .groupBy("user_id", day_of("start").alias("reg_day"))
         .agg(
-            day_of(F.min("start")).alias("reg_day"),
-            F.bool_or(F.col("first_view") < deadline).alias("viewed"),
-            F.min("like_at").isNotNull().alias("liked"),
-            (F.max("message_at") >= F.min("like_at")).alias("messaged"),
+            F.bool_or(kind == VIEW).alias("viewed"),
+            like_at.isNotNull().alias("liked"),
+            (F.max(F.when(kind == MESSAGE, time)) >= like_at).alias("messaged"),
         )
         .groupBy("reg_day")
         .agg(
             F.count("*").alias("new_users"),
-            *(F.count_if(step).alias(step) for step in ("viewed", "liked", "messaged")),
+            *(F.count_if(name).alias(name) for name in ("viewed", "liked", "messaged")),
         )
     )
