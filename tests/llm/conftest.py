@@ -12,7 +12,7 @@ from tests.llm.texts import CLASHING_NAMES, as_frame
 
 @pytest.fixture(scope="session")
 def corpus(spark):
-    """Builds a table from ``(doc_id, text)`` rows, with null columns named like the operators' own."""
+    """Builds a table of ``(doc_id, text)`` rows, plus null columns with clashing names."""
 
     def build(rows, partitions: int = 3) -> DataFrame:
         docs = as_frame(spark, rows, "doc_id long, text string", partitions)

@@ -33,7 +33,8 @@ def ranks() -> dict[bytes, int]:
 def assert_like_tiktoken(docs, rows, ranks, pattern=WORD_PATTERN) -> None:
     bpe, encoding = ByteBpe.from_ranks(ranks, pattern), plain(ranks, pattern)
     found = docs.select("doc_id", bpe.encode("text").alias("ids"))
-    expected = [(i, id_bytes(encoding.encode_ordinary(t or "")), (t or "").encode()) for i, t in rows]
+    filled = [(doc_id, text or "") for doc_id, text in rows]
+    expected = [(i, id_bytes(encoding.encode_ordinary(text)), text.encode()) for i, text in filled]
     assert_same_rows(found.withColumn("decoded", bpe.decode("ids")), expected)
 
 
@@ -60,7 +61,8 @@ def test_gaps_unreachable_tokens_and_another_pattern(corpus):
 
 
 def test_the_model_scores_pieces_by_minus_their_rank():
-    model = SentencePieceProcessor(model_proto=ByteBpe.from_ranks(SINGLE_BYTES | {b"ab": 256}).model)
+    bpe = ByteBpe.from_ranks(SINGLE_BYTES | {b"ab": 256})
+    model = SentencePieceProcessor(model_proto=bpe.model)
     assert [model.get_score(rank) for rank in (1, 256)] == [-1, -256]
     assert model.unk_id() == 257
 
@@ -69,7 +71,8 @@ def test_bad_vocabularies_and_ids_are_refused(spark):
     with pytest.raises(ValueError, match="256 single bytes"):
         ByteBpe.from_ranks({b"a": 0})
     with pytest.raises(PythonException, match="no token"):
-        spark.range(1).select(ByteBpe.from_ranks(SINGLE_BYTES).decode(F.lit(id_bytes([256])))).first()
+        decoded = ByteBpe.from_ranks(SINGLE_BYTES).decode(F.lit(id_bytes([256])))
+        spark.range(1).select(decoded).first()
 
 
 def test_an_empty_table(corpus):

@@ -20,7 +20,8 @@ END = " end "
 class Textbook:
     def __init__(self, texts, order: int = 3, least_count: int = 2):
         self.order = order
-        self.counts = Counter(gram[at:] for t in texts for gram in self.grams(t) for at in range(len(gram)))
+        grams = [gram for text in texts for gram in self.grams(text)]
+        self.counts = Counter(gram[at:] for gram in grams for at in range(len(gram)))
         self.seen = Counter((len(gram), count) for gram, count in self.counts.items())
         self.followers, self.weights = defaultdict(set), {}
         for gram, count in self.counts.items():
@@ -113,5 +114,6 @@ def test_empty_tables(corpus, tmp_path):
 
 def test_columns_survive_packing():
     extremes = np.array([-(2**63), 0, 2**63 - 1])
-    columns = [extremes, extremes[::-1], np.array([0.0, -1.5, 1e300]), np.zeros(9, int), extremes[:0]]
+    doubles, zeros = np.array([0.0, -1.5, 1e300]), np.zeros(9, int)
+    columns = [extremes, extremes[::-1], doubles, zeros, extremes[:0]]
     assert [c.tolist() for c in unpack(pack(columns))] == [c.tolist() for c in columns]

@@ -30,7 +30,7 @@ def labelled(spark, seeds, languages=tuple(SYLLABLES)):
     return as_frame(spark, rows, "text string, lang string")
 
 
-def test_held_out_sample_documents_are_right_and_their_labels_are_never_read(spark, sample, tmp_path):
+def test_held_out_documents_are_right_and_their_labels_are_never_read(spark, sample, tmp_path):
     docs = queries.read_table(spark, sample(0.01), "documents")
     truth = dict(docs.select("doc_id", "lang").collect())
     found = queries.document_languages(spark, sample(0.01)).collect()
@@ -55,7 +55,8 @@ def test_close_languages_are_told_apart_within_their_family(spark):
 
 
 def test_odd_rows(spark, corpus):
-    odd_training = as_frame(spark, [(None, "fr"), ("123", "fr"), ("words", None)], "a string, b string")
+    unusable = [(None, "fr"), ("123", "fr"), ("words", None)]
+    odd_training = as_frame(spark, unusable, "text string, lang string")
     identifier = train_identifier(labelled(spark, range(20)).union(odd_training))
     rows = ODD_ROWS + [(7, "12 + 3 = ½ 🙂"), (8, made_up("pt", 0, 50_000)), (9, made_up("de", 99))]
     docs = corpus(rows)

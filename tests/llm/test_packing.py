@@ -101,4 +101,5 @@ def test_pricing_solves_the_knapsack(seed):
     for length, (worth, configuration) in dearest_configurations(prices).items():
         lengths, copies = np.array(configuration).T
         assert length in lengths and lengths @ copies <= 40
-        assert worth == pytest.approx(prices[lengths] @ copies) == prices[length] + best[40 - length]
+        assert worth == pytest.approx(prices[lengths] @ copies)
+        assert worth == pytest.approx(prices[length] + best[40 - length])

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.compare import assert_same_rows
 from tests.llm.test_packing import sequences_of
 from tests.llm.texts import CLASHING_NAMES, as_frame
 from tidegauge.llm.queries import read_table
@@ -35,7 +36,7 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, sample
         for (name, stage), doc_ids in zip(corpus_pipeline.STAGES, expected):
             before, docs = docs, scratch.table(stage(spark, docs, "unused"), name)
             assert docs.dtypes == before.dtypes
-            assert sorted((row.doc_id for row in docs.collect()), key=str) == sorted(doc_ids, key=str)
+            assert_same_rows(docs.select("doc_id"), zip(doc_ids))
         pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "unused").collect()
     assert {piece.doc_id for piece in pieces} == set(stay) and sequences_of(pieces, 1024)
 

@@ -54,7 +54,8 @@ def test_the_sample_documents_without_any_python(spark, sample, sample_texts):
     assert all(row.grown_shard in (row.shard, 8) for row in rows)
     expected = [(i, len(t.encode()) + 1, zlib.crc32(t.encode()), "key") for i, t in texts.items()]
     assert_same_rows([row[:4] for row in rows], expected)
-    assert not re.search("Python|Arrow|Pandas", found._jdf.queryExecution().executedPlan().toString())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Pandas", plan)
 
 
 def test_odd_rows_are_placed_alike_however_they_are_partitioned(corpus):

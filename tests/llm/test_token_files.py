@@ -18,7 +18,8 @@ from tidegauge.session import session_settings
 
 
 def export(docs, folder, layout=Layout(END_ID), tokenizer=TOKENIZER):
-    return sorted(write_token_files(docs, str(folder), vocabulary_file(tokenizer), layout).collect())
+    manifest = write_token_files(docs, str(folder), vocabulary_file(tokenizer), layout)
+    return sorted(manifest.collect())
 
 
 def test_the_sample_documents(spark, sample, sample_texts):
@@ -57,7 +58,8 @@ def test_any_sequence_is_read_without_a_copy(corpus, tmp_path, pad_id, id_type):
     assert pa.total_allocated_bytes() == allocated and not last.flags.owndata
     assert len(sequences) == entry.sequences == 3 and last.dtype == id_type
     assert (middle.tolist(), full_mask.to_pylist()) == (ids[4:8], [True] * 4)
-    assert (last.tolist(), mask.to_pylist()) == ([*ids[8:], pad_id, pad_id], [True, True, False, False])
+    assert last.tolist() == [*ids[8:], pad_id, pad_id]
+    assert mask.to_pylist() == [True, True, False, False]
     with pytest.raises(IndexError):
         sequences[3]
 

@@ -16,7 +16,8 @@ SCHEMA = "vec_id long, vector array<long>, score string, pivot string, id string
 def every_pair(vectors: dict, asked: dict, k: int) -> list[tuple]:
     hits = []
     for query_id, query in asked.items():
-        scores = {i: sum(a * b for a, b in zip(query, v)) for i, v in vectors.items() if i != query_id}
+        scores = {i: sum(a * b for a, b in zip(query, vector)) for i, vector in vectors.items()}
+        scores.pop(query_id, None)
         best = sorted(scores, key=lambda i: (-scores[i], i))[:k]
         hits += [(query_id, rank, i, scores[i]) for rank, i in enumerate(best, 1)]
     return hits

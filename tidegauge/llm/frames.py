@@ -18,7 +18,7 @@ def text_or_empty(text: Column | str) -> Column:
 
 def ids_and_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only ``id``, as a long, and ``text``, with null read as empty."""
-    return docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
+    return docs.select(F.col(id_col).cast("long"), text_or_empty(text_col)).toDF("id", "text")
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:
@@ -58,10 +58,11 @@ def number_rows(
 def tile(
     scratch: Scratch, hosts: DataFrame, guests: DataFrame, key: str, share: Column
 ) -> tuple[DataFrame, DataFrame]:
-    """Give both sides a ``part``, so that each guest meets its key's hosts in a group of bounded size.
+    """Give both sides a ``part``, so that each guest meets its key's hosts in a bounded group.
 
-    A key must have a bounded number of hosts, but may have any number of guests, each of which fills
-    ``share`` of a group. Guests are dealt out by their ``id``, and hosts are repeated per part.
+    A key must have a bounded number of hosts, but may have any number of guests, each of which
+    fills ``share`` of a group. Guests are dealt out by their ``id``, and hosts are repeated per
+    part.
     """
     parts = scratch.table(guests.groupBy(key).agg(F.ceil(F.sum(share)).alias("parts")), "parts")
     every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))

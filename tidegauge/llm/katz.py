@@ -169,7 +169,10 @@ def train_katz(
 
 
 def _word_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> DataFrame:
-    """Blocks of tokens (0 for an end, else 1 + a place among the hashes), ids, null marks, hashes."""
+    """Blocks of four columns: tokens, document ids, which of those are null, and word hashes.
+
+    A token is 0 for an end, or else 1 plus the place of its word's hash.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,7 +190,7 @@ def _word_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int)
 def _learn_words(
     scratch: Scratch, texts: DataFrame, target: Folder, block_bytes: int
 ) -> tuple[DataFrame, int, int]:
-    """Store the vocabulary; return the encoded texts, the model's parts and the number of tokens."""
+    """Store the vocabulary; return the encoded texts and the numbers of parts and of tokens."""
 
     def word_counts(block: Columns) -> Columns:
         tokens, _, _, hashes = block
@@ -202,8 +205,9 @@ def _learn_words(
     with Scratch(target.spark) as briefly:
         worded = briefly.table(_word_blocks(texts, "id", "text", block_bytes), "words")
         tokens = worded.agg(F.sum("tokens")).first()[0] or 0
-        cores = min(shuffle_partitions(target.spark), 8 * target.spark.sparkContext.defaultParallelism)
-        size = max(cores, tokens * _BYTES_PER_TOKEN // block_bytes)
+        tasks = 8 * target.spark.sparkContext.defaultParallelism
+        fewest = min(tasks, shuffle_partitions(target.spark))
+        size = max(fewest, tokens * _BYTES_PER_TOKEN // block_bytes)
         words = stored(sum_by_key([(worded, word_counts)], 1, size, number), target.child("words"))
         blocks = _encode(briefly, worded, KeyedTable(words, size, 1, 1))
         return scratch.table(blocks, "ids"), size, tokens

@@ -15,7 +15,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidegauge.llm.arrays import as_bytes, bounds_of, map_slices
 from tidegauge.llm.frames import text_or_empty
@@ -63,10 +62,11 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per input row: its id and its ``matches``, in the order of the text.
 
-    A match has the ``license``, the ``coverage`` (the share of the template's words found in order),
-    its ``start`` and ``end``, and the ``spans`` that agree word for word. Offsets count characters
-    from 0, and ends are exclusive. ASCII case, punctuation and line breaks do not matter. Of
-    overlapping matches the best scoring stays, then the best covered, then the earlier template.
+    A match has the ``license``, the ``coverage`` (the share of the template's words found in
+    order), its ``start`` and ``end``, and the ``spans`` that agree word for word. Offsets count
+    characters from 0, and ends are exclusive. ASCII case, punctuation and line breaks do not
+    matter. Of overlapping matches the best scoring stays, then the best covered, then the earlier
+    template.
 
     A null or empty text has no matches. Each row stands alone, so null ids and repeated rows are
     scanned like any other, and an empty table gives no rows.
@@ -179,7 +179,8 @@ def align(
 ) -> tuple[int, list[tuple[int, int]]]:
     """The best local alignment (Smith-Waterman) in a band: its score and its pairs of equal words.
 
-    The band holds the pairs whose place in the text, less that in the template, is in ``diagonals``.
+    The band holds the pairs whose place in the text, less that in the template, is in
+    ``diagonals``.
     """
     scores: dict[tuple[int, int], int] = {}
 

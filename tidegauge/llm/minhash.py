@@ -42,13 +42,13 @@ class MinHash:
 
     @property
     def least_matches(self) -> int:
-        """The match threshold: the most equal coordinates that can be demanded of a similar pair."""
+        """The match threshold: the most equal coordinates that a similar pair can be held to."""
         n, p = self.coordinates, self.threshold
         chances = (math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
         return sum(total <= self.miss_rate for total in accumulate(chances))
 
     def sign(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's ``n_shingles`` and its signature's ``tokens``; none for a text without words."""
+        """Each text's ``n_shingles`` and its signature's ``tokens``, if it has any words."""
         shingles = _shingle(texts, self.shingle_words)
         hashes, bounds = shingles.hashes, shingles.bounds
         for start, stop in zip(bounds, bounds[1:]):
@@ -83,7 +83,7 @@ class MinHash:
         return labels
 
     def _tokens(self, shingles: _Shingles) -> np.ndarray:
-        """Per text with words and per coordinate, one integer made of the value and the coordinate."""
+        """Per text with words and per coordinate, the value and the coordinate in one integer."""
         hashes, count = shingles.hashes, self.coordinates
         starts = np.unique(shingles.bounds)[:-1]
         coordinates = np.arange(count, dtype=np.uint64)

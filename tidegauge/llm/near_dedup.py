@@ -61,7 +61,8 @@ def near_duplicates(
         postings = scratch.table(_prefix_postings(scratch, signed, minhash), "prefixes")
         seated = rows.join(scratch.table(_seats(scratch, signed, postings), "seats"), "id")
         seated = seated.withColumn("label", F.col("id"))
-        placed = scratch.table(_link_blocks(seated, minhash, ["block"], guests_only=False), "blocks")
+        placed = _link_blocks(seated, minhash, ["block"], guests_only=False)
+        placed = scratch.table(placed, "blocks")
         links = _links(placed, "id").union(_links_across(scratch, placed.where("at_home"), minhash))
         roots = rewire_to_stars(links).toDF("root", "id")
         verdicts = signed.join(roots, "id", "left").select(
@@ -87,7 +88,7 @@ def _prefix_postings(scratch: Scratch, signed: DataFrame, minhash: MinHash) -> D
 
     Its ``rank`` grows with how common its tokens are, so that an original outranks its variants.
     """
-    postings = signed.where(F.col("id").isNotNull()).select("id", F.explode("tokens").alias("token"))
+    postings = signed.dropna(subset="id").select("id", F.explode("tokens").alias("token"))
     shared = scratch.table(postings.groupBy("token").count().where("count > 1"), "shared-tokens")
     document = Window.partitionBy("id")
     centrality = F.sum(F.floor(16 * F.log2("count"))).over(document)
@@ -96,7 +97,7 @@ def _prefix_postings(scratch: Scratch, signed: DataFrame, minhash: MinHash) -> D
         .select(
             "id",
             "token",
-            (F.shiftleft(centrality, 40) + F.shiftrightunsigned(F.xxhash64("id"), 24)).alias("rank"),
+            (F.shiftleft(centrality, 40) + F.pmod(F.xxhash64("id"), F.lit(2**40))).alias("rank"),
             F.dense_rank().over(document.orderBy(F.desc("count"), "token")).alias("place"),
         )
         .where(F.col("place") >= minhash.least_matches)
@@ -168,7 +169,9 @@ def _links_across(scratch: Scratch, homes: DataFrame, minhash: MinHash) -> DataF
     return _links(linked, "former").distinct()
 
 
-def _link_blocks(rows: DataFrame, minhash: MinHash, keys: list[str], guests_only: bool) -> DataFrame:
+def _link_blocks(
+    rows: DataFrame, minhash: MinHash, keys: list[str], guests_only: bool
+) -> DataFrame:
     """Within each block, give linked documents the ``label`` of the highest ranked of them.
 
     With ``guests_only``, only pairs of a guest and a document that is ``at_home`` are examined.
@@ -188,4 +191,4 @@ def _link_blocks(rows: DataFrame, minhash: MinHash, keys: list[str], guests_only
 def _links(rows: DataFrame, node: str) -> DataFrame:
     """A link, as ``low`` and ``high``, wherever a node has another as its label."""
     moved = rows.where(F.col(node) != F.col("label"))
-    return moved.select(F.least(node, "label").alias("low"), F.greatest(node, "label").alias("high"))
+    return moved.select(F.least(node, "label"), F.greatest(node, "label")).toDF("low", "high")

@@ -58,7 +58,8 @@ def pack(columns: Columns) -> bytes:
     planes.insert(0, np.array(header, "<u4").tobytes())
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, planes)))
     end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    return b"".join(stream.compress(one) + stream.flush(end_block) for one in planes) + stream.flush()
+    blocks = [stream.compress(plane) + stream.flush(end_block) for plane in planes]
+    return b"".join([*blocks, stream.flush()])
 
 
 def unpack(payload: bytes) -> Columns:
@@ -108,7 +109,7 @@ def sum_by_key(
 def totals(entries: Columns, keys: int) -> Columns:
     """One entry per distinct key, in order, with the sums of the other columns."""
     first, index = distinct_rows(entries[:keys])
-    sums = [np.bincount(index, values, len(first)).astype(values.dtype) for values in entries[keys:]]
+    sums = [np.bincount(index, column).astype(column.dtype) for column in entries[keys:]]
     return [column[first] for column in entries[:keys]] + sums
 
 
@@ -146,7 +147,9 @@ def with_lookups(
     return reduce(DataFrame.union, tagged).groupBy("part").applyInArrow(collect, schema)
 
 
-def _answers(parts: DataFrame, table: KeyedTable, keys_of: Callable[[Columns], Columns]) -> DataFrame:
+def _answers(
+    parts: DataFrame, table: KeyedTable, keys_of: Callable[[Columns], Columns]
+) -> DataFrame:
     """Send each part's distinct keys to their homes, and address the values back in that order."""
     size, width, missing = table.size, table.keys, _empty(table.keys + table.values)
 

@@ -65,7 +65,8 @@ def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> dict[Config
         covered = {length for configuration in amounts for length, _ in configuration}
         for length, (worth, configuration) in dearest_configurations(prices).items():
             if worth > 1 or length not in covered:
-                amounts.setdefault(configuration, FIRST_SHARE * _most_uses(configuration, histogram))
+                uses = _most_uses(configuration, histogram)
+                amounts.setdefault(configuration, FIRST_SHARE * uses)
         prices, amounts = _update_weights(demand, prices, amounts, rate)
     return amounts
 
@@ -73,7 +74,7 @@ def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> dict[Config
 def _update_weights(
     demand: np.ndarray, prices: np.ndarray, amounts: Mapping[Configuration, float], rate: float
 ) -> tuple[np.ndarray, dict[Configuration, float]]:
-    """Multiply each price by a power of its length's shortfall, and each amount by what it gains."""
+    """Multiply each price by a power of its length's shortfall, and each amount by its gain."""
     sizes = [len(configuration) for configuration in amounts]
     owners = np.repeat(np.arange(len(amounts)), sizes)
     lengths, copies = np.array([entry for configuration in amounts for entry in configuration]).T
@@ -115,7 +116,8 @@ def best_fit(
 ) -> Counter[Configuration]:
     """Add pieces to a plan, longest first, each to the fullest sequence that has room for it."""
     by_room = sorted(
-        (capacity - sum(length * n for length, n in held), held, count) for held, count in plan.items()
+        (capacity - sum(length * n for length, n in held), held, count)
+        for held, count in plan.items()
     )
     for length, waiting in sorted(pieces.items(), reverse=True):
         while waiting:

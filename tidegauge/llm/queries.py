@@ -1,7 +1,8 @@
 """Ready-made queries: each applies one operator, with production settings, to a whole table.
 
 They return counts and checksums in place of bulky outputs, so that two runs are easy to compare.
-Where SQL can state a result, a constant ``<NAME>_SQL`` beside the query does so in DuckDB's dialect.
+Where SQL can state a result, a constant ``<NAME>_SQL`` beside the query does so in DuckDB's
+dialect.
 """
 
 from __future__ import annotations
@@ -152,7 +153,7 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five highest inner products of every 50th embedding with all others, in steps of 1/256."""
+    """The five best inner products of every 50th embedding with all others, in steps of 1/256."""
     vectors = read_table(spark, data_dir, "embeddings").select(
         "vec_id", vector_search.quantize("embedding", 256).alias("vector")
     )
@@ -170,7 +171,7 @@ WITH vectors AS (
     FROM vectors q JOIN vectors v ON q.vec_id % 50 = 0 AND v.vec_id <> q.vec_id
 )
 SELECT query_id,
-       CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank,
+       CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INT) AS rank,
        vec_id, score
 FROM scores
 QUALIFY rank <= 5

@@ -19,14 +19,14 @@ MULTIPLIER = 2862933555777941757
 
 MOST_SHARDS = 2**31 - 1
 
-# A key jumps about ln(shards) times. The odds that any of the 2**64 keys needs more are below 1e-30.
+# A key jumps about ln(shards) times. The odds that any of all 2**64 needs more are below 1e-30.
 MOST_JUMPS = 128
 
 _HALF = 2**32 - 1
 
 
 def _next_random(high: Column, low: Column) -> tuple[Column, Column]:
-    """``state * MULTIPLIER + 1`` modulo 2**64, in 32-bit halves because overflow is an SQL error."""
+    """``state * MULTIPLIER + 1`` modulo 2**64, in 32-bit halves since overflow is an SQL error."""
     low_factor = (MULTIPLIER & _HALF) - 2**32
     high_factor = (MULTIPLIER - low_factor) >> 32
     product = low * low_factor + 1

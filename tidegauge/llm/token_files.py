@@ -41,7 +41,8 @@ from tidegauge.session import shuffle_partitions
 from tidegauge.sinks.files import Folder
 
 MANIFEST_SCHEMA = (
-    "file string, documents long, tokens long, sequences long, first_token long, first_sequence long"
+    "file string, documents long, tokens long, sequences long, "
+    "first_token long, first_sequence long"
 )
 
 # A record batch holds about this many ids, and so does what a reading task hands to Spark at once.
@@ -143,7 +144,8 @@ class TokenFile:
         """The file's documents in order, with their starts counted from ``first_token``."""
         table = self._reader.read_all()
         flat = {name: pc.list_flatten(table[name]) for name in table.column_names}
-        doc_ids, bounds = flat["doc_ids"].combine_chunks(), bounds_of(flat["doc_lengths"].to_numpy())
+        doc_ids = flat["doc_ids"].combine_chunks()
+        bounds = bounds_of(flat["doc_lengths"].to_numpy())
         firsts = np.unique(bounds[:-1] // TOKENS_PER_BATCH, return_index=True)[1]
         for first, stop in zip(firsts, [*firsts[1:], len(doc_ids)]):
             span = slice(bounds[first], bounds[stop])

@@ -1,9 +1,9 @@
 """Exact top-k search by inner product, over an index of pivots and distances.
 
-As in iDistance (Jagadish et al., 2005), a vector is keyed by its nearest pivot and its distance from
-it, so each pivot's vectors form nested annuli. The triangle inequality bounds the score of anything
-in an annulus. A query starts in the annulus where it lies itself, and moves on to others, in the
-order of their bounds, until none can reach its k-th score.
+As in iDistance (Jagadish et al., 2005), a vector is keyed by its nearest pivot and its distance
+from it, so each pivot's vectors form nested annuli. The triangle inequality bounds the score of
+anything in an annulus. A query starts in the annulus where it lies itself, and moves on to others,
+in the order of their bounds, until none can reach its k-th score.
 
 Annuli come in two sizes: a *shell* is what one task loads, and a *ring* what it multiplies at once.
 Vectors hold integers, so scores and ties are exact. Pivots affect only the speed, never the result.
@@ -46,7 +46,7 @@ Number = TypeVar("Number", Column, np.ndarray)
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` of each component; null if ``x`` is null, not finite, or out of range."""
+    """``floor(scale * x)`` of each component; null if ``x`` is null, not finite or out of range."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
@@ -57,7 +57,7 @@ def quantize(vector: Column | str, scale: int) -> Column:
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The ``pivots``, the vectors with their keys (``entries``), and the extents of the ``shells``."""
+    """The ``pivots``, the keyed vectors (``entries``), and the extents of the ``shells``."""
 
     pivots: np.ndarray
     entries: DataFrame
@@ -181,7 +181,8 @@ def _score_bound(
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = vectors.select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector")
+        F.col(id_col).cast("long").alias("id"),
+        F.col(vector_col).cast("array<long>").alias("vector"),
     )
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     usable = rows.where(F.col("id").isNotNull() & (squares < float(2**62)))
@@ -200,7 +201,7 @@ def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def _fit_pivots(sample: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` k-means centres of the sample's distinct points, or the origin if it is empty."""
+    """Up to ``count`` k-means centres of the sample's distinct points; the origin if none."""
     if not len(sample):
         return np.zeros((1, sample.shape[1]))
     points = np.random.default_rng(0).permutation(np.unique(sample, axis=0))
@@ -235,7 +236,7 @@ def _locate(vectors: DataFrame, pivots: np.ndarray, all_distances: bool) -> Data
 
 
 def _search_shell(entries: pa.Table, queries: pa.Table, pivot_norm: float, k: int) -> pa.Table:
-    """Let each query work through a shell's rings, best bound first, while one can reach its floor."""
+    """Take each query through a shell's rings, best bound first, while one can reach its floor."""
     entries = entries.sort_by("distance")
     width = len(entries["vector"][0])
     points, probes = (_matrix(table["vector"], width) for table in (entries, queries))
