@@ -10,7 +10,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.texts import ODD_ROWS, words_of
-from tidegauge.llm import queries
+from tidegauge.llm import packed_tables, queries
 from tidegauge.llm.katz import FALLBACK_DISCOUNT, RESERVE, KatzModel, train_katz
 from tidegauge.llm.packed_tables import pack, unpack
 
@@ -81,8 +81,11 @@ def test_the_sample_documents(spark, sample, sample_texts):
     assert base < score < 0
 
 
-@pytest.mark.parametrize(("order", "least_count"), [(1, 2), (4, 1)])
-def test_odd_rows_in_many_small_blocks(spark, corpus, tmp_path, order, least_count):
+@pytest.mark.parametrize(("order", "least_count", "fan_out"), [(1, 2, 3), (2, 2, 5), (4, 1, 256)])
+def test_odd_rows_in_many_small_blocks_with_and_without_relays(
+    spark, corpus, tmp_path, monkeypatch, order, least_count, fan_out
+):
+    monkeypatch.setattr(packed_tables, "FAN_OUT", fan_out)
     training = ODD_ROWS + [(n, chatter(n)) for n in range(200)]
     train_katz(corpus(training), str(tmp_path), order, least_count, block_bytes=20_000)
     plain = Textbook([text for _, text in training], order, least_count)

@@ -4,16 +4,21 @@ A corpus has several n-grams per word, and as rows they would outweigh its text
 they travel as compressed columns, a *part* of about a million entries to a row. Spark shuffles and
 groups those rows, and NumPy sums and matches the entries within a group. A part sends each of its
 keys once, so a key that fills the corpus costs no more than one that occurs once per part.
+
+If every part wrote to every other, parcels would shrink as tables grow. So a part writes to at most
+``FAN_OUT`` others, and the way into a larger table leads over relays, each for a range of its
+parts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +28,8 @@ from tidegauge.llm.staging import Scratch
 
 PART_SCHEMA = "part long, payload binary"
 
+FAN_OUT = 256
+
 # Entries on their way from the part ``source`` to another.
 _PARCEL_SCHEMA = "part long, source long, payload binary"
 
@@ -32,6 +39,7 @@ _SPREADER = np.uint64(0x9E3779B97F4A7C15)
 _PLAIN, _ASCENDING, _FLOAT = range(3)
 
 Columns = list[np.ndarray]
+Selection = Callable[[Columns], Columns]
 
 
 @dataclass(frozen=True)
@@ -44,6 +52,51 @@ class KeyedTable:
     values: int
 
 
+@dataclass(frozen=True)
+class _Hop:
+    """One shuffle from about ``senders`` parts towards a table of ``size`` parts.
+
+    A destination is a range of ``stride`` parts, and a single part on the last hop. It has as many
+    lanes as it takes to keep each about as large as one sender.
+    """
+
+    senders: int
+    size: int
+    stride: int
+
+    @classmethod
+    def first(cls, senders: int, size: int) -> _Hop:
+        stride = 1
+        while stride * FAN_OUT < size:
+            stride *= FAN_OUT
+        return cls(senders, size, stride)
+
+    def following(self) -> _Hop:
+        return replace(self, stride=self.stride // FAN_OUT)
+
+    @property
+    def lanes(self) -> int:
+        return max(1, self.senders * self.stride // self.size)
+
+    def destinations(self, keys: Columns) -> np.ndarray:
+        mixed = np.zeros(len(keys[0]), np.uint64)
+        for column in keys:
+            mixed = (mixed ^ mixed >> 32 ^ column.astype(np.uint64)) * _SPREADER
+        return ((mixed >> 32) * np.uint64(self.size) >> 32).view(np.int64) // self.stride
+
+    def parcels(self, source: int, entries: Columns, keys: int) -> pa.Table:
+        """A part's entries, summed by key, in one parcel per destination."""
+        entries = totals(entries, keys)
+        destinations = self.destinations(entries[:keys])
+        order, bounds = sorted_order([destinations]), bounds_of(np.bincount(destinations))
+        lane = xxhash.xxh3_64_intdigest(str(source).encode()) % self.lanes
+        addressed = (
+            (to * self.lanes + lane, _rows(entries, order[bounds[to] : bounds[to + 1]]))
+            for to in np.flatnonzero(np.diff(bounds))
+        )
+        return _parcels(source, addressed)
+
+
 def pack(columns: Columns) -> bytes:
     """Compress columns of integers or doubles, each byte of significance on its own."""
     header, planes = [len(columns)], []
@@ -82,7 +135,7 @@ def as_part(part: int, columns: Columns) -> pa.Table:
 
 
 def sum_by_key(
-    sources: Sequence[tuple[DataFrame, Callable[[Columns], Columns]]],
+    sources: Sequence[tuple[DataFrame, Selection]],
     keys: int,
     size: int,
     finish: Callable[[int, Columns], pa.Table],
@@ -94,16 +147,19 @@ def sum_by_key(
     new part's number and totals into rows of ``schema``.
     """
 
-    def subtotals(entries_of: Callable[[Columns], Columns], columns: Columns) -> Iterator[tuple]:
-        entries = totals(entries_of(columns), keys)
-        return _deal(entries, _homes(entries[:keys], size))
+    def on_arrival(sent: DataFrame, handle: Callable, returns: str) -> DataFrame:
+        def receive(group: pa.Table) -> pa.Table:
+            payloads = group.sort_by("source")["payload"].to_pylist()
+            return handle(group["part"][0].as_py(), _joined(map(unpack, payloads)))
 
-    def add_up(group: pa.Table) -> pa.Table:
-        received = _joined(map(unpack, group.sort_by("source")["payload"].to_pylist()))
-        return finish(group["part"][0].as_py(), totals(received, keys))
+        return sent.groupBy("part").applyInArrow(receive, returns)
 
-    sent = (_send(parts, partial(subtotals, entries_of)) for parts, entries_of in sources)
-    return reduce(DataFrame.union, sent).groupBy("part").applyInArrow(add_up, schema)
+    hop = _Hop.first(size, size)
+    sent = reduce(DataFrame.union, (_send(*source, keys, hop) for source in sources))
+    while hop.stride > 1:
+        hop = hop.following()
+        sent = on_arrival(sent, partial(hop.parcels, keys=keys), _PARCEL_SCHEMA)
+    return on_arrival(sent, lambda part, entries: finish(part, totals(entries, keys)), schema)
 
 
 def totals(entries: Columns, keys: int) -> Columns:
@@ -116,85 +172,100 @@ def totals(entries: Columns, keys: int) -> Columns:
 def with_lookups(
     scratch: Scratch,
     parts: DataFrame,
-    lookups: Sequence[tuple[KeyedTable, Callable[[Columns], Columns]]],
+    lookups: Sequence[tuple[KeyedTable, Selection]],
     finish: Callable[[int, Columns, list[Columns]], pa.Table],
     schema: str = PART_SCHEMA,
 ) -> DataFrame:
-    """Join the entries of stored ``parts`` to keyed tables.
+    """Join the entries of stored ``parts`` to keyed tables, which may be far smaller or larger.
 
     Each lookup is a table and a function that gives the keys that a part asks for. ``finish`` gets
     a part's number and columns and, per lookup, the values of those keys, which are 0 if missing.
     """
-    shapes = [(table.size, table.values, keys_of) for table, keys_of in lookups]
+    senders = parts.count()
+    routed = [(table, keys_of, _Hop.first(senders, table.size)) for table, keys_of in lookups]
+    return _with_answers(scratch, parts, routed, finish, schema)
+
+
+def _with_answers(
+    scratch: Scratch,
+    parts: DataFrame,
+    lookups: Sequence[tuple[KeyedTable, Selection, _Hop]],
+    finish: Callable[[int, Columns, list[Columns]], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Bring parts and their answers together. Answers carry no keys; they keep the asking order."""
+    shapes = [(table.values, keys_of, hop) for table, keys_of, hop in lookups]
 
     def collect(group: pa.Table) -> pa.Table:
         rows = group.sort_by([("lookup", "ascending"), ("source", "ascending")]).to_pylist()
         own, found = unpack(rows[0]["payload"]), []
-        for number, (size, width, keys_of) in enumerate(shapes):
+        for number, (width, keys_of, hop) in enumerate(shapes):
             keys = keys_of(own)
             first, index = distinct_rows(keys)
-            sent = sorted_order([_homes([column[first] for column in keys], size)])
-            place = np.empty_like(sent)
-            place[sent] = np.arange(len(sent))
+            place = np.empty_like(first)
+            place[sorted_order([hop.destinations(_rows(keys, first))])] = np.arange(len(first))
             answers = _joined(unpack(row["payload"]) for row in rows if row["lookup"] == number)
-            found.append([values[place][index] for values in answers or _empty(width)])
+            found.append(_rows(answers or _empty(width), place[index]))
         return finish(rows[0]["part"], own, found)
 
     tagged = [_kept_home(parts).withColumn("lookup", F.lit(-1))]
-    for number, (table, keys_of) in enumerate(lookups):
-        answers = scratch.table(_answers(parts, table, keys_of), "answers")
+    for number, lookup in enumerate(lookups):
+        answers = scratch.table(_answers(scratch, parts, *lookup), "answers")
         tagged.append(answers.withColumn("lookup", F.lit(number)))
     return reduce(DataFrame.union, tagged).groupBy("part").applyInArrow(collect, schema)
 
 
 def _answers(
-    parts: DataFrame, table: KeyedTable, keys_of: Callable[[Columns], Columns]
+    scratch: Scratch, parts: DataFrame, table: KeyedTable, keys_of: Selection, hop: _Hop
 ) -> DataFrame:
-    """Send each part's distinct keys to their homes, and address the values back in that order."""
-    size, width, missing = table.size, table.keys, _empty(table.keys + table.values)
+    """Send each part's distinct keys one hop on, and address their values back to it.
 
-    def ask(columns: Columns) -> Iterator[tuple]:
-        keys = totals(keys_of(columns), width)
-        return _deal(keys, _homes(keys, size))
-
-    def answer(group: pa.Table) -> pa.Table:
-        received = {row["source"]: unpack(row["payload"]) for row in group.to_pylist()}
-        entries = received.pop(None, missing)
-        bounds = bounds_of([len(columns[0]) for columns in (entries, *received.values())])
-        first, index = distinct_rows(_joined([entries[:width], *received.values()]))
-        match = np.minimum(first, bounds[1])[index]
-        values = [np.append(column, 0) for column in entries[width:]]
-        replies = (
-            (source, [column[match[start:stop]] for column in values])
-            for source, start, stop in zip(received, bounds[1:], bounds[2:])
-        )
-        return _parcels(group["part"][0].as_py(), replies)
+    A relay pools the keys that it receives, and asks for them in turn.
+    """
+    width, missing = table.keys, _empty(table.keys + table.values)
 
-    asked = _kept_home(table.parts).union(_send(parts, ask))
-    return asked.groupBy("part").applyInArrow(answer, _PARCEL_SCHEMA)
+    def pooled(group: pa.Table) -> Columns:
+        parcels = group.drop_null()
+        asked = [unpack(payload) for payload in parcels["payload"].to_pylist()]
+        bounds = bounds_of([len(keys[0]) for keys in asked])
+        return [*(_joined(asked) or _empty(width)), parcels["source"].to_numpy(), bounds]
 
+    def reply(part: int, pool: Columns, found: list[Columns]) -> pa.Table:
+        sources, bounds = pool[width:]
+        runs = (_rows(found[0], run) for run in map(slice, bounds, bounds[1:]))
+        return _parcels(part, zip(sources, runs))
 
-def _homes(keys: Columns, size: int) -> np.ndarray:
-    """The part in which each key lives."""
-    mixed = np.zeros(len(keys[0]), np.uint64)
-    for column in keys:
-        mixed = (mixed ^ mixed >> 32 ^ column.astype(np.uint64)) * _SPREADER
-    return ((mixed >> 32) * np.uint64(size) >> 32).view(np.int64)
+    def answer(group: pa.Table) -> pa.Table:
+        pool, own = pooled(group), group.filter(group["source"].is_null())["payload"]
+        entries = unpack(own[0].as_py()) if len(own) else missing
+        count = len(entries[0])
+        first, index = distinct_rows(_joined([entries[:width], pool[:width]]))
+        values = [np.append(column, 0) for column in entries[width:]]
+        found = _rows(values, np.minimum(first, count)[index[count:]])
+        return reply(group["part"][0].as_py(), pool, [found])
 
+    def relay(group: pa.Table) -> pa.Table:
+        return as_part(group["part"][0].as_py(), pooled(group))
 
-def _deal(entries: Columns, homes: np.ndarray) -> Iterator[tuple[int, Columns]]:
-    order, bounds = sorted_order([homes]), bounds_of(np.bincount(homes))
-    for home in np.flatnonzero(np.diff(bounds)):
-        yield home, [column[order[bounds[home] : bounds[home + 1]]] for column in entries]
+    asked = _send(parts, keys_of, width, hop)
+    if hop.stride > 1:
+        relays = scratch.table(asked.groupBy("part").applyInArrow(relay, PART_SCHEMA), "relays")
+        onward = (table, lambda pool: pool[:width], hop.following())
+        return _with_answers(scratch, relays, [onward], reply, _PARCEL_SCHEMA)
+    first_lane = F.col("part") * hop.lanes
+    every_lane = F.explode(F.sequence(first_lane, first_lane + hop.lanes - 1))
+    copies = _kept_home(table.parts.withColumn("part", every_lane))
+    return copies.union(asked).groupBy("part").applyInArrow(answer, _PARCEL_SCHEMA)
 
 
-def _send(parts: DataFrame, address: Callable[[Columns], Iterable[tuple]]) -> DataFrame:
-    """The parcels that a function makes of each part."""
+def _send(parts: DataFrame, entries_of: Selection, keys: int, hop: _Hop) -> DataFrame:
+    """The parcels of stored parts."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, payload in zip(batch["part"], batch["payload"]):
-                yield from _parcels(part.as_py(), address(unpack(payload.as_py()))).to_batches()
+                entries = entries_of(unpack(payload.as_py()))
+                yield from hop.parcels(part.as_py(), entries, keys).to_batches()
 
     return parts.select("part", "payload").mapInArrow(send, _PARCEL_SCHEMA)
 
@@ -215,6 +286,10 @@ def _kept_home(parts: DataFrame) -> DataFrame:
     return parts.select("part", F.lit(None).cast("long").alias("source"), "payload")
 
 
+def _rows(columns: Columns, which: np.ndarray | slice) -> Columns:
+    return [column[which] for column in columns]
+
+
 def _joined(tables: Iterable[Columns]) -> Columns:
     return [np.concatenate(columns) for columns in zip(*tables)]
 
