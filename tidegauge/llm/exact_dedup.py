@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.llm.arrays import bounds_of
+from tidegauge.llm.arrays import bounds_of, distinct_rows
 from tidegauge.llm.frames import ids_and_texts, text_or_empty
 from tidegauge.llm.staging import staged
 
@@ -62,12 +62,13 @@ def exact_duplicates(
     outcome = F.coalesce("final", F.struct("id", "size", "wins"))
     return (
         salted.join(final.toDF(*salt_group, "final"), salt_group, "left")
-        .select("digest", outcome.alias("group"), F.posexplode("members").alias("place", "member"))
+        .withColumn("group", outcome)
+        .select("digest", "wins", "group", F.posexplode("members").alias("place", "member"))
         .select(
             F.col("member").alias(id_col),
             F.col("group.id").alias("keep_id"),
             F.col("group.size").alias("group_size"),
-            (F.col("group.wins") & (F.col("place") == 0)).alias("kept"),
+            ((F.col("place") == 0) & F.col("wins") & F.col("group.wins")).alias("kept"),
             "digest",
         )
     )
@@ -98,9 +99,13 @@ def drop_exact_duplicates(
 
 
 def _combine_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and distinct text, the row with the largest id, and all ids from that one down."""
+    """Per batch, text and salt, the row with the largest id, and all ids from that one down.
+
+    Since no row leaves its own salt, it reaches the same task however a retry cuts the batches.
+    """
     for batch in batches:
-        variant = batch["text"].dictionary_encode().indices
+        texts = batch["text"].dictionary_encode().indices
+        _, variant = distinct_rows([texts.to_numpy(), batch["salt"].to_numpy()])
         keys = pa.table({"variant": variant, "id": batch["id"]})
         order = pc.sort_indices(keys, [("variant", "ascending"), ("id", "descending")])
         bounds = bounds_of(np.bincount(variant))
