@@ -1,8 +1,8 @@
 """Byte-level BPE from a file of ranks, run by SentencePiece.
 
-Both merge the adjacent pair that spells the best piece, the leftmost first. So a SentencePiece model
-whose pieces are the vocabulary's tokens, with one character per byte and minus the rank as score,
-makes the same merges. The model is written straight from the ranks; nothing is trained.
+Both merge the adjacent pair that spells the best piece, the leftmost first. So a SentencePiece
+model whose pieces are the vocabulary's tokens, with one character per byte and minus the rank as
+score, makes the same merges. The model is written straight from the ranks; nothing is trained.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
@@ -95,7 +94,8 @@ class ByteBpe:
                 for parts in split
             ]
 
-        return (word_by_word if self.pattern == WORD_PATTERN else whole_texts)(encode)
+        plain = whole_texts(encode)
+        return word_by_word(plain) if self.pattern == WORD_PATTERN else plain
 
     def _decoder(self) -> ArrayFunction:
         pieces = _pieces(SentencePieceProcessor(model_proto=self.model))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tidegauge.llm.arrays import ArrayFunction, as_binaries, as_bytes, bounds_of, slices
 from tidegauge.llm.frames import text_or_empty
@@ -29,7 +30,10 @@ CACHED_WORDS = 600_000
 CACHED_WORD_BYTES = 32
 
 # Tokenizer libraries hold a large object per string, so they are given this many at a time.
-STRINGS_PER_CALL = 2048
+STRINGS_PER_CALL = 256
+
+# Setting up a string costs as much as encoding a word, so this many words are joined into one.
+WORDS_PER_STRING = 100
 
 # The first UTF-8 bytes that no white-space character has.
 _NEVER_SPACE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
@@ -73,15 +77,13 @@ def whole_texts(encode: Encoder) -> ArrayFunction:
     return ids_of
 
 
-def word_by_word(encode: Encoder) -> ArrayFunction:
-    """Like :func:`whole_texts`, for an encoder that starts afresh at the space before a word."""
-    encode_words = whole_texts(encode)
+def word_by_word(encode_words: ArrayFunction) -> ArrayFunction:
+    """Texts to ids, for an encoding that starts afresh at the space before a word."""
     cache: dict[bytes, bytes] = {}
 
     def ids_of(texts: pa.Array) -> pa.BinaryArray:
         data, bounds = as_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & _NEVER_SPACE[data[1:]]
+        is_cut = _begins_word(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = as_binaries(data, cuts).dictionary_encode()
@@ -107,7 +109,11 @@ def load_tokenizer(path: str) -> Callable[[], ArrayFunction]:
     Nothing is added, padded or cut off, and a special token's string in a text is ordinary text.
     """
     definition = Path(path).read_text(encoding="utf-8")
-    strategy = word_by_word if _restarts_at_words(json.loads(definition)) else whole_texts
+    parsed, token_bytes = json.loads(definition), None
+    if _restarts_at_words(parsed):
+        vocabulary = parsed["model"]["vocab"]
+        token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def prepare() -> ArrayFunction:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -120,7 +126,8 @@ def load_tokenizer(path: str) -> Callable[[], ArrayFunction]:
             encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             return [encoding.ids for encoding in encodings]
 
-        return strategy(encode)
+        plain = whole_texts(encode)
+        return plain if token_bytes is None else word_by_word(_joining(plain, token_bytes))
 
     return prepare
 
@@ -140,14 +147,36 @@ def encode_documents(
             yield Encoded(pa.concat_arrays([batch["id"][part]]), np.diff(bounds) + 1, ids)
 
 
+def _begins_word(data: np.ndarray) -> np.ndarray:
+    """For each place, the end included, whether a space stands there before a visible character."""
+    begins = np.zeros(len(data) + 1, bool)
+    begins[:-2] = (data[:-1] == ord(" ")) & _NEVER_SPACE[data[1:]]
+    return begins
+
+
+def _joining(encode_texts: ArrayFunction, token_bytes: np.ndarray) -> ArrayFunction:
+    """Encode words in runs, and tell their ids apart again by how many bytes each token spells."""
+
+    def ids_of(words: pa.Array) -> pa.BinaryArray:
+        data, bounds = as_bytes(words)
+        continues = _begins_word(data)[bounds] & (np.diff(bounds, append=len(data)) > 1)
+        continues[::WORDS_PER_STRING] = False
+        ids = as_bytes(encode_texts(as_binaries(data, bounds[~continues])))[0].view(ID_TYPE)
+        return as_binaries(ids, np.searchsorted(bounds_of(token_bytes[ids]), bounds))
+
+    return ids_of
+
+
 def _restarts_at_words(definition: dict) -> bool:
-    """Whether a tokenizer splits by the byte-level pattern, with nothing that looks across it."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether a tokenizer is plain byte-level BPE, whose tokens spell out every byte of a word."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and set(ByteLevel.alphabet()) <= model["vocab"].keys()
         and all(token["special"] for token in definition.get("added_tokens", []))
     )
