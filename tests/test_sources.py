@@ -78,7 +78,8 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
         (tmp_path / name).write_bytes("\n".join(lines).encode())
     small_splits = spark.newSession()
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    expected = [(n, name, line) for name, rows in files.items() for n, line in enumerate(rows, 1)]
+    paths = {f"file:{tmp_path / name}": lines for name, lines in files.items()}
+    expected = [(n, path, line) for path, rows in paths.items() for n, line in enumerate(rows, 1)]
     for session in (spark, small_splits):
         assert_same_rows(read_export_lines(session, str(tmp_path)), expected)
 

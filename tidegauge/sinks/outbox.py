@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.sinks.partitioned import PartitionedTable, partition_values
@@ -32,13 +32,13 @@ class Outbox:
             spark, path, schema, partition_by=["run_date"], file_format="json"
         )
 
-    def post(self, messages: DataFrame, run_date: dt.date | None = None) -> None:
-        """Post rows of ``subject`` and ``text``. A subject is posted once per date.
+    def post(self, run_date: dt.date | Column, messages: DataFrame) -> None:
+        """Post rows of ``subject`` and ``text``, under one date or under a date of each row's own.
 
-        Without a ``run_date`` for all, each row must have its own in a column of that name.
+        A subject is posted once per date.
         """
-        rows = messages.withColumn("run_date", F.lit(run_date)) if run_date else messages
-        dates = [run_date] if run_date else partition_values(rows, "run_date")
+        rows = messages.withColumn("run_date", F.lit(run_date))
+        dates = partition_values(rows, "run_date") if isinstance(run_date, Column) else [run_date]
         if dates:
             message_id = F.concat_ws("/", F.lit(self._topic), "run_date", "subject")
             rows = rows.withColumn("message_id", message_id)

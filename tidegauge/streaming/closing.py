@@ -268,11 +268,10 @@ class AlertOutbox(SlotAlerts):
     def emit(self, closed: DataFrame, step: int) -> None:
         super().emit(closed, step)
         message = {
-            "run_date": day_of("slot_start"),
             "subject": F.concat_ws("/", F.substring_index("slot_start", " ", -1), "name"),
             "text": alert_text(self._dashboard_url),
         }
-        self.outbox.post(self.alerts.read([step]).withColumns(message))
+        self.outbox.post(day_of("slot_start"), self.alerts.read([step]).withColumns(message))
 
     def result(self) -> DataFrame:
         return self.outbox.read().select(*ALERTS, F.col("text").alias("alert_text"))
