@@ -60,6 +60,12 @@ def test_near_misses_are_left_alone_and_repeats_are_all_found(corpus):
     assert missed == [[]] * 3 and [match.start for match in repeated] == list(range(0, 1050, 21))
 
 
+def test_a_wording_that_repeats_its_own_phrases_is_found_each_time(corpus):
+    wording = next(template for template in TEMPLATES if template.license == "BSD-2-Clause")
+    (matches,) = scan(corpus, [f"{wording.text}\n" * 3])
+    assert [(match.license, match.coverage) for match in matches] == [("BSD-2-Clause", 1)] * 3
+
+
 def test_odd_rows_and_the_end_of_a_very_long_text(corpus):
     rows = [*ODD_ROWS, (7, f"{ODD_ROWS[-1][1]} Released under the MIT License")]
     found = scan_licenses(corpus(rows)).selectExpr("doc_id", "size(matches)")

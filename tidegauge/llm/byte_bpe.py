@@ -68,7 +68,8 @@ class ByteBpe:
         """The ids of a whole text, as little-endian unsigned 32-bit integers.
 
         Null and empty texts have no ids, there are no special tokens, and invalid UTF-8 is read as
-        U+FFFD. Each row stands alone, so repeated rows and other columns make no difference.
+        U+FFFD. Each row stands alone, so repeated rows and other columns make no difference, and an
+        empty table stays empty.
         """
         return map_slices(unicode_text(text), self._encoder, "binary")
 

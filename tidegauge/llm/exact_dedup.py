@@ -36,9 +36,10 @@ def exact_duplicates(
 ) -> DataFrame:
     """One row per input row: its id, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
 
-    Texts are equal if they are identical, and null equals empty. Of equal texts exactly one row is
-    kept: that with the largest id, a null id coming last. Repeated rows all count towards the
-    group, and at most one of them is kept. An empty table gives no rows.
+    Texts are equal if they are identical over their whole length, and null equals empty. Of equal
+    texts exactly one row is kept: that with the largest id, a null id coming last. Repeated rows
+    all count towards the group, and at most one of them is kept. Other columns are ignored, and an
+    empty table gives no rows.
 
     Every text is shuffled once. Only the winner of a salt whose digest also occurs under another
     salt travels again, so the last stage sees at most ``salts`` rows per text.

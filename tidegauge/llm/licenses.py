@@ -68,8 +68,8 @@ def scan_licenses(
     matter. Of overlapping matches the best scoring stays, then the best covered, then the earlier
     template.
 
-    A null or empty text has no matches. Each row stands alone, so null ids and repeated rows are
-    scanned like any other, and an empty table gives no rows.
+    A null or empty text has no matches, and a long one is scanned to its end. Null ids and repeated
+    rows are scanned like any other, other columns are ignored, and an empty table gives no rows.
     """
     index = _Index(templates, least_coverage)
     matches = map_slices(text_or_empty(text_col), lambda: index.scan, _MATCHES, size=1 << 18)
@@ -148,15 +148,27 @@ class _Index:
             words, required = self.words[number], self.required[number]
             if len(shared) < LEAST_FINGERPRINTS * self.sizes[number] or required not in whole:
                 continue
-            # Half a template further on, a diagonal may already belong to its next occurrence.
-            ordered, half = np.array(sorted(diagonals[number])), len(words) // 2
-            for near in np.split(ordered, np.flatnonzero(np.diff(ordered) > half) + 1):
-                band = range(near[0] - min(BAND, half), near[-1] + min(BAND, half) + 1)
-                score, pairs = align(words, text.words, band)
-                coverage = len(pairs) / len(words)
-                if pairs and coverage >= self.least_coverage:
-                    if required in _phrase(text.words[pairs[0][1] : pairs[-1][1] + 1]):
-                        yield score, coverage, number, pairs
+            for score, pairs in self._occurrences(words, text.words, sorted(diagonals[number])):
+                if required in _phrase(text.words[pairs[0][1] : pairs[-1][1] + 1]):
+                    yield score, len(pairs) / len(words), number, pairs
+
+    def _occurrences(
+        self, template: list[bytes], text: list[bytes], diagonals: list[int]
+    ) -> Iterator[tuple]:
+        """The well covered alignments in bands around groups of nearby diagonals.
+
+        Half a template further on, a diagonal may already belong to its next occurrence.
+        """
+        half = len(template) // 2
+        groups = np.split(diagonals, np.flatnonzero(np.diff(diagonals) > half) + 1)
+        bands = [range(g[0] - min(BAND, half), g[-1] + min(BAND, half) + 1) for g in groups]
+        while bands:
+            band = bands.pop()
+            score, pairs = align(template, text, band)
+            if pairs and len(pairs) >= self.least_coverage * len(template):
+                yield score, pairs
+                found = pairs[0][1] - pairs[0][0]
+                bands += [range(band.start, found - half), range(found + half + 1, band.stop)]
 
     def _best(self, text: _Text, alignments: Iterator[tuple]) -> list[tuple]:
         """The alignments that no better one overlaps, as matches."""

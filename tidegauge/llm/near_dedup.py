@@ -48,7 +48,8 @@ def near_duplicates(
 
     A null or wordless text has no shingles and is linked with nothing. So is a row with a null id,
     which has a null component and is kept. Rows that share an id are one document and get the same
-    verdict. An empty table gives no rows.
+    verdict. A long text is compared in full, and a pair exactly at the threshold is linked. Other
+    columns are ignored, and an empty table gives no rows.
     """
     rows = ids_and_texts(docs, id_col, text_col)
     signature = map_slices(

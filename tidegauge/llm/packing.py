@@ -37,6 +37,7 @@ def cut_pieces(
 
     Only a longer document is cut, into full pieces after a first one that may be shorter. A null or
     empty text is one piece with just the end id. Null ids and repeated rows are cut like any other.
+    Other columns are ignored, and an empty table gives no pieces.
     """
     prepare = load_tokenizer(tokenizer_path)
 

@@ -69,8 +69,10 @@ def write_token_files(
 ) -> DataFrame:
     """Export every text's ids and an end id, in ascending order of id, and return the manifest.
 
-    A null or empty text is just the end id. Null ids come first, rows that share an id follow a
-    hash of their text, and repeated rows are all written. An empty table gives an empty manifest.
+    A null or empty text is just the end id, and a long one runs over as many rows as it needs. Null
+    ids come first, rows that share an id follow a hash of their text, and repeated rows are all
+    written. Other columns are ignored, and an empty table gives an empty manifest.
+
     The folder must be one that PyArrow can reach from every executor, and must hold no export yet.
     """
     spark = docs.sparkSession

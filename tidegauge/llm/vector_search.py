@@ -133,7 +133,8 @@ def build_index(
 
     A row takes no part if its id, its vector or a component is null, or if its length is 2**31 or
     more, since its scores might then overflow. Short vectors are filled up with zeros. An id that
-    occurs more than once stands for its greatest vector. An empty table gives an empty index.
+    occurs more than once stands for its greatest vector. Other columns are ignored, and an empty
+    table gives an empty index.
     """
     spark = vectors.sparkSession
     with Scratch(spark) as scratch:
