@@ -22,6 +22,7 @@ from tidegauge.sources.schemas import SchemaError
 from tidegauge.streaming.arrivals import ArrivalVolume
 from tidegauge.streaming.closing import (
     AlertOutbox,
+    ArrivalOrder,
     ClosingJob,
     SlotAlerts,
     SlotMetrics,
@@ -148,7 +149,7 @@ def test_a_file_that_comes_out_of_order_fails_its_batch_until_it_is_set_aside(sp
 
     with pytest.raises(StreamingQueryException, match="1 row.* came out of order"):
         stream.deliver(message_actions=[message("2025-01-01", 5)], feed_actions=[]).run()
-    stream.job_type = partial(SlotMetrics, set_aside=True)
+    stream.job_type = partial(SlotMetrics, order=ArrivalOrder(set_aside=True))
     job = stream.run()
     assert_same_rows(job.result(), closed)
     assert (len(closed), job.late_rows.read().count()) == (2, 1)
@@ -171,6 +172,14 @@ def test_a_fast_clock_closes_no_slot_even_at_the_end(spark, warehouse, tmp_path)
     assert SlotMetrics(spark, tmp_path).replay(warehouse(feed_actions=rows), 1).collect() == []
 
 
+def test_in_joint_order_either_table_closes_a_slot_exactly_an_hour_after_it(spark, tmp_path):
+    stream = Deployment(spark, tmp_path, partial(SlotMetrics, order=ArrivalOrder(joint=True)))
+    stream.deliver(feed_actions=[action("2025-01-01 10:00"), action("2025-01-01 11:15")]).run()
+    tie = message("2025-01-01 10:15", 2, ingested="2025-01-01 11:15")
+    users = stream.deliver(message_actions=[tie]).run().result().where("name = 'dau'")
+    assert_same_rows(users, [("dau", at("2025-01-01 10:00"), 1.0)])
+
+
 def test_a_stalled_table_shows_zeros_while_the_other_goes_on(spark, tmp_path):
     stream = Deployment(spark, tmp_path, ArrivalVolume)
     stream.deliver(message_actions=[message("2025-01-01 10:05")] * 2).run()

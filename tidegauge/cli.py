@@ -70,6 +70,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "first-seen": {"help": "folder of the first-seen table, to spare a pass over all history"},
     "dashboard-url": {"help": "a link to put under each alert"},
     "outbox": {"help": "folder whose outbox takes the live alerts, if not --output"},
+    "joint-order": {**FLAG, "help": "the tables arrive in step: do not wait for a silent one"},
     "set-aside": {**FLAG, "help": "file rows that come out of order as late, and do not fail"},
     "files": {"help": "folder of tab-separated export files"},
     "delivery": {"help": "Parquet file or folder of feed rows; its path names the delivery"},
@@ -95,9 +96,13 @@ def _rule(args: Arguments) -> AlertRule:
 
 def _streaming_job(spark: SparkSession, args: Arguments) -> StreamingJob:
     """The chosen job with the options given. One that it has no use for is an error."""
-    job = STREAMS[args.job]
-    options = {name: getattr(args, name) for name in ("outbox", "dashboard_url", "set_aside")}
-    options["rule"] = _rule(args) if _rule(args) != DEFAULT_RULE else None
+    job, order = STREAMS[args.job], closing.ArrivalOrder(args.joint_order, args.set_aside)
+    options = {
+        "outbox": args.outbox,
+        "dashboard_url": args.dashboard_url,
+        "rule": None if _rule(args) == DEFAULT_RULE else _rule(args),
+        "order": None if order == closing.ArrivalOrder() else order,
+    }
     given = {name: value for name, value in options.items() if value}
     if unused := sorted(given.keys() - inspect.signature(job).parameters.keys()):
         raise SystemExit(f"{args.job} takes no {', '.join(unused)}")
@@ -210,7 +215,7 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 
 ALERT_OPTIONS = "inner-factor outer-factor min-diff dashboard-url"
-STREAM_OPTIONS = f"complete set-aside outbox {ALERT_OPTIONS}"
+STREAM_OPTIONS = f"complete joint-order set-aside outbox {ALERT_OPTIONS}"
 
 # Each command with its required options and its optional ones.
 COMMANDS: dict[Command, tuple[str, str]] = {

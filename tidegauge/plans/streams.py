@@ -12,7 +12,13 @@ from tidegauge.plans.shared_sql import ACTIVITY, SLOT, USER_ACTIVITY
 from tidegauge.session import new_work_folder
 from tidegauge.sources.warehouse import Warehouse
 from tidegauge.streaming.arrivals import ArrivalVolume
-from tidegauge.streaming.closing import AlertOutbox, SlotAlerts, SlotMetrics, UserSessions
+from tidegauge.streaming.closing import (
+    AlertOutbox,
+    ArrivalOrder,
+    SlotAlerts,
+    SlotMetrics,
+    UserSessions,
+)
 from tidegauge.streaming.job import StreamingJob
 from tidegauge.streaming.loads import DimensionTotals
 from tidegauge.streaming.tallies import FeedDailyMetrics, HourlyAudience, NewUsers
@@ -31,7 +37,8 @@ def _replay(job: type[StreamingJob], spark: SparkSession, data_dir: str) -> Data
 
 def stream_slot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five monitored metrics of every slot that has closed."""
-    return _replay(SlotMetrics, spark, data_dir)
+    job = SlotMetrics(spark, new_work_folder(spark, "stream"), ArrivalOrder(joint=True))
+    return job.replay(Warehouse.in_folder(spark, data_dir), complete=False)
 
 
 STREAM_SLOT_METRICS_SQL = f"""
@@ -54,8 +61,9 @@ def stream_alert_outbox(
     spark: SparkSession, data_dir: str, dashboard_url: str = DASHBOARD_URL
 ) -> DataFrame:
     """The messages that the outbox holds after each alert was posted as its slot closed."""
-    job = AlertOutbox(spark, new_work_folder(spark, "stream"), dashboard_url=dashboard_url)
-    return job.replay(Warehouse.in_folder(spark, data_dir))
+    folder = new_work_folder(spark, "stream")
+    job = AlertOutbox(spark, folder, dashboard_url=dashboard_url, order=ArrivalOrder(joint=True))
+    return job.replay(Warehouse.in_folder(spark, data_dir), complete=False)
 
 
 STREAM_ALERT_OUTBOX_SQL = f"""

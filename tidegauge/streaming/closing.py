@@ -48,6 +48,19 @@ LIVE_ALERT = "live_alert"
 LONG_AGO = dt.datetime.min + DAY
 
 
+@dataclass(frozen=True)
+class ArrivalOrder:
+    """What a job may assume about the order of its rows, and what it does if that proves wrong.
+
+    If the order is ``joint``, it holds across both tables, as it does in a replay. Either table
+    then closes slots while the other is silent. With ``set_aside``, rows that come out of order are
+    filed with the late ones, which is the way past a batch that has failed because of them.
+    """
+
+    joint: bool = False
+    set_aside: bool = False
+
+
 @dataclass(frozen=True)
 class Progress:
     """Up to when each table has fully arrived, and the furthest that any counted row reaches."""
@@ -76,30 +89,23 @@ class Progress:
         return replace(self, **later)
 
 
-def _fully_arrived(in_table: Column) -> Column:
-    """Just short of a table's newest arrival, since the next batch may hold more of that moment."""
-    return F.max(F.when(in_table, F.col("ingested_at"))) - F.lit(dt.timedelta.resolution)
-
-
-def _confirmed_time() -> Column:
-    """The time that both the device's clock and the store's have reached."""
-    return F.least("time", "ingested_at")
+def _just_before(time: Column) -> Column:
+    return time - F.lit(dt.timedelta.resolution)
 
 
 class ClosingJob(StreamingJob):
     """Carries open work from step to step, and emits the part that each step closes.
 
     A step writes its outputs to folders named by its number and commits the open work last, so a
-    step that is repeated after a stop replaces its own outputs and nothing else. To get past a
-    batch that failed for rows out of order, ``set_aside`` files those with the late rows.
+    step that is repeated after a stop replaces its own outputs and nothing else.
     """
 
     open_schema: Schema
     needs_whole_deliveries = True
 
-    def __init__(self, spark: SparkSession, folder: str, set_aside: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, order: ArrivalOrder = ArrivalOrder()):
         super().__init__(spark, folder)
-        self._set_aside = set_aside
+        self._order = order
         self._work = SnapshotTable(spark, f"{folder}/open", self.open_schema)
         self.late_rows = self.step_table("late_rows", LATE_ROWS)
 
@@ -135,14 +141,14 @@ class ClosingJob(StreamingJob):
         watched = batch.persist().observe(
             seen,
             F.count_if(is_behind).alias("behind"),
-            _fully_arrived(is_feed()).alias("feed_arrival"),
-            _fully_arrived(is_message()).alias("message_arrival"),
+            self._fully_arrived(is_feed()).alias("feed_arrival"),
+            self._fully_arrived(is_message()).alias("message_arrival"),
             F.max(F.when(~late, self.clock())).alias("greatest_time"),
         )
         try:
             self.late_rows.put(watched.where(late), batch_id)
             moments = dict(seen.get)
-            if (behind := moments.pop("behind")) and not self._set_aside:
+            if (behind := moments.pop("behind")) and not self._order.set_aside:
                 raise ReconciliationError(
                     f"{behind} row(s) came out of order: they are on time, "
                     f"but everything up to {progress.horizon} is closed"
@@ -160,6 +166,11 @@ class ClosingJob(StreamingJob):
         if complete.horizon > progress.horizon:
             self._close(self._work.draft(open_work), complete, batch_id)
 
+    def _fully_arrived(self, in_table: Column) -> Column:
+        """Just short of a table's newest arrival; the next batch may hold more of that moment."""
+        arrival = F.when(in_table | F.lit(self._order.joint), F.col("ingested_at"))
+        return _just_before(F.max(arrival))
+
     def _is_closed(self, progress: Progress) -> Column:
         return self.reach() <= moment(progress.horizon)
 
@@ -183,6 +194,9 @@ class SlotJob(ClosingJob):
         **dict.fromkeys(USER_SLOT_COUNTS, "bigint"),
     }
 
+    # Whether a row stamped ahead of its arrival closes slots by that stamp when the input ends.
+    trusts_devices = False
+
     def absorb(self, open_work: DataFrame, activity: DataFrame) -> DataFrame:
         # Rows enter as counts of one, so that a single shuffle both counts and merges them.
         ones = [flag.cast("long").alias(name) for name, flag in activity_flags().items()]
@@ -191,19 +205,20 @@ class SlotJob(ClosingJob):
         return merged.agg(*sums(USER_SLOT_COUNTS))
 
     def reach(self) -> Column:
-        return F.col("slot_start") + F.lit(SLOT)
+        return _just_before(F.col("slot_start") + F.lit(SLOT))
+
+    def clock(self) -> Column:
+        time = F.col("time")
+        return _just_before(time if self.trusts_devices else F.least(time, "ingested_at"))
 
 
 class SlotMetrics(SlotJob):
     """The five monitored metrics, appended for each slot an hour after it ends."""
 
-    def __init__(self, spark: SparkSession, folder: str, set_aside: bool = False):
-        super().__init__(spark, folder, set_aside)
+    def __init__(self, spark: SparkSession, folder: str, order: ArrivalOrder = ArrivalOrder()):
+        super().__init__(spark, folder, order)
         self.slots = self.step_table("slots", SLOT_METRICS)
 
-    def clock(self) -> Column:
-        return _confirmed_time()
-
     def emit(self, closed: DataFrame, step: int) -> None:
         self.slots.put(named_metrics(slot_counts(closed)), step)
 
@@ -217,14 +232,16 @@ class SlotAlerts(SlotJob):
     The history gains 480 rows a day whatever the traffic, so it is kept as one compact table.
     """
 
+    trusts_devices = True
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         rule: AlertRule = DEFAULT_RULE,
-        set_aside: bool = False,
+        order: ArrivalOrder = ArrivalOrder(),
     ):
-        super().__init__(spark, folder, set_aside)
+        super().__init__(spark, folder, order)
         self.rule = rule
         self.history = SnapshotTable(spark, f"{folder}/history", {**SLOT_METRICS, "step": "bigint"})
         self.alerts = self.step_table("alerts", {**ALERTS, "med_diff": "double"})
@@ -249,6 +266,8 @@ class AlertOutbox(SlotAlerts):
     By default that is the job's own folder. A message is filed under the date of its slot.
     """
 
+    trusts_devices = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -256,15 +275,12 @@ class AlertOutbox(SlotAlerts):
         rule: AlertRule = DEFAULT_RULE,
         outbox: str | None = None,
         dashboard_url: str | None = None,
-        set_aside: bool = False,
+        order: ArrivalOrder = ArrivalOrder(),
     ):
-        super().__init__(spark, folder, rule, set_aside)
+        super().__init__(spark, folder, rule, order)
         self.outbox = Outbox(spark, outbox or folder, LIVE_ALERT, ALERTS)
         self._dashboard_url = dashboard_url
 
-    def clock(self) -> Column:
-        return _confirmed_time()
-
     def emit(self, closed: DataFrame, step: int) -> None:
         super().emit(closed, step)
         message = {
@@ -282,8 +298,8 @@ class UserSessions(ClosingJob):
 
     open_schema = SESSIONS
 
-    def __init__(self, spark: SparkSession, folder: str, set_aside: bool = False):
-        super().__init__(spark, folder, set_aside)
+    def __init__(self, spark: SparkSession, folder: str, order: ArrivalOrder = ArrivalOrder()):
+        super().__init__(spark, folder, order)
         self.sessions = self.step_table("sessions", SESSIONS)
 
     def transform(self, inbox: Warehouse) -> DataFrame:
