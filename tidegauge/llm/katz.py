@@ -54,6 +54,9 @@ _END, _FIRST_WORD = 1, 2
 
 _BYTES_PER_TOKEN = 6
 
+# Below this, the digits of a weight are only the noise of its sums, which would not compress.
+_WEIGHT_STEP = 2.0**-44
+
 _SCORE_SCHEMA = "id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -289,7 +292,8 @@ def _weigh_contexts(
         # Both floors hold by construction; they only keep rounding from undercutting them.
         left = np.maximum(count - taken, RESERVE) / count
         left_below = np.maximum(1 - taken_below, RESERVE / summary.tokens)
-        return as_part(part, [*context, count, np.log10(left / left_below)])
+        weight = np.round(np.log10(left / left_below) / _WEIGHT_STEP) * _WEIGHT_STEP
+        return as_part(part, [*context, count, weight])
 
     lookups = [(counts[n - 1], lambda followers: followers[1 : n + 1])]
     if n > 1:

@@ -12,6 +12,7 @@ parts.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -98,7 +99,10 @@ class _Hop:
 
 
 def pack(columns: Columns) -> bytes:
-    """Compress columns of integers or doubles, each byte of significance on its own."""
+    """Compress columns of integers or doubles, each byte of significance on its own.
+
+    Ascending integers are stored as their steps, and of doubles only those that are not zero.
+    """
     header, planes = [len(columns)], []
     for column in columns:
         kind = _FLOAT if column.dtype.kind == "f" else _PLAIN
@@ -107,6 +111,9 @@ def pack(columns: Columns) -> bytes:
             kind, column = _ASCENDING, np.concatenate([column[:1], column[1:] - column[:-1]])
         width = (int(column.view("<u8").max(initial=0)).bit_length() + 7) // 8
         header += [kind, len(column), width]
+        if kind == _FLOAT:
+            planes.append(np.packbits(column != 0).tobytes())
+            column = column[column != 0]
         planes += [column.view(np.uint8)[place::8].tobytes() for place in range(width)]
     planes.insert(0, np.array(header, "<u4").tobytes())
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, planes)))
@@ -117,15 +124,26 @@ def pack(columns: Columns) -> bytes:
 
 def unpack(payload: bytes) -> Columns:
     """The inverse of :func:`pack`."""
-    data = np.frombuffer(zstandard.decompress(payload), np.uint8)
-    at = 4 + 12 * int(data[:4].view("<u4")[0])
-    columns = []
-    for kind, length, width in data[4:at].view("<u4").reshape(-1, 3).tolist():
-        column = np.zeros(length, "<f8" if kind == _FLOAT else "<i8")
+    data = io.BytesIO(zstandard.decompress(payload))
+
+    def take(size: int) -> np.ndarray:
+        return np.frombuffer(data.read(size), np.uint8)
+
+    def interleave(length: int, width: int) -> np.ndarray:
+        column = np.zeros(length, "<i8")
         for place in range(width):
-            column.view(np.uint8)[place::8] = data[at : at + length]
-            at += length
-        columns.append(column.cumsum() if kind == _ASCENDING else column)
+            column.view(np.uint8)[place::8] = take(length)
+        return column
+
+    columns, count = [], int(take(4).view("<u4")[0])
+    for kind, length, width in take(12 * count).view("<u4").reshape(-1, 3).tolist():
+        if kind == _FLOAT:
+            filled = np.flatnonzero(np.unpackbits(take((length + 7) // 8)))
+            columns.append(np.zeros(length))
+            columns[-1][filled] = interleave(len(filled), width).view("<f8")
+        else:
+            column = interleave(length, width)
+            columns.append(column.cumsum() if kind == _ASCENDING else column)
     return columns
 
 
