@@ -70,32 +70,52 @@ def map_slices(
     return F.arrow_udf(sliced, returns)(values)
 
 
-def sorted_order(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """The stable order of rows of non-negative integers, by their first column and so on."""
-    order = places = np.arange(len(columns[0]))
-    shift = len(places).bit_length()
-    for column in reversed(columns):
-        values = column[order].astype(np.int64, copy=False)
-        if int(values.max(initial=0)).bit_length() + shift < 64:
-            # Sorting values that carry their place is several times faster than an argsort.
-            order = order[np.sort(values << shift | places) & ((1 << shift) - 1)]
-        else:
-            order = order[np.argsort(values, kind="stable")]
-    return order
+def sort_stably(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative integers in order, and where each came from. Equal ones keep their order."""
+    shift = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + shift > 64:
+        order = np.argsort(values, kind="stable")
+        return values[order], order
+    # Sorting values that carry their place is several times faster than an argsort.
+    placed = values.astype(np.uint64)
+    placed <<= shift
+    placed |= np.arange(len(values), dtype=np.uint64)
+    placed.sort()
+    return (placed >> shift).view(np.int64), (placed & ((1 << shift) - 1)).view(np.int64)
 
 
 def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct row first occurs, in sorted order, and each row's index among those."""
-    order = sorted_order(columns)
-    is_new = np.arange(len(order)) == 0
-    for column in columns:
-        values = column[order]
+    """Where each distinct row of non-negative integers first occurs, in sorted order.
+
+    Also returns each row's index among those.
+    """
+    *leading, last = _fewest_columns(columns)
+    values, order = sort_stably(last)
+    in_order = [values]
+    for column in reversed(leading):
+        values, moved = sort_stably(column[order])
+        order, in_order = order[moved], [values, *(other[moved] for other in in_order)]
+    is_new = np.zeros(len(order), bool)
+    is_new[:1] = True
+    for values in in_order:
         is_new[1:] |= values[1:] != values[:-1]
     index = np.empty_like(order)
     index[order] = np.cumsum(is_new) - 1
     return order[is_new], index
 
 
+def _fewest_columns(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Neighbouring columns as digits of one number, as far as that can still carry its place."""
+    merged, span, most = [], 0, 1 << (64 - len(columns[0]).bit_length())
+    for column in columns:
+        base = int(column.max(initial=0)) + 1
+        if merged and span * base < most:
+            merged[-1], span = merged[-1] * np.int64(base) + column, span * base
+        else:
+            merged, span = [*merged, column], base
+    return merged
+
+
 class Words(NamedTuple):
     """The words of several texts: text ``i`` is ``codes[bounds[i]:bounds[i + 1]]``.
 

@@ -226,21 +226,19 @@ def _encode(scratch: Scratch, worded: DataFrame, words: KeyedTable) -> DataFrame
     return with_lookups(scratch, worded, [(words, lambda block: block[3:])], replace)
 
 
-def _ngrams(tokens: np.ndarray, order: int) -> tuple[np.ndarray, Columns]:
-    """Which tokens end an n-gram, and those n-grams.
+def _ngram_ends(tokens: np.ndarray, order: int) -> np.ndarray | slice:
+    """Which tokens end an n-gram.
 
     A document's first word has the end before it as its context, and no context reaches past that.
     A block finishes with an end, so for its first document that one wraps around.
     """
-    columns = [np.roll(tokens, back) for back in reversed(range(order))]
-    is_whole = np.ones(len(tokens), bool)
-    for inner in columns[1:-1]:
-        is_whole &= inner != _END
-    return is_whole, [column[is_whole] for column in columns]
+    inner = [np.roll(tokens != _END, back) for back in range(1, order - 1)]
+    return np.logical_and.reduce(inner) if inner else slice(None)
 
 
 def _keys_of_block(order: int, block: Columns) -> Columns:
-    return _ngrams(block[0], order)[1]
+    ends = _ngram_ends(block[0], order)
+    return [np.roll(block[0], back)[ends] for back in reversed(range(order))]
 
 
 def _count(scratch: Scratch, blocks: DataFrame, order: int, size: int, least: int) -> KeyedTable:
@@ -309,21 +307,22 @@ def _score_block(summary: Summary, _: int, block: Columns, found: list[Columns])
 
     def per_token(order: int, column: int) -> np.ndarray:
         values = np.zeros(len(tokens), found[order - 1][column].dtype)
-        values[_ngrams(tokens, order)[0]] = found[order - 1][column]
+        values[_ngram_ends(tokens, order)] = found[order - 1][column]
         return values
 
-    def log_probability(order: int) -> np.ndarray:
+    def log_probability(order: int, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """For the tokens ``at`` some places, given the counts of the n-grams that they end."""
+        result, seen = np.empty(len(at)), counts > 0
         if order == 1:
-            context_count = np.full(len(tokens), summary.tokens)
-            result = np.full(len(tokens), np.log10(summary.unknown_probability))
+            context_counts, result[~seen] = summary.tokens, np.log10(summary.unknown_probability)
         else:
-            result = np.roll(per_token(order - 1, 1), 1) + log_probability(order - 1)
-            context_count = np.roll(per_token(order - 1, 0), 1)
-        count = per_token(order, 0)
-        seen = count > 0
-        result[seen] = np.log10(summary.discounted(order, count[seen]) / context_count[seen])
+            shorter, weights, unseen = per_token(order - 1, 0), per_token(order - 1, 1), at[~seen]
+            backed_off = log_probability(order - 1, unseen, shorter[unseen])
+            context_counts, result[~seen] = shorter[at[seen] - 1], weights[unseen - 1] + backed_off
+        result[seen] = np.log10(summary.discounted(order, counts[seen]) / context_counts)
         return result
 
+    scores = log_probability(len(found), np.arange(len(tokens)), per_token(len(found), 0))
     starts = np.flatnonzero(np.roll(tokens, 1) == _END)
     counts, smoothed_total = per_token(1, 0), summary.tokens + sum(summary.spectra[0]) + 1
     return pa.table(
@@ -332,6 +331,6 @@ def _score_block(summary: Summary, _: int, block: Columns, found: list[Columns])
             "n_tokens": np.diff(starts, append=len(tokens)),
             "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
             "base_score": np.add.reduceat(np.log10((counts + 1) / smoothed_total), starts),
-            "score": np.add.reduceat(log_probability(len(found)), starts),
+            "score": np.add.reduceat(scores, starts),
         }
     )

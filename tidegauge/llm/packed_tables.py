@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.llm.arrays import bounds_of, distinct_rows, sorted_order
+from tidegauge.llm.arrays import bounds_of, distinct_rows, sort_stably
 from tidegauge.llm.staging import Scratch
 
 PART_SCHEMA = "part long, payload binary"
@@ -82,14 +82,17 @@ class _Hop:
     def destinations(self, keys: Columns) -> np.ndarray:
         mixed = np.zeros(len(keys[0]), np.uint64)
         for column in keys:
-            mixed = (mixed ^ mixed >> 32 ^ column.astype(np.uint64)) * _SPREADER
-        return ((mixed >> 32) * np.uint64(self.size) >> 32).view(np.int64) // self.stride
+            mixed ^= mixed >> 32
+            mixed ^= column.view(np.uint64)
+            mixed *= _SPREADER
+        homes = ((mixed >> 32) * np.uint64(self.size) >> 32).view(np.int64)
+        return homes // self.stride
 
     def parcels(self, source: int, entries: Columns, keys: int) -> pa.Table:
         """A part's entries, summed by key, in one parcel per destination."""
         entries = totals(entries, keys)
         destinations = self.destinations(entries[:keys])
-        order, bounds = sorted_order([destinations]), bounds_of(np.bincount(destinations))
+        order, bounds = sort_stably(destinations)[1], bounds_of(np.bincount(destinations))
         lane = xxhash.xxh3_64_intdigest(str(source).encode()) % self.lanes
         addressed = (
             (to * self.lanes + lane, _rows(entries, order[bounds[to] : bounds[to + 1]]))
@@ -221,7 +224,7 @@ def _with_answers(
             keys = keys_of(own)
             first, index = distinct_rows(keys)
             place = np.empty_like(first)
-            place[sorted_order([hop.destinations(_rows(keys, first))])] = np.arange(len(first))
+            place[sort_stably(hop.destinations(keys)[first])[1]] = np.arange(len(first))
             answers = _joined(unpack(row["payload"]) for row in rows if row["lookup"] == number)
             found.append(_rows(answers or _empty(width), place[index]))
         return finish(rows[0]["part"], own, found)
