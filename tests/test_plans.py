@@ -43,7 +43,7 @@ def outcomes(request, spark, awkward, sample, tmp_path_factory):
     folders = {"awkward": awkward, "sample": sample(0.001), "empty": empty}
     items = (item for item in request.session.items if item.module is request.module)
     selected = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (name, tables): pool.submit(check, spark.newSession(), name, tables, folders[tables])
         for name, tables in selected
