@@ -116,8 +116,9 @@ class KatzModel:
 
         ``score`` is the log10 probability of the whole text, and ``base_score`` the same under
         add-one smoothed word counts, as a yardstick. Both are always finite. A null or empty text
-        is a lone end. Null ids and repeated rows are scored like any other, an empty table gives no
-        rows, and a model that learned from nothing scores everything 0.
+        is a lone end, and other columns are ignored. Null ids and repeated rows are scored like any
+        other, an empty table gives no rows, and a model that learned from nothing scores everything
+        0.
         """
         order = len(self.summary.spectra)
         lookups = [

@@ -98,7 +98,7 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`packed_pieces` of all documents."""
+    """Where each piece of each document lies among sequences of 1,024 tokens."""
     return packed_pieces(read_table(spark, data_dir, "documents"))
 
 
