@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidegauge.llm.arrays import map_slices
@@ -133,27 +133,13 @@ def train_identifier(
     A language contributes those with the smallest hashes. So the sample does not depend on ids or
     partitioning, and a text counts once however often it is copied.
     """
-    labelled = docs.select(
-        F.col(lang_col).cast("string").alias("lang"), _if_lettered(text_col).alias("text")
-    )
-    labelled = labelled.dropna().withColumn("hash", F.xxhash64("text"))
-    labels = docs.select(F.count_distinct(lang_col)).first()[0]
-    if labels > MOST_LANGUAGES:
-        raise ValueError(f"{lang_col} has {labels} values; at most {MOST_LANGUAGES} can be learned")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    chosen = labelled.select("lang", "hash").distinct().withColumn("place", place)
-    chosen = chosen.where(F.col("place") <= rows_per_language)
-    sample = (
-        labelled.join(F.broadcast(chosen), ["lang", "hash"], "left_semi")
-        .distinct()
-        .select("lang", "hash", map_slices(F.col("text"), lambda: _sparse_features, "binary"))
-    )
     examples: dict[str, dict[str, list[Sparse]]] = {}
     family_of = {language: family for family, members in families.items() for language in members}
-    for language, _, packed in sorted(sample.collect()):
-        entries = np.frombuffer(packed, _ENTRY)
-        family = examples.setdefault(family_of.get(language, language), {})
-        family.setdefault(language, []).append((entries["index"], entries["value"]))
+    for language, _, packed in sorted(_sample(docs, text_col, lang_col, rows_per_language)):
+        own = examples.setdefault(family_of.get(language, language), {}).setdefault(language, [])
+        if len(own) < rows_per_language:
+            entries = np.frombuffer(packed, _ENTRY)
+            own.append((entries["index"], entries["value"]))
     pooled = {family: sum(members.values(), []) for family, members in examples.items()}
     within = {family: Tournament.fit(members) for family, members in examples.items()}
     return LanguageIdentifier(Tournament.fit(pooled), within)
@@ -177,6 +163,27 @@ def keep_identified(
     return docs.where(wanted & (found["score"] >= least_score))
 
 
+def _sample(docs: DataFrame, text_col: str, lang_col: str, size: int) -> list[Row]:
+    """The language, hash and features of a few more than ``size`` distinct texts per language.
+
+    A sketch of each language's distinct texts says below which hash those lie, so no language's
+    rows ever meet in one task.
+    """
+    labelled = docs.select(F.col(lang_col).cast("string"), _if_lettered(text_col))
+    labelled = labelled.toDF("lang", "text").dropna().withColumn("hash", F.xxhash64("text"))
+    counted = labelled.groupBy("lang").agg(F.approx_count_distinct("hash"))
+    counts = dict(counted.take(MOST_LANGUAGES + 1))
+    if len(counts) > MOST_LANGUAGES:
+        raise ValueError(f"{lang_col} has over {MOST_LANGUAGES} values, more than can be learned")
+    if not counts:
+        return []
+    shares = F.lit([(1.2 * size + 20) / count for count in counts.values()])
+    share = F.map_from_arrays(F.lit(list(counts)), shares)[F.col("lang")]
+    chosen = labelled.where(F.col("hash") / float(2**64) + 0.5 < share).distinct()
+    features = map_slices(F.col("text"), lambda: _sparse_features, "binary")
+    return chosen.select("lang", "hash", features).collect()
+
+
 def _if_lettered(text: Column | str) -> Column:
     valid = F.make_valid_utf8(text_or_empty(text))
     return F.when(valid.rlike(r"\p{L}"), valid)
