@@ -55,22 +55,27 @@ def number_rows(
     return numbered.select(*map(quoted, dict.fromkeys([*rows.columns, name])))
 
 
+def deal(scratch: Scratch, rows: DataFrame, key: str, share: Column) -> tuple[DataFrame, DataFrame]:
+    """Deal each key's rows out to parts by their ``id``, where a row fills ``share`` of a part.
+
+    Returns the rows with their ``part``, and the keys with their number of ``parts``.
+    """
+    parts = scratch.table(rows.groupBy(key).agg(F.ceil(F.sum(share)).alias("parts")), "parts")
+    own_part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    return rows.join(parts, key).withColumn("part", own_part).drop("parts"), parts
+
+
 def tile(
     scratch: Scratch, hosts: DataFrame, guests: DataFrame, key: str, share: Column
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides a ``part``, so that each guest meets its key's hosts in a bounded group.
 
-    A key must have a bounded number of hosts, but may have any number of guests, each of which
-    fills ``share`` of a group. Guests are dealt out by their ``id``, and hosts are repeated per
-    part.
+    A key must have a bounded number of hosts, but may have any number of guests. The guests are
+    dealt out by :func:`deal`, and the hosts are repeated in every part.
     """
-    parts = scratch.table(guests.groupBy(key).agg(F.ceil(F.sum(share)).alias("parts")), "parts")
+    guests, parts = deal(scratch, guests, key, share)
     every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    own_part = F.pmod(F.xxhash64("id"), F.col("parts"))
-    return (
-        hosts.join(parts, key).withColumn("part", every_part).drop("parts"),
-        guests.join(parts, key).withColumn("part", own_part).drop("parts"),
-    )
+    return hosts.join(parts, key).withColumn("part", every_part).drop("parts"), guests
 
 
 def quoted(name: str) -> Column:

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.llm.frames import hash_range, number_rows, tile
+from tidegauge.llm.frames import deal, number_rows, tile
 from tidegauge.llm.staging import Scratch, staged
 from tidegauge.session import shuffle_partitions
 
@@ -37,6 +37,7 @@ RING_ROWS = 256
 QUERY_ROWS = 4096
 
 _LLOYD_STEPS = 8
+_BANDS_PER_LOG = 64
 _NO_FLOOR = -(2**63) + 1
 
 # Bounds are computed in floating point, so they are raised by this share of their scale.
@@ -145,13 +146,14 @@ def build_index(
         centres = _fit_pivots(_matrix(sample, width or 1).astype(float), pivots)
         located = scratch.table(_locate(usable, centres, all_distances=False), "located")
 
-        # Sections follow the distance, and a hash splits up vectors that all lie equally far out.
-        by_hash = hash_range(spark, F.xxhash64("id"))
-        section = F.struct(F.floor(64 * F.log1p("distance")), by_hash)
+        # Vectors are numbered band by band. A band of many equally distant ones is cut into parts.
         rows = min(shell_rows, max(RING_ROWS, math.ceil(count / shuffle_partitions(spark))))
-        numbered = number_rows(located, "shell", "pivot", section, ["distance", "id"])
+        band = F.floor(_BANDS_PER_LOG * F.log1p("distance")) * len(centres) + F.col("pivot")
+        banded, _ = deal(scratch, located.withColumn("band", band), "band", F.lit(1 / rows))
+        section = F.struct("band", "part")
+        numbered = number_rows(banded, "shell", "pivot", section, ["distance", "id"])
         shell = F.floor(F.col("shell") / rows) * len(centres) + F.col("pivot")
-        entries = staged(numbered.withColumn("shell", shell), "vector-index")
+        entries = staged(numbered.withColumn("shell", shell).drop("band", "part"), "vector-index")
     pivot_norms = F.lit(np.linalg.norm(centres, axis=1))
     shells = entries.groupBy("shell", "pivot").agg(
         F.min("distance").alias("inner"),
