@@ -149,6 +149,7 @@ def test_a_file_that_comes_out_of_order_fails_its_batch_until_it_is_set_aside(sp
 
     with pytest.raises(StreamingQueryException, match="1 row.* came out of order"):
         stream.deliver(message_actions=[message("2025-01-01", 5)], feed_actions=[]).run()
+    assert job.late_rows.read().isEmpty()
     stream.job_type = partial(SlotMetrics, order=ArrivalOrder(set_aside=True))
     job = stream.run()
     assert_same_rows(job.result(), closed)

@@ -20,7 +20,7 @@ from abc import abstractmethod
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.measures import activity_flags, is_feed, is_message, sums
@@ -136,27 +136,12 @@ class ClosingJob(StreamingJob):
         last_batch_id, progress, open_work = self._resume()
         if batch_id <= last_batch_id:
             return
-        is_behind = ~is_late() & (F.col("time") <= moment(progress.horizon))
-        late, seen = is_late() | is_behind, Observation()
-        watched = batch.persist().observe(
-            seen,
-            F.count_if(is_behind).alias("behind"),
-            self._fully_arrived(is_feed()).alias("feed_arrival"),
-            self._fully_arrived(is_message()).alias("message_arrival"),
-            F.max(F.when(~late, self.clock())).alias("greatest_time"),
-        )
-        try:
-            self.late_rows.put(watched.where(late), batch_id)
-            moments = dict(seen.get)
-            if (behind := moments.pop("behind")) and not self._order.set_aside:
-                raise ReconciliationError(
-                    f"{behind} row(s) came out of order: they are on time, "
-                    f"but everything up to {progress.horizon} is closed"
-                )
-            draft = self._work.draft(self.absorb(open_work, batch.where(~late)))
-        finally:
-            batch.unpersist()
-        self._close(draft, progress.advanced(**moments), batch_id)
+        # Each pass decodes only the columns that it needs, which is faster than caching the batch.
+        is_counted = ~is_late() & (F.col("time") > moment(progress.horizon))
+        advanced = self._advance(progress, batch, is_counted)
+        self.late_rows.put(batch.where(~is_counted), batch_id)
+        draft = self._work.draft(self.absorb(open_work, batch.where(is_counted)))
+        self._close(draft, advanced, batch_id)
 
     def caught_up(self) -> None:
         """Close what only waited for a quiet table, now that nothing more is on its way."""
@@ -166,6 +151,22 @@ class ClosingJob(StreamingJob):
         if complete.horizon > progress.horizon:
             self._close(self._work.draft(open_work), complete, batch_id)
 
+    def _advance(self, progress: Progress, batch: DataFrame, is_counted: Column) -> Progress:
+        """The progress after a batch. One that is out of order fails before anything is written."""
+        summary = batch.agg(
+            F.count_if(~is_counted & ~is_late()).alias("behind"),
+            self._fully_arrived(is_feed()).alias("feed_arrival"),
+            self._fully_arrived(is_message()).alias("message_arrival"),
+            F.max(F.when(is_counted, self.clock())).alias("greatest_time"),
+        )
+        moments = summary.first().asDict()
+        if (behind := moments.pop("behind")) and not self._order.set_aside:
+            raise ReconciliationError(
+                f"{behind} row(s) came out of order: they are on time, "
+                f"but everything up to {progress.horizon} is closed"
+            )
+        return progress.advanced(**moments)
+
     def _fully_arrived(self, in_table: Column) -> Column:
         """Just short of a table's newest arrival; the next batch may hold more of that moment."""
         arrival = F.when(in_table | F.lit(self._order.joint), F.col("ingested_at"))
