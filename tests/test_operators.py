@@ -85,6 +85,19 @@ def test_a_reply_is_strictly_later_and_within_a_day(warehouse):
     )
 
 
+def test_replies_within_a_burst_are_found_across_its_spans(warehouse):
+    rng = random.Random(5)
+    sent = [(rng.randrange(240) / 4, rng.choice([1] * 15 + [2])) for _ in range(150)]
+    rows = [message(f"2025-01-01 10:00:{second:05.2f}", user, 3 - user) for second, user in sent]
+    waits = [
+        min((then - second for then, by in sent if by != user and then > second), default=None)
+        for second, user in sent
+    ]
+    found = messaging.reply_waits(warehouse(message_actions=rows).messages)
+    each = F.array_repeat(F.col("wait").cast("double"), F.col("messages").cast("int"))
+    assert_same_rows(found.select(F.explode(each)), zip(waits))
+
+
 @pytest.mark.parametrize("banded", [False, True])
 def test_histogram_quantiles_are_exact(spark, banded):
     rng, levels = random.Random(3), [0.0, 0.25, 0.5, 0.9, 1.0]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidegauge.functions.measures import sums
-from tidegauge.functions.timeparts import DAY, day_of, seconds_between, slot_of
+from tidegauge.functions.timeparts import DAY, day_of, seconds_between
 from tidegauge.operators.histograms import quantile, with_ranks
 from tidegauge.session import materialize
 
@@ -16,6 +16,10 @@ REPLY_LIMIT = DAY
 PAIR = ("user_low", "user_high")
 SIDES = ("low", "high")
 
+# Conversations are cut into spans. However many messages a pair sends, a span has at most 5 million
+# distinct times and a year 6.3 million spans, so neither sort outgrows a task.
+SPAN = "5 seconds"
+
 
 def between_users(messages: DataFrame) -> DataFrame:
     """Messages from one known user to another."""
@@ -65,15 +69,15 @@ def reply_waits(messages: DataFrame) -> DataFrame:
 
     The wait ends with the other side's first strictly later message, and is null if none comes
     within a day. No task sees a whole conversation: the reply is sought within the message's own
-    slot, and failing that among each side's first messages of the pair's later slots.
+    span, and failing that among each side's first messages of the pair's later spans.
     """
-    pair_slot = [*PAIR, "slot"]
+    pair_span, span = [*PAIR, "span"], F.window("time", SPAN)["start"]
     moments = (
         _sent_per_pair(messages, "time")
-        .select(*PAIR, "time", "sent_by_low", "sent_by_high", slot_of().alias("slot"))
+        .select(*PAIR, "time", "sent_by_low", "sent_by_high", span.alias("span"))
         # The join below implies this filter on one branch only; on both, they share one shuffle.
-        .where(F.col("slot").isNotNull())
-        .repartition(*pair_slot)
+        .where(F.col("span").isNotNull())
+        .repartition(*pair_span)
     )
     wrote_at = {side: F.when(F.col(f"sent_by_{side}") > 0, F.col("time")) for side in SIDES}
 
@@ -82,10 +86,10 @@ def reply_waits(messages: DataFrame) -> DataFrame:
         backwards = Window.partitionBy(*keys).orderBy(F.desc(order))
         return backwards.rowsBetween(Window.unboundedPreceding, -1)
 
-    after_slot = (
-        moments.groupBy(*pair_slot)
+    after_span = (
+        moments.groupBy(*pair_span)
         .agg(*(F.min(wrote_at[side]).alias(side) for side in SIDES))
-        .withColumns({side: F.min(side).over(later(PAIR, "slot")) for side in SIDES})
+        .withColumns({side: F.min(side).over(later(PAIR, "span")) for side in SIDES})
     )
     directions = [
         F.struct(F.col(f"sent_by_{sender}").alias("messages"), F.col(other).alias("reply_at"))
@@ -93,10 +97,10 @@ def reply_waits(messages: DataFrame) -> DataFrame:
     ]
     wait = seconds_between("time", "reply_at")
     return (
-        moments.join(after_slot, pair_slot)
+        moments.join(after_span, pair_span)
         .withColumns(
             {
-                side: F.coalesce(F.min(wrote_at[side]).over(later(pair_slot, "time")), side)
+                side: F.coalesce(F.min(wrote_at[side]).over(later(pair_span, "time")), side)
                 for side in SIDES
             }
         )
