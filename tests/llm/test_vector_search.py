@@ -40,6 +40,13 @@ def test_ties_a_hot_vector_and_lengths_of_all_sizes(spark):
     assert index.entries.groupBy("shell").count().groupBy().max("count").first()[0] == 600
 
 
+def test_copies_of_one_vector_find_the_smallest_ids_but_their_own(spark):
+    vectors = dict.fromkeys(range(40), [3, 4]) | {40: [4, 3], 41: [-5, 5]}
+    table = as_frame(spark, vectors.items(), SCHEMA)
+    found = build_index(table, pivots=1).top_k(table, k=3)
+    assert_same_rows(found, every_pair(vectors, vectors, 3))
+
+
 def test_bounds_spare_most_shells_of_clustered_vectors(spark, monkeypatch):
     draw = np.random.default_rng(1)
     points = np.repeat(1000 * np.eye(8, dtype=int), 100, axis=0) + draw.integers(-20, 21, (800, 8))

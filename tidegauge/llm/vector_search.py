@@ -238,10 +238,24 @@ def _locate(vectors: DataFrame, pivots: np.ndarray, all_distances: bool) -> Data
     return vectors.mapInArrow(locate, schema + ", distances array<double>" * all_distances)
 
 
+def _contenders(entries: pa.Table, width: int, k: int) -> pa.Table:
+    """A shell's entries by distance, without the copies of a vector that no query can rank.
+
+    Copies tie, ties go to the smaller id, and a query passes over only its own. So one that follows
+    ``k + 1`` copies with smaller ids never ranks, and a shell full of copies costs a single ring.
+    """
+    entries = entries.sort_by([("distance", "ascending"), ("id", "ascending")])
+    points, ids = _matrix(entries["vector"], width), entries["id"].to_numpy()
+    follows_copy = np.append(False, (points[1:] == points[:-1]).all(axis=1) & (ids[1:] > ids[:-1]))
+    places = np.arange(len(ids))
+    run_starts = np.maximum.accumulate(np.where(follows_copy, 0, places))
+    return entries.filter(places - run_starts <= k)
+
+
 def _search_shell(entries: pa.Table, queries: pa.Table, pivot_norm: float, k: int) -> pa.Table:
     """Take each query through a shell's rings, best bound first, while one can reach its floor."""
-    entries = entries.sort_by("distance")
     width = len(entries["vector"][0])
+    entries = _contenders(entries, width, k)
     points, probes = (_matrix(table["vector"], width) for table in (entries, queries))
     ids, radii, norms = (entries[name].to_numpy() for name in ("id", "distance", "norm"))
     own_ids, distances, own_norms, floors = (
