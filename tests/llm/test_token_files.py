@@ -12,7 +12,13 @@ from tests.compare import assert_same_rows
 from tests.llm.texts import ODD_ROWS, SCRAPS, id_bytes, plain_token_ids
 from tidegauge.llm import queries
 from tidegauge.llm.queries import END_ID, TOKENIZER
-from tidegauge.llm.token_files import Layout, TokenFile, read_documents, write_token_files
+from tidegauge.llm.token_files import (
+    Layout,
+    TokenExport,
+    TokenFile,
+    read_documents,
+    write_token_files,
+)
 from tidegauge.llm.tokenizing import vocabulary_file
 from tidegauge.session import session_settings
 
@@ -64,6 +70,25 @@ def test_any_sequence_is_read_without_a_copy(corpus, tmp_path, pad_id, id_type):
         sequences[3]
 
 
+def test_sequences_are_numbered_across_the_files_of_several_tasks(spark, corpus, tmp_path):
+    texts = [f"text number {n} " * (n % 7) for n in range(300)]
+    small_tasks = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "20",
+    }
+    with session_settings(spark, small_tasks):
+        layout = Layout(END_ID, sequence_length=16, tokens_per_file=300)
+        files = export(corpus(enumerate(texts)), tmp_path, layout)
+    assert 1 < len({entry.file.split("-")[1] for entry in files}) < len(files)
+    for first, count in (("first_token", "tokens"), ("first_sequence", "sequences")):
+        ends = accumulate(entry[count] for entry in files[:-1])
+        assert [entry[first] for entry in files] == [0, *ends]
+    sequences = TokenExport(str(tmp_path))
+    found = [token for ids, mask in sequences for token in ids[: mask.true_count].tolist()]
+    assert found == [token for ids in plain_token_ids(texts) for token in ids]
+    assert sequences[-1][0].tolist() == sequences[len(sequences) - 1][0].tolist()
+
+
 def test_a_file_left_by_a_lost_task_is_ignored_and_an_export_is_never_replaced(
     spark, corpus, tmp_path
 ):
@@ -77,3 +102,4 @@ def test_a_file_left_by_a_lost_task_is_ignored_and_an_export_is_never_replaced(
 
 def test_an_empty_table(spark, corpus, tmp_path):
     assert export(corpus([]), tmp_path) == read_documents(spark, str(tmp_path)).collect() == []
+    assert len(TokenExport(str(tmp_path))) == 0

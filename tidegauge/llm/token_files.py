@@ -16,14 +16,16 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -48,6 +50,9 @@ MANIFEST_SCHEMA = (
 # A record batch holds about this many ids, and so does what a reading task hands to Spark at once.
 TOKENS_PER_BATCH = 1 << 20
 
+# A process that reads sequences at random keeps this many files open.
+OPEN_FILES = 256
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -84,12 +89,12 @@ def write_token_files(
     id_type = np.uint16 if max(*known, layout.end_id, layout.pad_id) < 2**16 else np.uint32
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prefix = f"part-{TaskContext.get().partitionId():07d}"
+        task = TaskContext.get().partitionId()
         runs = encode_documents(batches, prepare, layout.end_id)
         for number, held in enumerate(_file_contents(runs, layout.tokens_per_file, id_type)):
-            name = f"{prefix}-{number:05d}-{uuid.uuid4().hex}.arrow"
+            name = f"part-{task:07d}-{number:05d}-{uuid.uuid4().hex}.arrow"
             counts = _write_file(f"{data}/{name}", held, layout)
-            yield pa.RecordBatch.from_pylist([{"file": name, **counts}])
+            yield pa.RecordBatch.from_pylist([{"task": task, "file": name, **counts}])
 
     order = ["id", F.xxhash64("text")]
     written = (
@@ -97,17 +102,10 @@ def write_token_files(
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("id", unicode_text("text").alias("text"))
-        .mapInArrow(write, "file string, documents long, tokens long, sequences long")
+        .mapInArrow(write, "task long, file string, documents long, tokens long, sequences long")
     )
-    # The running totals pass over one short row per file, not over documents.
-    so_far = Window.orderBy("file")
-    firsts = {
-        "first_token": F.sum("tokens").over(so_far) - F.col("tokens"),
-        "first_sequence": F.sum("sequences").over(so_far) - F.col("sequences"),
-    }
     with Scratch(spark) as scratch:
-        listed = scratch.table(written, "token-files").withColumns(firsts)
-        return stored(listed, target.child("manifest"))
+        return stored(_manifest(scratch.table(written, "token-files")), target.child("manifest"))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,6 +159,43 @@ class TokenFile:
             )
 
 
+class TokenExport:
+    """Random access to all sequences of an export, numbered across its files. It needs no Spark."""
+
+    def __init__(self, folder: str):
+        system, path = _locate(f"{folder}/manifest")
+        manifest = pq.read_table(path, filesystem=system).sort_by("first_sequence")
+        self._data, self._files = f"{folder}/data", manifest["file"]
+        self._bounds = bounds_of(manifest["sequences"].to_numpy())
+
+    def __len__(self) -> int:
+        return int(self._bounds[-1])
+
+    def __getitem__(self, index: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """A sequence's ids and mask, as views of its file."""
+        index = range(len(self))[index]
+        number = int(np.searchsorted(self._bounds, index, "right")) - 1
+        return _opened(f"{self._data}/{self._files[number]}")[index - self._bounds[number]]
+
+
+_opened = lru_cache(OPEN_FILES)(TokenFile)
+
+
+def _manifest(files: DataFrame) -> DataFrame:
+    """The files with the tokens and sequences before each. One row per task is collected."""
+    totals = files.groupBy("task").sum("tokens", "sequences").toArrow()
+    tasks, in_task = totals["task"].to_numpy(), Window.partitionBy("task").orderBy("file")
+
+    def before(count: str) -> Column:
+        per_task = np.zeros(tasks.max(initial=0) + 1, np.int64)
+        per_task[tasks] = totals[f"sum({count})"].to_numpy()
+        earlier_tasks = F.lit(bounds_of(per_task))[F.col("task").cast("int")]
+        return earlier_tasks + F.sum(count).over(in_task) - F.col(count)
+
+    firsts = {"first_token": before("tokens"), "first_sequence": before("sequences")}
+    return files.withColumns(firsts).drop("task")
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     if urlsplit(uri).scheme in ("", "file"):
         return fs.LocalFileSystem(use_mmap=True), uri.removeprefix("file:").removeprefix("//")
