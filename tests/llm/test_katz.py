@@ -18,7 +18,7 @@ END = " end "
 
 
 class Textbook:
-    def __init__(self, texts, order: int = 3, least_count: int = 2):
+    def __init__(self, texts, order: int = 3, least_count: int = 1):
         self.order = order
         grams = [gram for text in texts for gram in self.grams(text)]
         self.counts = Counter(gram[at:] for gram in grams for at in range(len(gram)))
@@ -94,12 +94,22 @@ def test_odd_rows_in_many_small_blocks_with_and_without_relays(
     assert_same_rows(found, [(doc_id, *plain.score(text)) for doc_id, text in scored])
 
 
-def test_the_probabilities_after_any_context_sum_to_one(corpus, tmp_path):
-    model = train_katz(corpus([(n, chatter(n)) for n in range(300)]), str(tmp_path))
+def test_a_trigram_seen_once_has_its_discounted_count(spark, corpus, tmp_path):
+    # A made-up text in which every trigram, and every context of one, occurs once.
+    corpus([(2, "a b c d b e")]).write.parquet(str(tmp_path / "documents.parquet"))
+    (found,) = queries.katz_scores(spark, str(tmp_path)).collect()
+    assert (found.held_out, found.n_tokens) == (False, 7)
+    assert found.score == pytest.approx(7 * math.log10(1 - FALLBACK_DISCOUNT))
+
+
+@pytest.mark.parametrize("least_count", [1, 2])
+def test_the_probabilities_after_any_context_sum_to_one(corpus, tmp_path, least_count):
+    docs = corpus([(n, chatter(n)) for n in range(300)])
+    model = train_katz(docs, str(tmp_path), least_count=least_count)
     contexts = ["", "w1", "w1 w4", "w9 w9", "unknown w2"]
     words = [f"w{n}" for n in range(40)] + ["unknown"]
     # Each text is scored with its end, whose probability the textbook version takes out again.
-    plain = Textbook([chatter(n) for n in range(300)])
+    plain = Textbook([chatter(n) for n in range(300)], least_count=least_count)
     texts = contexts + [f"{context} {word}" for context in contexts for word in words]
     scores = dict(model.score(corpus(list(enumerate(texts)))).select("doc_id", "score").collect())
     whole = {text: 10 ** scores[number] for number, text in enumerate(texts)}

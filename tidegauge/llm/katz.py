@@ -142,14 +142,14 @@ def train_katz(
     docs: DataFrame,
     folder: str,
     order: int = 3,
-    least_count: int = 2,
+    least_count: int = 1,
     text_col: str = "text",
     block_bytes: int = BLOCK_BYTES,
 ) -> KatzModel:
     """Count every n-gram of every text, repeats included, and write the model to a new folder.
 
-    N-grams of three or more tokens that occur fewer than ``least_count`` times enter the discounts
-    but are not stored, as Katz proposes for singletons; their share goes to the backoff weight.
+    By default every n-gram is stored. A higher ``least_count`` gives a smaller and coarser model:
+    rarer n-grams of three or more tokens then enter the discounts but are scored as unseen.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
@@ -297,7 +297,8 @@ def _weigh_contexts(
     lookups = [(counts[n - 1], lambda followers: followers[1 : n + 1])]
     if n > 1:
         lookups.append((counts[n - 2], lambda followers: followers[1:n]))
-    shared = scratch.table(with_lookups(scratch, counts[n].parts, lookups, shares), "shares")
+    with Scratch(counts[n].parts.sparkSession) as briefly:
+        shared = scratch.table(with_lookups(briefly, counts[n].parts, lookups, shares), "shares")
     sources = [(shared, with_no_count), (counts[n - 1].parts, with_no_shares)]
     return sum_by_key(sources, n, summary.parts, weigh)
 
