@@ -20,6 +20,31 @@ SAMPLE_NOTICES = {
     "Released under the MIT License": "MIT",
 }
 
+ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with
+or without fee is hereby granted, provided that the above copyright notice and this permission
+notice appear in all copies"""
+ISC = f"""{ISC_GRANT}. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE"""
+
+# How each license, or its standard header, ends.
+LAST_WORDS = {
+    "AGPL-3.0": "www.gnu.org/licenses",
+    "Apache-2.0": "limitations under the License",
+    "BSD-2-Clause": "SUCH DAMAGE",
+    "BSD-3-Clause": "SUCH DAMAGE",
+    "GPL-2.0": "02110-1301 USA",
+    "GPL-3.0": "www.gnu.org/licenses",
+    "ISC": "PERFORMANCE OF THIS SOFTWARE",
+    "LGPL-3.0": "www.gnu.org/licenses",
+    "MIT": "DEALINGS IN THE SOFTWARE",
+    "MPL-2.0": "mozilla.org/MPL/2.0",
+    "Unlicense": "unlicense.org",
+}
+
 
 def scan(corpus, texts, **options) -> list[list]:
     found = dict(scan_licenses(corpus(list(enumerate(texts))), **options).collect())
@@ -43,6 +68,35 @@ def test_every_template_is_found_as_itself_whatever_its_case_and_layout(corpus):
         assert (match.license, match.coverage, match.start) == (template.license, 1, 8)
 
 
+def test_coverage_and_spans_refer_to_the_whole_license(corpus):
+    texts = [ISC, ISC[: ISC.index(". IN NO EVENT")], ISC_GRANT]
+    words = [len(re.findall(r"\w+", text)) for text in texts]
+    for text, count, (match,) in zip(texts, words, scan(corpus, texts)):
+        assert match[:4] == ("ISC", count / words[0], 0, len(text))
+
+
+def test_long_wordings_are_matched_to_their_last_words(corpus):
+    texts = [max((t.text for t in TEMPLATES if t.license == name), key=len) for name in LAST_WORDS]
+    for last_words, text, (match,) in zip(LAST_WORDS.values(), texts, scan(corpus, texts)):
+        assert " ".join(text[: match.end].split()).endswith(last_words)
+
+
+def test_an_opening_is_found_before_any_whole_license(corpus):
+    long = [template for template in TEMPLATES if template.opening]
+    pairs = [(cut, whole) for cut in long for whole in long]
+    found = scan(corpus, [f"{cut.opening}\n{whole.text}" for cut, whole in pairs])
+    for (cut, whole), matches in zip(pairs, found):
+        assert [(m.license, m.coverage == 1) for m in matches] == [
+            (cut.license, False),
+            (whole.license, True),
+        ]
+
+
+def test_an_opening_must_start_its_template(corpus):
+    with pytest.raises(ValueError, match="not the start"):
+        scan_licenses(corpus([]), [Template("ISC", ISC_GRANT, opening=ISC)])
+
+
 def test_an_edited_wording_has_partial_coverage_and_spans(corpus):
     words = random_words(0, 40)
     runs = [words[:10], words[11:20], words[20:30], words[33:]]

@@ -9,11 +9,13 @@ class Template(NamedTuple):
     """One wording of a license. A match must hold the phrase ``required`` word for word.
 
     That phrase keeps a near miss, such as another name or version, from passing for this license.
+    ``opening`` is a start of ``text`` that names the license even where the rest is left out.
     """
 
     license: str
     text: str
     required: str = ""
+    opening: str = ""
 
 
 # The ways in which a one-line notice opens.
@@ -44,39 +46,75 @@ _NAMES = {
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
 terms of the {name} as published by the Free Software Foundation, either version {version} of the
 License, or (at your option) any later version."""
+_GNU_DISCLAIMER = """This program is distributed in the hope that it will be useful, but WITHOUT ANY
+WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+See the {name} for more details. You should have received a copy of the {name} along with this
+program"""
+
+# Where each version's header says that a copy can be had.
+_GNU_ENDINGS = {
+    2: """; if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor,
+    Boston, MA 02110-1301 USA.""",
+    3: ". If not, see <https://www.gnu.org/licenses/>.",
+}
 
-# The conditions that the BSD licenses share.
+# The conditions and the disclaimer that the BSD licenses share.
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met: 1. Redistributions of
 source code must retain the above copyright notice, this list of conditions and the following
 disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list
 of conditions and the following disclaimer in the documentation and/or other materials provided with
 the distribution."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
+
+def _passage(spdx: str, opening: str, rest: str, required: str = "") -> Template:
+    return Template(spdx, f"{opening} {rest}", required, opening)
+
 
-# The grants and standard headers of common licenses, and the notice that grants nothing.
+# The short licenses in full, the standard headers of long ones, and the notice that grants nothing.
 _PASSAGES = (
-    Template(
+    _passage(
         "Apache-2.0",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License""",
+        """at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed
+        to in writing, software distributed under the License is distributed on an "AS IS" BASIS,
+        WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for
+        the specific language governing permissions and limitations under the License.""",
         "Apache License, Version 2.0",
     ),
-    Template("BSD-2-Clause", _BSD_CONDITIONS),
-    Template(
+    _passage("BSD-2-Clause", _BSD_CONDITIONS, _BSD_DISCLAIMER),
+    _passage(
         "BSD-3-Clause",
         f"""{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its
         contributors may be used to endorse or promote products derived from this software without
         specific prior written permission.""",
+        _BSD_DISCLAIMER,
         "endorse or promote",
     ),
-    Template(
+    _passage(
         "ISC",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies.""",
+        """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO
+        THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+        SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR
+        ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
+        CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE
+        OR PERFORMANCE OF THIS SOFTWARE.""",
     ),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    Template(
+    _passage(
         "MIT",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software
@@ -85,22 +123,44 @@ _PASSAGES = (
         to whom the Software is furnished to do so, subject to the following conditions: The above
         copyright notice and this permission notice shall be included in all copies or substantial
         portions of the Software.""",
+        """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+        INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+        PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE
+        FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+        OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+        DEALINGS IN THE SOFTWARE.""",
     ),
-    Template(
+    _passage(
         "MPL-2.0",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
         copy of the MPL was not distributed with this file, You can obtain one""",
+        "at http://mozilla.org/MPL/2.0/.",
         "2.0",
     ),
-    Template(
-        "Unlicense", "This is free and unencumbered software released into the public domain."
+    _passage(
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain.",
+        """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software,
+        either in source code form or as a compiled binary, for any purpose, commercial or
+        non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author
+        or authors of this software dedicate any and all copyright interest in the software to the
+        public domain. We make this dedication for the benefit of the public at large and to the
+        detriment of our heirs and successors. We intend this dedication to be an overt act of
+        relinquishment in perpetuity of all present and future rights to this software under
+        copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+        IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+        PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY
+        CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+        ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+        SOFTWARE. For more information, please refer to <https://unlicense.org/>""",
     ),
 )
 
 
 def _gnu_header(spdx: str, name: str, version: int) -> Template:
     required = f"{name} as published by the Free Software Foundation, either version {version}"
-    return Template(spdx, _GNU_HEADER.format(name=name, version=version), required)
+    rest = _GNU_DISCLAIMER.format(name=name) + _GNU_ENDINGS[version]
+    return _passage(spdx, _GNU_HEADER.format(name=name, version=version), rest, required)
 
 
 TEMPLATES = (

@@ -33,6 +33,9 @@ BAND = 8
 # What an equal word earns in an alignment, and what a changed, added or missing one costs.
 MATCH_SCORE, EDIT_COST = 2, 1
 
+# Where a license breaks off, fewer equal words in a row than this are taken for chance.
+LEAST_RUN = 4
+
 _MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 _SIEVE_SIZE = 1 << 20
 
@@ -68,6 +71,9 @@ def scan_licenses(
     matter. Of overlapping matches the best scoring stays, then the best covered, then the earlier
     template.
 
+    A match needs ``least_coverage`` of a template or of its opening. Either way its ``coverage`` is
+    a share of the whole template, so a license that is cut short is found with a low one.
+
     A null or empty text has no matches, and a long one is scanned to its end. Null ids and repeated
     rows are scanned like any other, other columns are ignored, and an empty table gives no rows.
     """
@@ -97,24 +103,35 @@ class _Text(NamedTuple):
 
 
 class _Index:
-    """The templates that have each fingerprint, and at which of their words."""
+    """The wordings that have each fingerprint, and at which of their words.
+
+    An opening is also a wording of its own. It is thus found even where the rest of its template
+    would align with the next license in the text, as disclaimers do.
+    """
 
     def __init__(self, templates: Sequence[Template], least_coverage: float):
-        self.templates, self.least_coverage = list(templates), least_coverage
-        self.words, self.required, self.sizes = [], [], []
+        wordings = [(t, t.text) for t in templates]
+        wordings += [(t, t.opening) for t in templates if t.opening]
+        self.templates, self.least_coverage = [t for t, _ in wordings], least_coverage
+        self.words, self.required, self.sizes, self.lengths = [], [], [], []
         self.postings: dict[int, list[tuple[int, int]]] = {}
         self.sieve = np.zeros(_SIEVE_SIZE, bool)
-        for number, template in enumerate(templates):
-            text, required = (_Text.of(np.frombuffer(s.encode(), np.uint8)) for s in template[1:])
+        for number, (template, wording) in enumerate(wordings):
+            text, whole, required, opening = (
+                _Text.of(np.frombuffer(s.encode(), np.uint8)) for s in (wording, *template[1:])
+            )
+            if whole.words[: len(opening.words)] != opening.words:
+                raise ValueError(f"{template.opening!r} is not the start of its template")
             prints, places = _winnow(b"".join(text.words))
             if not len(prints):
-                raise ValueError(f"{template.text!r} is under {GRAM + WINDOW - 1} letters long")
+                raise ValueError(f"{wording!r} is under {GRAM + WINDOW - 1} letters long")
             for fingerprint, word in zip(prints.tolist(), text.word_at(places).tolist()):
                 self.postings.setdefault(fingerprint, []).append((number, word))
             self.sieve[prints % _SIEVE_SIZE] = True
             self.words.append(text.words)
             self.required.append(_phrase(required.words))
             self.sizes.append(len(set(prints)))
+            self.lengths.append((len(whole.words), len(opening.words or whole.words)))
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """The matches of each text."""
@@ -148,16 +165,18 @@ class _Index:
             words, required = self.words[number], self.required[number]
             if len(shared) < LEAST_FINGERPRINTS * self.sizes[number] or required not in whole:
                 continue
-            for score, pairs in self._occurrences(words, text.words, sorted(diagonals[number])):
+            (length, opening), places = self.lengths[number], sorted(diagonals[number])
+            for score, pairs in self._occurrences(words, opening, text.words, places):
                 if required in _phrase(text.words[pairs[0][1] : pairs[-1][1] + 1]):
-                    yield score, len(pairs) / len(words), number, pairs
+                    yield score, len(pairs) / length, number, pairs
 
     def _occurrences(
-        self, template: list[bytes], text: list[bytes], diagonals: list[int]
+        self, template: list[bytes], opening: int, text: list[bytes], diagonals: list[int]
     ) -> Iterator[tuple]:
         """The well covered alignments in bands around groups of nearby diagonals.
 
-        Half a template further on, a diagonal may already belong to its next occurrence.
+        It is enough to cover the first ``opening`` words well. Half as many words further on, a
+        diagonal may already belong to the next occurrence.
         """
         half = len(template) // 2
         groups = np.split(diagonals, np.flatnonzero(np.diff(diagonals) > half) + 1)
@@ -165,10 +184,14 @@ class _Index:
         while bands:
             band = bands.pop()
             score, pairs = align(template, text, band)
-            if pairs and len(pairs) >= self.least_coverage * len(template):
+            if len(pairs) < self.least_coverage * len(template):
+                if sum(word < opening for word, _ in pairs) < self.least_coverage * opening:
+                    continue
+                score, pairs = _without_stray_end(pairs, opening)
+            if pairs:
                 yield score, pairs
-                found = pairs[0][1] - pairs[0][0]
-                bands += [range(band.start, found - half), range(found + half + 1, band.stop)]
+                found, apart = pairs[0][1] - pairs[0][0], opening // 2
+                bands += [range(band.start, found - apart), range(found + apart + 1, band.stop)]
 
     def _best(self, text: _Text, alignments: Iterator[tuple]) -> list[tuple]:
         """The alignments that no better one overlaps, as matches."""
@@ -217,6 +240,18 @@ def align(
     return best, pairs[::-1]
 
 
+def _without_stray_end(
+    pairs: list[tuple[int, int]], opening: int
+) -> tuple[int, list[tuple[int, int]]]:
+    """An alignment's score and pairs up to the end of the opening, or of the last run after it."""
+    rest = [pair for pair in pairs if pair[0] >= opening]
+    ends = zip(rest, rest[LEAST_RUN - 1 :])
+    last = max([opening - 1, *(k for (i, j), (k, m) in ends if k - i == m - j == LEAST_RUN - 1)])
+    kept = [pair for pair in pairs if pair[0] <= last]
+    edits = sum(max(k - i, m - j) - 1 for (i, j), (k, m) in zip(kept, kept[1:]))
+    return MATCH_SCORE * len(kept) - EDIT_COST * edits, kept
+
+
 def _fold(data: np.ndarray) -> np.ndarray:
     """UTF-8 bytes with A to Z in lower case and everything between words turned into spaces."""
     folded = np.frombuffer(bytearray(data).translate(_FOLD), np.uint8)
