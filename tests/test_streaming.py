@@ -243,6 +243,28 @@ def test_a_late_row_moves_a_new_user_and_removes_the_emptied_day(spark, tmp_path
         assert_same_rows(job.result(), [(day(date), None, 1)])
 
 
+def test_the_hourly_audience_keeps_one_state_entry_per_user_and_day(spark, tmp_path):
+    stream = Deployment(spark, tmp_path, HourlyAudience)
+    stream.deliver(feed_actions=[action("2025-01-02 00:20", 1)]).run()
+    job = stream.deliver(
+        feed_actions=[action("2025-01-02 00:25", 1)],
+        message_actions=[message("2025-01-02 00:05", 1)],
+    ).run()
+    assert_same_rows(
+        job.result(),
+        [
+            (at("2025-01-01 23:15"), 1, 0.0, 1.0),
+            (at("2025-01-01 23:30"), 1, 1.0, 1.0),
+            (at("2025-01-01 23:45"), 1, 1.0, 1.0),
+            (at("2025-01-02 00:00"), 1, 1.0, 1.0),
+            (at("2025-01-02 00:15"), 1, 1.0, 0.0),
+        ],
+    )
+    assert {entry.name for entry in (tmp_path / "job").iterdir()} == {"checkpoint", "result"}
+    state = spark.read.format("statestore").load(f"{job.folder}/checkpoint")
+    assert_same_rows(state.select("key.*"), [(day("2025-01-01"), 1), (day("2025-01-02"), 1)])
+
+
 def test_an_inbox_with_the_wrong_columns_is_refused(spark, tmp_path):
     write_table(tmp_path / "feed_actions" / "1.parquet", "message_actions", [])
     with pytest.raises(SchemaError, match="action is missing"):

@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.functions.measures import ctr, is_feed, is_message, likes, sums, views
+from tidegauge.functions.measures import ctr, is_feed, likes, sums, views
 from tidegauge.functions.timeparts import HOUR, SLOT, SLOTS_PER_DAY, day_of, slot_of_day
 from tidegauge.operators.skew import among
 from tidegauge.sinks.batch_log import BatchLog
@@ -115,70 +115,51 @@ class FeedDailyMetrics(RunningTally):
 class HourlyAudience(RunningTally):
     """Users of the last hour and their feed and messenger shares, moving every 15 minutes.
 
-    A user has one entry per day, with a bit per table for each window that starts on it. A long
-    holds half a day of those. A batch adds to a window the users whose bit it sets first.
+    Spark's state has one entry per user and day: the slots in which each batch saw the user in each
+    table. An updated entry comes without its old value, so those batch times are what tells old
+    from new. A batch adds a user to the windows that no earlier batch's slots lie in.
     """
 
     counts = ("users", "feed_users", "message_users")
     schema = {"window_start": "timestamp_ntz", **dict.fromkeys(counts, "bigint")}
-    masks = ("feed_0", "feed_1", "message_0", "message_1")
-    bits = SLOTS_PER_DAY // 2
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        entry = {"date": "date", "user_id": "bigint", **dict.fromkeys(self.masks, "bigint")}
-        self.seen = BatchLog(spark, f"{folder}/seen", entry, dict.fromkeys(self.masks, F.bit_or))
 
     def transform(self, inbox: Warehouse) -> DataFrame:
         # Only a row soon after midnight also lies in windows of the day before.
         dates = F.array_distinct(F.array(day_of(), day_of(F.col("time") - F.lit(HOUR - SLOT))))
         slot = slot_of_day() + SLOTS_PER_DAY * F.date_diff(day_of(), "date")
-
-        def windows(in_table: Column, half: int) -> Column:
-            stop = slot + 1 - half * self.bits
-            mask = self._bits_below(stop) - self._bits_below(stop - HOUR // SLOT)
-            return F.when(in_table, mask).otherwise(0)
-
-        masks = (windows(rows, half) for rows in (is_feed(), is_message()) for half in (0, 1))
-        dated = signed_in(inbox.activity).withColumn("date", F.explode(dates))
-        return dated.select("date", "user_id", *_named(masks, self.masks))
+        sighting = F.struct("batch_time", slot.alias("slot"), is_feed().alias("in_feed"))
+        return _stamped(
+            _stamped(signed_in(inbox.activity))
+            .withColumn("date", F.explode(dates))
+            .groupBy("date", "user_id")
+            .agg(F.collect_set(sighting).alias("sightings"))
+        )
 
     def upsert(self, stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
-        fresh = self.seen.add(changes, batch_id)
-        entries, days = fresh.agg(F.count("*"), F.collect_set("date")).first()
-        earlier = self.seen.before(batch_id).where(F.col("date").isin(days))
-        earlier = among(earlier, fresh.select("date", "user_id"), entries)
-
-        def gained(mask: Column) -> Column:
-            return F.bit_or(mask) - F.bit_or(F.when(F.col("is_old"), mask).otherwise(0))
-
-        def gains(half: int) -> Column:
-            feed, messages = F.col(f"feed_{half}"), F.col(f"message_{half}")
-            masks = map(gained, (feed.bitwiseOR(messages), feed, messages))
-            return F.struct(F.lit(half).alias("half"), *_named(masks, self.counts))
-
-        window = F.col("half") * self.bits + F.col("bit")
+        def windows_around(seen: Column) -> Column:
+            first = F.greatest(seen["slot"] - (HOUR // SLOT - 1), F.lit(0))
+            return F.sequence(first, F.least(seen["slot"], F.lit(SLOTS_PER_DAY - 1)))
+
+        def gained(sightings: Column) -> Column:
+            earlier = F.filter(sightings, lambda seen: seen["batch_time"] != F.col("batch_time"))
+            now, before = (F.flatten(F.transform(s, windows_around)) for s in (sightings, earlier))
+            return F.array_except(now, before)
+
+        feed = F.filter("sightings", lambda seen: seen["in_feed"])
+        messages = F.filter("sightings", lambda seen: ~seen["in_feed"])
+        gains, window = map(gained, (F.col("sightings"), feed, messages)), F.col("window")
         return (
-            fresh.unionByName(earlier.withColumn("is_old", F.lit(True)), allowMissingColumns=True)
-            .groupBy("date", "user_id")
-            .agg(F.array(gains(0), gains(1)).alias("halves"))
-            .select("date", F.inline("halves"))
-            .where(F.greatest(*self.counts) > 0)
-            .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(self.bits - 1))))
+            changes.select("date", *_named(gains, self.counts))
+            .withColumn("window", F.explode(F.array_union("feed_users", "message_users")))
             .select(
                 (F.col("date").cast("timestamp_ntz") + window * F.lit(SLOT)).alias("window_start"),
-                *(F.bit_get(name, "bit").alias(name) for name in self.counts),
+                *(F.array_contains(name, window).cast("long").alias(name) for name in self.counts),
             )
-            .where(F.greatest(*self.counts) > 0)
             .unionByName(stored)
             .groupBy("window_start")
             .agg(*sums(self.counts))
         )
 
-    def _bits_below(self, place: Column) -> Column:
-        within = F.least(F.greatest(place, F.lit(0)), F.lit(self.bits))
-        return F.call_function("shiftleft", F.lit(1).cast("long"), within) - 1
-
     def result(self) -> DataFrame:
         return self.table.read().select(
             "window_start",
