@@ -5,14 +5,12 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.texts import ODD_ROWS, words_of
-from tidegauge.llm import packed_tables, queries
+from tidegauge.llm import queries
 from tidegauge.llm.katz import FALLBACK_DISCOUNT, RESERVE, KatzModel, train_katz
-from tidegauge.llm.packed_tables import pack, unpack
 
 END = " end "
 
@@ -81,11 +79,8 @@ def test_the_sample_documents(spark, sample, sample_texts):
     assert base < score < 0
 
 
-@pytest.mark.parametrize(("order", "least_count", "fan_out"), [(1, 2, 3), (2, 2, 5), (4, 1, 256)])
-def test_odd_rows_in_many_small_blocks_with_and_without_relays(
-    spark, corpus, tmp_path, monkeypatch, order, least_count, fan_out
-):
-    monkeypatch.setattr(packed_tables, "FAN_OUT", fan_out)
+@pytest.mark.parametrize(("order", "least_count"), [(1, 2), (2, 2), (4, 1)])
+def test_odd_rows_in_many_small_blocks(spark, corpus, tmp_path, order, least_count):
     training = ODD_ROWS + [(n, chatter(n)) for n in range(200)]
     train_katz(corpus(training), str(tmp_path), order, least_count, block_bytes=20_000)
     plain = Textbook([text for _, text in training], order, least_count)
@@ -125,8 +120,9 @@ def test_empty_tables(corpus, tmp_path):
     assert_same_rows(model.score(corpus([(1, "two words")])), [(1, 3, 0, 0.0, 0.0)])
 
 
-def test_columns_survive_packing():
-    extremes = np.array([-(2**63), 0, 2**63 - 1])
-    doubles, zeros = np.array([0.0, -1.5, 1e300]), np.zeros(9, int)
-    columns = [extremes, extremes[::-1], doubles, zeros, extremes[:0]]
-    assert [c.tolist() for c in unpack(pack(columns))] == [c.tolist() for c in columns]
+def test_the_model_is_plain_tables_with_a_row_per_ngram(spark, corpus, tmp_path):
+    train_katz(corpus([(1, "a b a b")]), str(tmp_path), order=2)
+    words, bigrams = (spark.read.parquet(str(tmp_path / name)) for name in ("words", "order-2"))
+    assert (words.columns, words.count()) == (["hash", "word"], 2)
+    assert bigrams.columns == ["w1", "w2", "count"]
+    assert_same_rows(bigrams.select("count"), [(1,), (1,), (1,), (2,)])

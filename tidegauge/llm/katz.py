@@ -5,8 +5,9 @@ probability of the next shorter one, times the weight that makes its context's p
 one. What the discounts take from single words goes to one class for all unknown words.
 
 Tokens are words (runs of anything but ASCII white space, with A to Z lower-cased) and one end per
-document. The model is a folder of partitioned tables. Nothing that grows with the corpus is
-collected or broadcast: blocks of documents look up their n-grams in those tables.
+document. The model is a folder of Parquet tables. Nothing that grows with the corpus is collected.
+Tasks reduce blocks of documents to their distinct n-grams, and Spark sums and joins those, so even
+an n-gram that fills the corpus is only one row per block.
 """
 
 from __future__ import annotations
@@ -14,25 +15,15 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.llm.arrays import slices, split_words
+from tidegauge.llm.arrays import bounds_of, distinct_rows, slices, split_words
 from tidegauge.llm.frames import ids_and_texts
-from tidegauge.llm.packed_tables import (
-    PART_SCHEMA,
-    Columns,
-    KeyedTable,
-    as_part,
-    pack,
-    sum_by_key,
-    totals,
-    with_lookups,
-)
 from tidegauge.llm.staging import Scratch, staged, stored
 from tidegauge.session import shuffle_partitions
 from tidegauge.sinks.files import Folder
@@ -46,17 +37,24 @@ RESERVE = 0.01
 # What a count gives up where the corpus is too small or too odd for a Good-Turing estimate.
 FALLBACK_DISCOUNT = 0.5
 
-# The text that a task handles at once. Parts of the model are sized to match.
+# The text that a task handles at once.
 BLOCK_BYTES = 6 << 20
 
-# A lookup that finds nothing gives 0, the id of unknown words.
-_END, _FIRST_WORD = 1, 2
-
-_BYTES_PER_TOKEN = 6
-
-# Below this, the digits of a weight are only the noise of its sums, which would not compress.
-_WEIGHT_STEP = 2.0**-44
+_UNKNOWN, _END, _FIRST_WORD = range(3)
+
+_SPLIT_SCHEMA = "block long, id long, tokens array<int>, place int, hash long, count long"
+_SPLIT = pa.schema(
+    {
+        "block": pa.int64(),
+        "id": pa.int64(),
+        "tokens": pa.list_(pa.int32()),
+        "place": pa.int32(),
+        "hash": pa.int64(),
+        "count": pa.int64(),
+    }
+)
 
+_ENCODED_SCHEMA = "block long, id long, tokens array<long>"
 _SCORE_SCHEMA = "id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -68,7 +66,6 @@ class Summary:
     in its last place how many occur more often.
     """
 
-    parts: int
     tokens: int
     spectra: list[list[int]]
 
@@ -76,6 +73,11 @@ class Summary:
         """What is left of counts of n-grams of this order."""
         return counts - self._discounts(order).take(counts, mode="clip")
 
+    def discount(self, order: int, count: Column) -> Column:
+        """What a count of an n-gram of this order gives up."""
+        discounts = self._discounts(order).tolist()
+        return F.lit(discounts)[F.least(count, F.lit(len(discounts) - 1)).cast("int")]
+
     @property
     def unknown_probability(self) -> float:
         """The probability of the class of unknown words, without any context."""
@@ -97,8 +99,9 @@ class Summary:
 class KatzModel:
     """A model in a folder, as :func:`train_katz` wrote it.
 
-    ``words`` maps a word's 63-bit hash to its id. ``order-<n>`` maps the ids of an n-gram to its
-    count and, below the highest order, to the log10 of its backoff weight as a context.
+    ``words`` has each word's 63-bit ``hash`` and its id, ``word``. ``order-<n>`` has each n-gram's
+    ids ``w1`` to ``w<n>``, its ``count`` and, below the highest order, the log10 of its backoff
+    ``weight`` as a context.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -120,22 +123,42 @@ class KatzModel:
         other, an empty table gives no rows, and a model that learned from nothing scores everything
         0.
         """
-        order = len(self.summary.spectra)
-        lookups = [
-            (self._table(f"order-{n}", n, 1 + (n < order)), partial(_keys_of_block, n))
-            for n in range(1, order + 1)
-        ]
-        with Scratch(docs.sparkSession) as scratch:
-            with Scratch(docs.sparkSession) as briefly:
-                worded = briefly.table(_word_blocks(docs, id_col, text_col, block_bytes), "words")
-                blocks = scratch.table(_encode(briefly, worded, self._table("words", 1, 1)), "ids")
-            finish = partial(_score_block, self.summary)
-            scores = with_lookups(scratch, blocks, lookups, finish, _SCORE_SCHEMA)
+        spark, summary = docs.sparkSession, self.summary
+        with Scratch(spark) as scratch:
+            with Scratch(spark) as briefly:
+                split = briefly.table(_split(docs, id_col, text_col, block_bytes), "words")
+                encoded = scratch.table(_encode(briefly, split, self._table("words")), "ids")
+            found = [
+                scratch.table(self._look_up(encoded, n), "found")
+                for n in range(1, len(summary.spectra) + 1)
+            ]
+            scores = (
+                encoded.groupBy("block")
+                .cogroup(reduce(DataFrame.union, found).groupBy("block"))
+                .applyInArrow(lambda own, rows: _score_block(summary, own, rows), _SCORE_SCHEMA)
+            )
             return staged(scores.withColumnRenamed("id", id_col), "scores")
 
-    def _table(self, name: str, keys: int, values: int) -> KeyedTable:
-        parts = self._folder.spark.read.schema(PART_SCHEMA).parquet(self._folder.child(name))
-        return KeyedTable(parts, self.summary.parts, keys, values)
+    def _look_up(self, encoded: DataFrame, order: int) -> DataFrame:
+        """The model's n-grams in each block, with their ``place`` among its distinct ones."""
+
+        def ask(docs: pa.Table) -> pa.Table:
+            ngrams, _ = _distinct_ngrams(_tokens(docs), order)
+            places = np.arange(len(ngrams["w1"]), dtype=np.int32)
+            block = pa.repeat(docs["block"][0], len(places))
+            return pa.table({**ngrams, "block": block, "place": places})
+
+        schema = _ngram_schema(order, "block long, place int")
+        weight = F.col("weight") if order < len(self.summary.spectra) else F.lit(0.0)
+        return (
+            encoded.groupBy("block")
+            .applyInArrow(ask, schema)
+            .join(self._table(f"order-{order}"), _keys(order))
+            .select("block", F.lit(order).alias("order"), "place", "count", weight.alias("weight"))
+        )
+
+    def _table(self, name: str) -> DataFrame:
+        return self._folder.spark.read.parquet(self._folder.child(name))
 
 
 def train_katz(
@@ -157,74 +180,83 @@ def train_katz(
     target = Folder(spark, folder)
     with Scratch(spark) as scratch:
         with Scratch(spark) as while_counting:
-            texts = docs.select(F.lit(0).alias("id"), F.col(text_col).alias("text"))
-            blocks, size, tokens = _learn_words(while_counting, texts, target, block_bytes)
-            counts = [
-                _count(scratch, blocks, n, size, least_count if n > 2 else 1)
-                for n in range(1, order + 1)
-            ]
-        summary = Summary(size, tokens, [_spectrum(table.parts) for table in counts])
+            with Scratch(spark) as briefly:
+                texts = docs.select(F.lit(0).alias("id"), F.col(text_col).alias("text"))
+                split = briefly.table(_split(texts, "id", "text", block_bytes), "words")
+                words = stored(_number_words(split), target.child("words"))
+                encoded = while_counting.table(_encode(briefly, split, words), "ids")
+            counts = [scratch.table(_count(encoded, n), "counts") for n in range(1, order + 1)]
+        tokens = counts[0].agg(F.sum("count")).first()[0] or 0
+        summary = Summary(tokens, [_spectrum(table) for table in counts])
+        counts[2:] = [table.where(F.col("count") >= least_count) for table in counts[2:]]
         for n in range(1, order):
             with Scratch(spark) as briefly:
                 stored(_weigh_contexts(briefly, counts, n, summary), target.child(f"order-{n}"))
-        stored(counts[-1].parts.drop("spectrum"), target.child(f"order-{order}"))
+        stored(counts[-1], target.child(f"order-{order}"))
     target.write_text("summary.json", json.dumps(asdict(summary)))
     return KatzModel(spark, folder)
 
 
-def _word_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> DataFrame:
-    """Blocks of four columns: tokens, document ids, which of those are null, and word hashes.
+def _split(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> DataFrame:
+    """Per ``block``, a row for each document and one for each distinct word. Store it before use.
 
-    A token is 0 for an end, or else 1 plus the place of its word's hash.
+    A document has an ``id`` and ``tokens``, a word a ``place``, a ``hash`` and a ``count``. A token
+    is 0 for an end, or else the place of its word.
     """
 
+    def rows(block: int, size: int, **columns: object) -> pa.RecordBatch:
+        nulls = {field.name: pa.nulls(size, field.type) for field in _SPLIT}
+        return pa.record_batch({**nulls, "block": np.full(size, block), **columns}, schema=_SPLIT)
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], block_bytes):
-                words, ids = split_words(batch["text"][part]), batch["id"][part]
-                tokens = np.insert(words.codes + 1, words.bounds[1:], 0)
-                is_null = ids.is_null().to_numpy(zero_copy_only=False)
-                payload = pack([tokens, ids.fill_null(0).to_numpy(), is_null, words.hashes >> 1])
-                yield pa.record_batch({"tokens": [len(tokens)], "payload": [payload]})
+        parts = (batch[part] for batch in batches for part in slices(batch["text"], block_bytes))
+        for block, part in enumerate(parts):
+            codes, bounds, hashes = split_words(part["text"])
+            tokens = pa.array(np.insert(codes + 1, bounds[1:], 0), pa.int32())
+            lists = pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), tokens)
+            yield rows(block, len(part), id=part["id"], tokens=lists)
+            places, hashes = np.arange(len(hashes)) + 1, (hashes >> 1).view(np.int64)
+            yield rows(block, len(hashes), place=places, hash=hashes, count=np.bincount(codes))
 
-    blocks = ids_and_texts(docs, id_col, text_col).mapInArrow(split, "tokens long, payload binary")
-    return blocks.withColumn("part", F.monotonically_increasing_id())
+    task = F.shiftleft(F.spark_partition_id().cast("long"), 32)
+    blocks = ids_and_texts(docs, id_col, text_col).mapInArrow(split, _SPLIT_SCHEMA)
+    return blocks.withColumn("block", task + F.col("block"))
 
 
-def _learn_words(
-    scratch: Scratch, texts: DataFrame, target: Folder, block_bytes: int
-) -> tuple[DataFrame, int, int]:
-    """Store the vocabulary; return the encoded texts and the numbers of parts and of tokens."""
+def _number_words(split: DataFrame) -> DataFrame:
+    """The vocabulary. Ranges of hashes take turns at the ids, since small ids compress well."""
+    size = 8 * shuffle_partitions(split.sparkSession)
+    turn = F.col("hash") % size
+    rank = F.row_number().over(Window.partitionBy(turn).orderBy(F.desc("count"), "hash"))
+    words = split.dropna(subset="hash").groupBy("hash").agg(F.sum("count").alias("count"))
+    return words.select("hash", (_FIRST_WORD + turn + size * (rank.cast("long") - 1)).alias("word"))
 
-    def word_counts(block: Columns) -> Columns:
-        tokens, _, _, hashes = block
-        return [hashes, np.bincount(tokens)[1:]]
 
-    def number(part: int, entries: Columns) -> pa.Table:
-        # Parts take turns at the ids, frequent words first, since small ids compress well.
-        hashes, counts = entries
-        ids = _FIRST_WORD + part + size * np.arange(len(hashes))
-        return as_part(part, [hashes[np.argsort(-counts, kind="stable")], ids])
+def _encode(scratch: Scratch, split: DataFrame, words: DataFrame) -> DataFrame:
+    """The documents, with the vocabulary's ids as their tokens."""
 
-    with Scratch(target.spark) as briefly:
-        worded = briefly.table(_word_blocks(texts, "id", "text", block_bytes), "words")
-        tokens = worded.agg(F.sum("tokens")).first()[0] or 0
-        tasks = 8 * target.spark.sparkContext.defaultParallelism
-        fewest = min(tasks, shuffle_partitions(target.spark))
-        size = max(fewest, tokens * _BYTES_PER_TOKEN // block_bytes)
-        words = stored(sum_by_key([(worded, word_counts)], 1, size, number), target.child("words"))
-        blocks = _encode(briefly, worded, KeyedTable(words, size, 1, 1))
-        return scratch.table(blocks, "ids"), size, tokens
+    def replace(docs: pa.Table, found: pa.Table) -> pa.Table:
+        lists, tokens = docs["tokens"].combine_chunks(), _tokens(docs)
+        ids = np.full(tokens.max() + 1, _UNKNOWN)
+        ids[0], ids[found["place"].to_numpy()] = _END, found["word"].to_numpy()
+        encoded = pa.ListArray.from_arrays(bounds_of(lists.value_lengths().to_numpy()), ids[tokens])
+        return pa.table({"block": docs["block"], "id": docs["id"], "tokens": encoded})
 
+    known = scratch.table(split.join(words, "hash").select("block", "place", "word"), "known")
+    blocks = split.dropna(subset="tokens").select("block", "id", "tokens").groupBy("block")
+    return blocks.cogroup(known.groupBy("block")).applyInArrow(replace, _ENCODED_SCHEMA)
 
-def _encode(scratch: Scratch, worded: DataFrame, words: KeyedTable) -> DataFrame:
-    """Blocks whose tokens are the vocabulary's ids."""
 
-    def replace(part: int, block: Columns, found: list[Columns]) -> pa.Table:
-        tokens, ids, is_null, _ = block
-        return as_part(part, [np.insert(found[0][0], 0, _END)[tokens], ids, is_null])
+def _tokens(docs: pa.Table) -> np.ndarray:
+    return docs["tokens"].combine_chunks().flatten().to_numpy()
 
-    return with_lookups(scratch, worded, [(words, lambda block: block[3:])], replace)
+
+def _keys(order: int) -> list[str]:
+    return [f"w{n}" for n in range(1, order + 1)]
+
+
+def _ngram_schema(order: int, others: str) -> str:
+    return ", ".join([*(f"{key} long" for key in _keys(order)), others])
 
 
 def _ngram_ends(tokens: np.ndarray, order: int) -> np.ndarray | slice:
@@ -237,36 +269,36 @@ def _ngram_ends(tokens: np.ndarray, order: int) -> np.ndarray | slice:
     return np.logical_and.reduce(inner) if inner else slice(None)
 
 
-def _keys_of_block(order: int, block: Columns) -> Columns:
-    ends = _ngram_ends(block[0], order)
-    return [np.roll(block[0], back)[ends] for back in reversed(range(order))]
+def _distinct_ngrams(tokens: np.ndarray, order: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """A block's distinct n-grams, and the place of each occurrence among them.
 
+    They are sorted, so the order in which the block's documents arrive does not matter.
+    """
+    ends = _ngram_ends(tokens, order)
+    columns = [np.roll(tokens, back)[ends] for back in reversed(range(order))]
+    first, places = distinct_rows(columns)
+    return {key: column[first] for key, column in zip(_keys(order), columns)}, places
 
-def _count(scratch: Scratch, blocks: DataFrame, order: int, size: int, least: int) -> KeyedTable:
-    """The n-grams that occur ``least`` times or more; each part has the ``spectrum`` of all."""
 
-    def occurrences(block: Columns) -> Columns:
-        keys = _keys_of_block(order, block)
-        return [*keys, np.ones_like(keys[0])]
+def _count(encoded: DataFrame, order: int) -> DataFrame:
+    """Every n-gram with its count."""
 
-    def prune(part: int, entries: Columns) -> pa.Table:
-        counts, places = entries[-1], MOST_DISCOUNTED + 3
-        spectrum = np.bincount(np.minimum(counts, places - 1), minlength=places)
-        kept = as_part(part, [column[counts >= least] for column in entries])
-        return kept.append_column("spectrum", pa.array([spectrum]))
+    def count(docs: pa.Table) -> pa.Table:
+        ngrams, places = _distinct_ngrams(_tokens(docs), order)
+        return pa.table({**ngrams, "count": np.bincount(places)})
 
-    schema = f"{PART_SCHEMA}, spectrum array<long>"
-    counted = sum_by_key([(blocks, occurrences)], order, size, prune, schema)
-    return KeyedTable(scratch.table(counted, "counts"), size, order, 1)
+    subtotals = encoded.groupBy("block").applyInArrow(count, _ngram_schema(order, "count long"))
+    return subtotals.groupBy(_keys(order)).agg(F.sum("count").alias("count"))
 
 
-def _spectrum(parts: DataFrame) -> list[int]:
-    sums = (F.sum(F.col("spectrum")[place]) for place in range(MOST_DISCOUNTED + 3))
-    return [total or 0 for total in parts.agg(*sums).first()]
+def _spectrum(counts: DataFrame) -> list[int]:
+    places = MOST_DISCOUNTED + 3
+    seen = dict(counts.groupBy(F.least("count", F.lit(places - 1))).count().collect())
+    return [seen.get(place, 0) for place in range(places)]
 
 
 def _weigh_contexts(
-    scratch: Scratch, counts: Sequence[KeyedTable], n: int, summary: Summary
+    scratch: Scratch, counts: Sequence[DataFrame], n: int, summary: Summary
 ) -> DataFrame:
     """The n-grams with their counts and their backoff weights as contexts.
 
@@ -274,42 +306,39 @@ def _weigh_contexts(
     the same followers leave after the context without its first token.
     """
 
-    def shares(part: int, followers: Columns, found: list[Columns]) -> pa.Table:
-        shorter_context = found[1][0] if n > 1 else summary.tokens
-        taken = summary.discounted(n + 1, followers[-1])
-        taken_below = summary.discounted(n, found[0][0]) / shorter_context
-        return as_part(part, totals([*followers[:n], taken, taken_below], n))
-
-    def with_no_count(entries: Columns) -> Columns:
-        return [*entries, np.zeros_like(entries[0])]
-
-    def with_no_shares(entries: Columns) -> Columns:
-        return [*entries[:n], *np.zeros((2, len(entries[0]))), entries[n]]
-
-    def weigh(part: int, entries: Columns) -> pa.Table:
-        *context, taken, taken_below, count = entries
-        # Both floors hold by construction; they only keep rounding from undercutting them.
-        left = np.maximum(count - taken, RESERVE) / count
-        left_below = np.maximum(1 - taken_below, RESERVE / summary.tokens)
-        weight = np.round(np.log10(left / left_below) / _WEIGHT_STEP) * _WEIGHT_STEP
-        return as_part(part, [*context, count, weight])
-
-    lookups = [(counts[n - 1], lambda followers: followers[1 : n + 1])]
-    if n > 1:
-        lookups.append((counts[n - 2], lambda followers: followers[1:n]))
-    with Scratch(counts[n].parts.sparkSession) as briefly:
-        shared = scratch.table(with_lookups(briefly, counts[n].parts, lookups, shares), "shares")
-    sources = [(shared, with_no_count), (counts[n - 1].parts, with_no_shares)]
-    return sum_by_key(sources, n, summary.parts, weigh)
-
-
-def _score_block(summary: Summary, _: int, block: Columns, found: list[Columns]) -> pa.Table:
+    def with_count_below(order: int) -> DataFrame:
+        """The n-grams, with the count of each without its first token as ``below``."""
+        if order == 1:
+            return counts[0].withColumn("below", F.lit(summary.tokens))
+        rest = _keys(order)[1:]
+        return counts[order - 1].join(counts[order - 2].toDF(*rest, "below"), rest)
+
+    # Counts and discounts are summed apart, so that a small remainder is not lost to rounding.
+    count, below = F.col("count"), F.col("below")
+    shares = {
+        "taken": count,
+        "freed": summary.discount(n + 1, count),
+        "taken_below": below,
+        "freed_below": summary.discount(n, below),
+    }
+    sums = (F.sum(share).alias(name) for name, share in shares.items())
+    followers = scratch.table(with_count_below(n + 1).groupBy(_keys(n)).agg(*sums), "shares")
+    left = (count - F.col("taken") + F.col("freed")) / count
+    left_below = (below - F.col("taken_below") + F.col("freed_below")) / below
+    contexts = with_count_below(n).join(followers, _keys(n), "left").fillna(0, list(shares))
+    return contexts.select(*_keys(n), "count", F.log10(left / left_below).alias("weight"))
+
+
+def _score_block(summary: Summary, docs: pa.Table, found: pa.Table) -> pa.Table:
     """Evaluate the backoff recursion for every token of a block, and sum it by document."""
-    tokens, ids, is_null = block
-
-    def per_token(order: int, column: int) -> np.ndarray:
-        values = np.zeros(len(tokens), found[order - 1][column].dtype)
-        values[_ngram_ends(tokens, order)] = found[order - 1][column]
+    tokens, highest = _tokens(docs), len(summary.spectra)
+    places = [_distinct_ngrams(tokens, order)[1] for order in range(1, highest + 1)]
+
+    def per_token(order: int, name: str) -> np.ndarray:
+        own, column = found["order"].to_numpy() == order, found[name].to_numpy()
+        by_place, values = np.zeros((2, len(tokens)), column.dtype)
+        by_place[found["place"].to_numpy()[own]] = column[own]
+        values[_ngram_ends(tokens, order)] = by_place[places[order - 1]]
         return values
 
     def log_probability(order: int, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -318,18 +347,19 @@ def _score_block(summary: Summary, _: int, block: Columns, found: list[Columns])
         if order == 1:
             context_counts, result[~seen] = summary.tokens, np.log10(summary.unknown_probability)
         else:
-            shorter, weights, unseen = per_token(order - 1, 0), per_token(order - 1, 1), at[~seen]
+            shorter, weights = per_token(order - 1, "count"), per_token(order - 1, "weight")
+            unseen = at[~seen]
             backed_off = log_probability(order - 1, unseen, shorter[unseen])
             context_counts, result[~seen] = shorter[at[seen] - 1], weights[unseen - 1] + backed_off
         result[seen] = np.log10(summary.discounted(order, counts[seen]) / context_counts)
         return result
 
-    scores = log_probability(len(found), np.arange(len(tokens)), per_token(len(found), 0))
+    scores = log_probability(highest, np.arange(len(tokens)), per_token(highest, "count"))
     starts = np.flatnonzero(np.roll(tokens, 1) == _END)
-    counts, smoothed_total = per_token(1, 0), summary.tokens + sum(summary.spectra[0]) + 1
+    counts, smoothed_total = per_token(1, "count"), summary.tokens + sum(summary.spectra[0]) + 1
     return pa.table(
         {
-            "id": pa.array(ids, mask=is_null.astype(bool)),
+            "id": docs["id"],
             "n_tokens": np.diff(starts, append=len(tokens)),
             "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
             "base_score": np.add.reduceat(np.log10((counts + 1) / smoothed_total), starts),
