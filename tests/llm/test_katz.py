@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.texts import ODD_ROWS, words_of
-from tidegauge.llm import queries
+from tidegauge.llm import katz, queries
 from tidegauge.llm.katz import FALLBACK_DISCOUNT, RESERVE, KatzModel, train_katz
 
 END = " end "
@@ -126,3 +126,29 @@ def test_the_model_is_plain_tables_with_a_row_per_ngram(spark, corpus, tmp_path)
     assert (words.columns, words.count()) == (["hash", "word"], 2)
     assert bigrams.columns == ["w1", "w2", "count"]
     assert_same_rows(bigrams.select("count"), [(1,), (1,), (1,), (2,)])
+
+
+@pytest.mark.parametrize(("order", "least_count"), [(3, 1), (4, 2)])
+def test_many_shards_in_several_turns(corpus, tmp_path, monkeypatch, order, least_count):
+    monkeypatch.setattr(katz, "SHARD_TOKENS", 100)
+    texts = [(n, chatter(n)) for n in range(260)]
+    model = train_katz(corpus(texts[:200]), str(tmp_path), order, least_count, block_bytes=2000)
+    plain = Textbook([text for _, text in texts[:200]], order, least_count)
+    found = model.score(corpus(texts), block_bytes=2000)
+    assert_same_rows(found, [(doc_id, *plain.score(text)) for doc_id, text in texts])
+
+
+def test_shuffled_rows_do_not_follow_the_ngrams(spark, corpus, tmp_path):
+    # Made-up texts in which nearly all of the 20,000 trigrams differ.
+    draw, context = random.Random(1), spark.sparkContext
+    docs = corpus([(n, " ".join(map(str, draw.choices(range(150), k=1000)))) for n in range(20)])
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        assert train_katz(docs, str(tmp_path)).score(docs).count() == 20
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tmp_path.name))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    assert 0 < sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages) < 2000

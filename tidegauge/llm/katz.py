@@ -6,26 +6,32 @@ one. What the discounts take from single words goes to one class for all unknown
 
 Tokens are words (runs of anything but ASCII white space, with A to Z lower-cased) and one end per
 document. The model is a folder of Parquet tables. Nothing that grows with the corpus is collected.
-Tasks reduce blocks of documents to their distinct n-grams, and Spark sums and joins those, so even
-an n-gram that fills the corpus is only one row per block.
+
+The work is sharded as in Brants et al., 2007. Tasks reduce blocks of documents to their distinct
+n-grams, so even one that fills the corpus is only one entry per block. Two of its words give an
+n-gram its shard, so Spark's grouping by shard brings it together with the shorter ones that it
+needs. Between tasks, a row holds all of a block's entries for one shard, an array per column.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.llm.arrays import bounds_of, distinct_rows, slices, split_words
+from tidegauge.llm.arrays import bounds_of, distinct_rows, slices, sort_stably, split_words
 from tidegauge.llm.frames import ids_and_texts
-from tidegauge.llm.staging import Scratch, staged, stored
-from tidegauge.session import shuffle_partitions
+from tidegauge.llm.staging import Scratch, stored
+from tidegauge.session import new_work_folder, session_settings, shuffle_partitions
 from tidegauge.sinks.files import Folder
 
 # Counts above this are taken as reliable, as Katz recommends.
@@ -40,23 +46,42 @@ FALLBACK_DISCOUNT = 0.5
 # The text that a task handles at once.
 BLOCK_BYTES = 6 << 20
 
+# The tokens whose n-grams make up one shard. A larger corpus has more shards, not larger ones.
+SHARD_TOKENS = 1 << 20
+
+# A large step runs in turns, each for a share of the shards or blocks. A turn's shuffle files are
+# freed before the next one begins, so only that share is on disk at once.
+MOST_TURNS = 6
+SHARDS_PER_TURN = 16
+
 _UNKNOWN, _END, _FIRST_WORD = range(3)
 
-_SPLIT_SCHEMA = "block long, id long, tokens array<int>, place int, hash long, count long"
-_SPLIT = pa.schema(
-    {
-        "block": pa.int64(),
-        "id": pa.int64(),
-        "tokens": pa.list_(pa.int32()),
-        "place": pa.int32(),
-        "hash": pa.int64(),
-        "count": pa.int64(),
-    }
-)
-
-_ENCODED_SCHEMA = "block long, id long, tokens array<long>"
+# No word has a negative hash. This one puts the end in the same shard by its hash as by its id.
+_END_HASH = _END - _FIRST_WORD
+
+# Sorted ids and small counts are best stored as deltas. Small row groups bound a reader's memory
+# where rows hold long arrays.
+_LAYOUT = {
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
+
+# Under any lower byte limit, Spark measures an Arrow batch anew after every row, which costs more
+# than a model's short rows do. Small splits bound the batches instead.
+_MODEL_SCAN = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
+
+_WORDS_SCHEMA = "hash long, word long"
 _SCORE_SCHEMA = "id long, n_tokens long, n_known long, base_score double, score double"
 
+_SHARES = ("taken", "freed", "taken_below", "freed_below")
+
+Entries = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -71,12 +96,11 @@ class Summary:
 
     def discounted(self, order: int, counts: np.ndarray) -> np.ndarray:
         """What is left of counts of n-grams of this order."""
-        return counts - self._discounts(order).take(counts, mode="clip")
+        return counts - self.discount(order, counts)
 
-    def discount(self, order: int, count: Column) -> Column:
-        """What a count of an n-gram of this order gives up."""
-        discounts = self._discounts(order).tolist()
-        return F.lit(discounts)[F.least(count, F.lit(len(discounts) - 1)).cast("int")]
+    def discount(self, order: int, counts: np.ndarray) -> np.ndarray:
+        """What counts of n-grams of this order give up."""
+        return self._discounts(order).take(counts, mode="clip")
 
     @property
     def unknown_probability(self) -> float:
@@ -96,6 +120,33 @@ class Summary:
         return np.array([*discounts, RESERVE, RESERVE])
 
 
+@dataclass(frozen=True)
+class _Shards:
+    """How many shards a job has, and in how many turns it works through them."""
+
+    count: int
+    turns: int
+
+    @classmethod
+    def for_tokens(cls, spark: SparkSession, tokens: int) -> _Shards:
+        needed = max(1, math.ceil(tokens / SHARD_TOKENS))
+        tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        return cls(max(needed, tasks), min(MOST_TURNS, math.ceil(needed / SHARDS_PER_TURN)))
+
+    def of(self, *words: np.ndarray | Column) -> np.ndarray | Column:
+        """The shard of a word, or of a pair of words."""
+        mixed = words[0] - _FIRST_WORD if len(words) == 1 else words[0] * 1_000_003 + words[1]
+        return mixed % self.count
+
+    def due(self, shard: np.ndarray, turn: int) -> np.ndarray:
+        """The places of those shards that belong to a turn."""
+        return np.flatnonzero((np.arange(self.count) % self.turns == turn)[shard])
+
+    def turn_of_block(self) -> Column:
+        """The turn to which a row's ``block`` belongs."""
+        return F.pmod(F.xxhash64("block"), F.lit(self.turns))
+
+
 class KatzModel:
     """A model in a folder, as :func:`train_katz` wrote it.
 
@@ -124,39 +175,98 @@ class KatzModel:
         0.
         """
         spark, summary = docs.sparkSession, self.summary
+
+        def answers(rows: DataFrame) -> DataFrame:
+            rows = rows.withColumn("turn", shards.turn_of_block())
+            return scratch.table(rows, "found", partitionBy="turn", **_LAYOUT)
+
+        def score_block(block: pa.Table, found: pa.Table) -> pa.Table:
+            return _score_block(summary, shards, block, found)
+
         with Scratch(spark) as scratch:
             with Scratch(spark) as briefly:
-                split = briefly.table(_split(docs, id_col, text_col, block_bytes), "words")
-                encoded = scratch.table(_encode(briefly, split, self._table("words")), "ids")
-            found = [
-                scratch.table(self._look_up(encoded, n), "found")
-                for n in range(1, len(summary.spectra) + 1)
-            ]
+                split, tokens = _split(briefly, docs, id_col, text_col, block_bytes)
+                shards = _Shards.for_tokens(spark, max(tokens, summary.tokens))
+                with session_settings(spark, _MODEL_SCAN):
+                    known = answers(self._look_up_words(split, shards))
+                blocks = _encode(scratch, split, known.select("shard", "block", "word"), shards)
+            with session_settings(spark, _MODEL_SCAN):
+                longer = [answers(rows) for rows in self._look_up_ngrams(_union(blocks), shards)]
+            found = _union([known.drop("word"), *longer])
             scores = (
-                encoded.groupBy("block")
-                .cogroup(reduce(DataFrame.union, found).groupBy("block"))
-                .applyInArrow(lambda own, rows: _score_block(summary, own, rows), _SCORE_SCHEMA)
+                own.groupBy("block")
+                .cogroup(found.where(F.col("turn") == turn).groupBy("block"))
+                .applyInArrow(score_block, _SCORE_SCHEMA)
+                for turn, own in enumerate(blocks)
             )
-            return staged(scores.withColumnRenamed("id", id_col), "scores")
-
-    def _look_up(self, encoded: DataFrame, order: int) -> DataFrame:
-        """The model's n-grams in each block, with their ``place`` among its distinct ones."""
-
-        def ask(docs: pa.Table) -> pa.Table:
-            ngrams, _ = _distinct_ngrams(_tokens(docs), order)
-            places = np.arange(len(ngrams["w1"]), dtype=np.int32)
-            block = pa.repeat(docs["block"][0], len(places))
-            return pa.table({**ngrams, "block": block, "place": places})
-
-        schema = _ngram_schema(order, "block long, place int")
-        weight = F.col("weight") if order < len(self.summary.spectra) else F.lit(0.0)
+            return _store(scores, new_work_folder(spark, "scores")).withColumnRenamed("id", id_col)
+
+    def _look_up_words(self, split: DataFrame, shards: _Shards) -> DataFrame:
+        """The id, count and weight of each block's words; all 0 for an unknown word."""
+        values = ["word", "count1", "weight1"]
+        weight = F.col("weight") if len(self.summary.spectra) > 1 else F.lit(0.0)
+
+        def answer(asked: pa.Table, rows: pa.Table) -> pa.Table:
+            words = _entries(asked)
+            found = _find(words, _entries(rows), ["hash"], values)
+            # An end is an end even to a model that learned from nothing.
+            found["word"][words["hash"] == _END_HASH] = _END
+            return _answers(asked, found)
+
+        vocabulary = (
+            self._table("order-1")
+            .withColumnRenamed("w1", "word")
+            .join(self._table("words"), "word", "left")
+            .fillna({"hash": _END_HASH})
+            .select("hash", "word", "count", weight)
+            .toDF("hash", *values)
+            .withColumn("shard", F.pmod("hash", F.lit(shards.count)))
+        )
         return (
-            encoded.groupBy("block")
-            .applyInArrow(ask, schema)
-            .join(self._table(f"order-{order}"), _keys(order))
-            .select("block", F.lit(order).alias("order"), "place", "count", weight.alias("weight"))
+            _words_by_shard(split.drop("count"), shards)
+            .groupBy("shard")
+            .cogroup(_rows_by_shard(vocabulary).groupBy("shard"))
+            .applyInArrow(answer, _schema(["shard", "block"], values))
         )
 
+    def _look_up_ngrams(self, blocks: DataFrame, shards: _Shards) -> Iterator[DataFrame]:
+        """Turn by turn, ``count<n>`` and ``weight<n>`` of the n-grams that begin each window."""
+        highest = len(self.summary.spectra)
+        keys, orders = _keys(highest), range(2, highest + 1)
+        values = [*(f"count{n}" for n in orders), *(f"weight{n}" for n in orders[:-1])]
+
+        def ask(turn: int, block: pa.Table) -> pa.Table:
+            tokens = _tokens(block)
+            shard = shards.of(tokens, np.roll(tokens, -1))
+            due = shards.due(shard, turn)
+            windows = _windows(tokens, due, highest)
+            first, _ = distinct_rows(windows)
+            entries = {key: column[first] for key, column in zip(keys, windows)}
+            return _by_shard(shard[due[first]], entries, block=block["block"][0].as_py())
+
+        def answer(asked: pa.Table, rows: pa.Table) -> pa.Table:
+            windows, found = _entries(asked), {}
+            for n in orders:
+                ngrams = _entries(rows.filter(pc.equal(rows["order"], n)))
+                names = ["count", "weight"] if n < highest else ["count"]
+                for name, column in _find(windows, ngrams, _keys(n), names).items():
+                    found[f"{name}{n}"] = column
+            # A weight is used only where the next longer n-gram is unseen.
+            for n in orders[:-1]:
+                found[f"weight{n}"][found[f"count{n + 1}"] > 0] = 0
+            return _answers(asked, found)
+
+        def stored_ngrams(turn: int, n: int) -> DataFrame:
+            rows = self._table(f"order-{n}").withColumn("shard", shards.of(*map(F.col, _keys(2))))
+            due = rows.where(F.col("shard") % shards.turns == turn)
+            return _rows_by_shard(due).withColumn("order", F.lit(n))
+
+        words, schema = blocks.drop("id"), _schema(["shard", "block"], values)
+        for turn in range(shards.turns if orders else 0):
+            asked = _map_blocks(words, partial(ask, turn), _schema(["shard", "block"], keys))
+            model = _union(stored_ngrams(turn, n) for n in orders).groupBy("shard")
+            yield asked.groupBy("shard").cogroup(model).applyInArrow(answer, schema)
+
     def _table(self, name: str) -> DataFrame:
         return self._folder.spark.read.parquet(self._folder.child(name))
 
@@ -178,168 +288,271 @@ def train_katz(
         raise ValueError("the order must be at least 1")
     spark = docs.sparkSession
     target = Folder(spark, folder)
+    texts = docs.select(F.lit(0).alias("id"), F.col(text_col).alias("text"))
     with Scratch(spark) as scratch:
         with Scratch(spark) as while_counting:
             with Scratch(spark) as briefly:
-                texts = docs.select(F.lit(0).alias("id"), F.col(text_col).alias("text"))
-                split = briefly.table(_split(texts, "id", "text", block_bytes), "words")
-                words = stored(_number_words(split), target.child("words"))
-                encoded = while_counting.table(_encode(briefly, split, words), "ids")
-            counts = [scratch.table(_count(encoded, n), "counts") for n in range(1, order + 1)]
-        tokens = counts[0].agg(F.sum("count")).first()[0] or 0
-        summary = Summary(tokens, [_spectrum(table) for table in counts])
-        counts[2:] = [table.where(F.col("count") >= least_count) for table in counts[2:]]
-        for n in range(1, order):
-            with Scratch(spark) as briefly:
-                stored(_weigh_contexts(briefly, counts, n, summary), target.child(f"order-{n}"))
-        stored(counts[-1], target.child(f"order-{order}"))
+                split, tokens = _split(briefly, texts, "id", "text", block_bytes)
+                shards = _Shards.for_tokens(spark, tokens)
+                numbered = briefly.table(_number_words(split, shards), "known", **_LAYOUT)
+                words = numbered.where(F.isnull("block"))
+                vocabulary = _map_blocks(words.select("hash", "word"), _as_rows, _WORDS_SCHEMA)
+                _store([vocabulary.where(F.col("word") != _END)], target.child("words"))
+                tables = [scratch.table(_unigrams(words, shards), "counts", **_LAYOUT)]
+                known = numbered.dropna(subset="block").drop("hash")
+                blocks = _union(_encode(while_counting, split, known, shards))
+            for rows in _count(blocks, order, shards) if order > 1 else ():
+                folders = ["order", "home_turn", "turn"]
+                tables.append(scratch.table(rows, "counts", partitionBy=folders, **_LAYOUT))
+        counts = _union(tables)
+        summary = Summary(tokens, _spectra(counts, order))
+        for n in range(1, order + 1):
+            if n < order:
+                parts = _weigh_contexts(counts, n, summary, least_count, shards)
+            else:
+                parts = _longest_ngrams(counts, n, shards)
+            is_kept = F.col("count") >= (least_count if n > 2 else 1)
+            _store((rows.where(is_kept) for rows in parts), target.child(f"order-{n}"))
     target.write_text("summary.json", json.dumps(asdict(summary)))
     return KatzModel(spark, folder)
 
 
-def _split(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> DataFrame:
-    """Per ``block``, a row for each document and one for each distinct word. Store it before use.
+def _split(
+    scratch: Scratch, docs: DataFrame, id_col: str, text_col: str, block_bytes: int
+) -> tuple[DataFrame, int]:
+    """A row per ``block`` of documents, and the number of tokens in all of them.
 
-    A document has an ``id`` and ``tokens``, a word a ``place``, a ``hash`` and a ``count``. A token
-    is 0 for an end, or else the place of its word.
+    A block has each document's ``id``, and the ``hash`` and ``count`` of each distinct token, the
+    end first. Its ``codes`` are each token's place among those, as little-endian 32-bit integers.
     """
 
-    def rows(block: int, size: int, **columns: object) -> pa.RecordBatch:
-        nulls = {field.name: pa.nulls(size, field.type) for field in _SPLIT}
-        return pa.record_batch({**nulls, "block": np.full(size, block), **columns}, schema=_SPLIT)
-
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[part] for batch in batches for part in slices(batch["text"], block_bytes))
         for block, part in enumerate(parts):
             codes, bounds, hashes = split_words(part["text"])
-            tokens = pa.array(np.insert(codes + 1, bounds[1:], 0), pa.int32())
-            lists = pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), tokens)
-            yield rows(block, len(part), id=part["id"], tokens=lists)
-            places, hashes = np.arange(len(hashes)) + 1, (hashes >> 1).view(np.int64)
-            yield rows(block, len(hashes), place=places, hash=hashes, count=np.bincount(codes))
-
+            codes = np.insert(codes + 1, bounds[1:], 0).astype("<i4")
+            hashes = np.insert((hashes >> 1).view(np.int64), 0, _END_HASH)
+            words = _one_row({"hash": hashes, "count": np.bincount(codes)})
+            ids = pa.ListArray.from_arrays([0, len(part)], part["id"])
+            sizes = {"block": [block], "tokens": [len(codes)]}
+            yield pa.record_batch({**sizes, **words, "codes": [codes.tobytes()], "id": ids})
+
+    schema = _schema(["block", "tokens"], ["hash", "count", "codes"]) + ", id array<long>"
     task = F.shiftleft(F.spark_partition_id().cast("long"), 32)
-    blocks = ids_and_texts(docs, id_col, text_col).mapInArrow(split, _SPLIT_SCHEMA)
-    return blocks.withColumn("block", task + F.col("block"))
+    blocks = ids_and_texts(docs, id_col, text_col).mapInArrow(split, schema)
+    blocks = scratch.table(blocks.withColumn("block", task + F.col("block")), "words", **_LAYOUT)
+    return blocks, blocks.agg(F.sum("tokens")).first()[0] or 0
 
 
-def _number_words(split: DataFrame) -> DataFrame:
-    """The vocabulary. Ranges of hashes take turns at the ids, since small ids compress well."""
-    size = 8 * shuffle_partitions(split.sparkSession)
-    turn = F.col("hash") % size
-    rank = F.row_number().over(Window.partitionBy(turn).orderBy(F.desc("count"), "hash"))
-    words = split.dropna(subset="hash").groupBy("hash").agg(F.sum("count").alias("count"))
-    return words.select("hash", (_FIRST_WORD + turn + size * (rank.cast("long") - 1)).alias("word"))
+def _words_by_shard(split: DataFrame, shards: _Shards) -> DataFrame:
+    """Each block's distinct words, in the shards of their hashes."""
+    words = split.drop("tokens", "id", "codes")
 
+    def deal(block: pa.Table) -> pa.Table:
+        entries = _entries(block)
+        return _by_shard(entries["hash"] % shards.count, entries, block=block["block"][0].as_py())
 
-def _encode(scratch: Scratch, split: DataFrame, words: DataFrame) -> DataFrame:
-    """The documents, with the vocabulary's ids as their tokens."""
+    return _map_blocks(words, deal, _schema(["shard", "block"], words.columns[1:]))
 
-    def replace(docs: pa.Table, found: pa.Table) -> pa.Table:
-        lists, tokens = docs["tokens"].combine_chunks(), _tokens(docs)
-        ids = np.full(tokens.max() + 1, _UNKNOWN)
-        ids[0], ids[found["place"].to_numpy()] = _END, found["word"].to_numpy()
-        encoded = pa.ListArray.from_arrays(bounds_of(lists.value_lengths().to_numpy()), ids[tokens])
-        return pa.table({"block": docs["block"], "id": docs["id"], "tokens": encoded})
 
-    known = scratch.table(split.join(words, "hash").select("block", "place", "word"), "known")
-    blocks = split.dropna(subset="tokens").select("block", "id", "tokens").groupBy("block")
-    return blocks.cogroup(known.groupBy("block")).applyInArrow(replace, _ENCODED_SCHEMA)
+def _number_words(split: DataFrame, shards: _Shards) -> DataFrame:
+    """The id and total count of each block's words, and under no block each shard's vocabulary.
 
+    Shards take turns at the ids, frequent words first, since small ids compress well.
+    """
 
-def _tokens(docs: pa.Table) -> np.ndarray:
-    return docs["tokens"].combine_chunks().flatten().to_numpy()
+    def number(rows: pa.Table) -> pa.Table:
+        entries, shard = _entries(rows), rows["shard"][0].as_py()
+        hashes, places = np.unique(entries["hash"], return_inverse=True)
+        counts = _sum_at(places, entries["count"], len(hashes))
+        ranked = np.argsort(-counts, kind="stable")
+        ranked = ranked[hashes[ranked] != _END_HASH]
+        ids = np.full(len(hashes), _END)
+        ids[ranked] = _FIRST_WORD + shard + shards.count * np.arange(len(ranked))
+        known = _answers(rows, {"word": ids[places], "count": counts[places]})
+        words = {"shard": [shard], **_one_row({"word": ids, "count": counts, "hash": hashes})}
+        return pa.concat_tables([known, pa.table(words)], promote_options="default")
+
+    schema = _schema(["shard", "block"], ["word", "count", "hash"])
+    return _words_by_shard(split, shards).groupBy("shard").applyInArrow(number, schema)
+
+
+def _encode(
+    scratch: Scratch, split: DataFrame, known: DataFrame, shards: _Shards
+) -> list[DataFrame]:
+    """Each turn's blocks, with what is ``known`` of their words, in the order of their shards."""
+    values = known.drop("shard", "block").columns
+
+    def replace(block: pa.Table, found: pa.Table) -> pa.Table:
+        _, asked = sort_stably(_flat(block, "hash") % shards.count)
+        _, places = sort_stably(asked)
+        codes = places.astype("<i4")[_codes(block)].tobytes()
+        words = _one_row(_entries(found.sort_by("shard")))
+        return pa.table({"block": block["block"], **words, "codes": [codes], "id": block["id"]})
+
+    def encoded(turn: int) -> DataFrame:
+        blocks, found = (
+            rows.where(shards.turn_of_block() == turn).groupBy("block")
+            for rows in (split.drop("count"), known)
+        )
+        schema = _schema(["block"], [*values, "codes"]) + ", id array<long>"
+        return blocks.cogroup(found).applyInArrow(replace, schema)
 
-
-def _keys(order: int) -> list[str]:
-    return [f"w{n}" for n in range(1, order + 1)]
+    return [scratch.table(encoded(turn), "ids", **_LAYOUT) for turn in range(shards.turns)]
 
 
-def _ngram_schema(order: int, others: str) -> str:
-    return ", ".join([*(f"{key} long" for key in _keys(order)), others])
+def _unigrams(words: DataFrame, shards: _Shards) -> DataFrame:
+    """The vocabulary in the form that :func:`_count` gives the longer n-grams."""
+    shard, turn = F.col("shard"), F.col("shard") % shards.turns
+    labels = {"order": F.lit(1).cast("long"), "home": shard, "home_turn": turn, "turn": turn}
+    return words.select("shard", F.col("word").alias("w1"), "count").withColumns(labels)
 
 
-def _ngram_ends(tokens: np.ndarray, order: int) -> np.ndarray | slice:
-    """Which tokens end an n-gram.
+def _count(blocks: DataFrame, order: int, shards: _Shards) -> Iterator[DataFrame]:
+    """Turn by turn, every n-gram of two or more tokens, with its ``count``.
 
-    A document's first word has the end before it as its context, and no context reaches past that.
-    A block finishes with an end, so for its first document that one wraps around.
+    It is counted in its ``home``, the shard of its last two tokens. So is the same n-gram without
+    its first token, whose count it gets as ``below``. Its ``shard`` is the home of its context.
     """
-    inner = [np.roll(tokens != _END, back) for back in range(1, order - 1)]
-    return np.logical_and.reduce(inner) if inner else slice(None)
-
+    keys = _keys(order)
+
+    def subtotals(turn: int, block: pa.Table) -> pa.Table:
+        tokens = _tokens(block)
+        home = shards.of(np.roll(tokens, 1), tokens)
+        due = shards.due(home, turn)
+        # A document's first word has the end before it as its context, and no context reaches past
+        # that. A block finishes with an end, so for its first document that one wraps around.
+        words = [tokens[due - 1], tokens[due]]
+        for back in range(2, order):
+            before = tokens.take(due - back, mode="wrap")
+            words.insert(0, np.where(words[0] >= _FIRST_WORD, before, _UNKNOWN))
+        first, places = distinct_rows(words)
+        entries = {key: column[first] for key, column in zip(keys, words)}
+        below = _flat(block, "count")[_codes(block)[due[first]]]
+        return _by_shard(home[due[first]], dict(entries, count=np.bincount(places), below=below))
+
+    def totals(rows: pa.Table) -> pa.Table:
+        entries, home, tables = _entries(rows), rows["shard"][0].as_py(), []
+        below = entries["below"]
+        for n in range(2, order + 1):
+            words = [entries[key] for key in keys[-n:]]
+            first, places = distinct_rows(words)
+            counts = _sum_at(places, entries["count"], len(first))
+            first = first[words[0][first] != _UNKNOWN]
+            words = [column[first] for column in words]
+            ngrams = dict(zip(keys, words), count=counts[places[first]], below=below[first])
+            tables.append(_by_shard(shards.of(*words[-3:-1]), ngrams, home=home, order=n))
+            below = counts[places]
+        return pa.concat_tables(tables, promote_options="default")
+
+    arrays = [*keys, "count", "below"]
+    for turn in range(shards.turns):
+        yield (
+            _map_blocks(blocks.drop("id"), partial(subtotals, turn), _schema(["shard"], arrays))
+            .groupBy("shard")
+            .applyInArrow(totals, _schema(["shard", "home", "order"], arrays))
+            .withColumns({"home_turn": F.lit(turn), "turn": F.col("shard") % shards.turns})
+        )
 
-def _distinct_ngrams(tokens: np.ndarray, order: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """A block's distinct n-grams, and the place of each occurrence among them.
 
-    They are sorted, so the order in which the block's documents arrive does not matter.
-    """
-    ends = _ngram_ends(tokens, order)
-    columns = [np.roll(tokens, back)[ends] for back in reversed(range(order))]
-    first, places = distinct_rows(columns)
-    return {key: column[first] for key, column in zip(_keys(order), columns)}, places
+def _spectra(counts: DataFrame, order: int) -> list[list[int]]:
+    places = MOST_DISCOUNTED + 3
 
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for n in pc.unique(batch["order"]).to_pylist():
+                own = _flat(batch.filter(pc.equal(batch["order"], n)), "count")
+                seen = np.bincount(np.minimum(own, places - 1), minlength=places)
+                yield pa.record_batch({"n": [n] * places, "place": np.arange(places), "seen": seen})
 
-def _count(encoded: DataFrame, order: int) -> DataFrame:
-    """Every n-gram with its count."""
+    tallies = counts.select("order", "count").mapInArrow(tally, "n long, place long, seen long")
+    rows = tallies.groupBy("n", "place").sum("seen").collect()
+    seen = {(n, place): ngrams for n, place, ngrams in rows}
+    return [[seen.get((n, place), 0) for place in range(places)] for n in range(1, order + 1)]
 
-    def count(docs: pa.Table) -> pa.Table:
-        ngrams, places = _distinct_ngrams(_tokens(docs), order)
-        return pa.table({**ngrams, "count": np.bincount(places)})
 
-    subtotals = encoded.groupBy("block").applyInArrow(count, _ngram_schema(order, "count long"))
-    return subtotals.groupBy(_keys(order)).agg(F.sum("count").alias("count"))
+def _longest_ngrams(counts: DataFrame, n: int, shards: _Shards) -> Iterator[DataFrame]:
+    """Turn by turn, the n-grams with their counts. Sorted within a shard, they compress well."""
+    columns = [*_keys(n), "count"]
 
+    def in_order(rows: pa.Table) -> pa.Table:
+        ngrams = _entries(rows)
+        return pa.table(ngrams).take(distinct_rows([ngrams[key] for key in _keys(n)])[0])
 
-def _spectrum(counts: DataFrame) -> list[int]:
-    places = MOST_DISCOUNTED + 3
-    seen = dict(counts.groupBy(F.least("count", F.lit(places - 1))).count().collect())
-    return [seen.get(place, 0) for place in range(places)]
+    for turn in range(shards.turns):
+        due = counts.where((F.col("order") == n) & (F.col("turn") == turn))
+        by_shard = due.select("shard", *columns).groupBy("shard")
+        yield by_shard.applyInArrow(in_order, _schema(columns, []))
 
 
 def _weigh_contexts(
-    scratch: Scratch, counts: Sequence[DataFrame], n: int, summary: Summary
-) -> DataFrame:
-    """The n-grams with their counts and their backoff weights as contexts.
+    counts: DataFrame, n: int, summary: Summary, least_count: int, shards: _Shards
+) -> Iterator[DataFrame]:
+    """Turn by turn, the n-grams with their counts and their backoff weights as contexts.
 
     A weight is the probability that a context's stored followers leave, over the probability that
     the same followers leave after the context without its first token.
     """
+    keys = _keys(n)
+
+    def shares_of(followers: Entries) -> Entries:
+        # Counts and discounts are summed apart, so that a small remainder is not lost to rounding.
+        is_stored = followers["count"] >= (least_count if n > 1 else 1)
+        count, below = followers["count"] * is_stored, followers["below"] * is_stored
+        shares = (count, summary.discount(n + 1, count), below, summary.discount(n, below))
+        return dict(zip(_SHARES, shares))
+
+    def subtotals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for followers in map(_entries, batches):
+            first, places = distinct_rows([followers["w1"]])
+            words, shares = followers["w1"][first], shares_of(followers)
+            sums = {name: _sum_at(places, shares[name], len(words)) for name in _SHARES}
+            yield from _by_shard(shards.of(words), {"w1": words, **sums}).to_batches()
+
+    def weigh(own: pa.Table, longer: pa.Table) -> pa.Table:
+        contexts, followers = _entries(own), _entries(longer)
+        first, places = distinct_rows([np.append(contexts[key], followers[key]) for key in keys])
+        shares = followers if n == 1 else shares_of(followers)
+        taken, freed, taken_below, freed_below = (
+            _sum_at(places[len(first) :], shares[name], len(first)) for name in _SHARES
+        )
+        count = contexts["count"][first]
+        below = summary.tokens if n == 1 else contexts["below"][first]
+        left = (count - taken + freed) / count
+        left_below = (below - taken_below + freed_below) / below
+        words = {key: contexts[key][first] for key in keys}
+        return pa.table({**words, "count": count, "weight": np.log10(left / left_below)})
+
+    arrays = [*keys, "count", "below"]
+    schema = _schema([*keys, "count"], []) + ", weight double"
+    for turn in range(shards.turns):
+        own = counts.where((F.col("order") == n) & (F.col("home_turn") == turn))
+        longer = counts.where((F.col("order") == n + 1) & (F.col("turn") == turn))
+        own = own.select("home", *arrays).toDF("shard", *arrays)
+        longer = longer.select("shard", *arrays)
+        if n == 1:
+            # Much of the vocabulary follows a common word, so each task sums its own share first.
+            longer = longer.mapInArrow(subtotals, _schema(["shard"], [*keys, *_SHARES]))
+        yield own.groupBy("shard").cogroup(longer.groupBy("shard")).applyInArrow(weigh, schema)
+
+
+def _windows(tokens: np.ndarray, starts: np.ndarray, order: int) -> list[np.ndarray]:
+    """The ``order`` tokens from each start on.
+
+    A block finishes with an end, which wraps around to be the context of its first document. No
+    model has an n-gram with an end inside, so a window finds nothing beyond its own document.
+    """
+    return [tokens.take(starts + ahead, mode="wrap") for ahead in range(order)]
 
-    def with_count_below(order: int) -> DataFrame:
-        """The n-grams, with the count of each without its first token as ``below``."""
-        if order == 1:
-            return counts[0].withColumn("below", F.lit(summary.tokens))
-        rest = _keys(order)[1:]
-        return counts[order - 1].join(counts[order - 2].toDF(*rest, "below"), rest)
-
-    # Counts and discounts are summed apart, so that a small remainder is not lost to rounding.
-    count, below = F.col("count"), F.col("below")
-    shares = {
-        "taken": count,
-        "freed": summary.discount(n + 1, count),
-        "taken_below": below,
-        "freed_below": summary.discount(n, below),
-    }
-    sums = (F.sum(share).alias(name) for name, share in shares.items())
-    followers = scratch.table(with_count_below(n + 1).groupBy(_keys(n)).agg(*sums), "shares")
-    left = (count - F.col("taken") + F.col("freed")) / count
-    left_below = (below - F.col("taken_below") + F.col("freed_below")) / below
-    contexts = with_count_below(n).join(followers, _keys(n), "left").fillna(0, list(shares))
-    return contexts.select(*_keys(n), "count", F.log10(left / left_below).alias("weight"))
-
-
-def _score_block(summary: Summary, docs: pa.Table, found: pa.Table) -> pa.Table:
+
+def _score_block(summary: Summary, shards: _Shards, block: pa.Table, found: pa.Table) -> pa.Table:
     """Evaluate the backoff recursion for every token of a block, and sum it by document."""
-    tokens, highest = _tokens(docs), len(summary.spectra)
-    places = [_distinct_ngrams(tokens, order)[1] for order in range(1, highest + 1)]
+    tokens, codes, highest = _tokens(block), _codes(block), len(summary.spectra)
+    answers, shard = _entries(found.sort_by("shard")), shards.of(tokens, np.roll(tokens, -1))
+    _, places = distinct_rows([shard, *_windows(tokens, np.arange(len(tokens)), highest)])
 
     def per_token(order: int, name: str) -> np.ndarray:
-        own, column = found["order"].to_numpy() == order, found[name].to_numpy()
-        by_place, values = np.zeros((2, len(tokens)), column.dtype)
-        by_place[found["place"].to_numpy()[own]] = column[own]
-        values[_ngram_ends(tokens, order)] = by_place[places[order - 1]]
-        return values
+        return np.roll(answers[f"{name}{order}"][places if order > 1 else codes], order - 1)
 
     def log_probability(order: int, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """For the tokens ``at`` some places, given the counts of the n-grams that they end."""
@@ -359,10 +572,128 @@ def _score_block(summary: Summary, docs: pa.Table, found: pa.Table) -> pa.Table:
     counts, smoothed_total = per_token(1, "count"), summary.tokens + sum(summary.spectra[0]) + 1
     return pa.table(
         {
-            "id": docs["id"],
+            "id": pc.list_flatten(block["id"]),
             "n_tokens": np.diff(starts, append=len(tokens)),
             "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
             "base_score": np.add.reduceat(np.log10((counts + 1) / smoothed_total), starts),
             "score": np.add.reduceat(scores, starts),
         }
     )
+
+
+def _keys(order: int) -> list[str]:
+    return [f"w{n}" for n in range(1, order + 1)]
+
+
+def _codes(block: pa.Table) -> np.ndarray:
+    return np.frombuffer(block["codes"][0].as_buffer(), "<i4")
+
+
+def _tokens(block: pa.Table) -> np.ndarray:
+    return _flat(block, "word")[_codes(block)]
+
+
+def _schema(numbers: Sequence[str], arrays: Sequence[str]) -> str:
+    return ", ".join([*(f"{name} long" for name in numbers), *(f"{a} binary" for a in arrays)])
+
+
+def _cut(values: np.ndarray, bounds: Sequence[int]) -> pa.Array:
+    """The arrays between these bounds, each as the name of its NumPy type and then its bytes.
+
+    Spark moves such a value at once, where it would convert an array column number by number.
+    """
+    if values.dtype.kind == "i" and values.min(initial=0) >= 0 and values.max(initial=0) < 2**32:
+        values = values.astype(np.min_scalar_type(values.max(initial=0)))
+    kind = values.dtype.str.encode()
+    return pa.array([kind + values[a:b].tobytes() for a, b in pairwise(bounds)], pa.binary())
+
+
+def _arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(own[3:], own[:3].decode()) for own in column.drop_null().to_pylist()]
+
+
+def _flat(rows: pa.Table, name: str) -> np.ndarray:
+    """The rows' arrays laid end to end, as 64-bit numbers."""
+    return np.concatenate([np.zeros(0, np.int64), *_arrays(rows[name])])
+
+
+def _entries(rows: pa.Table) -> Entries:
+    return {f.name: _flat(rows, f.name) for f in rows.schema if not pa.types.is_integer(f.type)}
+
+
+def _as_rows(rows: pa.Table) -> pa.Table:
+    return pa.table(_entries(rows))
+
+
+def _one_row(entries: Entries) -> dict[str, pa.Array]:
+    return {name: _cut(own, [0, len(own)]) for name, own in entries.items()}
+
+
+def _by_shard(shard: np.ndarray, entries: Entries, **labels: int) -> pa.Table:
+    """A row for each shard, with the labels and with arrays of its entries in their given order."""
+    shard, order = sort_stably(shard)
+    starts = np.flatnonzero(np.diff(shard, prepend=-1))
+    bounds = [*starts.tolist(), len(shard)]
+    arrays = {name: _cut(own[order], bounds) for name, own in entries.items()}
+    repeated = {name: np.full(len(starts), label) for name, label in labels.items()}
+    return pa.table({"shard": shard[starts], **repeated, **arrays})
+
+
+def _answers(asked: pa.Table, found: Entries) -> pa.Table:
+    """For each row of ``asked``, what was found for its entries."""
+    bounds = bounds_of([len(own) for own in _arrays(asked.columns[-1])]).tolist()
+    arrays = {name: _cut(own, bounds) for name, own in found.items()}
+    return pa.table({"shard": asked["shard"], "block": asked["block"], **arrays})
+
+
+def _find(asked: Entries, model: Entries, keys: Sequence[str], values: Sequence[str]) -> Entries:
+    """The model's values for each asked entry, or 0 where it has none."""
+    size = len(model[keys[0]])
+    first, places = distinct_rows([np.append(model[key], asked[key]) for key in keys])
+    rows = np.minimum(first[places[size:]], size)
+    return {name: np.append(model[name], 0)[rows] for name in values}
+
+
+def _sum_at(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    sums = np.zeros(size, values.dtype)
+    np.add.at(sums, places, values)
+    return sums
+
+
+def _map_blocks(
+    blocks: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield from function(pa.table(batch.slice(row, 1))).to_batches()
+
+    return blocks.mapInArrow(each, schema)
+
+
+def _rows_by_shard(rows: DataFrame) -> DataFrame:
+    """A model table's rows, gathered into arrays by their ``shard`` within each task."""
+    names = rows.drop("shard").columns
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held, size = [batch], len(batch)
+            while size < SHARD_TOKENS and (batch := next(batches, None)) is not None:
+                held.append(batch)
+                size += len(batch)
+            table = pa.Table.from_batches(held)
+            entries = {name: table[name].to_numpy() for name in names}
+            yield from _by_shard(table["shard"].to_numpy(), entries).to_batches()
+
+    return rows.mapInArrow(gather, _schema(["shard"], names))
+
+
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
+def _store(parts: Iterable[DataFrame], path: str) -> DataFrame:
+    """Write the parts of a table to a free path, one after the other."""
+    for number, rows in enumerate(parts):
+        table = stored(rows, path, mode="append" if number else "error", **_LAYOUT)
+    return table

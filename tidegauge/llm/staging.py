@@ -6,6 +6,8 @@ between two such tables is also one that adaptive execution can split when a key
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.session import new_work_folder, session_settings, shared_folder
@@ -15,11 +17,11 @@ from tidegauge.sinks.files import VersionsFolder
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def stored(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a path that must be free, and read them from there."""
+def stored(rows: DataFrame, path: str, **options: Any) -> DataFrame:
+    """Write ``rows`` to a free path, and read them from there. ``options`` go to Spark's writer."""
     spark = rows.sparkSession
     with session_settings(spark, _FREE_SHUFFLES):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.save(path, "parquet", compression="zstd", **options)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -40,6 +42,6 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self._folder.discard_own(keep=0)
 
-    def table(self, rows: DataFrame, label: str) -> DataFrame:
+    def table(self, rows: DataFrame, label: str, **options: Any) -> DataFrame:
         """Compute ``rows`` once."""
-        return stored(rows, self._folder.child(self._folder.fresh_name(label)))
+        return stored(rows, self._folder.child(self._folder.fresh_name(label)), **options)
