@@ -10,6 +10,7 @@ from tests.tables import action, at, data_files, day, message, write_tables
 from tidegauge.functions.timeparts import SLOT, WEEK
 from tidegauge.jobs.daily_copy import copy_by_day
 from tidegauge.jobs.feed_merge import CLEAN_FEED, merge_copies
+from tidegauge.operators import dimensions
 from tidegauge.operators.messaging import reply_waits
 from tidegauge.plans import all_plans
 from tidegauge.session import session_settings
@@ -88,6 +89,21 @@ def test_each_table_is_scanned_once_with_few_shuffles(spark, awkward, name, tabl
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
+@pytest.mark.parametrize("users, tasks", [(200, 6), (800, 24)])
+def test_more_users_vote_in_more_tasks(warehouse, monkeypatch, users, tasks):
+    monkeypatch.setattr(dimensions, "ROWS_PER_VOTE_TASK", 100)
+    sources = warehouse(
+        feed_actions=[action("2025-01-01", user) for user in range(users)],
+        message_actions=[message("2025-01-01", user, 0) for user in range(users)],
+    )
+    totals = dimensions.single_count_totals(sources.feed, sources.messages)
+    assert re.search(rf"user_id#\w+, {tasks}\), REPARTITION", executed_plan(totals))
+    assert_same_rows(
+        totals.drop("event_date", "dimension"),
+        [(value, users, users, 0, users, users) for value in ("iOS", "male", "30")],
+    )
+
+
 def test_replies_are_found_in_one_scan_of_the_messages(spark, awkward):
     waits = reply_waits(Warehouse.in_folder(spark, awkward).messages)
     assert len(scans(executed_plan(waits))) == 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tidegauge.functions.measures import ctr, gender_label, likes, sums, views
 from tidegauge.functions.timeparts import day_of, month_of
 from tidegauge.operators.user_days import UNRECORDED, attribute_history, user_day_activity
+from tidegauge.session import shuffle_partitions
 from tidegauge.sources.filters import signed_in
 
 # The dimensions and measures of the stored daily totals.
@@ -28,6 +30,9 @@ SEGMENT = ("dimension", "dimension_value")
 # The value of every dimension for a user who has no feed row that day.
 UNKNOWN = "unknown"
 
+# The feed rows and message ends whose users one task votes on, which bounds its memory.
+ROWS_PER_VOTE_TASK = 500_000
+
 
 def by_dimension(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Repeat each row per dimension, turning those columns into ``dimension, dimension_value``."""
@@ -80,8 +85,12 @@ def single_count_totals(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
     ballots = from_feed.unionByName(from_messages, allowMissingColumns=True)
     winner = F.min(F.struct(-F.col("votes"), "dimension_value"))["dimension_value"]
-    # One shuffle by user and day serves both steps of the vote.
-    by_user_day = ballots.fillna(0, ["votes", *measures]).repartition("event_date", "user_id")
+    # One shuffle by user and day serves both steps of the vote. A task holds each of its ballots
+    # once per dimension and step, so more input must mean more tasks, not larger ones.
+    ends = feed.count() + 2 * messages.count()
+    tasks = max(shuffle_partitions(feed.sparkSession), math.ceil(ends / ROWS_PER_VOTE_TASK))
+    ballots = ballots.fillna(0, ["votes", *measures])
+    by_user_day = ballots.repartition(tasks, "event_date", "user_id")
     segments = F.array(
         *(
             F.struct(F.lit(name).alias("dimension"), F.col(name).alias("dimension_value"))
