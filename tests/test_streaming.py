@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import stopping_at
-from tests.tables import action, at, day, message, write_table
+from tests.tables import action, at, day, message, write_table, write_tables
 from tidegauge import Warehouse
-from tidegauge.functions.timeparts import WEEK
+from tidegauge.functions.timeparts import SLOT, WEEK
 from tidegauge.operators.outliers import AlertRule
 from tidegauge.plans import ingest, streams
 from tidegauge.sinks import batch_log
@@ -265,6 +265,31 @@ def test_the_hourly_audience_keeps_one_state_entry_per_user_and_day(spark, tmp_p
     assert_same_rows(state.select("key.*"), [(day("2025-01-01"), 1), (day("2025-01-02"), 1)])
 
 
+def test_the_hourly_audience_counts_late_rows_in_every_slot_of_the_day(spark, tmp_path):
+    times = [at("2025-01-01 23:00") + n * SLOT for n in range(104)]
+    feed = [action(time + lag * SLOT, user) for lag in (0, -2) for user, time in enumerate(times)]
+    messages = [message(time + user % 5 * SLOT, user) for user, time in enumerate(times)]
+    stream = Deployment(spark, tmp_path, HourlyAudience)
+    stream.deliver(feed_actions=feed[:104], message_actions=messages[::2]).run()
+    job = stream.deliver(feed_actions=feed[104:], message_actions=messages).run()
+    folder = write_tables(tmp_path / "whole", feed_actions=feed, message_actions=messages)
+    assert_matches_sql(job.result(), folder, JOBS[HourlyAudience])
+
+
+def test_the_hourly_audience_sorts_no_rows_of_a_crowd(spark, tmp_path):
+    crowd = [action("2025-01-01 12:00", user) for user in range(2000)]
+    Deployment(spark, tmp_path, HourlyAudience).deliver(feed_actions=crowd)
+    query = HourlyAudience(spark, tmp_path).start(open_inbox(spark, tmp_path / "inbox"))
+    query.awaitTermination()
+
+    def sorting_tasks(node) -> list[int]:
+        own, children = node.metrics().get("numTasksFallBacked"), node.children()
+        below = [n for i in range(children.size()) for n in sorting_tasks(children.apply(i))]
+        return [own.get().value(), *below] if own.isDefined() else below
+
+    assert set(sorting_tasks(query._jsq.streamingQuery().lastExecution().executedPlan())) == {0}
+
+
 def test_an_inbox_with_the_wrong_columns_is_refused(spark, tmp_path):
     write_table(tmp_path / "feed_actions" / "1.parquet", "message_actions", [])
     with pytest.raises(SchemaError, match="action is missing"):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.timeparts import moment
+from tidegauge.session import session_settings
 from tidegauge.sinks.files import Folder, draft_name
 from tidegauge.sources.schemas import TABLES, check_columns, ddl
 from tidegauge.sources.warehouse import Warehouse
@@ -21,6 +22,12 @@ ARRIVAL_COLUMNS = {
     "message_queue": "queued_at",
 }
 
+# A task keeps a file open for each of a few deliveries, so it need not sort its rows by delivery.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
+# Small row groups keep those open files cheap, and let a stream cut a delivery into small tasks.
+ROW_GROUP_BYTES = 8 << 20
+
 
 def open_inbox(
     spark: SparkSession, folder: str, options: Mapping[str, str] | None = None
@@ -79,7 +86,9 @@ def _write_deliveries(
     passed = ((F.col(ARRIVAL_COLUMNS[name]) >= moment(cut)).cast("int") for cut in cuts)
     rows = sources.table(name).select(*TABLES[name], sum(passed, F.lit(0)).alias("delivery"))
     draft = draft_name()
-    rows.write.partitionBy("delivery").parquet(waiting.child(draft))
+    writer = rows.write.partitionBy("delivery").option("parquet.block.size", ROW_GROUP_BYTES)
+    with session_settings(sources.spark, _WITHOUT_SORTING):
+        writer.parquet(waiting.child(draft))
     waiting.move(draft, waiting.child(name))
 
 

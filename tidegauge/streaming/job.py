@@ -36,6 +36,9 @@ class StreamingJob(ABC):
     tables: tuple[str, ...] = ("feed_actions", "message_actions")
     output_mode = "append"
 
+    # What the job runs under, unless the session chooses otherwise.
+    settings: Mapping[str, str] = STATE_SETTINGS
+
     # Whether the result depends on the order of arrival, so that no limit may cut a batch short.
     needs_whole_deliveries = False
 
@@ -98,6 +101,6 @@ class StreamingJob(ABC):
             .trigger(**trigger)
         )
         # A query keeps the settings that it was started under.
-        chosen = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        chosen = {key: self.spark.conf.get(key, value) for key, value in self.settings.items()}
         with session_settings(self.spark, chosen):
             return writer.start()

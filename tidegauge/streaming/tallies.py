@@ -24,7 +24,8 @@ from tidegauge.sinks.snapshots import SnapshotTable
 from tidegauge.sources.filters import signed_in
 from tidegauge.sources.schemas import Schema
 from tidegauge.sources.warehouse import Warehouse
-from tidegauge.streaming.job import StreamingJob
+from tidegauge.streaming.inbox import ROW_GROUP_BYTES
+from tidegauge.streaming.job import STATE_SETTINGS, StreamingJob
 
 REGISTRATIONS: Schema = {
     "known_since": "bigint",
@@ -118,46 +119,88 @@ class HourlyAudience(RunningTally):
     Spark's state has one entry per user and day: the slots in which each batch saw the user in each
     table. An updated entry comes without its old value, so those batch times are what tells old
     from new. A batch adds a user to the windows that no earlier batch's slots lie in.
+
+    Each such sighting is one number: the batch's time, then one bit for the table and seven for the
+    slot. The windows of half a day are the bits of one number too.
     """
 
     counts = ("users", "feed_users", "message_users")
     schema = {"window_start": "timestamp_ntz", **dict.fromkeys(counts, "bigint")}
 
+    # By default Spark collects sets for 128 keys of a task and sorts the rows of all others. These
+    # settings let a task's entries fit its hash table; one that has more still sorts the rest.
+    settings = STATE_SETTINGS | {
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "150000",
+        "spark.sql.files.maxPartitionBytes": str(ROW_GROUP_BYTES),
+    }
+
     def transform(self, inbox: Warehouse) -> DataFrame:
         # Only a row soon after midnight also lies in windows of the day before.
-        dates = F.array_distinct(F.array(day_of(), day_of(F.col("time") - F.lit(HOUR - SLOT))))
-        slot = slot_of_day() + SLOTS_PER_DAY * F.date_diff(day_of(), "date")
-        sighting = F.struct("batch_time", slot.alias("slot"), is_feed().alias("in_feed"))
+        back = F.when(F.col("slot") < HOUR // SLOT - 1, F.lit([0, 1])).otherwise(F.lit([0]))
+        slot = F.col("slot") + SLOTS_PER_DAY * F.col("back")
+        sighting = F.unix_micros("batch_time") * 256 + is_feed().cast("int") * 128 + slot
         return _stamped(
             _stamped(signed_in(inbox.activity))
-            .withColumn("date", F.explode(dates))
-            .groupBy("date", "user_id")
-            .agg(F.collect_set(sighting).alias("sightings"))
+            .withColumn("slot", slot_of_day())
+            .withColumn("back", F.explode(back))
+            .groupBy(F.date_sub(day_of(), "back").alias("date"), "user_id")
+            .agg(
+                F.collect_set(sighting).alias("sightings"),
+                F.min(slot).alias("first_slot"),
+                F.max(slot).alias("last_slot"),
+                _new_in_batch().alias("is_new"),
+            )
         )
 
     def upsert(self, stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
-        def windows_around(seen: Column) -> Column:
-            first = F.greatest(seen["slot"] - (HOUR // SLOT - 1), F.lit(0))
-            return F.sequence(first, F.least(seen["slot"], F.lit(SLOTS_PER_DAY - 1)))
-
-        def gained(sightings: Column) -> Column:
-            earlier = F.filter(sightings, lambda seen: seen["batch_time"] != F.col("batch_time"))
-            now, before = (F.flatten(F.transform(s, windows_around)) for s in (sightings, earlier))
-            return F.array_except(now, before)
-
-        feed = F.filter("sightings", lambda seen: seen["in_feed"])
-        messages = F.filter("sightings", lambda seen: ~seen["in_feed"])
-        gains, window = map(gained, (F.col("sightings"), feed, messages)), F.col("window")
+        width, reach = SLOTS_PER_DAY // 2, HOUR // SLOT - 1
+
+        def windows(in_feed: bool, earlier: bool) -> Column:
+            """Bit ``reach + n`` says whether the user was seen in window ``start + n``."""
+
+            def add(mask: Column, seen: Column) -> Column:
+                place = seen.bitwiseAND(255) - (F.col("start") + 128 * in_feed)
+                applies = (place >= 0) & (place < width + reach)
+                if earlier:
+                    applies &= F.shiftright(seen, 8) != F.unix_micros("batch_time")
+                hour = F.call_function("shiftleft", F.lit(2 ** (reach + 1) - 1).cast("long"), place)
+                return F.when(applies, mask.bitwiseOR(hour)).otherwise(mask)
+
+            mask = F.aggregate("sightings", F.lit(0).cast("long"), add)
+            return F.when(F.col("is_new"), 0).otherwise(mask) if earlier else mask
+
+        def half_of(slot: Column) -> Column:
+            return F.when(slot < width, 0).otherwise(width)
+
+        masks = {
+            "feed": windows(in_feed=True, earlier=False),
+            "old_feed": windows(in_feed=True, earlier=True),
+            "messages": windows(in_feed=False, earlier=False),
+            "old_messages": windows(in_feed=False, earlier=True),
+        }
+        feed, old_feed, messages, old_messages = map(F.col, masks)
+        either = feed.bitwiseOR(messages).bitwiseXOR(old_feed.bitwiseOR(old_messages))
+        gains = either, feed.bitwiseXOR(old_feed), messages.bitwiseXOR(old_messages)
+        first, last = half_of(F.col("first_slot") - reach), half_of(F.col("last_slot"))
+        any_gain = F.col("feed_users").bitwiseOR(F.col("message_users"))
+        # With a plain comparison Spark would add a test for nulls, and compute the masks twice.
+        is_gain = F.getbit(any_gain, "bit").eqNullSafe(1)
+        window_start = F.col("date").cast("timestamp_ntz") + F.col("window") * F.lit(SLOT)
         return (
-            changes.select("date", *_named(gains, self.counts))
-            .withColumn("window", F.explode(F.array_union("feed_users", "message_users")))
+            changes.withColumn("start", F.explode(F.sequence(first, last, F.lit(width))))
+            .withColumns(masks)
+            .select("date", "start", *_named(gains, self.counts))
+            .withColumn("bit", F.explode(F.sequence(F.lit(reach), F.lit(reach + width - 1))))
+            .where(is_gain)
             .select(
-                (F.col("date").cast("timestamp_ntz") + window * F.lit(SLOT)).alias("window_start"),
-                *(F.array_contains(name, window).cast("long").alias(name) for name in self.counts),
+                "date",
+                (F.col("start") + F.col("bit") - reach).alias("window"),
+                *(F.getbit(name, "bit").cast("long").alias(name) for name in self.counts),
             )
-            .unionByName(stored)
-            .groupBy("window_start")
+            .union(stored.select(day_of("window_start"), slot_of_day("window_start"), *self.counts))
+            .groupBy("date", "window")
             .agg(*sums(self.counts))
+            .select(window_start.alias("window_start"), *self.counts)
         )
 
     def result(self) -> DataFrame:
