@@ -152,3 +152,25 @@ def test_shuffled_rows_do_not_follow_the_ngrams(spark, corpus, tmp_path):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tmp_path.name))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     assert 0 < sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages) < 2000
+
+
+def test_scoring_in_turns_reads_the_model_about_once(spark, corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(katz, "SHARD_TOKENS", 200)
+    monkeypatch.setitem(katz._LAYOUT, "parquet.page.row.count.limit", "100")
+    # Made-up texts in which one word is a quarter of all, and so far too frequent for one shard.
+    draw, context, words = random.Random(1), spark.sparkContext, [*range(450), *[0] * 150]
+    texts = [(n, " ".join(map(str, draw.choices(words, k=1000)))) for n in range(22)]
+    model = train_katz(corpus(texts[:20]), str(tmp_path))
+    ngrams = sum(spark.read.parquet(str(tmp_path / f"order-{n}")).count() for n in (2, 3))
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        found = model.score(corpus(texts))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    plain = Textbook([text for _, text in texts[:20]])
+    assert_same_rows(found, [(doc_id, *plain.score(text)) for doc_id, text in texts])
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tmp_path.name))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    assert ngrams <= sum(store.lastStageAttempt(own).inputRecords() for own in stages) < 2 * ngrams

@@ -104,6 +104,74 @@ def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray
     return order[is_new], index
 
 
+def row_order(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The places of rows of non-negative integers in sorted order. Equal ones keep their order."""
+    lowered = [column - column.min() if len(column) else column for column in columns]
+    *leading, last = _fewest_columns(lowered)
+    _, order = sort_stably(last)
+    for column in reversed(leading):
+        order = order[sort_stably(column[order])[1]]
+    return order
+
+
+def run_starts(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Where each run of equal rows starts."""
+    is_new = np.zeros(len(columns[0]), bool)
+    is_new[:1] = True
+    for column in columns:
+        is_new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(is_new)
+
+
+def count_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of non-negative integers in sorted order, and how often each occurs."""
+    size, widths = len(columns[0]), [int(own.max(initial=0)).bit_length() for own in columns]
+    if sum(widths) > 63:
+        first, index = distinct_rows(columns)
+        return [column[first] for column in columns], np.bincount(index)
+    # Rows that need not carry their place fit in one number, so one sort is enough.
+    packed = np.zeros(size, np.int64)
+    for column, width in zip(columns, widths):
+        packed <<= width
+        packed |= column
+    packed.sort()
+    starts = run_starts([packed])
+    packed, distinct = packed[starts], []
+    for width in reversed(widths):
+        distinct.insert(0, packed & ((1 << width) - 1))
+        packed >>= width
+    return distinct, np.diff(starts, append=size)
+
+
+def find_rows(rows: Sequence[np.ndarray], wanted: Sequence[np.ndarray]) -> np.ndarray:
+    """The place of each wanted row of integers among distinct ``rows``, or else their number.
+
+    It is fastest where both are nearly sorted.
+    """
+    size = len(rows[0])
+    if not size or not len(wanted[0]):
+        return np.full(len(wanted[0]), size)
+    keys = np.append(rows[0], wanted[0]).astype(np.int64, copy=False)
+    for column in map(np.append, rows[1:], wanted[1:]):
+        keys -= keys.min()
+        base = int(column.max()) + 1
+        if (int(keys.max()) + 1) * base >= 2**63:
+            keys = _places_in(np.sort(keys[:size]), keys)
+        if (int(keys.max()) + 1) * base >= 2**63:
+            column, base = distinct_rows([column])[1], len(column)
+        keys *= base
+        keys += column
+    order = np.argsort(keys[:size], kind="stable")
+    return np.append(order, size)[_places_in(keys[order], keys[size:])]
+
+
+def _places_in(in_order: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value first stands in a sorted array, or else the length of that array."""
+    places = np.searchsorted(in_order, values)
+    places[in_order.take(places, mode="clip") != values] = len(in_order)
+    return places
+
+
 def _fewest_columns(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
     """Neighbouring columns as digits of one number, as far as that can still carry its place."""
     merged, span, most = [], 0, 1 << (64 - len(columns[0]).bit_length())

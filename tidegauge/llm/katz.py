@@ -5,12 +5,13 @@ probability of the next shorter one, times the weight that makes its context's p
 one. What the discounts take from single words goes to one class for all unknown words.
 
 Tokens are words (runs of anything but ASCII white space, with A to Z lower-cased) and one end per
-document. The model is a folder of Parquet tables. Nothing that grows with the corpus is collected.
+document. The model is a folder of Parquet tables. Only a few dozen numbers a shard are collected.
 
 The work is sharded as in Brants et al., 2007. Tasks reduce blocks of documents to their distinct
-n-grams, so even one that fills the corpus is only one entry per block. Two of its words give an
-n-gram its shard, so Spark's grouping by shard brings it together with the shorter ones that it
-needs. Between tasks, a row holds all of a block's entries for one shard, an array per column.
+n-grams, so even one that fills the corpus is only one entry per block. An n-gram's shard follows
+from its pivot, the last token of its context. So one grouping by shard brings together all that its
+count and its context's weight need, except where a pivot is too frequent for a single shard.
+Between tasks, a row holds all of a block's entries for one shard, an array per column.
 """
 
 from __future__ import annotations
@@ -28,7 +29,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.llm.arrays import bounds_of, distinct_rows, slices, sort_stably, split_words
+from tidegauge.llm.arrays import (
+    as_binaries,
+    as_bytes,
+    bounds_of,
+    count_rows,
+    distinct_rows,
+    find_rows,
+    row_order,
+    run_starts,
+    slices,
+    split_words,
+)
 from tidegauge.llm.frames import ids_and_texts
 from tidegauge.llm.staging import Scratch, stored
 from tidegauge.session import new_work_folder, session_settings, shuffle_partitions
@@ -54,10 +66,19 @@ SHARD_TOKENS = 1 << 20
 MOST_TURNS = 6
 SHARDS_PER_TURN = 16
 
+# Training has neither a model nor its answers on disk, which leaves room for larger turns.
+MOST_TRAINING_TURNS = 2
+
+# The bounds between shards are placed by so many random tokens a shard. No result depends on them.
+_MARKS_PER_SHARD = 64
+
+# Blocks are dealt into lots before the number of turns is known. A turn takes a range of lots.
+_LOTS = 60
+
 _UNKNOWN, _END, _FIRST_WORD = range(3)
 
-# No word has a negative hash. This one puts the end in the same shard by its hash as by its id.
-_END_HASH = _END - _FIRST_WORD
+# No word has a negative hash.
+_END_HASH = -1
 
 # Sorted ids and small counts are best stored as deltas. Small row groups bound a reader's memory
 # where rows hold long arrays.
@@ -68,6 +89,9 @@ _LAYOUT = {
     "parquet.page.size.row.check.min": "1",
 }
 
+# Scratch tables are read soon and then dropped, so they are compressed only lightly.
+_SCRATCH_LAYOUT = {**_LAYOUT, "parquet.compression.codec.zstd.level": "1"}
+
 # Under any lower byte limit, Spark measures an Arrow batch anew after every row, which costs more
 # than a model's short rows do. Small splits bound the batches instead.
 _MODEL_SCAN = {
@@ -75,10 +99,10 @@ _MODEL_SCAN = {
     "spark.sql.files.maxPartitionBytes": "16m",
 }
 
-_WORDS_SCHEMA = "hash long, word long"
 _SCORE_SCHEMA = "id long, n_tokens long, n_known long, base_score double, score double"
 
-_SHARES = ("taken", "freed", "taken_below", "freed_below")
+_FOLLOWERS = ("followers", "last", "count", "below")
+_SHARES = ("count", "taken", "freed", "taken_below", "freed_below")
 
 Entries = dict[str, np.ndarray]
 
@@ -122,29 +146,85 @@ class Summary:
 
 @dataclass(frozen=True)
 class _Shards:
-    """How many shards a job has, and in how many turns it works through them."""
+    """How many shards a job has for its tokens, and in how many turns it works through them."""
 
     count: int
     turns: int
+    tokens: int
 
     @classmethod
-    def for_tokens(cls, spark: SparkSession, tokens: int) -> _Shards:
+    def for_tokens(cls, spark: SparkSession, tokens: int, most_turns: int) -> _Shards:
         needed = max(1, math.ceil(tokens / SHARD_TOKENS))
         tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        return cls(max(needed, tasks), min(MOST_TURNS, math.ceil(needed / SHARDS_PER_TURN)))
+        return cls(max(needed, tasks), min(most_turns, math.ceil(needed / SHARDS_PER_TURN)), tokens)
 
-    def of(self, *words: np.ndarray | Column) -> np.ndarray | Column:
-        """The shard of a word, or of a pair of words."""
-        mixed = words[0] - _FIRST_WORD if len(words) == 1 else words[0] * 1_000_003 + words[1]
-        return mixed % self.count
+    @property
+    def marks_per_token(self) -> float:
+        """The share of the tokens by which :class:`_Ranges` places its bounds."""
+        return _MARKS_PER_SHARD * self.count / max(1, self.tokens)
 
-    def due(self, shard: np.ndarray, turn: int) -> np.ndarray:
-        """The places of those shards that belong to a turn."""
-        return np.flatnonzero((np.arange(self.count) % self.turns == turn)[shard])
+    def of(self, words: Entries) -> np.ndarray:
+        """The shards of words. Each has an equal range of hashes."""
+        return (np.maximum(words["hash"], 0) >> 31) * self.count >> 32
 
     def turn_of_block(self) -> Column:
         """The turn to which a row's ``block`` belongs."""
-        return F.pmod(F.xxhash64("block"), F.lit(self.turns))
+        return F.floor(_lot_of_block() * self.turns / _LOTS)
+
+    def has_lot_of(self, turn: int) -> Column:
+        """Whether a row's stored ``lot`` belongs to a turn, in a form that lets a scan skip."""
+        first, stop = (math.ceil(own * _LOTS / self.turns) for own in (turn, turn + 1))
+        return F.col("lot").between(first, stop - 1)
+
+
+@dataclass(frozen=True)
+class _Ranges:
+    """The shards of n-grams. Each has the pivots from its start up to the next greater start.
+
+    A word too frequent for one shard starts several, and is split over them by a neighbour. A turn
+    is a range of pivots too, so its scan of a sorted table skips the rows of all other turns.
+    """
+
+    starts: np.ndarray
+    turns: list[range]
+
+    @classmethod
+    def from_marks(cls, tables: Sequence[DataFrame], shards: _Shards) -> _Ranges:
+        """Ranges that hold about equally many of the words in the tables' arrays of ``marks``."""
+        marks = _union(rows.select(F.explode("marks").alias("word")) for rows in tables)
+        words = sorted(marks.groupBy("word").count().collect())
+        most = math.ceil(sum(count for _, count in words) / shards.count)
+        starts, load = [_UNKNOWN], 0
+        for word, count in words:
+            load += count
+            if load > most and word > starts[-1]:
+                starts.append(word)
+                load = count
+            if count > most:
+                starts += [word] * ((count - 1) // most) + [word + 1]
+                load = 0
+        cuts = {starts[turn * len(starts) // shards.turns] for turn in range(shards.turns)}
+        return cls(np.array(starts), [range(*own) for own in pairwise([*sorted(cuts), 2**62])])
+
+    @property
+    def split_words(self) -> list[int]:
+        """The words that have several shards."""
+        return np.unique(self.starts[1:][np.diff(self.starts) == 0]).tolist()
+
+    def is_split(self, shard: int) -> bool:
+        """Whether a shard has only a part of one word's n-grams."""
+        return bool(np.count_nonzero(self.starts == self.starts[shard]) > 1)
+
+    def of(self, pivots: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+        """The shards of n-grams. It is fastest where equal pivots stand together."""
+        runs = run_starts([pivots])
+        lengths = np.diff(runs, append=len(pivots))
+        stop = np.searchsorted(self.starts, pivots[runs], "right")
+        first = np.searchsorted(self.starts, self.starts)[stop - 1]
+        shard = np.repeat(first, lengths)
+        if (stop - first > 1).any():
+            shard += neighbours % np.repeat(stop - first, lengths)
+        return shard
 
 
 class KatzModel:
@@ -176,31 +256,34 @@ class KatzModel:
         """
         spark, summary = docs.sparkSession, self.summary
 
-        def answers(rows: DataFrame) -> DataFrame:
-            rows = rows.withColumn("turn", shards.turn_of_block())
-            return scratch.table(rows, "found", partitionBy="turn", **_LAYOUT)
-
         def score_block(block: pa.Table, found: pa.Table) -> pa.Table:
-            return _score_block(summary, shards, block, found)
+            return _score_block(summary, ranges, block, found)
 
         with Scratch(spark) as scratch:
             with Scratch(spark) as briefly:
                 split, tokens = _split(briefly, docs, id_col, text_col, block_bytes)
-                shards = _Shards.for_tokens(spark, max(tokens, summary.tokens))
+                shards = _Shards.for_tokens(spark, max(tokens, summary.tokens), MOST_TURNS)
                 with session_settings(spark, _MODEL_SCAN):
-                    known = answers(self._look_up_words(split, shards))
-                blocks = _encode(scratch, split, known.select("shard", "block", "word"), shards)
+                    known = _by_turn(scratch, self._look_up_words(split, shards), shards)
+                blocks = _encode(scratch, split, known.drop("count1", "weight1"), shards)
+            ranges = _Ranges.from_marks([_union(blocks), self._marks(shards)], shards)
             with session_settings(spark, _MODEL_SCAN):
-                longer = [answers(rows) for rows in self._look_up_ngrams(_union(blocks), shards)]
-            found = _union([known.drop("word"), *longer])
+                longer = self._look_up_ngrams(_union(blocks), ranges)
+                found = _union([known, *(_by_turn(scratch, rows, shards) for rows in longer)])
             scores = (
-                own.groupBy("block")
+                own.select("block", "codes", "id")
+                .groupBy("block")
                 .cogroup(found.where(F.col("turn") == turn).groupBy("block"))
                 .applyInArrow(score_block, _SCORE_SCHEMA)
                 for turn, own in enumerate(blocks)
             )
             return _store(scores, new_work_folder(spark, "scores")).withColumnRenamed("id", id_col)
 
+    def _marks(self, shards: _Shards) -> DataFrame:
+        """Random tokens of the training text, so that the model is spread evenly as well."""
+        times = F.floor(F.col("count") * shards.marks_per_token + F.rand(0)).cast("int")
+        return self._table("order-1").select(F.array_repeat("w1", times).alias("marks"))
+
     def _look_up_words(self, split: DataFrame, shards: _Shards) -> DataFrame:
         """The id, count and weight of each block's words; all 0 for an unknown word."""
         values = ["word", "count1", "weight1"]
@@ -220,50 +303,60 @@ class KatzModel:
             .fillna({"hash": _END_HASH})
             .select("hash", "word", "count", weight)
             .toDF("hash", *values)
-            .withColumn("shard", F.pmod("hash", F.lit(shards.count)))
         )
         return (
-            _words_by_shard(split.drop("count"), shards)
+            _words_by_shard(split.select("block", "hash"), shards)
             .groupBy("shard")
-            .cogroup(_rows_by_shard(vocabulary).groupBy("shard"))
+            .cogroup(_rows_by_shard(vocabulary, shards.of).groupBy("shard"))
             .applyInArrow(answer, _schema(["shard", "block"], values))
         )
 
-    def _look_up_ngrams(self, blocks: DataFrame, shards: _Shards) -> Iterator[DataFrame]:
-        """Turn by turn, ``count<n>`` and ``weight<n>`` of the n-grams that begin each window."""
+    def _look_up_ngrams(self, blocks: DataFrame, ranges: _Ranges) -> Iterator[DataFrame]:
+        """Turn by turn, ``count<n>`` of each window and of the n-grams that end at its pivot.
+
+        Only an unseen window backs off, so only those have these n-grams' ``weight<n>``.
+        """
         highest = len(self.summary.spectra)
-        keys, orders = _keys(highest), range(2, highest + 1)
-        values = [*(f"count{n}" for n in orders), *(f"weight{n}" for n in orders[:-1])]
-
-        def ask(turn: int, block: pa.Table) -> pa.Table:
-            tokens = _tokens(block)
-            shard = shards.of(tokens, np.roll(tokens, -1))
-            due = shards.due(shard, turn)
-            windows = _windows(tokens, due, highest)
-            first, _ = distinct_rows(windows)
-            entries = {key: column[first] for key, column in zip(keys, windows)}
-            return _by_shard(shard[due[first]], entries, block=block["block"][0].as_py())
+        keys, orders = _context_first(highest), range(2, highest + 1)
+        counts, weights = [f"count{n}" for n in orders], [f"weight{n}" for n in orders[:-1]]
+
+        def ask(turn: range, block: pa.Table) -> pa.Table:
+            words = _flat(block, "word")
+            codes, _ = _count_windows(block, highest, turn)
+            windows = {key: words[codes[key]] for key in keys}
+            return _by_shard(shard_of(windows), windows, block=block["block"][0].as_py())
+
+        def shard_of(ngrams: Entries) -> np.ndarray:
+            return ranges.of(ngrams[keys[0]], ngrams[keys[1]])
 
         def answer(asked: pa.Table, rows: pa.Table) -> pa.Table:
-            windows, found = _entries(asked), {}
+            windows, found = {key: _narrow(asked, key) for key in keys}, {}
+            order = row_order([windows[key] for key in keys[:2]])
+            windows, back = _take(windows, order), _inverse(order)
             for n in orders:
                 ngrams = _entries(rows.filter(pc.equal(rows["order"], n)))
                 names = ["count", "weight"] if n < highest else ["count"]
-                for name, column in _find(windows, ngrams, _keys(n), names).items():
-                    found[f"{name}{n}"] = column
-            # A weight is used only where the next longer n-gram is unseen.
-            for n in orders[:-1]:
-                found[f"weight{n}"][found[f"count{n + 1}"] > 0] = 0
-            return _answers(asked, found)
-
-        def stored_ngrams(turn: int, n: int) -> DataFrame:
-            rows = self._table(f"order-{n}").withColumn("shard", shards.of(*map(F.col, _keys(2))))
-            due = rows.where(F.col("shard") % shards.turns == turn)
-            return _rows_by_shard(due).withColumn("order", F.lit(n))
-
-        words, schema = blocks.drop("id"), _schema(["shard", "block"], values)
-        for turn in range(shards.turns if orders else 0):
-            asked = _map_blocks(words, partial(ask, turn), _schema(["shard", "block"], keys))
+                for name, column in _find(windows, ngrams, keys[:n], names).items():
+                    found[f"{name}{n}"] = column[back]
+            answers = _answers(asked, {name: found[name] for name in counts})
+            unseen = np.flatnonzero(found[counts[-1]] == 0)
+            bounds = np.searchsorted(unseen, bounds_of(asked["size"].to_numpy()))
+            for name in weights:
+                answers = answers.append_column(name, _cut(found[name][unseen], bounds))
+            return answers
+
+        def stored_ngrams(turn: range, n: int) -> DataFrame:
+            rows = self._table(f"order-{n}")
+            # Each word is named after its place in the window.
+            places = _keys(n) if n == highest else reversed(keys[:n])
+            rows = rows.toDF(*places, *rows.columns[n:])
+            due = rows.where(F.col(keys[0]).between(turn.start, turn.stop - 1))
+            return _rows_by_shard(due, shard_of).withColumn("order", F.lit(n))
+
+        words = blocks.select("block", "word", "codes")
+        schema = _schema(["shard", "block"], [*counts, *weights])
+        for turn in ranges.turns if orders else ():
+            asked = _map_blocks(words, partial(ask, turn), _dealt_schema(["block"], keys))
             model = _union(stored_ngrams(turn, n) for n in orders).groupBy("shard")
             yield asked.groupBy("shard").cogroup(model).applyInArrow(answer, schema)
 
@@ -293,28 +386,41 @@ def train_katz(
         with Scratch(spark) as while_counting:
             with Scratch(spark) as briefly:
                 split, tokens = _split(briefly, texts, "id", "text", block_bytes)
-                shards = _Shards.for_tokens(spark, tokens)
-                numbered = briefly.table(_number_words(split, shards), "known", **_LAYOUT)
+                shards = _Shards.for_tokens(spark, tokens, MOST_TRAINING_TURNS)
+                numbered = _by_turn(briefly, _number_words(split, shards), shards)
                 words = numbered.where(F.isnull("block"))
-                vocabulary = _map_blocks(words.select("hash", "word"), _as_rows, _WORDS_SCHEMA)
+                vocabulary = _as_rows(words.select("hash", "word"))
                 _store([vocabulary.where(F.col("word") != _END)], target.child("words"))
-                tables = [scratch.table(_unigrams(words, shards), "counts", **_LAYOUT)]
-                known = numbered.dropna(subset="block").drop("hash")
+                spectra = [_spectrum(words)]
+                if order == 1:
+                    unigrams = _as_rows(words.select("word", "count")).toDF("w1", "count")
+                    _store([unigrams], target.child("order-1"))
+                    return _finish(target, Summary(tokens, spectra))
+                known = numbered.dropna(subset="block").drop("hash", "seen")
                 blocks = _union(_encode(while_counting, split, known, shards))
-            for rows in _count(blocks, order, shards) if order > 1 else ():
-                folders = ["order", "home_turn", "turn"]
-                tables.append(scratch.table(rows, "counts", partitionBy=folders, **_LAYOUT))
-        counts = _union(tables)
-        summary = Summary(tokens, _spectra(counts, order))
+            ranges = _Ranges.from_marks([blocks], shards)
+            turns = _count(blocks, order, ranges)
+            counts = _union(scratch.table(rows, "counts", **_SCRATCH_LAYOUT) for rows in turns)
+        spectra += [_spectrum(_of_order(counts, n)) for n in range(2, order + 1)]
+        summary, split_counts = Summary(tokens, spectra), {}
         for n in range(1, order + 1):
             if n < order:
-                parts = _weigh_contexts(counts, n, summary, least_count, shards)
+                rows = _weigh_contexts(counts, n, summary, least_count, ranges, split_counts)
             else:
-                parts = _longest_ngrams(counts, n, shards)
-            is_kept = F.col("count") >= (least_count if n > 2 else 1)
-            _store((rows.where(is_kept) for rows in parts), target.child(f"order-{n}"))
+                rows = _longest_ngrams(counts, n)
+            if 1 < n < order:
+                rows = rows.unionByName(_closing_ngrams(counts, n))
+            kept = rows.where(F.col("count") >= (least_count if n > 2 else 1))
+            table = _store([kept], target.child(f"order-{n}"))
+            if n == 1:
+                frequent = table.where(F.col("w1").isin(ranges.split_words))
+                split_counts = dict(frequent.select("w1", "count").collect())
+    return _finish(target, summary)
+
+
+def _finish(target: Folder, summary: Summary) -> KatzModel:
     target.write_text("summary.json", json.dumps(asdict(summary)))
-    return KatzModel(spark, folder)
+    return KatzModel(target.spark, target.path)
 
 
 def _split(
@@ -322,37 +428,48 @@ def _split(
 ) -> tuple[DataFrame, int]:
     """A row per ``block`` of documents, and the number of tokens in all of them.
 
-    A block has each document's ``id``, and the ``hash`` and ``count`` of each distinct token, the
-    end first. Its ``codes`` are each token's place among those, as little-endian 32-bit integers.
+    A block has each document's ``id``, and the ``hash`` and ``count`` of each distinct token, in
+    the order of the hashes. Its ``codes`` are each token's place among those.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[part] for batch in batches for part in slices(batch["text"], block_bytes))
         for block, part in enumerate(parts):
             codes, bounds, hashes = split_words(part["text"])
-            codes = np.insert(codes + 1, bounds[1:], 0).astype("<i4")
-            hashes = np.insert((hashes >> 1).view(np.int64), 0, _END_HASH)
-            words = _one_row({"hash": hashes, "count": np.bincount(codes)})
+            codes = np.insert(codes, bounds[1:], len(hashes))
+            hashes = np.append((hashes >> 1).view(np.int64), _END_HASH)
+            hashes, places = np.unique(hashes, return_inverse=True)
+            codes = places[codes]
+            words = _one_row({"hash": hashes, "count": np.bincount(codes), "codes": codes})
             ids = pa.ListArray.from_arrays([0, len(part)], part["id"])
-            sizes = {"block": [block], "tokens": [len(codes)]}
-            yield pa.record_batch({**sizes, **words, "codes": [codes.tobytes()], "id": ids})
+            yield pa.record_batch({"block": [block], "tokens": [len(codes)], **words, "id": ids})
 
-    schema = _schema(["block", "tokens"], ["hash", "count", "codes"]) + ", id array<long>"
+    schema = _schema(["block", "tokens"], ["hash", "count", "codes"], ["id"])
     task = F.shiftleft(F.spark_partition_id().cast("long"), 32)
     blocks = ids_and_texts(docs, id_col, text_col).mapInArrow(split, schema)
-    blocks = scratch.table(blocks.withColumn("block", task + F.col("block")), "words", **_LAYOUT)
+    blocks = blocks.withColumn("block", task + F.col("block")).withColumn("lot", _lot_of_block())
+    blocks = scratch.table(blocks, "words", **_SCRATCH_LAYOUT)
     return blocks, blocks.agg(F.sum("tokens")).first()[0] or 0
 
 
-def _words_by_shard(split: DataFrame, shards: _Shards) -> DataFrame:
+def _lot_of_block() -> Column:
+    return F.pmod(F.xxhash64("block"), F.lit(_LOTS))
+
+
+def _by_turn(scratch: Scratch, answers: DataFrame, shards: _Shards) -> DataFrame:
+    """Keep answers in a folder per ``turn`` of the blocks that asked for them."""
+    answers = answers.withColumn("turn", shards.turn_of_block())
+    return scratch.table(answers, "found", partitionBy="turn", **_SCRATCH_LAYOUT)
+
+
+def _words_by_shard(words: DataFrame, shards: _Shards) -> DataFrame:
     """Each block's distinct words, in the shards of their hashes."""
-    words = split.drop("tokens", "id", "codes")
 
     def deal(block: pa.Table) -> pa.Table:
         entries = _entries(block)
-        return _by_shard(entries["hash"] % shards.count, entries, block=block["block"][0].as_py())
+        return _by_shard(shards.of(entries), entries, block=block["block"][0].as_py())
 
-    return _map_blocks(words, deal, _schema(["shard", "block"], words.columns[1:]))
+    return _map_blocks(words, deal, _dealt_schema(["block"], words.columns[1:]))
 
 
 def _number_words(split: DataFrame, shards: _Shards) -> DataFrame:
@@ -364,218 +481,270 @@ def _number_words(split: DataFrame, shards: _Shards) -> DataFrame:
     def number(rows: pa.Table) -> pa.Table:
         entries, shard = _entries(rows), rows["shard"][0].as_py()
         hashes, places = np.unique(entries["hash"], return_inverse=True)
-        counts = _sum_at(places, entries["count"], len(hashes))
+        counts = np.zeros(len(hashes), np.int64)
+        np.add.at(counts, places, entries["count"])
         ranked = np.argsort(-counts, kind="stable")
         ranked = ranked[hashes[ranked] != _END_HASH]
         ids = np.full(len(hashes), _END)
         ids[ranked] = _FIRST_WORD + shard + shards.count * np.arange(len(ranked))
         known = _answers(rows, {"word": ids[places], "count": counts[places]})
-        words = {"shard": [shard], **_one_row({"word": ids, "count": counts, "hash": hashes})}
-        return pa.concat_tables([known, pa.table(words)], promote_options="default")
+        words = _one_row({"word": ids, "count": counts, "hash": hashes})
+        own = pa.table({"shard": [shard], **words, "seen": [_tally(counts)]})
+        return pa.concat_tables([known, own], promote_options="default")
 
-    schema = _schema(["shard", "block"], ["word", "count", "hash"])
-    return _words_by_shard(split, shards).groupBy("shard").applyInArrow(number, schema)
+    schema = _schema(["shard", "block"], ["word", "count", "hash"], ["seen"])
+    words = _words_by_shard(split.select("block", "hash", "count"), shards)
+    return words.groupBy("shard").applyInArrow(number, schema)
 
 
 def _encode(
     scratch: Scratch, split: DataFrame, known: DataFrame, shards: _Shards
 ) -> list[DataFrame]:
-    """Each turn's blocks, with what is ``known`` of their words, in the order of their shards."""
-    values = known.drop("shard", "block").columns
+    """Each turn's blocks, with what is ``known`` of their words, now in the order of their ids.
+
+    So codes sort as their words do. A block's ``marks`` are the ids of a few random tokens.
+    """
+    values = known.drop("shard", "block", "turn").columns
 
     def replace(block: pa.Table, found: pa.Table) -> pa.Table:
-        _, asked = sort_stably(_flat(block, "hash") % shards.count)
-        _, places = sort_stably(asked)
-        codes = places.astype("<i4")[_codes(block)].tobytes()
-        words = _one_row(_entries(found.sort_by("shard")))
-        return pa.table({"block": block["block"], **words, "codes": [codes], "id": block["id"]})
+        words = _entries(found.sort_by("shard"))
+        first, places = distinct_rows([words["word"]])
+        words, codes = _take(words, first), places[_narrow(block, "codes")]
+        draw = np.random.default_rng(block["block"][0].as_py())
+        marked = draw.choice(codes, int(len(codes) * shards.marks_per_token + draw.random()))
+        arrays, marks = _one_row({**words, "codes": codes}), [words["word"][marked]]
+        return pa.table({"block": block["block"], **arrays, "id": block["id"], "marks": marks})
 
     def encoded(turn: int) -> DataFrame:
-        blocks, found = (
-            rows.where(shards.turn_of_block() == turn).groupBy("block")
-            for rows in (split.drop("count"), known)
-        )
-        schema = _schema(["block"], [*values, "codes"]) + ", id array<long>"
-        return blocks.cogroup(found).applyInArrow(replace, schema)
-
-    return [scratch.table(encoded(turn), "ids", **_LAYOUT) for turn in range(shards.turns)]
+        blocks = split.where(shards.has_lot_of(turn)).select("block", "codes", "id")
+        found = known.where(F.col("turn") == turn)
+        schema = _schema(["block"], [*values, "codes"], ["id", "marks"])
+        return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(replace, schema)
 
+    return [scratch.table(encoded(turn), "ids", **_SCRATCH_LAYOUT) for turn in range(shards.turns)]
 
-def _unigrams(words: DataFrame, shards: _Shards) -> DataFrame:
-    """The vocabulary in the form that :func:`_count` gives the longer n-grams."""
-    shard, turn = F.col("shard"), F.col("shard") % shards.turns
-    labels = {"order": F.lit(1).cast("long"), "home": shard, "home_turn": turn, "turn": turn}
-    return words.select("shard", F.col("word").alias("w1"), "count").withColumns(labels)
 
+def _count(blocks: DataFrame, order: int, ranges: _Ranges) -> Iterator[DataFrame]:
+    """Turn by turn, a row per shard with its n-grams of two or more tokens; see :func:`_of_order`.
 
-def _count(blocks: DataFrame, order: int, shards: _Shards) -> Iterator[DataFrame]:
-    """Turn by turn, every n-gram of two or more tokens, with its ``count``.
-
-    It is counted in its ``home``, the shard of its last two tokens. So is the same n-gram without
-    its first token, whose count it gets as ``below``. Its ``shard`` is the home of its context.
+    A split pivot's n-grams are dealt out by their last token. So each is counted in one shard, and
+    so is the same n-gram without its first token.
     """
     keys = _keys(order)
 
-    def subtotals(turn: int, block: pa.Table) -> pa.Table:
-        tokens = _tokens(block)
-        home = shards.of(np.roll(tokens, 1), tokens)
-        due = shards.due(home, turn)
-        # A document's first word has the end before it as its context, and no context reaches past
-        # that. A block finishes with an end, so for its first document that one wraps around.
-        words = [tokens[due - 1], tokens[due]]
-        for back in range(2, order):
-            before = tokens.take(due - back, mode="wrap")
-            words.insert(0, np.where(words[0] >= _FIRST_WORD, before, _UNKNOWN))
-        first, places = distinct_rows(words)
-        entries = {key: column[first] for key, column in zip(keys, words)}
-        below = _flat(block, "count")[_codes(block)[due[first]]]
-        return _by_shard(home[due[first]], dict(entries, count=np.bincount(places), below=below))
+    def subtotals(turn: range, block: pa.Table) -> pa.Table:
+        words = _narrow(block, "word")
+        codes, counts = _count_windows(block, order, turn)
+        entries = {key: words[codes[key]] for key in keys}
+        entries.update(count=counts, below=_narrow(block, "count")[codes[keys[-1]]])
+        return _by_shard(ranges.of(entries[keys[-2]], entries[keys[-1]]), entries)
 
     def totals(rows: pa.Table) -> pa.Table:
-        entries, home, tables = _entries(rows), rows["shard"][0].as_py(), []
-        below = entries["below"]
+        entries, arrays, spectra = {name: _narrow(rows, name) for name in names}, {}, {}
         for n in range(2, order + 1):
-            words = [entries[key] for key in keys[-n:]]
-            first, places = distinct_rows(words)
-            counts = _sum_at(places, entries["count"], len(first))
-            first = first[words[0][first] != _UNKNOWN]
-            words = [column[first] for column in words]
-            ngrams = dict(zip(keys, words), count=counts[places[first]], below=below[first])
-            tables.append(_by_shard(shards.of(*words[-3:-1]), ngrams, home=home, order=n))
-            below = counts[places]
-        return pa.concat_tables(tables, promote_options="default")
-
-    arrays = [*keys, "count", "below"]
-    for turn in range(shards.turns):
-        yield (
-            _map_blocks(blocks.drop("id"), partial(subtotals, turn), _schema(["shard"], arrays))
-            .groupBy("shard")
-            .applyInArrow(totals, _schema(["shard", "home", "order"], arrays))
-            .withColumns({"home_turn": F.lit(turn), "turn": F.col("shard") % shards.turns})
-        )
+            # Entries are in the order of the shorter n-grams, which a sort by context keeps.
+            by = keys[-2:] if n == 2 else _context_first(order)[: n - 1]
+            places = row_order([entries[key] for key in by])
+            if n > 2:
+                # A document's first word has an end as its context, and none reaches past that.
+                places = places[(entries[keys[1 - n]] != _END)[places]]
+            entries = _take(entries, places)
+            starts = run_starts([entries[key] for key in keys[-n:]])
+            counts = np.add.reduceat(entries["count"].astype(np.int64), starts)
+            *context, last = (entries[key][starts] for key in keys[-n:])
+            first = run_starts(context)
+            own = {key: column[first] for key, column in zip(keys, context)}
+            own.update(followers=np.diff(first, append=len(starts)), last=last, count=counts)
+            own.update(below=entries["below"][starts])
+            arrays.update(_one_row({f"{name}_{n}": column for name, column in own.items()}))
+            spectra[f"seen_{n}"] = [_tally(counts)]
+            if n < order:
+                entries["below"] = np.repeat(counts, np.diff(starts, append=len(places)))
+        is_split = int(ranges.is_split(rows["shard"][0].as_py()))
+        return pa.table({"is_split": [is_split], **arrays, **spectra})
 
+    names, orders = [*keys, "count", "below"], range(2, order + 1)
+    stored_arrays = [f"{name}_{n}" for n in orders for name in (*_keys(n - 1), *_FOLLOWERS)]
+    schema = _schema(["is_split"], stored_arrays, [f"seen_{n}" for n in orders])
+    words = blocks.select("word", "count", "codes")
+    for turn in ranges.turns:
+        dealt = _map_blocks(words, partial(subtotals, turn), _dealt_schema([], names))
+        yield dealt.groupBy("shard").applyInArrow(totals, schema)
 
-def _spectra(counts: DataFrame, order: int) -> list[list[int]]:
-    places = MOST_DISCOUNTED + 3
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for n in pc.unique(batch["order"]).to_pylist():
-                own = _flat(batch.filter(pc.equal(batch["order"], n)), "count")
-                seen = np.bincount(np.minimum(own, places - 1), minlength=places)
-                yield pa.record_batch({"n": [n] * places, "place": np.arange(places), "seen": seen})
+def _of_order(counts: DataFrame, n: int) -> DataFrame:
+    """Each shard's n-grams of one order, with their spectrum as ``seen``.
+
+    The contexts are sorted from the last word to the first, and each has a number of ``followers``.
+    Those have their ``last`` word, their ``count`` and, as ``below``, the count of the same n-gram
+    without its first token.
+    """
+    names = [*_keys(n - 1), *_FOLLOWERS, "seen"]
+    return counts.select("is_split", *(F.col(f"{name}_{n}").alias(name) for name in names))
+
+
+def _tally(counts: np.ndarray) -> np.ndarray:
+    return np.bincount(np.minimum(counts, MOST_DISCOUNTED + 2))
 
-    tallies = counts.select("order", "count").mapInArrow(tally, "n long, place long, seen long")
-    rows = tallies.groupBy("n", "place").sum("seen").collect()
-    seen = {(n, place): ngrams for n, place, ngrams in rows}
-    return [[seen.get((n, place), 0) for place in range(places)] for n in range(1, order + 1)]
 
+def _spectrum(shards: DataFrame) -> list[int]:
+    seen = dict(shards.select(F.posexplode("seen")).groupBy("pos").sum("col").collect())
+    return [seen.get(count, 0) for count in range(MOST_DISCOUNTED + 3)]
 
-def _longest_ngrams(counts: DataFrame, n: int, shards: _Shards) -> Iterator[DataFrame]:
-    """Turn by turn, the n-grams with their counts. Sorted within a shard, they compress well."""
-    columns = [*_keys(n), "count"]
 
-    def in_order(rows: pa.Table) -> pa.Table:
-        ngrams = _entries(rows)
-        return pa.table(ngrams).take(distinct_rows([ngrams[key] for key in _keys(n)])[0])
+def _ngrams(shard: pa.Table) -> pa.Table:
+    """A row for each of a shard's n-grams, with its count."""
+    own = _entries(shard)
+    followers, last, count = own.pop("followers"), own.pop("last"), own.pop("count")
+    words = [*(np.repeat(column, followers) for column in own.values()), last]
+    return pa.table([*words, count], [*_keys(len(words)), "count"])
 
-    for turn in range(shards.turns):
-        due = counts.where((F.col("order") == n) & (F.col("turn") == turn))
-        by_shard = due.select("shard", *columns).groupBy("shard")
-        yield by_shard.applyInArrow(in_order, _schema(columns, []))
+
+def _longest_ngrams(counts: DataFrame, n: int) -> DataFrame:
+    """The n-grams with their counts. Sorted within a shard, they compress well."""
+    shards = _of_order(counts, n).drop("below", "seen")
+    return _map_blocks(shards, _ngrams, _schema([*_keys(n), "count"], []))
+
+
+def _closing_ngrams(counts: DataFrame, n: int) -> DataFrame:
+    """The n-grams that finish with an end. Nothing follows them, so they have no weight."""
+
+    def closing(shard: pa.Table) -> pa.Table:
+        ngrams = _ngrams(shard)
+        return ngrams.filter(pc.equal(ngrams[f"w{n}"], _END))
+
+    shards = _of_order(counts, n).drop("below", "seen")
+    rows = _map_blocks(shards, closing, _schema([*_keys(n), "count"], []))
+    return rows.withColumn("weight", F.lit(0.0))
 
 
 def _weigh_contexts(
-    counts: DataFrame, n: int, summary: Summary, least_count: int, shards: _Shards
-) -> Iterator[DataFrame]:
-    """Turn by turn, the n-grams with their counts and their backoff weights as contexts.
+    counts: DataFrame,
+    n: int,
+    summary: Summary,
+    least_count: int,
+    ranges: _Ranges,
+    split_counts: dict[int, int],
+) -> DataFrame:
+    """The n-grams that have followers, with their counts and their backoff weights as contexts.
 
     A weight is the probability that a context's stored followers leave, over the probability that
-    the same followers leave after the context without its first token.
+    the same followers leave after the context without its first token. For pairs, that takes the
+    ``split_counts`` of the words that have several shards.
     """
     keys = _keys(n)
 
-    def shares_of(followers: Entries) -> Entries:
+    def subtotals(shard: pa.Table) -> Entries:
         # Counts and discounts are summed apart, so that a small remainder is not lost to rounding.
-        is_stored = followers["count"] >= (least_count if n > 1 else 1)
-        count, below = followers["count"] * is_stored, followers["below"] * is_stored
-        shares = (count, summary.discount(n + 1, count), below, summary.discount(n, below))
-        return dict(zip(_SHARES, shares))
-
-    def subtotals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for followers in map(_entries, batches):
-            first, places = distinct_rows([followers["w1"]])
-            words, shares = followers["w1"][first], shares_of(followers)
-            sums = {name: _sum_at(places, shares[name], len(words)) for name in _SHARES}
-            yield from _by_shard(shards.of(words), {"w1": words, **sums}).to_batches()
-
-    def weigh(own: pa.Table, longer: pa.Table) -> pa.Table:
-        contexts, followers = _entries(own), _entries(longer)
-        first, places = distinct_rows([np.append(contexts[key], followers[key]) for key in keys])
-        shares = followers if n == 1 else shares_of(followers)
-        taken, freed, taken_below, freed_below = (
-            _sum_at(places[len(first) :], shares[name], len(first)) for name in _SHARES
-        )
-        count = contexts["count"][first]
-        below = summary.tokens if n == 1 else contexts["below"][first]
+        own = _entries(shard)
+        is_stored = own["count"] >= (least_count if n > 1 else 1)
+        taken, below = own["count"] * is_stored, own["below"] * is_stored
+        freed, freed_below = summary.discount(n + 1, taken), summary.discount(n, below)
+        shares = zip(_SHARES, (own["count"], taken, freed, below, freed_below))
+        starts = bounds_of(own["followers"])[:-1]
+        sums = {name: np.add.reduceat(share, starts) for name, share in shares}
+        return {key: own[key] for key in keys} | sums
+
+    def weigh(contexts: Entries, below: int | None = None) -> pa.Table:
+        count, taken, freed, taken_below, freed_below = (contexts[name] for name in _SHARES)
+        if n == 1:
+            below = summary.tokens
+        elif below is None:
+            starts = run_starts([contexts[key] for key in keys[1:]])
+            below = np.repeat(np.add.reduceat(count, starts), np.diff(starts, append=len(count)))
         left = (count - taken + freed) / count
         left_below = (below - taken_below + freed_below) / below
-        words = {key: contexts[key][first] for key in keys}
+        words = {key: contexts[key] for key in keys}
         return pa.table({**words, "count": count, "weight": np.log10(left / left_below)})
 
-    arrays = [*keys, "count", "below"]
+    def deal(shard: pa.Table) -> pa.Table:
+        contexts = subtotals(shard)
+        pivots = contexts[keys[-1]]
+        return _by_shard(ranges.of(pivots, contexts[keys[-2]] if n > 1 else pivots), contexts)
+
+    def weigh_split(rows: pa.Table) -> pa.Table:
+        parts = _entries(rows)
+        parts = _take(parts, row_order([parts[key] for key in reversed(keys)]))
+        starts = run_starts([parts[key] for key in keys])
+        contexts = {key: parts[key][starts] for key in keys}
+        contexts |= {name: np.add.reduceat(parts[name], starts) for name in _SHARES}
+        return weigh(contexts, split_counts[contexts["w2"][0]] if n == 2 else None)
+
     schema = _schema([*keys, "count"], []) + ", weight double"
-    for turn in range(shards.turns):
-        own = counts.where((F.col("order") == n) & (F.col("home_turn") == turn))
-        longer = counts.where((F.col("order") == n + 1) & (F.col("turn") == turn))
-        own = own.select("home", *arrays).toDF("shard", *arrays)
-        longer = longer.select("shard", *arrays)
-        if n == 1:
-            # Much of the vocabulary follows a common word, so each task sums its own share first.
-            longer = longer.mapInArrow(subtotals, _schema(["shard"], [*keys, *_SHARES]))
-        yield own.groupBy("shard").cogroup(longer.groupBy("shard")).applyInArrow(weigh, schema)
+    shards = _of_order(counts, n + 1).drop("last", "seen")
+    whole, split = (shards.where(F.col("is_split") == flag) for flag in (0, 1))
+    dealt = _map_blocks(split, deal, _dealt_schema([], [*keys, *_SHARES]))
+    weighed = _map_blocks(whole, lambda shard: weigh(subtotals(shard)), schema)
+    return weighed.union(dealt.groupBy("shard").applyInArrow(weigh_split, schema))
 
 
-def _windows(tokens: np.ndarray, starts: np.ndarray, order: int) -> list[np.ndarray]:
-    """The ``order`` tokens from each start on.
+def _windows(codes: np.ndarray, pivots: np.ndarray, order: int) -> list[np.ndarray]:
+    """The ``order`` tokens around the pivots at some places, as :func:`_context_first` lists them.
 
     A block finishes with an end, which wraps around to be the context of its first document. No
     model has an n-gram with an end inside, so a window finds nothing beyond its own document.
     """
-    return [tokens.take(starts + ahead, mode="wrap") for ahead in range(order)]
+    steps = [*range(0, 1 - order, -1), 1]
+    return [codes.take(pivots + step, mode="wrap") for step in steps]
+
+
+def _count_windows(block: pa.Table, order: int, turn: range) -> tuple[Entries, np.ndarray]:
+    """The codes and counts of a block's distinct windows in one turn, sorted by context."""
+    codes = _narrow(block, "codes")
+    first, stop = np.searchsorted(_flat(block, "word"), [turn.start, turn.stop]).tolist()
+    due = np.flatnonzero((codes >= first) & (codes < stop))
+    windows, counts = count_rows(_windows(codes, due, order))
+    return dict(zip(_context_first(order), windows)), counts
 
 
-def _score_block(summary: Summary, shards: _Shards, block: pa.Table, found: pa.Table) -> pa.Table:
+def _score_block(summary: Summary, ranges: _Ranges, block: pa.Table, found: pa.Table) -> pa.Table:
     """Evaluate the backoff recursion for every token of a block, and sum it by document."""
-    tokens, codes, highest = _tokens(block), _codes(block), len(summary.spectra)
-    answers, shard = _entries(found.sort_by("shard")), shards.of(tokens, np.roll(tokens, -1))
-    _, places = distinct_rows([shard, *_windows(tokens, np.arange(len(tokens)), highest)])
+    codes, highest = _flat(block, "codes"), len(summary.spectra)
+    answers = _entries(found.sort_by("shard"))
+    first, _ = distinct_rows([answers["word"]])
+    words, counts, weights = (answers[name][first] for name in ("word", "count1", "weight1"))
+    alone, known = np.full(len(words), np.log10(summary.unknown_probability)), counts > 0
+    alone[known] = np.log10(summary.discounted(1, counts[known]) / summary.tokens)
+
+    if highest > 1:
+        # The answers come in the order in which the block asked: by shard, and then by window.
+        windows = _windows(codes, np.arange(len(codes)), highest)
+        first, places = distinct_rows(windows)
+        shard = ranges.of(words[windows[0][first]], words[windows[1][first]])
+        places = _inverse(_shard_order(shard))[places]
+        unseen_before = bounds_of(answers[f"count{highest}"] == 0)
+
+    def count_of(order: int, at: np.ndarray) -> np.ndarray:
+        """The counts of the n-grams that the tokens ``at`` some places end."""
+        if order == 1:
+            return counts[codes[at]]
+        return answers[f"count{order}"][places[at - 1 if order == highest else at]]
 
-    def per_token(order: int, name: str) -> np.ndarray:
-        return np.roll(answers[f"{name}{order}"][places if order > 1 else codes], order - 1)
+    def weight_of(order: int, at: np.ndarray) -> np.ndarray:
+        if order == 1:
+            return weights[codes[at]]
+        return answers[f"weight{order}"][unseen_before[places[at]]]
 
-    def log_probability(order: int, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """For the tokens ``at`` some places, given the counts of the n-grams that they end."""
-        result, seen = np.empty(len(at)), counts > 0
+    def log_probability(order: int, at: np.ndarray) -> np.ndarray:
         if order == 1:
-            context_counts, result[~seen] = summary.tokens, np.log10(summary.unknown_probability)
-        else:
-            shorter, weights = per_token(order - 1, "count"), per_token(order - 1, "weight")
-            unseen = at[~seen]
-            backed_off = log_probability(order - 1, unseen, shorter[unseen])
-            context_counts, result[~seen] = shorter[at[seen] - 1], weights[unseen - 1] + backed_off
-        result[seen] = np.log10(summary.discounted(order, counts[seen]) / context_counts)
+            return alone[codes[at]]
+        own, result = count_of(order, at), np.empty(len(at))
+        seen = own > 0
+        unseen = at[~seen]
+        result[~seen] = weight_of(order - 1, unseen - 1) + log_probability(order - 1, unseen)
+        context_counts = count_of(order - 1, at[seen] - 1)
+        result[seen] = np.log10(summary.discounted(order, own[seen]) / context_counts)
         return result
 
-    scores = log_probability(highest, np.arange(len(tokens)), per_token(highest, "count"))
-    starts = np.flatnonzero(np.roll(tokens, 1) == _END)
-    counts, smoothed_total = per_token(1, "count"), summary.tokens + sum(summary.spectra[0]) + 1
+    scores = log_probability(highest, np.arange(len(codes)))
+    starts = np.flatnonzero(np.roll((words == _END)[codes], 1))
+    smoothed = np.log10((counts + 1) / (summary.tokens + sum(summary.spectra[0]) + 1))
     return pa.table(
         {
             "id": pc.list_flatten(block["id"]),
-            "n_tokens": np.diff(starts, append=len(tokens)),
-            "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-            "base_score": np.add.reduceat(np.log10((counts + 1) / smoothed_total), starts),
+            "n_tokens": np.diff(starts, append=len(codes)),
+            "n_known": np.add.reduceat(known[codes], starts, dtype=np.int64),
+            "base_score": np.add.reduceat(smoothed[codes], starts),
             "score": np.add.reduceat(scores, starts),
         }
     )
@@ -585,81 +754,108 @@ def _keys(order: int) -> list[str]:
     return [f"w{n}" for n in range(1, order + 1)]
 
 
-def _codes(block: pa.Table) -> np.ndarray:
-    return np.frombuffer(block["codes"][0].as_buffer(), "<i4")
+def _context_first(order: int) -> list[str]:
+    """A window's keys from its pivot back to its first token, and then its last."""
+    *context, last = _keys(order)
+    return [*reversed(context), last]
 
 
-def _tokens(block: pa.Table) -> np.ndarray:
-    return _flat(block, "word")[_codes(block)]
+def _schema(numbers: Sequence[str], arrays: Sequence[str], lists: Sequence[str] = ()) -> str:
+    kinds = {"long": numbers, "binary": arrays, "array<long>": lists}
+    return ", ".join(f"{name} {kind}" for kind, names in kinds.items() for name in names)
 
 
-def _schema(numbers: Sequence[str], arrays: Sequence[str]) -> str:
-    return ", ".join([*(f"{name} long" for name in numbers), *(f"{a} binary" for a in arrays)])
+def _dealt_schema(labels: Sequence[str], arrays: Sequence[str]) -> str:
+    """The schema of what :func:`_by_shard` returns."""
+    return _schema(["shard", "size", *labels], arrays)
 
 
-def _cut(values: np.ndarray, bounds: Sequence[int]) -> pa.Array:
+def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The arrays between these bounds, each as the name of its NumPy type and then its bytes.
 
     Spark moves such a value at once, where it would convert an array column number by number.
     """
-    if values.dtype.kind == "i" and values.min(initial=0) >= 0 and values.max(initial=0) < 2**32:
-        values = values.astype(np.min_scalar_type(values.max(initial=0)))
-    kind = values.dtype.str.encode()
-    return pa.array([kind + values[a:b].tobytes() for a, b in pairwise(bounds)], pa.binary())
-
-
-def _arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.frombuffer(own[3:], own[:3].decode()) for own in column.drop_null().to_pylist()]
+    if values.dtype.kind in "iu" and values.min(initial=0) >= 0:
+        if (largest := values.max(initial=0)) < 2**32:
+            values = values.astype(np.min_scalar_type(largest), copy=False)
+    return pc.binary_join_element_wise(values.dtype.str.encode(), as_binaries(values, bounds), b"")
+
+
+def _narrow(rows: pa.Table, name: str) -> np.ndarray:
+    """The rows' arrays laid end to end, in the widest type that one of them has."""
+    column = rows[name].drop_null()
+    if not len(column):
+        return np.zeros(0, np.int64)
+    kinds = pc.binary_slice(column, 0, 3).combine_chunks().dictionary_encode()
+    bodies = pc.binary_replace_slice(column, 0, 3, b"").combine_chunks()
+    types = [np.dtype(kind.decode()) for kind in kinds.dictionary.to_pylist()]
+    if len(types) == 1:
+        return as_bytes(bodies)[0].view(types[0])
+    kind, widths = kinds.indices.to_numpy(), np.array([own.itemsize for own in types])
+    kind_of_entry = np.repeat(kind, pc.binary_length(bodies).to_numpy() // widths[kind])
+    values = np.empty(len(kind_of_entry), np.result_type(*types))
+    for number, own in enumerate(types):
+        values[kind_of_entry == number] = as_bytes(bodies.filter(kind == number))[0].view(own)
+    return values
 
 
 def _flat(rows: pa.Table, name: str) -> np.ndarray:
     """The rows' arrays laid end to end, as 64-bit numbers."""
-    return np.concatenate([np.zeros(0, np.int64), *_arrays(rows[name])])
+    values = _narrow(rows, name)
+    return values.astype(np.result_type(values, np.int64), copy=False)
 
 
 def _entries(rows: pa.Table) -> Entries:
     return {f.name: _flat(rows, f.name) for f in rows.schema if not pa.types.is_integer(f.type)}
 
 
-def _as_rows(rows: pa.Table) -> pa.Table:
-    return pa.table(_entries(rows))
+def _take(entries: Entries, places: np.ndarray) -> Entries:
+    return {name: own[places] for name, own in entries.items()}
+
+
+def _inverse(order: np.ndarray) -> np.ndarray:
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return places
+
+
+def _as_rows(arrays: DataFrame) -> DataFrame:
+    return _map_blocks(arrays, lambda row: pa.table(_entries(row)), _schema(arrays.columns, []))
 
 
 def _one_row(entries: Entries) -> dict[str, pa.Array]:
-    return {name: _cut(own, [0, len(own)]) for name, own in entries.items()}
+    return {name: _cut(own, bounds_of([len(own)])) for name, own in entries.items()}
+
+
+def _shard_order(shard: np.ndarray) -> np.ndarray:
+    return np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
 
 
 def _by_shard(shard: np.ndarray, entries: Entries, **labels: int) -> pa.Table:
-    """A row for each shard, with the labels and with arrays of its entries in their given order."""
-    shard, order = sort_stably(shard)
-    starts = np.flatnonzero(np.diff(shard, prepend=-1))
-    bounds = [*starts.tolist(), len(shard)]
-    arrays = {name: _cut(own[order], bounds) for name, own in entries.items()}
+    """A row for each shard, with the labels and with its ``size`` entries in their given order."""
+    if (shard[1:] < shard[:-1]).any():
+        order = _shard_order(shard)
+        shard, entries = shard[order], _take(entries, order)
+    starts = run_starts([shard])
+    bounds = np.append(starts, len(shard))
+    arrays = {name: _cut(own, bounds) for name, own in entries.items()}
     repeated = {name: np.full(len(starts), label) for name, label in labels.items()}
-    return pa.table({"shard": shard[starts], **repeated, **arrays})
+    return pa.table({"shard": shard[starts], "size": np.diff(bounds), **repeated, **arrays})
 
 
 def _answers(asked: pa.Table, found: Entries) -> pa.Table:
     """For each row of ``asked``, what was found for its entries."""
-    bounds = bounds_of([len(own) for own in _arrays(asked.columns[-1])]).tolist()
+    bounds = bounds_of(asked["size"].to_numpy())
     arrays = {name: _cut(own, bounds) for name, own in found.items()}
     return pa.table({"shard": asked["shard"], "block": asked["block"], **arrays})
 
 
 def _find(asked: Entries, model: Entries, keys: Sequence[str], values: Sequence[str]) -> Entries:
     """The model's values for each asked entry, or 0 where it has none."""
-    size = len(model[keys[0]])
-    first, places = distinct_rows([np.append(model[key], asked[key]) for key in keys])
-    rows = np.minimum(first[places[size:]], size)
+    rows = find_rows([model[key] for key in keys], [asked[key] for key in keys])
     return {name: np.append(model[name], 0)[rows] for name in values}
 
 
-def _sum_at(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    sums = np.zeros(size, values.dtype)
-    np.add.at(sums, places, values)
-    return sums
-
-
 def _map_blocks(
     blocks: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
@@ -671,9 +867,9 @@ def _map_blocks(
     return blocks.mapInArrow(each, schema)
 
 
-def _rows_by_shard(rows: DataFrame) -> DataFrame:
-    """A model table's rows, gathered into arrays by their ``shard`` within each task."""
-    names = rows.drop("shard").columns
+def _rows_by_shard(rows: DataFrame, shard_of: Callable[[Entries], np.ndarray]) -> DataFrame:
+    """A model table's rows, gathered into arrays by their shard within each task."""
+    names = rows.columns
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -683,9 +879,9 @@ def _rows_by_shard(rows: DataFrame) -> DataFrame:
                 size += len(batch)
             table = pa.Table.from_batches(held)
             entries = {name: table[name].to_numpy() for name in names}
-            yield from _by_shard(table["shard"].to_numpy(), entries).to_batches()
+            yield from _by_shard(shard_of(entries), entries).to_batches()
 
-    return rows.mapInArrow(gather, _schema(["shard"], names))
+    return rows.mapInArrow(gather, _dealt_schema([], names))
 
 
 def _union(tables: Iterable[DataFrame]) -> DataFrame:
