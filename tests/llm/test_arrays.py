@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tidegauge.llm.arrays import count_rows, find_rows, row_order
+from tidegauge.llm.arrays import count_rows, find_rows, index_rows, row_order
 
 pytestmark = [
     pytest.mark.parametrize("size", [0, 1, 400]),
@@ -35,6 +35,15 @@ def test_rows_are_counted_in_sorted_order(size, bits, kind):
     assert list(zip(zip(*distinct), counts)) == sorted(Counter(rows).items())
 
 
+@pytest.mark.parametrize("most_bits", [19, 21, 62])
+def test_each_row_has_its_index_among_the_distinct_ones(size, bits, kind, most_bits):
+    rows = drawn_rows(size, min(bits, most_bits))
+    distinct, index = index_rows(columns_of(rows, kind))
+    expected = sorted(set(rows))
+    assert list(zip(*distinct)) == expected
+    assert index.tolist() == [expected.index(row) for row in rows]
+
+
 def test_only_rows_that_are_there_are_found(size, bits, kind):
     rows, wanted = list(dict.fromkeys(drawn_rows(size, bits))), drawn_rows(800, bits) + [(1, 2, 3)]
     expected = [rows.index(row) if row in rows else len(rows) for row in wanted]

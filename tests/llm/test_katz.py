@@ -1,10 +1,14 @@
 """The Katz model, against a textbook version in dictionaries."""
 
+import gc
 import math
 import random
+import weakref
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows
@@ -174,3 +178,33 @@ def test_scoring_in_turns_reads_the_model_about_once(spark, corpus, tmp_path, mo
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tmp_path.name))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     assert ngrams <= sum(store.lastStageAttempt(own).inputRecords() for own in stages) < 2 * ngrams
+
+
+def test_ids_travel_in_the_bytes_they_need_and_compress_well():
+    ids = np.arange(100_000, 200_000)
+    (value,) = katz._cut(ids, np.array([0, len(ids)])).to_pylist()
+    assert len(value) < 3.01 * len(ids)
+    assert len(pa.compress(value, "lz4")) < len(ids) / 10
+
+
+@pytest.mark.parametrize("last", [0, 255, 256, 2**16, 2**24 - 1, 2**24, 2**32 - 1, 2**32, -1, 0.5])
+def test_arrays_of_any_widths_arrive_unchanged(last):
+    sent = [np.array([7, 0, 1, last]), np.array([70_000, 3, 300, 9]), np.array([1, 2, 3, 4])]
+    cut = [katz._cut(values, np.array([0, 1, 1, 4])) for values in sent]
+    assert katz._flat(pa.table({"own": cut[0]}), "own").tolist() == sent[0].tolist()
+    mixed = pa.table({"own": pa.chunked_array([*cut, pa.nulls(1, pa.binary())])})
+    assert katz._flat(mixed.slice(1), "own").tolist() == np.concatenate(sent)[1:].tolist()
+
+
+def test_a_worker_does_not_search_its_libraries_for_garbage_after_each_task(spark):
+    def searched(_):
+        katz._freeze_imports()
+        garbage = [np.zeros(1)]
+        garbage.append(garbage)
+        left = weakref.ref(garbage[0])
+        del garbage
+        gc.collect()
+        return len(gc.get_objects()), left() is None
+
+    ((objects, is_freed),) = spark.sparkContext.parallelize([0], 1).map(searched).collect()
+    assert objects < 25_000 and is_freed

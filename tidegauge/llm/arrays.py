@@ -130,17 +130,53 @@ def count_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndar
         first, index = distinct_rows(columns)
         return [column[first] for column in columns], np.bincount(index)
     # Rows that need not carry their place fit in one number, so one sort is enough.
-    packed = np.zeros(size, np.int64)
+    packed = _packed(columns, widths)
+    packed.sort()
+    starts = run_starts([packed])
+    return _unpacked(packed[starts], widths), np.diff(starts, append=size)
+
+
+def index_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of non-negative integers in sorted order, and each row's index in those."""
+    size, widths = len(columns[0]), [int(own.max(initial=0)).bit_length() for own in columns]
+    room = 63 - size.bit_length()
+    if sum(widths) > min(63, room + 16):
+        first, index = distinct_rows(columns)
+        return [column[first] for column in columns], index
+    # Rows are first dealt out by their leading bits. The rest can carry its place through a sort.
+    packed = _packed(columns, widths)
+    leading = (packed >> room).astype(np.uint16)
+    order = np.argsort(leading, kind="stable")
+    leading, placed = leading.take(order), packed.take(order)
+    placed &= (1 << room) - 1
+    placed <<= 63 - room
+    placed |= order
+    for part in np.split(placed, run_starts([leading])[1:]):
+        part.sort()
+    rest = placed >> (63 - room)
+    is_new = np.ones(size, bool)
+    is_new[1:] = (rest[1:] != rest[:-1]) | (leading[1:] != leading[:-1])
+    placed &= (1 << (63 - room)) - 1
+    index = np.empty(size, np.min_scalar_type(size))
+    index[placed] = np.cumsum(is_new, dtype=index.dtype) - 1
+    rest |= leading.astype(np.int64) << room
+    return _unpacked(rest.compress(is_new), widths), index
+
+
+def _packed(columns: Sequence[np.ndarray], widths: Sequence[int]) -> np.ndarray:
+    packed = np.zeros(len(columns[0]), np.int64)
     for column, width in zip(columns, widths):
         packed <<= width
         packed |= column
-    packed.sort()
-    starts = run_starts([packed])
-    packed, distinct = packed[starts], []
-    for width in reversed(widths):
-        distinct.insert(0, packed & ((1 << width) - 1))
-        packed >>= width
-    return distinct, np.diff(starts, append=size)
+    return packed
+
+
+def _unpacked(packed: np.ndarray, widths: Sequence[int]) -> list[np.ndarray]:
+    columns = []
+    for width in reversed(widths[1:]):
+        columns.insert(0, packed & ((1 << width) - 1))
+        packed = packed >> width
+    return [packed, *columns]
 
 
 def find_rows(rows: Sequence[np.ndarray], wanted: Sequence[np.ndarray]) -> np.ndarray:

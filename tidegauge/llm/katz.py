@@ -16,6 +16,7 @@ Between tasks, a row holds all of a block's entries for one shard, an array per
 
 from __future__ import annotations
 
+import gc
 import json
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -36,6 +37,7 @@ from tidegauge.llm.arrays import (
     count_rows,
     distinct_rows,
     find_rows,
+    index_rows,
     row_order,
     run_starts,
     slices,
@@ -92,13 +94,23 @@ _LAYOUT = {
 # Scratch tables are read soon and then dropped, so they are compressed only lightly.
 _SCRATCH_LAYOUT = {**_LAYOUT, "parquet.compression.codec.zstd.level": "1"}
 
+# The tables are many files of a few megabytes, which would otherwise get about a task each.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "512k"}
+
 # Under any lower byte limit, Spark measures an Arrow batch anew after every row, which costs more
 # than a model's short rows do. Small splits bound the batches instead.
 _MODEL_SCAN = {
+    **_SMALL_FILES,
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     "spark.sql.files.maxPartitionBytes": "16m",
 }
 
+# A task makes far fewer lasting objects than this; only importing libraries makes more.
+_MANY_OBJECTS = 20_000
+
+# The length of an array's type, such as "<f8", ahead of its bytes.
+_TYPE_BYTES = 3
+
 _SCORE_SCHEMA = "id long, n_tokens long, n_known long, base_score double, score double"
 
 _FOLLOWERS = ("followers", "last", "count", "below")
@@ -277,7 +289,9 @@ class KatzModel:
                 .applyInArrow(score_block, _SCORE_SCHEMA)
                 for turn, own in enumerate(blocks)
             )
-            return _store(scores, new_work_folder(spark, "scores")).withColumnRenamed("id", id_col)
+            with session_settings(spark, _SMALL_FILES):
+                table = _store(scores, new_work_folder(spark, "scores"))
+            return table.withColumnRenamed("id", id_col)
 
     def _marks(self, shards: _Shards) -> DataFrame:
         """Random tokens of the training text, so that the model is spread evenly as well."""
@@ -330,19 +344,21 @@ class KatzModel:
             return ranges.of(ngrams[keys[0]], ngrams[keys[1]])
 
         def answer(asked: pa.Table, rows: pa.Table) -> pa.Table:
-            windows, found = {key: _narrow(asked, key) for key in keys}, {}
+            windows = {key: _narrow(asked, key) for key in keys}
             order = row_order([windows[key] for key in keys[:2]])
-            windows, back = _take(windows, order), _inverse(order)
-            for n in orders:
-                ngrams = _entries(rows.filter(pc.equal(rows["order"], n)))
-                names = ["count", "weight"] if n < highest else ["count"]
-                for name, column in _find(windows, ngrams, keys[:n], names).items():
-                    found[f"{name}{n}"] = column[back]
-            answers = _answers(asked, {name: found[name] for name in counts})
+            wanted = [windows[key][order] for key in keys]
+            ngrams, places, found = {}, {}, {}
+            for n, name in zip(orders, counts):
+                ngrams[n], places[n] = rows.filter(pc.equal(rows["order"], n)), np.empty_like(order)
+                own = [_narrow(ngrams[n], key) for key in keys[:n]]
+                places[n][order] = find_rows(own, wanted[:n])
+                found[name] = np.pad(_narrow(ngrams[n], "count"), (0, 1))[places[n]]
+            answers = _answers(asked, found)
             unseen = np.flatnonzero(found[counts[-1]] == 0)
             bounds = np.searchsorted(unseen, bounds_of(asked["size"].to_numpy()))
-            for name in weights:
-                answers = answers.append_column(name, _cut(found[name][unseen], bounds))
+            for n, name in zip(orders, weights):
+                own = np.pad(_narrow(ngrams[n], "weight"), (0, 1))[places[n][unseen]]
+                answers = answers.append_column(name, _cut(own, bounds))
             return answers
 
         def stored_ngrams(turn: range, n: int) -> DataFrame:
@@ -399,8 +415,11 @@ def train_katz(
                 known = numbered.dropna(subset="block").drop("hash", "seen")
                 blocks = _union(_encode(while_counting, split, known, shards))
             ranges = _Ranges.from_marks([blocks], shards)
-            turns = _count(blocks, order, ranges)
-            counts = _union(scratch.table(rows, "counts", **_SCRATCH_LAYOUT) for rows in turns)
+            with session_settings(spark, _SMALL_FILES):
+                counts = _union(
+                    scratch.table(rows, "counts", partitionBy="is_split", **_SCRATCH_LAYOUT)
+                    for rows in _count(blocks, order, ranges)
+                )
         spectra += [_spectrum(_of_order(counts, n)) for n in range(2, order + 1)]
         summary, split_counts = Summary(tokens, spectra), {}
         for n in range(1, order + 1):
@@ -410,8 +429,11 @@ def train_katz(
                 rows = _longest_ngrams(counts, n)
             if 1 < n < order:
                 rows = rows.unionByName(_closing_ngrams(counts, n))
-            kept = rows.where(F.col("count") >= (least_count if n > 2 else 1))
-            table = _store([kept], target.child(f"order-{n}"))
+            # Even a filter that drops nothing copies every row.
+            if n > 2 and least_count > 1:
+                rows = rows.where(F.col("count") >= least_count)
+            with session_settings(spark, _SMALL_FILES):
+                table = _store([rows], target.child(f"order-{n}"))
             if n == 1:
                 frequent = table.where(F.col("w1").isin(ranges.split_words))
                 split_counts = dict(frequent.select("w1", "count").collect())
@@ -439,10 +461,11 @@ def _split(
             codes = np.insert(codes, bounds[1:], len(hashes))
             hashes = np.append((hashes >> 1).view(np.int64), _END_HASH)
             hashes, places = np.unique(hashes, return_inverse=True)
-            codes = places[codes]
+            codes = places.take(codes)
             words = _one_row({"hash": hashes, "count": np.bincount(codes), "codes": codes})
             ids = pa.ListArray.from_arrays([0, len(part)], part["id"])
             yield pa.record_batch({"block": [block], "tokens": [len(codes)], **words, "id": ids})
+        _freeze_imports()
 
     schema = _schema(["block", "tokens"], ["hash", "count", "codes"], ["id"])
     task = F.shiftleft(F.spark_partition_id().cast("long"), 32)
@@ -509,7 +532,7 @@ def _encode(
     def replace(block: pa.Table, found: pa.Table) -> pa.Table:
         words = _entries(found.sort_by("shard"))
         first, places = distinct_rows([words["word"]])
-        words, codes = _take(words, first), places[_narrow(block, "codes")]
+        words, codes = _take(words, first), places.take(_narrow(block, "codes"))
         draw = np.random.default_rng(block["block"][0].as_py())
         marked = draw.choice(codes, int(len(codes) * shards.marks_per_token + draw.random()))
         arrays, marks = _one_row({**words, "codes": codes}), [words["word"][marked]]
@@ -678,14 +701,13 @@ def _weigh_contexts(
     return weighed.union(dealt.groupBy("shard").applyInArrow(weigh_split, schema))
 
 
-def _windows(codes: np.ndarray, pivots: np.ndarray, order: int) -> list[np.ndarray]:
-    """The ``order`` tokens around the pivots at some places, as :func:`_context_first` lists them.
+def _steps(order: int) -> list[int]:
+    """How far a window's tokens stand from its pivot, as :func:`_context_first` lists them.
 
     A block finishes with an end, which wraps around to be the context of its first document. No
     model has an n-gram with an end inside, so a window finds nothing beyond its own document.
     """
-    steps = [*range(0, 1 - order, -1), 1]
-    return [codes.take(pivots + step, mode="wrap") for step in steps]
+    return [*range(0, 1 - order, -1), 1]
 
 
 def _count_windows(block: pa.Table, order: int, turn: range) -> tuple[Entries, np.ndarray]:
@@ -693,58 +715,56 @@ def _count_windows(block: pa.Table, order: int, turn: range) -> tuple[Entries, n
     codes = _narrow(block, "codes")
     first, stop = np.searchsorted(_flat(block, "word"), [turn.start, turn.stop]).tolist()
     due = np.flatnonzero((codes >= first) & (codes < stop))
-    windows, counts = count_rows(_windows(codes, due, order))
+    windows, counts = count_rows([codes.take(due + step, mode="wrap") for step in _steps(order)])
     return dict(zip(_context_first(order), windows)), counts
 
 
 def _score_block(summary: Summary, ranges: _Ranges, block: pa.Table, found: pa.Table) -> pa.Table:
     """Evaluate the backoff recursion for every token of a block, and sum it by document."""
-    codes, highest = _flat(block, "codes"), len(summary.spectra)
-    answers = _entries(found.sort_by("shard"))
-    first, _ = distinct_rows([answers["word"]])
-    words, counts, weights = (answers[name][first] for name in ("word", "count1", "weight1"))
+    codes, highest = _narrow(block, "codes"), len(summary.spectra)
+    found = found.sort_by("shard")
+    unigrams = _entries(found.select(["word", "count1", "weight1"]))
+    longer = found.drop_columns(["shard", "block", "turn", *unigrams])
+    answers = {name: _narrow(longer, name) for name in longer.column_names}
+    words, counts, weights = _take(unigrams, distinct_rows([unigrams["word"]])[0]).values()
     alone, known = np.full(len(words), np.log10(summary.unknown_probability)), counts > 0
     alone[known] = np.log10(summary.discounted(1, counts[known]) / summary.tokens)
 
     if highest > 1:
         # The answers come in the order in which the block asked: by shard, and then by window.
-        windows = _windows(codes, np.arange(len(codes)), highest)
-        first, places = distinct_rows(windows)
-        shard = ranges.of(words[windows[0][first]], words[windows[1][first]])
-        places = _inverse(_shard_order(shard))[places]
+        windows, places = index_rows([np.roll(codes, -step) for step in _steps(highest)])
+        shard = ranges.of(words[windows[0]], words[windows[1]])
+        places = _inverse(_shard_order(shard)).take(places)
         unseen_before = bounds_of(answers[f"count{highest}"] == 0)
 
     def count_of(order: int, at: np.ndarray) -> np.ndarray:
         """The counts of the n-grams that the tokens ``at`` some places end."""
         if order == 1:
-            return counts[codes[at]]
+            return counts.take(codes[at])
         return answers[f"count{order}"][places[at - 1 if order == highest else at]]
 
     def weight_of(order: int, at: np.ndarray) -> np.ndarray:
         if order == 1:
-            return weights[codes[at]]
+            return weights.take(codes[at])
         return answers[f"weight{order}"][unseen_before[places[at]]]
 
-    def log_probability(order: int, at: np.ndarray) -> np.ndarray:
-        if order == 1:
-            return alone[codes[at]]
-        own, result = count_of(order, at), np.empty(len(at))
-        seen = own > 0
-        unseen = at[~seen]
-        result[~seen] = weight_of(order - 1, unseen - 1) + log_probability(order - 1, unseen)
-        context_counts = count_of(order - 1, at[seen] - 1)
-        result[seen] = np.log10(summary.discounted(order, own[seen]) / context_counts)
-        return result
-
-    scores = log_probability(highest, np.arange(len(codes)))
-    starts = np.flatnonzero(np.roll((words == _END)[codes], 1))
+    scores, at = np.zeros(len(codes)), np.arange(len(codes))
+    for order in range(highest, 1, -1):
+        own = count_of(order, at)
+        seen, at = at.compress(own > 0), at.compress(own == 0)
+        left = summary.discounted(order, own.compress(own > 0))
+        scores[seen] += np.log10(left / count_of(order - 1, seen - 1))
+        scores[at] += weight_of(order - 1, at - 1)
+    scores[at] += alone.take(codes[at])
+
+    starts = np.flatnonzero(np.roll((words == _END).take(codes), 1))
     smoothed = np.log10((counts + 1) / (summary.tokens + sum(summary.spectra[0]) + 1))
     return pa.table(
         {
             "id": pc.list_flatten(block["id"]),
             "n_tokens": np.diff(starts, append=len(codes)),
-            "n_known": np.add.reduceat(known[codes], starts, dtype=np.int64),
-            "base_score": np.add.reduceat(smoothed[codes], starts),
+            "n_known": np.add.reduceat(known.take(codes), starts, dtype=np.int64),
+            "base_score": np.add.reduceat(smoothed.take(codes), starts),
             "score": np.add.reduceat(scores, starts),
         }
     )
@@ -771,14 +791,38 @@ def _dealt_schema(labels: Sequence[str], arrays: Sequence[str]) -> str:
 
 
 def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The arrays between these bounds, each as the name of its NumPy type and then its bytes.
+    """The arrays between these bounds, each as the name of its type and then its bytes.
 
-    Spark moves such a value at once, where it would convert an array column number by number.
+    Spark moves such a value at once, where it would convert an array column number by number. Ids
+    and counts take only the bytes they need, all lowest bytes first, then all second ones, and so
+    on. In that order they compress better and about twice as fast.
     """
+    kind, parts = values.dtype.str, [values]
     if values.dtype.kind in "iu" and values.min(initial=0) >= 0:
-        if (largest := values.max(initial=0)) < 2**32:
+        if (largest := int(values.max(initial=1))) < 2**32:
+            shifts = range(0, largest.bit_length(), 8)
             values = values.astype(np.min_scalar_type(largest), copy=False)
-    return pc.binary_join_element_wise(values.dtype.str.encode(), as_binaries(values, bounds), b"")
+            kind, parts = f"|u{len(shifts)}", [(values >> own).astype(np.uint8) for own in shifts]
+    pieces = (as_binaries(part, bounds) for part in parts)
+    return pc.binary_join_element_wise(kind.encode(), *pieces, b"")
+
+
+def _joined(arrays: pa.Array, kind: str) -> np.ndarray:
+    """Arrays of one type, as :func:`_cut` made them, laid end to end."""
+    data, bounds = as_bytes(arrays)
+    parts = int(kind[2]) if kind.startswith("|") else 1
+    lengths = np.full((len(arrays), 1 + parts), _TYPE_BYTES)
+    lengths[:, 1:] = (np.diff(bounds)[:, None] - _TYPE_BYTES) // parts
+    pieces = as_binaries(data, bounds_of(lengths.ravel()))
+    first = np.arange(1, len(pieces), 1 + parts)
+    *lower, highest = (as_bytes(pieces.take(first + part))[0] for part in range(parts))
+    if not lower:
+        return highest.view(kind)
+    values = highest.astype(np.min_scalar_type(256**parts - 1))
+    for part in reversed(lower):
+        values <<= 8
+        values |= part
+    return values
 
 
 def _narrow(rows: pa.Table, name: str) -> np.ndarray:
@@ -786,16 +830,18 @@ def _narrow(rows: pa.Table, name: str) -> np.ndarray:
     column = rows[name].drop_null()
     if not len(column):
         return np.zeros(0, np.int64)
-    kinds = pc.binary_slice(column, 0, 3).combine_chunks().dictionary_encode()
-    bodies = pc.binary_replace_slice(column, 0, 3, b"").combine_chunks()
-    types = [np.dtype(kind.decode()) for kind in kinds.dictionary.to_pylist()]
-    if len(types) == 1:
-        return as_bytes(bodies)[0].view(types[0])
-    kind, widths = kinds.indices.to_numpy(), np.array([own.itemsize for own in types])
-    kind_of_entry = np.repeat(kind, pc.binary_length(bodies).to_numpy() // widths[kind])
-    values = np.empty(len(kind_of_entry), np.result_type(*types))
-    for number, own in enumerate(types):
-        values[kind_of_entry == number] = as_bytes(bodies.filter(kind == number))[0].view(own)
+    column = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
+    named = pc.binary_slice(column, 0, _TYPE_BYTES).dictionary_encode()
+    kinds = [kind.decode() for kind in named.dictionary.to_pylist()]
+    if len(kinds) == 1:
+        return _joined(column, kinds[0])
+    kind, widths = named.indices.to_numpy(), np.array([int(own[2]) for own in kinds])
+    sizes = (pc.binary_length(column).to_numpy() - _TYPE_BYTES) // widths[kind]
+    kind_of_entry = np.repeat(kind.astype(np.uint8), sizes)
+    parts = [_joined(column.filter(kind == number), own) for number, own in enumerate(kinds)]
+    values = np.empty(len(kind_of_entry), np.result_type(*parts))
+    for number, part in enumerate(parts):
+        values[kind_of_entry == number] = part
     return values
 
 
@@ -810,7 +856,7 @@ def _entries(rows: pa.Table) -> Entries:
 
 
 def _take(entries: Entries, places: np.ndarray) -> Entries:
-    return {name: own[places] for name, own in entries.items()}
+    return {name: own.take(places) for name, own in entries.items()}
 
 
 def _inverse(order: np.ndarray) -> np.ndarray:
@@ -856,6 +902,17 @@ def _find(asked: Entries, model: Entries, keys: Sequence[str], values: Sequence[
     return {name: np.append(model[name], 0)[rows] for name in values}
 
 
+def _freeze_imports() -> None:
+    """Keep a worker's garbage collector from going through the imported libraries again.
+
+    A worker collects its garbage after every task, which otherwise costs as much as a short task.
+    What later tasks leave behind is collected as before.
+    """
+    if len(gc.get_objects()) > _MANY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def _map_blocks(
     blocks: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
@@ -863,6 +920,7 @@ def _map_blocks(
         for batch in batches:
             for row in range(len(batch)):
                 yield from function(pa.table(batch.slice(row, 1))).to_batches()
+        _freeze_imports()
 
     return blocks.mapInArrow(each, schema)
 
