@@ -1,17 +1,21 @@
 """Copies, loads and merges lose nothing and repeat nothing, even when they are stopped."""
 
+import datetime as dt
+
+import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import stopping_at
-from tests.tables import action, at, data_files, day, message
+from tests.tables import action, at, data_files, day, message, write_tables
 from tidegauge import Warehouse
-from tidegauge.jobs import summaries
+from tidegauge.jobs import feed_merge, summaries
 from tidegauge.jobs.daily_copy import copy_by_day
 from tidegauge.jobs.errors import ReconciliationError
 from tidegauge.jobs.export_ingest import ExportIngest
 from tidegauge.jobs.feed_merge import CleanFeed
 from tidegauge.operators.estimates import users_from_sketches
+from tidegauge.plans.ingest import FEED_REDELIVERY_MERGE_SQL, feed_redelivery_merge
 from tidegauge.sinks.ledger import Ledger
 from tidegauge.sinks.partitioned import PartitionedTable
 from tidegauge.sinks.snapshots import SnapshotTable
@@ -112,6 +116,35 @@ def test_a_delivery_counts_once_wherever_its_merge_stops(spark, warehouse, tmp_p
     assert untouched <= data_files(tmp_path)
 
 
+def test_a_large_day_is_merged_in_small_tasks_even_for_one_late_row(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(feed_merge, "MOST_ROWS_PER_TASK", 100)
+    one_account = [action(at("2025-01-01") + dt.timedelta(seconds=n)) for n in range(3000)]
+    clean = CleanFeed(spark, tmp_path)
+    for name, rows in (("day", one_account), ("late", one_account[:1])):
+        clean.merge(warehouse(feed_actions=rows).feed, name)
+        files = [pq.read_table(file)["time"].to_pylist() for file in data_files(tmp_path)]
+        assert max(map(len, files)) < 300
+        assert all(times == sorted(times) for times in files)
+    assert_same_rows(clean.read(), [(*one_account[0], 2), *((*row, 1) for row in one_account[1:])])
+
+
+def test_copies_with_nulls_meet_however_their_days_are_cut(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed_merge, "MOST_ROWS_PER_TASK", 7)
+    feed = [
+        action(time, user, kind, gender=None, age=None, os=None, source=None, ingested=ingested)
+        for time in ("1969-12-31 23:59", "2025-01-01", "2025-01-01 23:59:59.999999", "2025-01-02")
+        for user in (None, 1)
+        for kind in (None, "", "view", "View")
+        for ingested in ("2025-01-02", "2025-01-02", "2025-01-05")
+    ]
+    folder = write_tables(tmp_path, feed_actions=feed)
+    with_empty_deliveries = [at("2025-01-01"), at("2025-01-03"), at("2025-01-04")]
+    merged = feed_redelivery_merge(spark, folder, with_empty_deliveries)
+    assert assert_matches_sql(merged, folder, FEED_REDELIVERY_MERGE_SQL) == len(feed) // 3
+
+
 def test_first_seen_moves_back_for_late_rows_and_survives_a_stop(spark, warehouse, tmp_path):
     recent = warehouse(feed_actions=[action("2025-01-05", source=None), action("2025-01-05", None)])
     late = warehouse(message_actions=[message("2025-01-02", source=None)])

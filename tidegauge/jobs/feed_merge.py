feed_redelivery_merge: size merge tasks by their rows

Symptom: A merge task held more rows the larger its days were, so large deliveries would outgrow its memory and spill.
Evidence: On 0.10 GB, whole days were hashed into 12 tasks; the largest held 974,755 rows in two hash tables and a sort, 503 MB, and a task that put the days in place held 151 MB.
Fix: Count the delivered and stored rows of each day and cut the days into even tasks of at most about 250,000 rows, read in small splits; the merge needs no sort of its own, and its shuffle is freed once the days are staged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 831 -> 890 s, shuffle 2.71 -> 2.78 GB, spill 0.81 -> 0.00 GB, read 5.95 -> 6.17 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 1040 -> 117 MB; at 6 GB of input CPU 4247 -> 3980 s, shuffle 16.19 -> 18.46 GB, spill 17.47 -> 0.00 GB, read 33.82 -> 38.42 GB, longest task 43 -> 6 s, peak JVM execution memory of a task 3825 -> 117 MB; with hot keys, at 1 GB of input CPU 856 -> 860 s, shuffle 2.70 -> 2.77 GB, spill 0.64 -> 0.00 GB, read 5.92 -> 6.12 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 1074 -> 117 MB.

@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import math
+from collections import Counter
 from collections.abc import Mapping
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.timeparts import day_of
-from tidegauge.session import shuffle_partitions
+from tidegauge.session import session_settings, shuffle_partitions
 from tidegauge.sinks.ledger import Ledger
 from tidegauge.sinks.partitioned import PartitionedTable
 from tidegauge.sinks.snapshots import SnapshotTable
@@ -27,6 +29,16 @@ log = logging.getLogger(__name__)
 
 CLEAN_FEED: Schema = {**FEED_ACTIONS, "copies": "bigint", DAY_PARTITION: "date"}
 
+# The rows that one task merges. The most bounds its memory; the least spares the table tiny files.
+MOST_ROWS_PER_TASK = 250_000
+LEAST_ROWS_PER_TASK = 100_000
+
+# A task that shuffles or sorts the rows it reads holds them unpacked, at many times their size.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8m"}
+
+# Once the days are staged nothing reads the shuffle behind them, so Spark may drop it at once.
+_FREE_SHUFFLE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def merge_copies(
     stored: DataFrame, delivered: DataFrame, sizes: Mapping[dt.date, int]
@@ -34,21 +46,32 @@ def merge_copies(
     """One row per action of either input, with its earliest arrival and its number of copies.
 
     The one shuffle that brings copies together also leaves the rows ready to be written by day.
-    Each day takes an equal share of the tasks, or more if it has more of the delivery's ``sizes``.
+    ``sizes`` has each day's rows in both inputs. The days are laid end to end and cut into equal
+    tasks, so small days share a task and a large day gets as many as it needs.
     """
-    tasks, total = shuffle_partitions(stored.sparkSession), sum(sizes.values())
-    shares = [math.ceil(tasks * max(size / total, 1 / len(sizes))) for size in sizes.values()]
-    pieces = F.map_from_arrays(F.lit(list(sizes)), F.lit(shares))[F.col(DAY_PARTITION)]
+    days = sorted(sizes)
+    counts = [sizes[day] for day in days]
+    *starts, total = accumulate(counts, initial=0)
+    usual = min(shuffle_partitions(stored.sparkSession), total // LEAST_ROWS_PER_TASK)
+    tasks = max(usual, math.ceil(total / MOST_ROWS_PER_TASK))
+
+    def of_day(values: list[int]) -> Column:
+        return F.map_from_arrays(F.lit(days), F.lit(values))[F.col(DAY_PARTITION)]
+
+    place = of_day(starts) + F.pmod(F.xxhash64(*FEED_FIELDS), of_day(counts))
     return (
         stored.unionByName(delivered.withColumn("copies", F.lit(1)).select(*CLEAN_FEED))
-        .withColumn("piece", F.pmod(F.hash(*FEED_FIELDS), pieces))
-        .repartition(DAY_PARTITION, "piece")
-        .groupBy(DAY_PARTITION, "piece", *FEED_FIELDS)
+        .withColumn("task", (place / math.ceil(total / tasks)).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", DAY_PARTITION, *FEED_FIELDS)
         .agg(F.min("ingested_at").alias("ingested_at"), F.sum("copies").alias("copies"))
-        .sortWithinPartitions(DAY_PARTITION)
     )
 
 
+def _rows_per_day(rows: DataFrame) -> Counter[dt.date]:
+    return Counter(dict(rows.groupBy(DAY_PARTITION).count().collect()))
+
+
 class CleanFeed:
     """The table at ``target``, stored by day.
 
@@ -71,9 +94,11 @@ class CleanFeed:
             log.info("delivery %s is merged already", name)
             return
         delivered = delivery.withColumn(DAY_PARTITION, day_of())
-        if sizes := dict(delivered.groupBy(DAY_PARTITION).count().collect()):
-            merged = merge_copies(self.table.read(sizes), delivered, sizes)
-            self._staged.write(merged, delivery=name)
+        if sizes := _rows_per_day(delivered):
+            stored = self.table.read(sizes)
+            merged = merge_copies(stored, delivered, sizes + _rows_per_day(stored))
+            with session_settings(self.table.spark, _SMALL_SPLITS | _FREE_SHUFFLE):
+                self._staged.write(merged, delivery=name)
             self._apply_staged()
             self._staged.discard_own()
 
@@ -85,6 +110,7 @@ class CleanFeed:
         staged = self._staged.latest()
         name = staged.note.get("delivery")
         if name is not None and name not in self._applied:
-            days = self.table.replace(self._staged.read(staged), spread=False)
+            with session_settings(self.table.spark, _SMALL_SPLITS):
+                days = self.table.replace(self._staged.read(staged), spread=False)
             self._applied.record(name)
             log.info("delivery %s rewrote %d day(s)", name, len(days))
