@@ -17,6 +17,7 @@ from tidegauge.session import session_settings
 from tidegauge.sinks.partitioned import PartitionedTable, no_rows
 from tidegauge.sources.filters import arrived, skip_hints
 from tidegauge.sources.warehouse import Warehouse
+from tidegauge.streaming.closing import UserSessions
 from tidegauge.streaming.loads import DimensionTotals
 from tidegauge.streaming.tallies import HourlyAudience
 
@@ -168,6 +169,28 @@ def test_a_merge_shuffles_its_days_once(spark, warehouse):
     assert executed_plan(merged).count("- Exchange ") == 1
 
 
+def test_a_batch_of_visits_is_read_only_twice(spark, warehouse, tmp_path):
+    job, reads = UserSessions(spark, tmp_path), spark.sparkContext.accumulator(0)
+    batch = job.transform(warehouse(feed_actions=[action("2025-01-01")]))
+    job.write_batch(batch.rdd.map(lambda row: reads.add(1) or row).toDF(batch.schema), 0)
+    assert reads.value == 2
+
+
+def test_closed_visits_are_not_read_by_the_next_batch(spark, warehouse, tmp_path, monkeypatch):
+    job, scanned = UserSessions(spark, tmp_path), []
+    ended = [action("2025-01-01", user) for user in range(100)]
+    first = warehouse(
+        feed_actions=[*ended, action("2025-01-02")], message_actions=[message("2025-01-02")]
+    )
+    job.write_batch(job.transform(first), 0)
+    absorb = job.absorb
+    monkeypatch.setattr(
+        job, "absorb", lambda work, rows: scanned.append(rows_scanned(work)) or absorb(work, rows)
+    )
+    job.write_batch(job.transform(warehouse(feed_actions=[action("2025-01-02 00:05")])), 1)
+    assert (job.result().count(), scanned) == (100, [1])
+
+
 @pytest.mark.parametrize("job_type", [DimensionTotals, HourlyAudience])
 def test_one_late_row_does_not_shuffle_the_other_users_of_its_day(
     spark, warehouse, tmp_path, job_type

@@ -14,16 +14,18 @@ from tests.tables import action, at, day, message, write_table, write_tables
 from tidegauge import Warehouse
 from tidegauge.functions.timeparts import SLOT, WEEK
 from tidegauge.operators.outliers import AlertRule
+from tidegauge.operators.sessions import SESSIONS
 from tidegauge.plans import ingest, streams
 from tidegauge.sinks import batch_log
 from tidegauge.sinks.outbox import Outbox
 from tidegauge.sinks.snapshots import SnapshotTable
-from tidegauge.sources.schemas import SchemaError
+from tidegauge.sources.schemas import SchemaError, ddl
 from tidegauge.streaming.arrivals import ArrivalVolume
 from tidegauge.streaming.closing import (
     AlertOutbox,
     ArrivalOrder,
     ClosingJob,
+    Progress,
     SlotAlerts,
     SlotMetrics,
     UserSessions,
@@ -236,6 +238,45 @@ def test_a_row_that_arrives_later_can_join_two_visits(spark, tmp_path):
     assert_same_rows(job.result(), [(1, at("2025-01-01 10:00"), at("2025-01-01 11:00"), 2, 0, 1)])
 
 
+def test_visits_outlast_batches_in_which_no_row_counts(spark, tmp_path):
+    stream = Deployment(spark, tmp_path, UserSessions)
+    late = action("2025-01-01 08:00", os=None, ingested="2025-01-01 10:30")
+    for rows in (
+        [],
+        [action("2025-01-01 10:00")] * 2 + [action("2025-01-01 10:20", kind=None)],
+        [action("2025-01-01 10:25", None)],
+        [late] * 2,
+    ):
+        stream.deliver(feed_actions=rows).run()
+    job = stream.deliver(message_actions=[message("2025-01-01 11:50", 2, None)]).run()
+    job.caught_up()
+    assert_same_rows(job.result(), [(1, at("2025-01-01 10:00"), at("2025-01-01 10:20"), 2, 0, 0)])
+    assert_same_rows(job.late_rows.read(), [("feed", *late, None)] * 2)
+
+
+def test_a_batch_that_is_out_of_order_leaves_no_late_rows_either(spark, tmp_path):
+    stream = Deployment(spark, tmp_path, UserSessions)
+    job = stream.deliver(feed_actions=[action("2025-01-02")]).run()
+    job.caught_up()
+    rows = [action("2025-01-01"), action("2025-01-01", ingested="2025-01-03")]
+    with pytest.raises(StreamingQueryException, match="1 row.* came out of order"):
+        stream.deliver(feed_actions=rows).run()
+    assert job.late_rows.read().isEmpty()
+
+
+def test_a_job_goes_on_from_work_that_was_stored_without_a_status(spark, tmp_path):
+    early, now = at("2025-01-01 08:00"), at("2025-01-01 12:00")
+    emitted, waiting = (1, early, early, 1, 0, 0), (2, now, now, 1, 0, 0)
+    work = spark.createDataFrame([emitted, waiting], ddl(SESSIONS))
+    SnapshotTable(spark, f"{tmp_path}/job/open", SESSIONS).write(
+        work, progress=Progress(now, now, now).as_note()
+    )
+    stream = Deployment(spark, tmp_path, UserSessions)
+    job = stream.deliver(feed_actions=[action("2025-01-02")]).run()
+    job.caught_up()
+    assert_same_rows(job.result(), [waiting])
+
+
 def test_a_late_row_moves_a_new_user_and_removes_the_emptied_day(spark, tmp_path):
     stream = Deployment(spark, tmp_path, NewUsers)
     for date in ("2025-01-05", "2025-01-02"):

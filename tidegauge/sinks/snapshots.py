@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -34,11 +34,16 @@ class SnapshotTable:
     A folder counts only once it holds a commit file, which is written last. A stop at any point
     therefore leaves the previous version in force. A job drops the old versions that it wrote
     itself as it goes on; the last few of each run are left to the store's retention policy.
+
+    ``partition_by`` splits each version into subfolders, which a filter on those columns skips.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.schema = schema
+        self._partition_by = list(partition_by)
         self._folder = VersionsFolder(spark, path)
 
     def latest(self) -> Snapshot:
@@ -61,7 +66,8 @@ class SnapshotTable:
         check_columns(rows, self.schema, f"rows for {self._folder.path}")
         version = self.latest().version + 1
         name = self._folder.fresh_name(f"v{version:010d}")
-        rows.select(*self.schema).write.parquet(self._folder.child(name))
+        writer = rows.select(*self.schema).write.partitionBy(self._partition_by)
+        writer.parquet(self._folder.child(name))
         return Snapshot(version, name)
 
     def commit(self, draft: Snapshot, **note: Any) -> None:

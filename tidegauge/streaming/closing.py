@@ -20,7 +20,7 @@ from abc import abstractmethod
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.measures import activity_flags, is_feed, is_message, sums
@@ -32,12 +32,12 @@ from tidegauge.operators.reports import alert_text
 from tidegauge.operators.sessions import SESSION_GAP, SESSIONS, join_fragments, session_fragments
 from tidegauge.operators.slots import USER_SLOT_COUNTS, named_metrics, slot_counts
 from tidegauge.sinks.outbox import Outbox
-from tidegauge.sinks.partitioned import StepTable
-from tidegauge.sinks.snapshots import Snapshot, SnapshotTable
+from tidegauge.sinks.partitioned import StepTable, no_rows
+from tidegauge.sinks.snapshots import SnapshotTable
 from tidegauge.sources.filters import signed_in
 from tidegauge.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS, Schema
 from tidegauge.sources.warehouse import Warehouse
-from tidegauge.streaming.job import StreamingJob
+from tidegauge.streaming.job import STATE_SETTINGS, StreamingJob
 
 LATE_ROWS: Schema = {"origin": "string", **FEED_ACTIONS, **MESSAGE_ACTIONS}
 SLOT_METRICS: Schema = {"name": "string", "slot_start": "timestamp_ntz", "metric": "double"}
@@ -45,6 +45,9 @@ ALERTS: Schema = {**SLOT_METRICS, "median": "double", "severity": "string"}
 
 LIVE_ALERT = "live_alert"
 
+# The ``status`` under which a step files each row of its work.
+OPEN, CLOSED = "open", "closed"
+
 LONG_AGO = dt.datetime.min + DAY
 
 
@@ -97,16 +100,22 @@ class ClosingJob(StreamingJob):
     """Carries open work from step to step, and emits the part that each step closes.
 
     A step writes its outputs to folders named by its number and commits the open work last, so a
-    step that is repeated after a stop replaces its own outputs and nothing else.
+    step that is repeated after a stop replaces its own outputs and nothing else. Closed and open
+    work lie in separate folders, so that neither the output nor the next step reads the other.
     """
 
     open_schema: Schema
     needs_whole_deliveries = True
 
+    # With room for more open files than there are statuses, a task need not sort its rows by them.
+    settings = STATE_SETTINGS | {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
     def __init__(self, spark: SparkSession, folder: str, order: ArrivalOrder = ArrivalOrder()):
         super().__init__(spark, folder)
         self._order = order
-        self._work = SnapshotTable(spark, f"{folder}/open", self.open_schema)
+        self._work = SnapshotTable(
+            spark, f"{folder}/open", {**self.open_schema, "status": "string"}, ["status"]
+        )
         self.late_rows = self.step_table("late_rows", LATE_ROWS)
 
     def clock(self) -> Column:
@@ -136,12 +145,11 @@ class ClosingJob(StreamingJob):
         last_batch_id, progress, open_work = self._resume()
         if batch_id <= last_batch_id:
             return
-        # Each pass decodes only the columns that it needs, which is faster than caching the batch.
-        is_counted = ~is_late() & (F.col("time") > moment(progress.horizon))
-        advanced = self._advance(progress, batch, is_counted)
-        self.late_rows.put(batch.where(~is_counted), batch_id)
-        draft = self._work.draft(self.absorb(open_work, batch.where(is_counted)))
-        self._close(draft, advanced, batch_id)
+        batch = batch.withColumn("is_late", is_late())
+        is_counted = ~F.col("is_late") & (F.col("time") > moment(progress.horizon))
+        advanced = self._advance(progress, batch, is_counted, batch_id)
+        # A second pass decodes only the columns it needs, which is faster than caching the batch.
+        self._close(self.absorb(open_work, batch.where(is_counted)), advanced, batch_id)
 
     def caught_up(self) -> None:
         """Close what only waited for a quiet table, now that nothing more is on its way."""
@@ -149,18 +157,27 @@ class ClosingJob(StreamingJob):
         now = progress.greatest_time
         complete = progress.advanced(feed_arrival=now, message_arrival=now)
         if complete.horizon > progress.horizon:
-            self._close(self._work.draft(open_work), complete, batch_id)
-
-    def _advance(self, progress: Progress, batch: DataFrame, is_counted: Column) -> Progress:
-        """The progress after a batch. One that is out of order fails before anything is written."""
-        summary = batch.agg(
-            F.count_if(~is_counted & ~is_late()).alias("behind"),
+            self._close(open_work, complete, batch_id)
+
+    def _advance(
+        self, progress: Progress, batch: DataFrame, is_counted: Column, batch_id: int
+    ) -> Progress:
+        """The progress after a batch, seen in the pass that sets its late rows aside.
+
+        A batch that is out of order takes those rows back and fails.
+        """
+        summary = Observation()
+        observed = batch.observe(
+            summary,
+            F.count_if(~is_counted & ~F.col("is_late")).alias("behind"),
             self._fully_arrived(is_feed()).alias("feed_arrival"),
             self._fully_arrived(is_message()).alias("message_arrival"),
             F.max(F.when(is_counted, self.clock())).alias("greatest_time"),
         )
-        moments = summary.first().asDict()
+        self.late_rows.put(observed.where(~is_counted), batch_id)
+        moments = dict(summary.get)
         if (behind := moments.pop("behind")) and not self._order.set_aside:
+            self.late_rows.put(no_rows(self.spark, LATE_ROWS), batch_id)
             raise ReconciliationError(
                 f"{behind} row(s) came out of order: they are on time, "
                 f"but everything up to {progress.horizon} is closed"
@@ -178,11 +195,16 @@ class ClosingJob(StreamingJob):
     def _resume(self) -> tuple[int, Progress, DataFrame]:
         latest = self._work.latest()
         progress = Progress.from_note(latest.note.get("progress", {}))
-        open_work = self._work.read(latest).where(~self._is_closed(progress))
+        # Work that was stored without a status is told apart by its reach alone.
+        is_open = ~F.col("status").eqNullSafe(CLOSED) & ~self._is_closed(progress)
+        open_work = self._work.read(latest).where(is_open).drop("status")
         return latest.note.get("batch_id", -1), progress, open_work
 
-    def _close(self, draft: Snapshot, progress: Progress, batch_id: int) -> None:
-        self.emit(self._work.read(draft).where(self._is_closed(progress)), draft.version)
+    def _close(self, work: DataFrame, progress: Progress, batch_id: int) -> None:
+        status = F.when(self._is_closed(progress), CLOSED).otherwise(OPEN)
+        draft = self._work.draft(work.withColumn("status", status))
+        closed = self._work.read(draft).where(F.col("status") == CLOSED).drop("status")
+        self.emit(closed, draft.version)
         self._work.commit(draft, batch_id=batch_id, progress=progress.as_note())
 
 
