@@ -202,6 +202,18 @@ def test_one_late_row_does_not_shuffle_the_other_users_of_its_day(
     assert rows_shuffled(job.upsert(job.table.read(), late, 1)) < 100
 
 
+def test_the_subtotals_of_a_new_day_are_scanned_about_once(spark, warehouse, tmp_path):
+    job, users = DimensionTotals(spark, tmp_path), range(30_000)
+    job.write_batch(job.transform(warehouse(feed_actions=[action("2025-01-01")])), 0)
+    crowd = warehouse(
+        feed_actions=[action("2025-01-01"), *(action("2025-01-02", user) for user in users)],
+        message_actions=[message("2025-01-02", user, 0) for user in users],
+    )
+    with session_settings(spark, job.settings):
+        totals = job.upsert(job.table.read(), job.transform(crowd), 1)
+    assert rows_scanned(totals) < 1.5 * job.subtotals.of(1).count()
+
+
 def test_a_day_with_a_third_of_the_rows_is_written_by_several_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")

@@ -18,6 +18,7 @@ from tidegauge.operators.sessions import SESSIONS
 from tidegauge.plans import ingest, streams
 from tidegauge.sinks import batch_log
 from tidegauge.sinks.outbox import Outbox
+from tidegauge.sinks.partitioned import PartitionedTable
 from tidegauge.sinks.snapshots import SnapshotTable
 from tidegauge.sources.schemas import SchemaError, ddl
 from tidegauge.streaming.arrivals import ArrivalVolume
@@ -277,6 +278,32 @@ def test_a_job_goes_on_from_work_that_was_stored_without_a_status(spark, tmp_pat
     assert_same_rows(job.result(), [waiting])
 
 
+def test_totals_are_right_after_every_batch_of_odd_rows(spark, tmp_path):
+    unrecorded = partial(action, "2025-01-01", gender=None, age=None, os=None)
+    pairs = [(1, 2), (1, 2), (2, 1), (1, 1), (3, None), (None, 1), (None, None)]
+    messages = [message("2025-01-01", *pair) for pair in pairs]
+    deliveries = [
+        ([], []),
+        ([], messages),
+        ([unrecorded(1), unrecorded(None), action("2025-01-02", 2)], []),
+        ([unrecorded(user) for user in (None, 2, 3, 3)], messages),
+    ]
+    stream, so_far = Deployment(spark, tmp_path, DimensionTotals), {}
+    for delivery in deliveries:
+        tables = dict(zip(DimensionTotals.tables, delivery))
+        so_far = {name: so_far.get(name, []) + rows for name, rows in tables.items()}
+        totals = stream.deliver(**tables).run().result()
+        assert_matches_sql(totals, write_tables(tmp_path / "all", **so_far), JOBS[DimensionTotals])
+
+
+def test_days_that_were_tallied_before_a_stop_still_reach_the_target(spark, tmp_path):
+    stream = Deployment(spark, tmp_path, DimensionTotals)
+    with stopping_at(PartitionedTable, "replace"):
+        stream.deliver(feed_actions=[action("2025-01-01")]).run()
+    views = stream.run().result().select("event_date", "views")
+    assert_same_rows(views, [(day("2025-01-01"), 1)] * 3)
+
+
 def test_a_late_row_moves_a_new_user_and_removes_the_emptied_day(spark, tmp_path):
     stream = Deployment(spark, tmp_path, NewUsers)
     for date in ("2025-01-05", "2025-01-02"):

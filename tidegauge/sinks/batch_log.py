stream_dimension_totals: go over a batch's subtotals about once

Symptom: A batch's logged subtotals were read up to five times, and both ends of every message pair were totalled twice.
Evidence: On 0.14 GB, 2.4 million subtotals led to 12.2 million rows read from the job's own tables: twice for their days, once for lookup keys, and once each for feed and message figures.
Fix: Note a batch's days and size while it is logged, look users up only on days that were logged before, order the log in small pages so that the feed and message scans skip each other's rows, and total each end of a pair once. Existing logs stay readable.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 971 -> 677 s, shuffle 3.37 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.36 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 369 -> 252 MB; at 6 GB of input CPU 4114 -> 3349 s, shuffle 20.22 -> 15.96 GB, spill 6.47 -> 0.00 GB, read 21.31 -> 19.70 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 1275 -> 872 MB; with hot keys, at 1 GB of input CPU 865 -> 999 s, shuffle 3.75 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 3.50 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 445 -> 268 MB.

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tidegauge.sinks.partitioned import StepTable, no_rows
 from tidegauge.sources.schemas import Schema
@@ -18,6 +19,8 @@ class BatchLog:
     Every ``FAN_IN`` batches are merged into one folder, every ``FAN_IN`` of those again, and so on.
     A year of batches, one a minute, is thus read from at most 70 folders. What a batch writes
     depends on its number alone, so a repeated batch changes nothing.
+
+    Files are sorted by ``sort_by``, by default by the first key.
     """
 
     def __init__(
@@ -26,13 +29,22 @@ class BatchLog:
         path: str,
         schema: Schema,
         measures: Mapping[str, Callable[[str], Column]],
+        sort_by: Sequence[Column | str] = (),
     ):
         self._spark, self._path, self._schema, self._measures = spark, path, schema, measures
         self._keys = [name for name in schema if name not in measures]
+        self._sort_by = list(sort_by) or self._keys[:1]
+
+    def add(self, rows: DataFrame, batch_id: int, summary: Observation | None = None) -> DataFrame:
+        """Store a batch's rows, one per key, and return them as stored.
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows, one per key, and return them as stored."""
-        self._level(0).put(self._merged(rows), batch_id)
+        As they are written, a ``summary`` gets their ``count`` and the first key's ``values``.
+        """
+        entries = self._merged(rows)
+        if summary is not None:
+            values = F.collect_set(self._keys[0]).alias("values")
+            entries = entries.observe(summary, F.count("*").alias("count"), values)
+        self._level(0).put(entries, batch_id)
         level, finished = 0, batch_id + 1
         while finished % FAN_IN == 0:
             rows = self._level(level).read(range(finished - FAN_IN, finished))
@@ -57,6 +69,6 @@ class BatchLog:
         return StepTable(self._spark, f"{self._path}/level-{level}", self._schema)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        """One row per key, sorted so that a filter on the first column skips most of a file."""
+        """One row per key, sorted so that a filter on the sort columns skips most of a file."""
         measures = (aggregate(name).alias(name) for name, aggregate in self._measures.items())
-        return rows.groupBy(*self._keys).agg(*measures).sortWithinPartitions(self._keys[0])
+        return rows.groupBy(*self._keys).agg(*measures).sortWithinPartitions(*self._sort_by)

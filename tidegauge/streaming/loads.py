@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.measures import activity_flags, gender_label, sums
@@ -22,7 +24,7 @@ from tidegauge.sources.schemas import (
     Schema,
 )
 from tidegauge.sources.warehouse import Warehouse
-from tidegauge.streaming.job import StreamingJob
+from tidegauge.streaming.job import STATE_SETTINGS, StreamingJob
 from tidegauge.streaming.tallies import RunningTally
 
 SUBTOTAL_KEYS: Schema = {
@@ -56,12 +58,21 @@ class DimensionTotals(RunningTally):
 
     schema = DIMENSION_TOTALS
 
+    # Parquet skips whole pages, so small ones keep a scan of the log close to the rows it wants.
+    settings = STATE_SETTINGS | {"parquet.page.row.count.limit": "2000"}
+
     def __init__(self, spark: SparkSession, folder: str, target: str | None = None):
         super().__init__(spark, folder)
         self.totals = totals_table(spark, target or f"{folder}/totals")
+        # Feed and message subtotals are totalled apart. In this order each scan skips the others.
         self.subtotals = BatchLog(
-            spark, f"{folder}/subtotals", SUBTOTALS, dict.fromkeys(SUBTOTAL_COUNTS, F.sum)
+            spark,
+            f"{folder}/subtotals",
+            SUBTOTALS,
+            dict.fromkeys(SUBTOTAL_COUNTS, F.sum),
+            sort_by=[F.col("feed_rows") > 0, F.col("message_rows") == 0, DAY_PARTITION],
         )
+        self._last_days: dict[int, list[dt.date]] = {}
 
     def transform(self, inbox: Warehouse) -> DataFrame:
         ones = {name: flag.cast("long") for name, flag in activity_flags().items()}
@@ -69,10 +80,15 @@ class DimensionTotals(RunningTally):
         return inbox.activity.withColumns(derived).select(*SUBTOTALS)
 
     def upsert(self, stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
-        fresh = self.subtotals.add(changes, batch_id)
-        entries, days = fresh.agg(F.count("*"), F.collect_set(DAY_PARTITION)).first()
-        earlier = _per_user(self.subtotals.before(batch_id).where(F.col(DAY_PARTITION).isin(days)))
-        earlier = among(earlier, _per_user(fresh).select(DAY_PARTITION, "owner"), 2 * entries)
+        logged, day = Observation(), F.col(DAY_PARTITION)
+        fresh = self.subtotals.add(changes, batch_id, logged)
+        entries, days = logged.get["count"], sorted(logged.get["values"])
+        self._last_days = {batch_id: days}
+
+        # Only on a day that was logged before can a user have anything to look up.
+        earlier = self.subtotals.before(batch_id).where(day.isin(days))
+        touched = _per_user(fresh.where(day.isin(partition_values(earlier))))
+        earlier = among(_per_user(earlier), touched.select(day, "owner"), 2 * entries)
 
         # Both versions go through one aggregation, each user's as if it were a day of its own.
         signed = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
@@ -86,7 +102,8 @@ class DimensionTotals(RunningTally):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         super().write_batch(batch, batch_id)
-        days = partition_values(self.subtotals.of(batch_id))
+        # A batch that was tallied before a restart has its days only in the log.
+        days = self._last_days.get(batch_id) or partition_values(self.subtotals.of(batch_id))
         self.totals.replace(self.table.read().where(F.col(DAY_PARTITION).isin(days)), days)
 
     def result(self) -> DataFrame:
@@ -100,7 +117,7 @@ def _per_user(subtotals: DataFrame) -> DataFrame:
 
 
 def _facts(subtotals: DataFrame) -> DataFrame:
-    """The per-user daily facts that subtotals add up to."""
+    """The daily facts that subtotals add up to for the ``owner`` within their ``event_date``."""
     actions = (
         subtotals.where(F.col("feed_rows") > 0)
         .groupBy("event_date", F.col("user_id").alias("uid"), "gender", "age", "os")
@@ -111,7 +128,9 @@ def _facts(subtotals: DataFrame) -> DataFrame:
         .groupBy("event_date", "user_id", "reciever_id")
         .agg(*sums(["message_rows"]))
     )
-    return attach_message_figures(actions, message_figures(pairs))
+    # The other end of each pair is totalled under its own name.
+    figures = message_figures(pairs).where(F.col("uid") == F.col("event_date.owner"))
+    return attach_message_figures(actions, figures)
 
 
 class QueueIngest(StreamingJob):
